@@ -1,0 +1,84 @@
+"""Which files a run takes: its mode, business dates and feeds."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattmill.feeds import FEEDS, Feeds, choose_feeds
+from wattmill.functions.market_time import JAPAN, fiscal_year
+from wattmill.operators.frames import per_feed
+from wattmill.operators.scan import of_feeds
+
+MODES = ("now", "daily", "backfill")
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The files of some feeds, optionally only for an inclusive range of business dates.
+
+    Attributes:
+        other_sources: Whether files of undeclared sources are taken too, and so reported as unreadable.
+    """
+
+    feeds: Feeds = FEEDS
+    first_date: date | None = None
+    last_date: date | None = None
+    other_sources: bool = False
+
+    def __post_init__(self) -> None:
+        if self.first_date and self.last_date and self.last_date < self.first_date:
+            raise ValueError(f"the range ends on {self.last_date}, before it starts on {self.first_date}")
+
+    @classmethod
+    def for_mode(
+        cls,
+        mode: str,
+        *,
+        sources: str | Iterable[str] = "all",
+        day: date | None = None,
+        first_date: date | None = None,
+        last_date: date | None = None,
+        clock: datetime | None = None,
+        known: Feeds = FEEDS,
+    ) -> "Selection":
+        """What a scheduled run takes.
+
+        ``now`` takes today in Japan and ``daily`` takes yesterday, going by ``clock``, unless ``day`` is
+        given. ``backfill`` takes ``first_date`` to ``last_date`` and needs both.
+        """
+        if mode not in MODES:
+            raise ValueError(f"unknown mode {mode!r}; choose from {MODES}")
+        feeds = choose_feeds(sources, known)
+        if mode == "backfill":
+            if not (first_date and last_date):
+                raise ValueError("a backfill needs a first and a last date")
+            return cls(feeds, first_date, last_date)
+        if clock and not clock.tzinfo:
+            raise ValueError("the clock needs a time zone")
+        today = (clock or datetime.now(UTC)).astimezone(JAPAN).date()
+        day = day or (today if mode == "now" else today - timedelta(days=1))
+        return cls(feeds, day, day)
+
+    def apply(self, downloads: DataFrame) -> DataFrame:
+        """Keep the selected downloads. The filters reach the scan."""
+        if not self.other_sources:
+            downloads = of_feeds(downloads, self.feeds)
+        if self.first_date:
+            downloads = downloads.where(F.col("biz_date") >= self.first_date)
+        if self.last_date:
+            downloads = downloads.where(F.col("biz_date") <= self.last_date)
+        return downloads
+
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        """One row per feed and business date; ``fiscal_year`` names the annual file, where there is one."""
+        if not (self.first_date and self.last_date):
+            raise ValueError("a calendar needs a first and a last date")
+        days = spark.range(0, (self.last_date - self.first_date).days + 1, numPartitions=1).select(
+            F.explode(F.lit([feed.name for feed in self.feeds])).alias("source_name"),
+            F.date_add(F.lit(self.first_date), F.col("id").cast("int")).alias("biz_date"),
+        )
+        is_annual = per_feed(self.feeds, lambda feed: feed.is_annual)
+        return days.withColumn("fiscal_year", F.when(is_annual, fiscal_year(F.col("biz_date"))))

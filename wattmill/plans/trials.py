@@ -1,0 +1,330 @@
+"""Trial runs: a job that writes, run on a scratch copy of the tables, and what it left behind.
+
+They show what a load, a replay or an expiry would do before it touches the real warehouse. Each returns
+rows read back from the tables it wrote.
+"""
+
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattmill import schema
+from wattmill.feeds import FEEDS, GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed, Feeds
+from wattmill.functions.market_time import chunk_start, day_of
+from wattmill.functions.metadata import metadata_text, sha256
+from wattmill.operators.frames import union_all
+from wattmill.operators.gate import accept_files
+from wattmill.operators.normalize import long_rows
+from wattmill.operators.star import in_market, with_area_name, with_end_names
+from wattmill.plans.archive import archive_downloads
+from wattmill.plans.ingest import ingest, replay
+from wattmill.plans.load import Batch, load_assets, load_snapshots, stage_files
+from wattmill.plans.retention import Retention, expire
+from wattmill.plans.selection import Selection
+from wattmill.plans.setup import initialize, lay_out_by_time, scratch_copy
+from wattmill.reports.lineage import READING_KEY, current_readings
+from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, FACTS, INTERTIE_ENDS, RAW_FILES, SOURCE_SNAPSHOT, TS, Table
+from wattmill.session import run_together, scratch_path
+from wattmill.sources.landing import landed_files, logged_downloads
+from wattmill.sources.tables import Tables
+from wattmill.sources.warehouse import Warehouse
+
+# A feed beyond the standard six: planned intertie flows, published in the layout of the actual ones.
+INTERTIE_PLAN = replace(
+    INTERTIE,
+    name="intertie_plan",
+    table=replace(
+        schema.FACT_INTERTIE,
+        name="fact_intertie_plan",
+        columns=schema.fact_columns(asset_code="string", planned_flow_mw="double"),
+        key=(TS, "asset_code"),
+        main_value="planned_flow_mw",
+    ),
+    required=("asset_code", "planned_flow_mw"),
+    bounds={"planned_flow_mw": INTERTIE.bounds["actual_flow_mw"]},
+    asset=None,
+)
+
+
+def ingest_feed(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
+    """Load all files of one feed, and return its merged facts by name, each with the hash of its file."""
+    warehouse = scratch_copy(spark, location)
+    ingest(logged_downloads(spark, location), warehouse, Selection((feed,)))
+    tables = warehouse.tables()
+    rows, names = tables.read(feed.table), []
+    if feed.market:
+        rows = in_market(rows, tables.read(DIM_MARKET), feed.market.market_code)
+    if feed.asset:
+        assets = tables.read(DIM_ASSET).where(F.col("asset_type") == feed.asset.asset_type)
+        rows, names = rows.join(assets.select("asset_id", "asset_code"), "asset_id"), ["asset_code"]
+    if "area_id" in feed.table.columns:
+        rows, names = rows.join(tables.areas(), "area_id"), [*names, "area_name"]
+    hashes = tables.read(SOURCE_SNAPSHOT).select("snapshot_id", "raw_sha256")
+    values = [name for name in feed.table.columns if name in feed.fields]
+    return rows.join(hashes, "snapshot_id", "left").select(TS, *names, *values, "raw_sha256", "fetched_at")
+
+
+def ingest_spot(spark: SparkSession, location: str) -> DataFrame:
+    """Load the spot files, each record as nine area rows, and return the main market's merged facts."""
+    return ingest_feed(spark, location, SPOT)
+
+
+def ingest_intraday(spark: SparkSession, location: str) -> DataFrame:
+    """Load the intraday files and return the main market's merged facts."""
+    return ingest_feed(spark, location, INTRADAY)
+
+
+def ingest_reserve_ratio(spark: SparkSession, location: str) -> DataFrame:
+    """Load the zipped reserve files and return the merged facts."""
+    return ingest_feed(spark, location, RESERVE)
+
+
+def ingest_intertie_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Load the intertie files, registering each line with its two ends, and return the merged facts."""
+    return ingest_feed(spark, location, INTERTIE)
+
+
+def ingest_trunk_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Load the wide trunk files, registering each line, and return the merged facts."""
+    return ingest_feed(spark, location, TRUNK)
+
+
+def ingest_generation_unit(spark: SparkSession, location: str) -> DataFrame:
+    """Load the wide generation files of any encoding, registering each unit, and return the merged facts."""
+    return ingest_feed(spark, location, GENERATION)
+
+
+def ingest_custom_feed(spark: SparkSession, location: str, feed: Feed = INTERTIE_PLAN) -> DataFrame:
+    """Load a feed that the caller declares into a new fact table, and return its rows with their files."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    if feed.asset or "area_id" in feed.table.columns:
+        initialize(warehouse)
+    warehouse.create([feed.table])
+    ingest(logged_downloads(spark, location), warehouse, Selection((feed,)))
+    own = [name for name in feed.table.columns if name not in ("snapshot_id", "fetched_at")]
+    return warehouse.tables().stored(feed.table).select(*own, "file_id", "fetched_at")
+
+
+def ingest_dry_run(spark: SparkSession, location: str) -> DataFrame:
+    """Validate every landed file of any source without loading anything, and give each file's verdict."""
+    log = ingest(logged_downloads(spark, location), None, Selection(other_sources=True), dry_run=True).log
+    return log.select("file_id", "source_name", "biz_date", _verdict("valid"), "n_rows", "schema_signature")
+
+
+def ingest_backfill(
+    spark: SparkSession,
+    location: str,
+    first_date: date = date(2024, 2, 26),
+    last_date: date = date(2024, 4, 18),
+    sources: str = "all",
+) -> DataFrame:
+    """Archive and load a range of business dates, and count per feed and day the rows inserted and replaced."""
+    selection = Selection.for_mode("backfill", sources=sources, first_date=first_date, last_date=last_date)
+    warehouse = scratch_copy(spark, location)
+    before = fact_values(warehouse.tables(), selection.feeds)
+    result = ingest(logged_downloads(spark, location), warehouse, selection, archive=True)
+
+    # No key is ever deleted, so counts tell inserted from replaced keys without joining the two states.
+    key = ["source_name", "day"]
+    after = fact_values(warehouse.tables(), selection.feeds).groupBy(*key, "file_id")
+    per_file = after.agg(F.count("*").alias("n_rows"), F.sum("abs_value").alias("abs_value"))
+    marked = per_file.join(result.loaded.select("file_id", "outcome"), "file_id", "left")
+    days = marked.groupBy(*key).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(F.isnotnull("outcome"), F.col("n_rows")).otherwise(0)).alias("n_won"),
+        F.sum("abs_value").alias("abs_value_sum"),
+    )
+    n_inserted = F.col("n_rows") - F.coalesce("count", F.lit(0))
+    return days.join(before.groupBy(*key).count(), key, "left").select(
+        *key, "n_rows", n_inserted.alias("n_inserted"), (F.col("n_won") - n_inserted).alias("n_replaced"), "abs_value_sum"
+    )
+
+
+def ingest_daily(
+    spark: SparkSession,
+    location: str,
+    clock: datetime = datetime(2024, 3, 31, 17, 30, tzinfo=UTC),
+    day: date | None = None,
+) -> DataFrame:
+    """Run the nightly load of yesterday's files, and log each file's verdict and how many of its rows won."""
+    selection = Selection.for_mode("daily", day=day, clock=clock)
+    warehouse = scratch_copy(spark, location)
+    result = ingest(logged_downloads(spark, location), warehouse, selection)
+    current = fact_values(warehouse.tables(), selection.feeds).where(F.isnotnull("file_id")).groupBy("file_id").count()
+    return result.files.join(current, "file_id", "left").select(
+        *("file_id", "source_name", _verdict("accepted")),
+        F.when(F.isnull("fault"), F.col("n_rows")).otherwise(0).alias("n_rows"),
+        F.coalesce("count", F.lit(0)).alias("n_current"),
+    )
+
+
+def ingest_now(
+    spark: SparkSession,
+    location: str,
+    sources: str = "reserve, intertie,trunk",
+    clock: datetime = datetime(2024, 4, 9, 15, 30, tzinfo=UTC),
+    day: date | None = None,
+) -> DataFrame:
+    """Refresh today's figures for some feeds, and show how far each series now reaches and its last value."""
+    selection = Selection.for_mode("now", sources=sources, day=day, clock=clock)
+    warehouse = scratch_copy(spark, location)
+    result = ingest(logged_downloads(spark, location), warehouse, selection)
+    series = long_rows(result.loaded).groupBy("source_name", "series")
+    reach = series.agg(F.count_distinct(TS).alias("n_times"), F.max(TS).alias(TS))
+    latest = reach.join(current_readings(warehouse.tables(), selection.feeds), list(READING_KEY))
+    return latest.select("source_name", "series", "n_times", F.col(TS).alias("last_ts_jst"), "main_value")
+
+
+def ingest_fail_fast(spark: SparkSession, location: str) -> DataFrame:
+    """Load in strict mode, where a source's day ends at its first bad file, and give each file's outcome."""
+    warehouse = scratch_copy(spark, location)
+    log = ingest(logged_downloads(spark, location), warehouse, Selection(other_sources=True), strict=True).log
+    outcome = F.col("outcome")
+    return log.select(
+        *("file_id", "source_name", "biz_date", "outcome"),
+        F.when(outcome == "failed", F.col("fault")).alias("fault"),
+        F.when(outcome == "loaded", F.col("n_rows")).otherwise(0).alias("n_rows"),
+    )
+
+
+def replay_archive(spark: SparkSession, location: str, as_of: datetime = datetime(2024, 4, 12, tzinfo=UTC)) -> DataFrame:
+    """Rebuild all facts from the raw files alone, as they were known at an instant, and return them."""
+    warehouse = scratch_copy(spark, location, [DIM_AREA, INTERTIE_ENDS])
+    replay(logged_downloads(spark, location), warehouse, as_of)
+    return current_readings(warehouse.tables())
+
+
+def upsert_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """Record all accepted files in the audit trail, and return it with the new versions marked."""
+    warehouse = scratch_copy(spark, location)
+    load_snapshots(_accepted_batch(spark, location, FEEDS), warehouse)
+    return _marked_new(Tables(spark, location), warehouse.tables(), SOURCE_SNAPSHOT).select(
+        *SOURCE_SNAPSHOT.key,
+        *("run_mode", "text_encoding", "raw_size_bytes", "fetched_at", "schema_signature", "http_status", "content_type"),
+        metadata_text(F.col("metadata")).alias("metadata_text"),
+        "is_new",
+    )
+
+
+def upsert_dim_asset(spark: SparkSession, location: str) -> DataFrame:
+    """Register the lines and units of all accepted files, and return the dimension with the new ones marked."""
+    warehouse = scratch_copy(spark, location)
+    load_assets(_accepted_batch(spark, location, tuple(feed for feed in FEEDS if feed.asset)), warehouse)
+    tables = warehouse.tables()
+    assets = with_end_names(_marked_new(Tables(spark, location), tables, DIM_ASSET), tables.areas())
+    return with_area_name(assets, tables.areas(), "area_id", "area_name").select(
+        *(*DIM_ASSET.key, "asset_name", "area_name", "from_area", "to_area", "voltage_kv", "source_type"),
+        metadata_text(F.col("metadata")).alias("metadata_text"),
+        *("updated_at", "is_new"),
+    )
+
+
+def raw_archive(spark: SparkSession, location: str) -> DataFrame:
+    """Archive every version of every landed file, and describe the bytes as they read back."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    archive_downloads(logged_downloads(spark, location), warehouse)
+    tables, key = warehouse.tables(), list(schema.ARCHIVED_BYTES.key)
+    firsts = tables.read(schema.ARCHIVED_FETCHES).groupBy(*key).agg(F.min("fetched_at").alias("first_fetched_at"))
+    versions = tables.read(schema.ARCHIVED_BYTES).select(
+        *key, sha256("body").alias("stored_sha256"), F.length("body").cast("long").alias("raw_size_bytes")
+    )
+    return versions.join(firsts, key).select(
+        *("source_name", "biz_date", "raw_relpath"),
+        F.col("stored_sha256").alias("raw_sha256"),
+        *("raw_size_bytes", "first_fetched_at"),
+    )
+
+
+def init_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Initialize an empty location and a copy of the existing tables, and count the rows of each table."""
+    targets = {"empty": Warehouse(spark, scratch_path(spark, "warehouse")), "existing": scratch_copy(spark, location)}
+    run_together(spark, [partial(initialize, warehouse) for warehouse in targets.values()])
+    area_names = F.array_join(F.sort_array(F.collect_list(F.struct("area_code", "area_name")))["area_name"], ",")
+
+    def describe(target: str, tables: Tables, table: Table) -> DataFrame:
+        return tables.read(table).agg(
+            F.lit(target).alias("target"),
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            (area_names if table is DIM_AREA else F.lit(None).cast("string")).alias("area_names"),
+        )
+
+    views = {target: warehouse.tables() for target, warehouse in targets.items()}
+    return union_all(describe(target, views[target], table) for target in views for table in schema.STAR_SCHEMA)
+
+
+def partitioned_fact_sink(spark: SparkSession, location: str) -> DataFrame:
+    """Store the six fact tables in time chunks, so that range reads skip old data, and describe each chunk."""
+    warehouse = scratch_copy(spark, location, FACTS)
+    lay_out_by_time(warehouse)
+    tables = warehouse.tables()
+
+    def placed(fact: schema.Fact) -> DataFrame:
+        start = chunk_start(F.col(TS), fact.chunk_days).alias("chunk_start")
+        return tables.read(fact).select(F.lit(fact.name).alias("table_name"), start, TS, F.abs(fact.main_value).alias("abs_value"))
+
+    chunks = union_all(map(placed, FACTS)).groupBy("table_name", "chunk_start")
+    return chunks.agg(
+        F.count("*").alias("n_rows"),
+        F.min(TS).alias("min_ts_jst"),
+        F.max(TS).alias("max_ts_jst"),
+        F.sum("abs_value").alias("abs_value_sum"),
+    )
+
+
+def apply_retention(
+    spark: SparkSession, location: str, as_of: date = date(2034, 3, 13), retention: Retention | None = None
+) -> DataFrame:
+    """Expire old raw files, facts and snapshots, and count per table what went, what stayed and what was spared."""
+    retention = retention or Retention()
+    expiring = (RAW_FILES, SOURCE_SNAPSHOT, *FACTS)
+    warehouse = scratch_copy(spark, location, expiring)
+    before = warehouse.tables()
+    expire(warehouse, as_of, retention)
+    after = warehouse.tables()
+
+    def entries(tables: Tables, table: Table) -> DataFrame:
+        rows = tables.read(table).select("file_id").distinct() if table is RAW_FILES else tables.read(table)
+        is_old = F.col("biz_date") < as_of - timedelta(retention.snapshots_days) if table is SOURCE_SNAPSHOT else False
+        return rows.select(
+            F.lit(table.name).alias("table_name"), F.lit(tables is after).alias("is_kept"), F.lit(is_old).alias("is_old")
+        )
+
+    names = spark.range(1).select(F.explode(F.lit([table.name for table in expiring])).alias("table_name"))
+    rows = union_all([names, *(entries(tables, table) for tables in (before, after) for table in expiring)], allow_missing=True)
+    is_kept = F.col("is_kept")
+    return rows.groupBy("table_name").agg(
+        (F.count_if(~is_kept) - F.count_if(is_kept)).alias("n_expired"),
+        F.count_if(is_kept).alias("n_kept"),
+        F.count_if(is_kept & F.col("is_old")).alias("n_spared"),
+    )
+
+
+def fact_values(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
+    """Every row of the feeds' fact tables with its day, absolute main value and provenance, for checksums."""
+    return union_all(
+        tables.stored(feed.table).select(
+            F.lit(feed.name).alias("source_name"),
+            day_of(feed.table),
+            F.abs(feed.table.main_value).alias("abs_value"),
+            *schema.FETCH_ORDER,
+        )
+        for feed in feeds
+    )
+
+
+def _verdict(if_faultless: str) -> Column:
+    return F.coalesce("fault", F.lit(if_faultless)).alias("verdict")
+
+
+def _accepted_batch(spark: SparkSession, location: str, feeds: Feeds) -> Batch:
+    judged = accept_files(landed_files(spark, location, feeds), Tables(spark, location).area_names(), feeds)
+    return Batch.of(stage_files(judged.where(F.isnull("fault"))), feeds)
+
+
+def _marked_new(before: Tables, after: Tables, table: Table) -> DataFrame:
+    known = before.read(table).select(table.surrogate, F.lit(False).alias("is_new"))
+    return after.read(table).join(known, table.surrogate, "left").fillna(True, "is_new")

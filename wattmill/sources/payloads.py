@@ -1,0 +1,130 @@
+"""Unzipping, decoding and splitting of file bodies: the one step of a load that runs in Python.
+
+Spark cannot open a ZIP held in a column, tell whether bytes are valid in a Japanese encoding, or put
+text in NFKC, and its CSV reader silently repairs broken quoting. The standard library does these four
+things, one file at a time, inside Arrow batches. Everything after that is Spark expressions.
+"""
+
+import csv
+import io
+import lzma
+import re
+import sys
+import unicodedata
+import zipfile
+import zlib
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+# This module travels with the tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The encodings tried on a payload without a byte order mark, in order.
+CANDIDATE_ENCODINGS = ("utf-8", "cp932", "shift_jis", "euc_jp")
+
+_BOM = "﻿"
+_LONE_CARRIAGE_RETURN = re.compile(r"\r(?!\n)")
+_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+
+_ORIGIN_FIELDS = {
+    "n_members": pa.int32(),
+    "member_no": pa.int32(),
+    "zip_member": pa.string(),
+    "text_encoding": pa.string(),
+    "update_line": pa.string(),
+}
+_TEXT_TYPE = pa.struct(_ORIGIN_FIELDS | {"text": pa.string()})
+_CELLS_TYPE = pa.struct(
+    _ORIGIN_FIELDS
+    | {"headers": pa.list_(pa.string()), "cells": pa.list_(pa.list_(pa.string())), "has_bad_quote": pa.bool_()}
+)
+
+
+def payload_text(body: Column, encoding: Column, member_hint: Column, has_banner: Column) -> Column:
+    """A struct of the payload's ``text`` and of where it came from.
+
+    ``n_members`` is null unless the body is a readable ZIP, and ``text`` is null without a payload.
+    """
+    return _per_file(_open, _TEXT_TYPE)(body, encoding, member_hint, has_banner)
+
+
+def payload_cells(body: Column, encoding: Column, member_hint: Column, has_banner: Column) -> Column:
+    """Like `payload_text`, with the cleaned ``headers`` and each data record's ``cells`` for the text.
+
+    ``headers`` is null if there is no record, and ``cells`` is null if ``has_bad_quote``.
+    """
+    return _per_file(_open_and_split, _CELLS_TYPE)(body, encoding, member_hint, has_banner)
+
+
+def _per_file(read: Callable[..., dict], result_type: pa.StructType) -> Callable[..., Column]:
+    def read_payloads(*columns: pa.Array) -> pa.Array:
+        # Each file goes into Arrow at once, so only one file's cells are Python objects at a time.
+        files = zip(*columns, strict=True)
+        return pa.concat_arrays([pa.array([read(*(value.as_py() for value in file))], result_type) for file in files])
+
+    return F.arrow_udf(read_payloads, from_arrow_type(result_type))
+
+
+def _open(body: bytes, encoding: str | None, member_hint: str | None, has_banner: bool | None) -> dict:
+    payload = _find_member(body, encoding, member_hint) if member_hint else _decode(body, encoding)
+    if has_banner and "text" in payload:
+        payload["update_line"] = payload["text"].partition("\n")[0].removesuffix("\r").replace('"', "")
+    return payload
+
+
+def _open_and_split(body: bytes, encoding: str | None, member_hint: str | None, has_banner: bool | None) -> dict:
+    payload = _open(body, encoding, member_hint, has_banner)
+    text = payload.pop("text", "")
+    return payload | _split(text.partition("\n")[2] if has_banner else text)
+
+
+def _decode(data: bytes, encoding: str | None) -> dict:
+    if encoding is None and data.startswith(_BOM.encode()):
+        encoding = "utf-8-sig"
+    encoding = encoding or next((name for name in CANDIDATE_ENCODINGS if _is_valid(data, name)), "utf-8")
+    return {"text_encoding": encoding, "text": data.decode(encoding, "replace").replace(_BOM, "")}
+
+
+def _is_valid(data: bytes, encoding: str) -> bool:
+    try:
+        data.decode(encoding)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _find_member(body: bytes, encoding: str | None, hint: str) -> dict:
+    try:
+        with zipfile.ZipFile(io.BytesIO(body)) as bundle:
+            entries = bundle.infolist()
+            members = (
+                {"member_no": number, "zip_member": entry.filename} | _decode(bundle.read(entry), encoding)
+                for number, entry in enumerate(entries, start=1)
+            )
+            return {"n_members": len(entries)} | next((member for member in members if hint in member["text"]), {})
+    except _ZIP_ERRORS:
+        return {}
+
+
+def _split(text: str) -> dict:
+    # A carriage return on its own is cell text, but the csv module would end the record there. It is
+    # masked with the one character that decoded text never holds.
+    masked, n_masked = _LONE_CARRIAGE_RETURN.subn(_BOM, text)
+    csv.field_size_limit(max(len(masked), csv.field_size_limit()))
+    lines = io.StringIO(masked, newline="\n")
+    first = next(filter(None, csv.reader(lines)), None)
+    if first is None:
+        return {}
+    headers = [unicodedata.normalize("NFKC", cell.replace(_BOM, "\r")).strip().strip('"') for cell in first]
+    try:
+        records = list(filter(None, csv.reader(lines, strict=True)))
+    except csv.Error:
+        return {"headers": headers, "has_bad_quote": True}
+    if n_masked:
+        records = [[cell.replace(_BOM, "\r") for cell in record] for record in records]
+    return {"headers": headers, "cells": records, "has_bad_quote": False}
