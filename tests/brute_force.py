@@ -350,7 +350,7 @@ def _decode(payload: bytes, feed: str) -> tuple[str, str]:
         names = ("utf-8", "cp932", "shift_jis", "euc_jp")
         fits = [name for name in names if payload.decode(name, "ignore") == payload.decode(name, "replace")]
     encoding = [*fits, "utf-8"][0]
-    return encoding, payload.decode(encoding, "replace").replace("﻿", "")
+    return encoding, payload.decode(encoding, "replace").replace("\N{BYTE ORDER MARK}", "")
 
 
 def _read(file: File, feed: str) -> str | None:

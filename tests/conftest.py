@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import samples
+from wattmill.plans.setup import initialize, scratch_copy
 from wattmill.session import build_session
+from wattmill.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -48,3 +52,15 @@ def empty(tmp_path_factory) -> str:
 def location(request) -> str:
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def initialized(spark, tmp_path_factory) -> str:
+    """The location of a new warehouse that no test writes to."""
+    return initialize(Warehouse(spark, str(tmp_path_factory.mktemp("initialized")))).location
+
+
+@pytest.fixture
+def warehouse(spark, initialized) -> Warehouse:
+    """A new warehouse with the standard areas and interties."""
+    return scratch_copy(spark, initialized)

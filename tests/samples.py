@@ -40,9 +40,9 @@ ARROW_TYPES = {
 # Cells that a careless reader gets wrong.
 ODD_CELLS = [
     *("", "-", "－", " ", " - ", "abc", "NaN", "Infinity", "1d", "0x1p3", "1_0", "１２", "1e999", "1e2", "-0", ".5", "5."),
-    *("+7", "1,234.5", " 1 2　", "-3.9", "500", "500.01", "32767.9", "32768", "-32768.9", "9e9", "49", "0", "12345"),
+    *("+7", "1,234.5", " 1 2\u3000", "-3.9", "500", "500.01", "32767.9", "32768", "-32768.9", "9e9", "49", "0", "12345"),
     *("24:00", "24:30", "0:30", " 01:00[kWh] ", "00:15", "2024/2/30", "2024-3-31", " 2024/03/31", "2024/03-31"),
-    *("0000/01/01", "2024/4/1　9:5", "2024/04/01 24:00", "2024/04/01 09:00:00", "東京 ", "沖縄", 'a"b', "a,b\r\nc"),
+    *("0000/01/01", "2024/4/1\u30009:5", "2024/04/01 24:00", "2024/04/01 09:00:00", "東京 ", "沖縄", 'a"b', "a,b\r\nc"),
     "12\n",
 ]
 ODD_NAMES = ["1号機", 'The "North", unit', " padded ", "two\nlines", "two\r\nlines", "lone\rreturn", "back\\slash\\", "", "#1"]
@@ -189,7 +189,7 @@ def _damaged_body(rng: random.Random, feed: str, records: list[list]) -> bytes:
     elif damage == 15:
         records[-1] = rng.choice([last[:-1], [*last, ""]])
     elif damage == 16:
-        records[0] = [f"　{name} ".replace("(", "（").replace("2", "２") for name in header]
+        records[0] = [f"\u3000{name} ".replace("(", "（").replace("2", "２") for name in header]
     if damage != 15 and rng.random() < 0.3:
         order = rng.sample(range(len(header)), len(header))
         records = [[record[index] for index in order] for record in records]

@@ -30,9 +30,28 @@ def test_dry_run(spark, location):
     assert_same_rows(trials.ingest_dry_run(spark, location), expected)
 
 
+def test_quality_gate(spark, location):
+    expected = [(f.file_id, f.source_name, f.biz_date, f.raw_relpath, f.verdict or "accepted") for f in model.files(location)]
+    assert_same_rows(file_quality.quality_gate(spark, location), expected)
+
+
+def test_unreadable_times(spark, location):
+    expected = []
+    for file in (file for file in model.files(location) if file.fault == "bad_time"):
+        layout, is_annual = model.LAYOUTS[file.source_name], file.source_name in ("spot", "intraday")
+        cells = [(None, "label", header) for header in model.slot_headers(file, layout)]
+        for record_no, record in enumerate(file.records, 1):
+            if not is_annual or record[layout.date] == file.biz_date.strftime("%Y/%m/%d"):
+                cells.append((record_no, "date", record[layout.date]))
+                cells += [(record_no, "code" if is_annual else "label", record[layout.time])] if layout.time else []
+        readers = {"date": model.midnight, "code": model.code_minutes, "label": model.label_minutes}
+        expected += [(file.file_id, file.source_name, *cell) for cell in cells if readers[cell[1]](cell[2]) is None]
+    assert_same_rows(file_quality.unreadable_times(spark, location), expected)
+
+
 def test_decode_payloads(spark, location):
     def described(text):
-        return (True, None, None) if "�" in text else (False, len(text), hashlib.sha256(text.encode()).hexdigest())
+        return (True, None, None) if "\N{REPLACEMENT CHARACTER}" in text else (False, len(text), hashlib.sha256(text.encode()).hexdigest())
 
     decoded = [file for file in model.files(location) if file.body and file.text is not None]
     expected = [(file.file_id, file.source_name, file.encoding, *described(file.text)) for file in decoded]
@@ -99,7 +118,7 @@ def test_schema_drift(spark, location):
         layout = model.LAYOUTS[file.source_name]
         missing = ",".join(sorted({*layout.expected} - {*file.headers}))
         unexpected = ",".join(sorted({*file.headers} - {*layout.expected, *model.slot_headers(file, layout)}))
-        legible = (None, None) if "�" in "".join(file.headers) else (unexpected, file.signature)
+        legible = (None, None) if "\N{REPLACEMENT CHARACTER}" in "".join(file.headers) else (unexpected, file.signature)
         expected.append((file.file_id, file.source_name, file.fault == "drift", missing, *legible))
     assert_same_rows(file_quality.schema_drift(spark, location), expected)
 

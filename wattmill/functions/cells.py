@@ -25,8 +25,8 @@ def number(cell: Column) -> Column:
     Nearly all cells are plain decimals, which skip the cleaning.
     """
     cleaned = F.regexp_replace(cell, r"(?U)[,\s]", "")
-    value = F.when(cleaned.rlike(_DECIMAL), cleaned.cast("double"))
-    return F.when(cell.rlike(_PLAIN_DECIMAL), cell.cast("double")).when(F.abs(value) < float("inf"), value)
+    value = F.when(cleaned.rlike(_DECIMAL), cleaned.try_cast("double"))
+    return F.when(cell.rlike(_PLAIN_DECIMAL), cell.try_cast("double")).when(F.abs(value) < float("inf"), value)
 
 
 def date(cell: Column) -> Column:
@@ -42,7 +42,9 @@ def code_minutes(cell: Column, step_minutes: Column | int = 30) -> Column:
 def label_minutes(cell: Column) -> Column:
     """Minutes after midnight of an ``HH:MM`` label, with or without ``[kWh]``. ``24:00`` ends the day."""
     label = F.replace(cell, F.lit("[kWh]"))
-    return _group(label, _LABEL, 1).try_cast("int") * 60 + _group(label, _LABEL, 2).try_cast("int")
+    cleaned = _group(label, _LABEL, 1).try_cast("int") * 60 + _group(label, _LABEL, 2).try_cast("int")
+    plain = cell.substr(1, 2).try_cast("int") * 60 + cell.substr(4, 2).try_cast("int")
+    return F.when(cell.rlike(rf"\A{_LABEL}\z"), plain).otherwise(cleaned)
 
 
 def update_time(cell: Column) -> Column:

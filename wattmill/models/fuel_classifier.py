@@ -6,7 +6,6 @@ aggregation trains the models of all folds, however many units there are.
 
 import logging
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +15,8 @@ from wattmill.feeds import GENERATION
 from wattmill.functions.market_time import day_of, start_of
 from wattmill.operators.frames import constant_rows, struct_of
 from wattmill.schema import DIM_ASSET, FACT_GENERATION
-from wattmill.session import run_together, scratch_path
-from wattmill.sources.storage import materialize
+from wattmill.session import scratch_path
+from wattmill.sources.storage import materialize, materialize_all
 from wattmill.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -123,9 +122,8 @@ def source_type_classifier(spark: SparkSession, location: str, output: str | Non
     models = train_fold_models(units)
     predictions = predict_fuel(units, models).drop("features")
     saved = {"predictions": predictions, "models": models.coalesce(1), "accuracy": accuracy_by_fuel(predictions)}
-    written = run_together(spark, [partial(materialize, rows, f"{output}/{name}") for name, rows in saved.items()])
-    logger.info("fuel models and their held-out accuracy are in %s", output)
-    return written[0]
+    logger.info("saving the fuel models and their held-out accuracy in %s", output)
+    return materialize_all(saved, output)["predictions"]
 
 
 def _discriminants(moments: np.ndarray) -> np.ndarray:

@@ -64,11 +64,38 @@ def uneven_steps(typed: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_times(typed: DataFrame) -> DataFrame:
+    """One row per date, slot code or time label that keeps a file from being typed.
+
+    ``record_no`` is null for a label in the headers, and ``cell_text`` is null for an empty cell.
+    """
+    readers = {"date": cells.date, "code": cells.code_minutes, "label": cells.label_minutes}
+
+    def finding(record_no: Column, kind: str, cell: Column) -> Column:
+        return struct_of(record_no=record_no.cast("long"), kind=F.lit(kind), cell_text=cells.text(cell))
+
+    def findings_in(record: Column) -> Column:
+        def check(kind: str) -> Column:
+            index = F.col("layout")[kind]
+            cell = F.get(_cells_of(record), index)
+            return F.when(index.isNotNull() & readers[kind](cell).isNull(), finding(record["record_no"], kind, cell))
+
+        return F.array_compact(F.array(*map(check, readers)))
+
+    bad_records = F.filter("records", lambda record: record["minute"].isNull())
+    bad_slots = F.filter("value_columns", lambda column: column["offset"].isNull())
+    findings = F.concat(
+        F.transform(bad_slots, lambda column: finding(F.lit(None), "label", F.get("headers", column["index"]))),
+        F.flatten(F.transform(bad_records, findings_in)),
+    )
+    return typed.where(F.col("fault") == "bad_time").select("file_id", "source_name", F.inline(findings))
+
+
 def lost_cells(typed: DataFrame) -> DataFrame:
     """One row per cell that holds text but was typed as null, with its ``kind`` and ``cell_text``."""
 
     def lost_in(record: Column) -> Column:
-        raw = F.element_at("cells", record["record_no"].cast("int"))
+        raw = _cells_of(record)
 
         def lost(kind: str, indexes: str, typed_values: Column) -> Column:
             def finding(index: Column, value: Column) -> Column:
@@ -85,3 +112,7 @@ def lost_cells(typed: DataFrame) -> DataFrame:
 
     lost = F.flatten(F.transform("records", lost_in))
     return typed.where(F.isnull("fault")).select("file_id", "source_name", F.inline(lost))
+
+
+def _cells_of(record: Column) -> Column:
+    return F.element_at("cells", record["record_no"].cast("int"))

@@ -1,7 +1,8 @@
 """Small building blocks that the other operators share."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from wattmill.feeds import Feed
 from wattmill.schema import ddl
 
+SMALL_BYTES = 32 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """Stack frames by column name. With ``allow_missing``, a column that a frame lacks is null in it."""
@@ -56,14 +59,29 @@ def with_fields_once(frame: DataFrame, fields: Column) -> DataFrame:
 def constant_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence] = ()) -> DataFrame:
     """A frame of a few rows that the code itself declares, or of none."""
     if not rows:
-        return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())).limit(0)
+        nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items()]
+        return spark.range(0).selectExpr(*nulls).limit(0)
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), list(columns)), ddl(columns))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the actions of a block. Its lineage stays, so a lost executor only costs time."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the files behind a frame are a few megabytes at most, going by Spark's size estimate."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark a join side of a few fixed-width columns for broadcast, if a count shows that it is small.
+    """Mark a join side of a few fixed-width columns for broadcast, if its size or a count allows that.
 
     This is for sides that Spark overestimates, such as one market's slice of a large table. The default
     allows for ten years of half hours in ten areas. A larger side is left to a shuffle join.
     """
-    return F.broadcast(side) if side.count() <= max_rows else side
+    return F.broadcast(side) if is_small(side) or side.count() <= max_rows else side

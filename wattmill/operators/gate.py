@@ -58,13 +58,17 @@ def _table_fault(feeds: Feeds, area_names: tuple[str, ...]) -> Column:
 
 
 def has_duplicate_key() -> Column:
+    """Whether two rows of a typed file have the same time and series."""
     # Value columns that share an offset hold different series, so one key per offset tells enough.
-    offsets = F.array_distinct("value_columns.offset")
+    offsets, n_records = F.array_distinct("value_columns.offset"), F.size("records")
     keys = F.transform(
         offsets,
         lambda at: F.transform("records", lambda record: F.concat_ws(" ", record["minute"] + at, record["series"])),
     )
-    return F.size(F.array_distinct(F.flatten(keys))) < F.size("records") * F.size(offsets)
+    # Most files have one record per series or one per time, which settles it without building any key.
+    repeats_series = F.size(F.array_distinct("records.series")) < n_records
+    repeats_time = F.size(row_minutes()) < n_records * F.size(offsets)
+    return repeats_series & repeats_time & (F.size(F.array_distinct(F.flatten(keys))) < n_records * F.size(offsets))
 
 
 def _has_uneven_step() -> Column:
@@ -73,6 +77,8 @@ def _has_uneven_step() -> Column:
 
 
 def breaks_a_rule(feeds: Feeds, rules_of: Callable[[Feed], list[Rule]]) -> Column:
+    """Whether any row of a typed file breaks one of the rules that ``rules_of`` gives for its feed."""
+
     def file_breaks(feed: Feed) -> Column:
         return F.exists("records", lambda record: any_of(_record_breaks(feed, rule, record) for rule in rules_of(feed)))
 

@@ -21,7 +21,7 @@ from wattmill.feeds import FEEDS, Feed, Feeds, Role
 from wattmill.functions import cells
 from wattmill.functions.market_time import MINUTES_PER_DAY, from_epoch_minutes
 from wattmill.operators.frames import per_feed, struct_of, with_fields_once
-from wattmill.operators.scan import scan_files, slot_headers, with_next_fault
+from wattmill.operators.scan import index_of, indexes_of, scan_files, slot_headers, with_next_fault
 from wattmill.schema import TS
 
 # A record holds its fields in one array per role, in the order its feed declares them.
@@ -32,7 +32,7 @@ _READERS = {Role.TEXT: cells.text, Role.NUMBER: cells.number, Role.UPDATE_TIME:
 def type_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     """Scan landed files and add their ``value_columns`` and typed ``records``."""
     bound = with_fields_once(scan_files(files, feeds), _layout(feeds))
-    typed = with_fields_once(bound, struct_of(records=F.when(F.isnull("fault"), _records(feeds))))
+    typed = with_fields_once(bound, struct_of(records=F.when(F.isnull("fault"), _records())))
     has_bad_time = F.exists("records.minute", F.isnull) | F.exists("value_columns.offset", F.isnull)
     return with_next_fault(typed, F.when(F.size("records") == 0, "no_rows").when(has_bad_time, "bad_time"))
 
@@ -60,13 +60,14 @@ def long_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     The other fields of a row are reached through `row_field`. Null values stay.
     """
     records = record_rows(files, [*keep, "value_columns"])
-    return records.select("*", F.inline(F.arrays_zip(F.col("value_columns").alias("column"), F.col("values").alias("main_value")))).select(
+    column = F.col("value_columns")[F.col("place")]
+    return records.select("*", F.posexplode("values").alias("place", "main_value")).select(
         "file_id",
         "source_name",
         *keep,
         "record_no",
-        from_epoch_minutes(F.col("minute") + F.col("column.offset")).alias(TS),
-        F.coalesce("column.series", "series").alias("series"),
+        from_epoch_minutes(F.col("minute") + column["offset"]).alias(TS),
+        F.coalesce(column["series"], "series").alias("series"),
         "main_value",
         *FIELD_ARRAYS.values(),
     )
@@ -78,6 +79,11 @@ def feed_rows(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     return rows.select("file_id", *keep, "record_no", TS, *(row_field(feed, name).alias(name) for name in feed.fields))
 
 
+def series_of(feed: Feed) -> Column:
+    """The ``series`` of rows that have the feed's fields as columns."""
+    return (F.col(feed.series_field) if feed.series_field else F.lit(feed.name)).alias("series")
+
+
 def row_field(feed: Feed, name: str) -> Column:
     """A field of the feed, in the rows of `long_rows`."""
     if name == feed.table.main_value:
@@ -88,16 +94,17 @@ def row_field(feed: Feed, name: str) -> Column:
     return F.get(array, index)
 
 
+def text_field(feeds: Feeds, name: str) -> Column:
+    """A text field in the rows of `record_rows` or `long_rows`; null for feeds that do not have it."""
+    return per_feed(feeds, lambda feed: row_field(feed, name) if name in feed.fields else None).cast("string")
+
+
 def field_place(feed: Feed, name: str) -> tuple[str, int]:
     """The array of a record that holds a field, and the field's index in it."""
     role = next(role for role in FIELD_ARRAYS if name in feed.field_names(role))
     return FIELD_ARRAYS[role], feed.field_names(role).index(name)
 
 
-def _index_of(header: Column) -> Column:
-    return (F.array_position(F.col("headers"), header.cast("string")) - 1).cast("int")
-
-
 def _series_headers(feed: Feed) -> list[str]:
     texts = dict(zip(feed.field_names(Role.TEXT), feed.header_texts(Role.TEXT), strict=True))
     return [texts[part] for part in feed.series_parts]
@@ -107,11 +114,8 @@ def _series_headers(feed: Feed) -> list[str]:
 def _layout(feeds: Feeds) -> Column:
     """Where this very file keeps each kind of cell, since files order their columns freely."""
 
-    def indexes(headers: Column) -> Column:
-        return F.transform(headers.cast("array<string>"), _index_of)
-
     def of_role(role: Role) -> Column:
-        return indexes(per_feed(feeds, lambda feed: feed.header_texts(role)))
+        return indexes_of(per_feed(feeds, lambda feed: feed.header_texts(role)))
 
     declared = F.zip_with(
         of_role(Role.VALUE),
@@ -120,28 +124,28 @@ def _layout(feeds: Feeds) -> Column:
     )
     slots = F.transform(
         slot_headers(feeds),
-        lambda label: struct_of(index=_index_of(label), offset=cells.label_minutes(label), series=F.lit(None)),
+        lambda label: struct_of(index=index_of(label), offset=cells.label_minutes(label), series=F.lit(None)),
     )
-    wanted_date = F.replace(F.col("biz_date").cast("string"), F.lit("-"), F.lit("/"))
     layout = struct_of(
         date=F.get(of_role(Role.DATE), 0),
         code=F.get(of_role(Role.CODE), 0),
         label=F.get(of_role(Role.LABEL), 0),
-        series=indexes(per_feed(feeds, _series_headers)),
+        series=indexes_of(per_feed(feeds, _series_headers)),
         **{array: of_role(role) for role, array in FIELD_ARRAYS.items()},
         step_minutes=per_feed(feeds, lambda feed: feed.table.step_minutes),
-        wanted_date=F.when(per_feed(feeds, lambda feed: feed.is_annual), wanted_date),
+        is_annual=per_feed(feeds, lambda feed: feed.is_annual),
+        biz_date_text=F.replace(F.col("biz_date").cast("string"), F.lit("-"), F.lit("/")),
     )
     return struct_of(layout=layout, value_columns=F.concat(declared, slots))
 
 
 @cache
-def _records(feeds: Feeds) -> Column:
+def _records() -> Column:
     """The typed records. Those of other days in an annual file are dropped before any cell is typed."""
     layout = F.col("layout")
 
-    def is_wanted(record: Column) -> Column:
-        return layout["wanted_date"].isNull() | (F.get(record["cells"], layout["date"]) == layout["wanted_date"])
+    def is_on_biz_date(record: Column) -> Column:
+        return F.get(record["cells"], layout["date"]) == layout["biz_date_text"]
 
     def typed(record: Column) -> Column:
         def cell(index: Column) -> Column:
@@ -150,7 +154,7 @@ def _records(feeds: Feeds) -> Column:
         def read_all(indexes: Column, role: Role) -> Column:
             return F.transform(indexes, lambda index: _READERS[role](cell(index)))
 
-        midnight = F.unix_date(cells.date(cell(layout["date"]))).cast("long") * MINUTES_PER_DAY
+        day = F.when(is_on_biz_date(record), F.col("biz_date")).otherwise(cells.date(cell(layout["date"])))
         time_of_day = (
             F.when(layout["code"].isNotNull(), cells.code_minutes(cell(layout["code"]), layout["step_minutes"]))
             .when(layout["label"].isNotNull(), cells.label_minutes(cell(layout["label"])))
@@ -159,11 +163,11 @@ def _records(feeds: Feeds) -> Column:
         series = F.when(F.size(layout["series"]) > 0, cells.composite_code(read_all(layout["series"], Role.TEXT)))
         return struct_of(
             record_no=record["record_no"],
-            minute=midnight + time_of_day,
+            minute=F.unix_date(day).cast("long") * MINUTES_PER_DAY + time_of_day,
             series=series.otherwise(F.col("source_name")),
             values=read_all(F.col("value_columns.index"), Role.NUMBER),
             **{array: read_all(layout[array], role) for role, array in FIELD_ARRAYS.items()},
         )
 
     numbered = F.transform("cells", lambda texts, index: struct_of(record_no=index.cast("long") + 1, cells=texts))
-    return F.transform(F.filter(numbered, is_wanted), typed)
+    return F.transform(F.filter(numbered, lambda record: ~layout["is_annual"] | is_on_biz_date(record)), typed)

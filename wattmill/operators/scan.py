@@ -13,8 +13,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.feeds import FEEDS, Feeds
-from wattmill.operators.frames import per_feed, struct_of, with_fields_once
+from wattmill.feeds import FEEDS, Feed, Feeds
+from wattmill.functions.cells import text
+from wattmill.operators.frames import named, per_feed, struct_of, with_fields_once
 from wattmill.sources.payloads import payload_cells, payload_text
 
 
@@ -34,6 +35,56 @@ def scan_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     return with_fields_once(split, struct_of(fault=_scan_fault(feeds)))
 
 
+def text_records(scanned: DataFrame, feed: Feed) -> DataFrame:
+    """One feed's records with their ``record_no``, as one text column per declared header.
+
+    Cells are bound by each file's own headers. A wide feed's further columns are in the map ``slots``.
+    """
+    files = of_feeds(scanned, (feed,)).where(F.isnull("fault"))
+    declared = feed.header_texts()
+    places = struct_of(declared=indexes_of(F.lit(declared)), labels=slot_headers((feed,)))
+    bound = with_fields_once(files, places.withField("label_indexes", indexes_of(slot_headers((feed,)))))
+    records = bound.select("*", F.posexplode("cells").alias("index", "record"))
+
+    def cell(index: Column) -> Column:
+        return text(F.get("record", index))
+
+    columns = {header: cell(F.col("declared")[place]) for place, header in enumerate(declared)}
+    if feed.slot_pattern:
+        columns["slots"] = F.map_from_arrays("labels", F.transform("label_indexes", cell))
+    return records.select("file_id", (F.col("index") + 1).cast("long").alias("record_no"), *named(columns))
+
+
+def column_profile(scanned: DataFrame) -> DataFrame:
+    """For each file and header, its position and the count, length and extremes of the texts under it."""
+
+    def column(header: Column, index: Column) -> Column:
+        texts = F.array_compact(F.transform("cells", lambda record: text(F.get(record, index))))
+        return struct_of(header=header, column_no=index + 1, n_records=F.size("cells").cast("long"), texts=texts)
+
+    columns = scanned.where(F.isnull("fault")).select("file_id", F.inline(F.transform("headers", column)))
+    return columns.select(
+        "file_id",
+        "header",
+        "column_no",
+        "n_records",
+        (F.col("n_records") - F.size("texts")).alias("n_null"),
+        F.length(F.array_join("texts", "")).cast("long").alias("n_chars"),
+        F.array_min("texts").alias("min_text"),
+        F.array_max("texts").alias("max_text"),
+    )
+
+
+def index_of(header: Column) -> Column:
+    """Where the file keeps the cells of a header, from 0."""
+    return (F.array_position(F.col("headers"), header.cast("string")) - 1).cast("int")
+
+
+def indexes_of(headers: Column) -> Column:
+    """`index_of` for each of an array of headers."""
+    return F.transform(headers.cast("array<string>"), index_of)
+
+
 def with_next_fault(files: DataFrame, fault: Column) -> DataFrame:
     """Give ``fault`` to the files that have none yet. It is not evaluated for the others."""
     earlier = files.withColumnRenamed("fault", "earlier_fault")

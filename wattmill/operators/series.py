@@ -6,21 +6,26 @@ rows per bucket. Their results are exactly those of the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from wattmill.functions.market_time import MICROS_PER_DAY, epoch_day, epoch_micros, floor_divide, minutes
+from wattmill.functions.market_time import (
+    MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
+    epoch_day,
+    epoch_micros,
+    floor_divide,
+    minutes,
+)
 from wattmill.operators.frames import named
 from wattmill.schema import TS
 
 BUCKET = "time_bucket"
 
-# Readings are bucketed by the week. Fetches come in bursts, so instants are bucketed by the hour.
-BUCKET_DAYS = 7
+# Readings are bucketed by the day. Fetches come in bursts, so instants are bucketed by the hour.
 INSTANT_BUCKET_SECONDS = 3_600
 
 
@@ -31,14 +36,6 @@ class Total(NamedTuple):
     value: Column
 
 
-class Nearby(NamedTuple):
-    """An aggregate over the rows of the same series from ``start`` to ``end`` after a row, inclusive."""
-
-    aggregate: Column
-    start: timedelta
-    end: timedelta
-
-
 def with_previous(
     rows: DataFrame, key: Sequence[str], wanted: Column, order: Sequence[str] = (TS,), values: Sequence[str] = ()
 ) -> DataFrame:
@@ -60,7 +57,7 @@ def with_previous(
 
 def find_gaps(rows: DataFrame, key: Sequence[str], step_minutes: int, values: Sequence[str] = ()) -> DataFrame:
     """The rows more than a step after their ``previous`` one, and the ``n_missing`` steps in between."""
-    step = step_minutes * 60_000_000
+    step = step_minutes * MICROS_PER_MINUTE
     gaps = with_previous(rows, key, F.col(TS) - F.col("previous")[TS] > minutes(step_minutes), values=values)
     distance = epoch_micros(F.col(TS)) - epoch_micros(F.col("previous")[TS])
     return gaps.withColumn("n_missing", floor_divide(distance - 1, step))
@@ -89,28 +86,63 @@ def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str], nam
     return bucketed.join(offsets, [*key, BUCKET]).withColumns(added).drop(BUCKET, "n_before", "next_opening")
 
 
-def with_nearby(rows: DataFrame, key: Sequence[str], columns: Mapping[str, Nearby]) -> DataFrame:
-    """Add aggregates over time ranges around each row.
+def with_values_at(rows: DataFrame, key: Sequence[str], value: str, offsets: Mapping[str, int]) -> DataFrame:
+    """Add the series' value exactly so many minutes after each row, or null, for each named offset.
 
     Rows close to the edge of a bucket are lent to the neighbouring bucket, so one shuffle is enough. The
     bucket column stays, which lets a following `find_runs` reuse that shuffle.
     """
-    spans = {name: [at // timedelta(microseconds=1) for at in (c.start, c.end)] for name, c in columns.items()}
-    reach = [0, *(offset for span in spans.values() for offset in span)]
+    shifts = {name: offset * MICROS_PER_MINUTE for name, offset in offsets.items()}
+    reach = [0, *shifts.values()]
 
-    def bucket_at(offset: int) -> Column:
-        return floor_divide(F.col("micros") + offset, BUCKET_DAYS * MICROS_PER_DAY)
+    def bucket_at(shift: int) -> Column:
+        return floor_divide(F.col("micros") + shift, MICROS_PER_DAY)
 
     timed = rows.withColumn("micros", epoch_micros(F.col(TS)))
     lent = timed.withColumn(BUCKET, F.explode(F.sequence(bucket_at(-max(reach)), bucket_at(-min(reach)))))
     local = Window.partitionBy(*key, BUCKET).orderBy("micros")
-    added = {name: nearby.aggregate.over(local.rangeBetween(*spans[name])) for name, nearby in columns.items()}
+    added = {name: F.max(value).over(local.rangeBetween(shift, shift)) for name, shift in shifts.items()}
     return lent.withColumns(added).where(F.col(BUCKET) == bucket_at(0)).drop("micros")
 
 
-def value_at(column: str, offset: timedelta) -> Nearby:
-    """The value of the series' row exactly ``offset`` away, or null if there is none."""
-    return Nearby(F.max(column), offset, offset)
+def trailing_day_statistics(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Each row's key, time and value, with statistics of the series over the 24 hours before it.
+
+    Spark recomputes a sliding frame for every row, which is quadratic in a dense series. Those 24 hours
+    are the rest of yesterday plus the start of today, though, and both are running aggregates that cost
+    one step per row. Their moments are pooled without subtracting large sums, so no precision is lost.
+
+    Returns:
+        Also ``n_history``, ``mean`` and the sample ``stddev``, which is null unless the values differ.
+    """
+    micros = epoch_micros(F.col(TS))
+    placed = rows.select(*key, TS, value, F.pmod(micros, F.lit(MICROS_PER_DAY)).alias("clock"))
+    twice = placed.withColumn("age", F.explode(F.lit([0, 1]))).withColumn(BUCKET, epoch_day(F.col(TS)) + F.col("age"))
+    day = Window.partitionBy(*key, BUCKET)
+
+    def moments(age: int, window: WindowSpec) -> Column:
+        own, so_far = F.when(F.col("age") == age, F.col(value)), window.rowsBetween(Window.unboundedPreceding, -1)
+        figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+        return F.struct(*(figure(own).over(so_far).alias(name) for name, figure in figures.items()))
+
+    halves = {
+        "today": moments(0, day.orderBy("clock")),
+        "yesterday": moments(1, day.orderBy(F.desc("clock"), F.desc("age"))),
+    }
+    today, yesterday = map(F.col, halves)
+
+    def pooled(figure: str) -> Column:
+        return sum(F.coalesce(half["n"] * half[figure], F.lit(0.0)) for half in (today, yesterday))
+
+    count, shift = today["n"] + yesterday["n"], F.coalesce(today["mean"] - yesterday["mean"], F.lit(0.0))
+    squares = pooled("variance") + F.try_divide(shift * shift * today["n"] * yesterday["n"], count)
+    varies = F.least(today["low"], yesterday["low"]) < F.greatest(today["high"], yesterday["high"])
+    statistics = {
+        "n_history": count,
+        "mean": F.try_divide(pooled("mean"), count),
+        "stddev": F.when(varies, F.sqrt(F.try_divide(squares, count - 1))),
+    }
+    return twice.withColumns(halves).where(F.col("age") == 0).select(*key, TS, value, *named(statistics))
 
 
 def find_runs(
@@ -140,13 +172,13 @@ def find_runs(
         **(totals or {}),
     }
 
-    def breaks(window: Window, earlier: str, later: str, is_next: Column) -> Column:
+    def breaks(window: WindowSpec, earlier: str, later: str, is_next: Column) -> Column:
         continues = is_next & (F.lag("state").over(window) == F.col("state"))
         if step_minutes:
             continues &= F.col(later) - F.lag(earlier).over(window) == minutes(step_minutes)
         return F.when(continues, 0).otherwise(1)
 
-    def count_breaks(window: Window) -> Column:
+    def count_breaks(window: WindowSpec) -> Column:
         return F.sum("breaks").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     local = Window.partitionBy(*key, BUCKET).orderBy(*order)
@@ -187,4 +219,4 @@ def _bucketed(rows: DataFrame, time: str) -> DataFrame:
         return rows
     if isinstance(rows.schema[time].dataType, TimestampType):
         return rows.withColumn(BUCKET, floor_divide(F.unix_seconds(time), INSTANT_BUCKET_SECONDS))
-    return rows.withColumn(BUCKET, floor_divide(epoch_day(F.col(time)), BUCKET_DAYS))
+    return rows.withColumn(BUCKET, epoch_day(F.col(time)))

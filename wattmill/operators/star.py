@@ -12,7 +12,7 @@ from wattmill.functions.metadata import file_name, header_signature, metadata_of
 from wattmill.geography import AREAS, MARKET_AREAS
 from wattmill.operators.frames import constant_rows, named, per_feed
 from wattmill.operators.merge import merge_attributes
-from wattmill.operators.normalize import feed_rows, record_rows, row_field
+from wattmill.operators.normalize import feed_rows, record_rows, row_field, series_of, text_field
 from wattmill.operators.scan import expected_headers, of_feeds
 from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, SOURCE_SNAPSHOT, TS
 
@@ -89,14 +89,8 @@ def asset_versions(files: DataFrame, feeds: Feeds, areas: DataFrame, ends: DataF
 
 def merge_assets(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per line or unit. A version that lacks an attribute does not erase what is known."""
-    return merge_attributes(
-        stored,
-        versions,
-        DIM_ASSET,
-        time_column="updated_at",
-        kept=["asset_id", "created_at"],
-        filled=["area_id", "from_area_id", "to_area_id", "voltage_kv", "source_type"],
-    )
+    kept = ["asset_id", "created_at"]
+    return merge_attributes(stored, versions, DIM_ASSET, time_column="updated_at", kept=kept, filled=DIM_ASSET.nullable)
 
 
 def stored_value(feed: Feed, name: str) -> Column:
@@ -138,7 +132,7 @@ def stored_readings(facts: DataFrame, feed: Feed, areas: DataFrame, markets: Dat
         facts = facts.join(areas, "area_id")
     return facts.select(
         F.lit(feed.name).alias("source_name"),
-        (F.col(feed.series_field) if feed.series_field else F.lit(feed.name)).alias("series"),
+        series_of(feed),
         TS,
         F.col(feed.table.main_value).alias("main_value"),
         "file_id",
@@ -175,9 +169,6 @@ def _snapshot_columns(feeds: Feeds) -> list[Column]:
 
 @cache
 def _asset_columns(feeds: Feeds) -> list[Column]:
-    def text_field(name: str) -> Column:
-        return per_feed(feeds, lambda feed: row_field(feed, name) if name in feed.fields else None).cast("string")
-
     def own_metadata(feed: Feed) -> Column:
         return metadata_of({name: row_field(feed, name) for name in feed.asset.metadata_fields})
 
@@ -186,7 +177,7 @@ def _asset_columns(feeds: Feeds) -> list[Column]:
             "asset_type": per_feed(feeds, lambda feed: feed.asset.asset_type),
             "asset_code": F.col("series"),
             "asset_name": per_feed(feeds, lambda feed: row_field(feed, feed.asset.name_field)),
-            **{name: text_field(name) for name in ("area_name", "voltage_kv", "source_type")},
+            **{name: text_field(feeds, name) for name in ("area_name", "voltage_kv", "source_type")},
             "metadata": per_feed(feeds, own_metadata),
             "has_ends": per_feed(feeds, lambda feed: feed.asset.has_ends),
             "created_at": F.col("fetched_at"),

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.metadata import sha256
-from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, RAW_FILES, Table
-from wattmill.sources.tables import Tables
+from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, Table
 from wattmill.sources.warehouse import Warehouse, days_of
 
 
@@ -24,9 +23,3 @@ def archive_downloads(downloads: DataFrame, warehouse: Warehouse) -> None:
     # Bytes go first, so that no logged fetch is ever without them.
     add_to(ARCHIVED_BYTES)
     add_to(ARCHIVED_FETCHES)
-
-
-def archived_downloads(tables: Tables) -> DataFrame:
-    """The archived downloads, with the columns of ``raw_files``."""
-    fetches = tables.read(ARCHIVED_FETCHES).join(tables.read(ARCHIVED_BYTES), list(ARCHIVED_BYTES.key))
-    return fetches.select(*RAW_FILES.columns)

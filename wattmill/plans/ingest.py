@@ -96,11 +96,13 @@ def ingest(
     return run_together(warehouse.spark, [load, *archiving])[0]
 
 
-def replay(downloads: DataFrame, warehouse: Warehouse, as_of: datetime, feeds: Feeds = FEEDS) -> IngestResult:
+def replay(
+    downloads: DataFrame, warehouse: Warehouse, as_of: datetime, feeds: Feeds = FEEDS, staging: str | None = None
+) -> IngestResult:
     """Load what had been fetched up to and including an instant, to rebuild the facts as known then."""
     if not as_of.tzinfo:
         raise ValueError("the instant needs a time zone")
-    return ingest(downloads.where(F.col("fetched_at") <= F.lit(as_of)), warehouse, Selection(feeds))
+    return ingest(downloads.where(F.col("fetched_at") <= F.lit(as_of)), warehouse, Selection(feeds), staging=staging)
 
 
 def _with_lenient_outcome(files: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from wattmill.feeds import FEEDS, Feeds, choose_feeds
 from wattmill.functions.market_time import JAPAN, fiscal_year
 from wattmill.operators.frames import per_feed
 from wattmill.operators.scan import of_feeds
-
-MODES = ("now", "daily", "backfill")
+from wattmill.schema import RUN_MODES
 
 
 @dataclass(frozen=True)
@@ -49,8 +48,8 @@ class Selection:
         ``now`` takes today in Japan and ``daily`` takes yesterday, going by ``clock``, unless ``day`` is
         given. ``backfill`` takes ``first_date`` to ``last_date`` and needs both.
         """
-        if mode not in MODES:
-            raise ValueError(f"unknown mode {mode!r}; choose from {MODES}")
+        if mode not in RUN_MODES:
+            raise ValueError(f"unknown mode {mode!r}; choose from {RUN_MODES}")
         feeds = choose_feeds(sources, known)
         if mode == "backfill":
             if not (first_date and last_date):

@@ -1,6 +1,7 @@
 """Setting up a warehouse."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,9 @@ from wattmill.session import run_together, scratch_path
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
 
+# All that a load reads or writes.
+LOADED_TABLES = (*STAR_SCHEMA, INTERTIE_ENDS)
+
 
 def initialize(warehouse: Warehouse) -> Warehouse:
     """Create the missing tables, the standard areas and the list of interties. No stored row changes."""
@@ -24,9 +28,15 @@ def initialize(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def scratch_copy(
-    spark: SparkSession, location: str, tables: Iterable[Table] = (*STAR_SCHEMA, INTERTIE_ENDS)
-) -> Warehouse:
+def import_tables(warehouse: Warehouse, source: Tables) -> None:
+    """Copy in those of the source's tables that the warehouse lacks, as files of its own."""
+    existing = warehouse.tables()
+    missing = [table for table in LOADED_TABLES if source.has(table) and not existing.has(table)]
+    warehouse.create(missing, like=source)
+    lay_out_by_time(warehouse, missing)
+
+
+def scratch_copy(spark: SparkSession, location: str, tables: Iterable[Table] = LOADED_TABLES) -> Warehouse:
     """A copy of some tables in the shared scratch space, on which a job can run without touching them."""
     copy = Warehouse(spark, scratch_path(spark, "warehouse"))
     copy.create(tables, like=Tables(spark, location))
@@ -35,5 +45,4 @@ def scratch_copy(
 
 def lay_out_by_time(warehouse: Warehouse, tables: Iterable[Table] = FACTS) -> None:
     """Write whole tables anew in time chunks: after an import, a change of chunk length or many appends."""
-    steps = [lambda table=table: warehouse.rewrite(table, lambda stored: stored) for table in tables]
-    run_together(warehouse.spark, steps)
+    run_together(warehouse.spark, [partial(warehouse.rewrite, table, lambda stored: stored) for table in tables])

@@ -4,18 +4,19 @@ They show what a load, a replay or an expiry would do before it touches the real
 rows read back from the tables it wrote.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill import schema
 from wattmill.feeds import FEEDS, GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed, Feeds
 from wattmill.functions.market_time import chunk_start, day_of
 from wattmill.functions.metadata import metadata_text, sha256
-from wattmill.operators.frames import union_all
+from wattmill.operators.frames import constant_rows, union_all
 from wattmill.operators.gate import accept_files
 from wattmill.operators.normalize import long_rows
 from wattmill.operators.star import in_market, with_area_name, with_end_names
@@ -114,6 +115,14 @@ def ingest_dry_run(spark: SparkSession, location: str) -> DataFrame:
     return log.select("file_id", "source_name", "biz_date", _verdict("valid"), "n_rows", "schema_signature")
 
 
+def load_star_schema(spark: SparkSession, location: str) -> DataFrame:
+    """Load all files of all feeds in one run, and show how much each of the ten tables grew."""
+    warehouse = scratch_copy(spark, location)
+    before = warehouse.tables()
+    ingest(logged_downloads(spark, location), warehouse)
+    return table_growth(before, warehouse.tables())
+
+
 def ingest_backfill(
     spark: SparkSession,
     location: str,
@@ -149,9 +158,14 @@ def ingest_daily(
     clock: datetime = datetime(2024, 3, 31, 17, 30, tzinfo=UTC),
     day: date | None = None,
 ) -> DataFrame:
-    """Run the nightly load of yesterday's files, and log each file's verdict and how many of its rows won."""
+    """Run the nightly load of yesterday's files, and log each file's verdict and how many of its rows won.
+
+    The copy is laid out in time chunks first, so that the load rewrites only those that the day touches.
+    """
     selection = Selection.for_mode("daily", day=day, clock=clock)
     warehouse = scratch_copy(spark, location)
+    if not Tables(spark, location).version:
+        lay_out_by_time(warehouse)
     result = ingest(logged_downloads(spark, location), warehouse, selection)
     current = fact_values(warehouse.tables(), selection.feeds).where(F.isnotnull("file_id")).groupBy("file_id").count()
     return result.files.join(current, "file_id", "left").select(
@@ -284,25 +298,35 @@ def apply_retention(
     warehouse = scratch_copy(spark, location, expiring)
     before = warehouse.tables()
     expire(warehouse, as_of, retention)
-    after = warehouse.tables()
+    cutoff = as_of - timedelta(retention.snapshots_days)
 
-    def entries(tables: Tables, table: Table) -> DataFrame:
-        rows = tables.read(table).select("file_id").distinct() if table is RAW_FILES else tables.read(table)
-        is_old = F.col("biz_date") < as_of - timedelta(retention.snapshots_days) if table is SOURCE_SNAPSHOT else False
-        return rows.select(
-            F.lit(table.name).alias("table_name"), F.lit(tables is after).alias("is_kept"), F.lit(is_old).alias("is_old")
-        )
+    def entries(rows: DataFrame, table: Table) -> DataFrame:
+        if table is SOURCE_SNAPSHOT:
+            return rows.select((F.col("biz_date") < cutoff).alias("is_old"))
+        return rows.select("file_id").distinct() if table is RAW_FILES else rows.select()
 
-    names = spark.range(1).select(F.explode(F.lit([table.name for table in expiring])).alias("table_name"))
-    rows = union_all([names, *(entries(tables, table) for tables in (before, after) for table in expiring)], allow_missing=True)
-    is_kept = F.col("is_kept")
-    return rows.groupBy("table_name").agg(
+    is_kept = F.col("is_after")
+    return _before_and_after(before, warehouse.tables(), expiring, entries).agg(
         (F.count_if(~is_kept) - F.count_if(is_kept)).alias("n_expired"),
         F.count_if(is_kept).alias("n_kept"),
         F.count_if(is_kept & F.col("is_old")).alias("n_spared"),
     )
 
 
+def table_growth(before: Tables, after: Tables) -> DataFrame:
+    """Each star table's final and added rows, and for a fact table the sum of its absolute main values."""
+
+    def entries(rows: DataFrame, table: Table) -> DataFrame:
+        return rows.select(F.abs(table.main_value).alias("abs_value")) if table in FACTS else rows.select()
+
+    is_after, is_fact = F.col("is_after"), F.col("table_name").isin([fact.name for fact in FACTS])
+    return _before_and_after(before, after, schema.STAR_SCHEMA, entries).agg(
+        F.count_if(is_after).alias("n_rows"),
+        (F.count_if(is_after) - F.count_if(~is_after)).alias("n_added"),
+        F.when(is_fact, F.sum(F.when(is_after, F.col("abs_value")).otherwise(0.0))).alias("abs_value_sum"),
+    )
+
+
 def fact_values(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
     """Every row of the feeds' fact tables with its day, absolute main value and provenance, for checksums."""
     return union_all(
@@ -316,6 +340,19 @@ def fact_values(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
     )
 
 
+def _before_and_after(
+    before: Tables, after: Tables, tables: Sequence[Table], entries: Callable[[DataFrame, Table], DataFrame]
+) -> GroupedData:
+    """The ``entries`` of both states, marked by ``is_after`` and grouped by table. An empty table has a group too."""
+    stacked = [
+        entries(state.read(table), table).withColumns({"table_name": F.lit(table.name), "is_after": F.lit(is_after)})
+        for is_after, state in ((False, before), (True, after))
+        for table in tables
+    ]
+    names = constant_rows(after.spark, {"table_name": "string"}, [(table.name,) for table in tables])
+    return union_all([names, *stacked], allow_missing=True).groupBy("table_name")
+
+
 def _verdict(if_faultless: str) -> Column:
     return F.coalesce("fault", F.lit(if_faultless)).alias("verdict")
 

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from wattmill.feeds import FEEDS
 from wattmill.functions.metadata import header_signature
 from wattmill.operators import checks
-from wattmill.operators.gate import validate_files
-from wattmill.operators.normalize import type_files
+from wattmill.operators.gate import accept_files, validate_files
 from wattmill.operators.rules import bound_rules, required_rules, table_rules
 from wattmill.operators.scan import missing_headers, scan_files, unexpected_headers
-from wattmill.sources.landing import landed_files
+from wattmill.sources.landing import landed_files, typed_files
 from wattmill.sources.tables import Tables
 
 FILE = ("file_id", "source_name")
 
 
+def quality_gate(spark: SparkSession, location: str) -> DataFrame:
+    """The verdict that a load would give each file: its first fault, the warehouse's rules included."""
+    judged = accept_files(landed_files(spark, location), Tables(spark, location).area_names())
+    return judged.select(*FILE, "biz_date", "raw_relpath", F.coalesce("fault", F.lit("accepted")).alias("verdict"))
+
+
 def schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """Each readable file's missing and unexpected headers, and the signature of its layout.
 
@@ -38,20 +43,25 @@ def schema_drift(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def unreadable_times(spark: SparkSession, location: str) -> DataFrame:
+    """Every date, slot code and time label that is missing or not of its form, with its file and record."""
+    return checks.unreadable_times(typed_files(spark, location))
+
+
 def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     """The keys that a file holds more than once. One distinct value is a plain repeat; more is a conflict."""
-    return checks.repeated_keys(_typed_files(spark, location))
+    return checks.repeated_keys(typed_files(spark, location))
 
 
 def null_check(spark: SparkSession, location: str) -> DataFrame:
     """How many of each file's rows lack a required field, by field."""
-    found = checks.violations(_typed_files(spark, location), FEEDS, required_rules)
+    found = checks.violations(typed_files(spark, location), FEEDS, required_rules)
     return found.groupBy(*FILE, "column_name").agg(F.count("*").alias("n_violations"), F.max("n_rows").alias("n_rows"))
 
 
 def range_check(spark: SparkSession, location: str) -> DataFrame:
     """How many of each file's rows have a measure below or above its bounds, and the extreme offenders."""
-    found = checks.violations(_typed_files(spark, location), FEEDS, bound_rules)
+    found = checks.violations(typed_files(spark, location), FEEDS, bound_rules)
     return found.groupBy(*FILE, "column_name").agg(
         F.count_if(F.col("rule") == "below").alias("n_below"),
         F.count_if(F.col("rule") == "above").alias("n_above"),
@@ -62,7 +72,7 @@ def range_check(spark: SparkSession, location: str) -> DataFrame:
 
 def time_gaps(spark: SparkSession, location: str) -> DataFrame:
     """The holes and too-short steps in each file's time axis, which all its series share."""
-    return checks.uneven_steps(_typed_files(spark, location))
+    return checks.uneven_steps(typed_files(spark, location))
 
 
 def table_constraints(spark: SparkSession, location: str) -> DataFrame:
@@ -75,9 +85,5 @@ def table_constraints(spark: SparkSession, location: str) -> DataFrame:
 def unparsable_cells(spark: SparkSession, location: str) -> DataFrame:
     """The texts that silently become null when typed, and how common each is: the next formats to support."""
     key = ["source_name", "kind", "cell_text"]
-    per_file = checks.lost_cells(_typed_files(spark, location)).groupBy(*key, "file_id").count()
+    per_file = checks.lost_cells(typed_files(spark, location)).groupBy(*key, "file_id").count()
     return per_file.groupBy(*key).agg(F.sum("count").alias("n_cells"), F.count("*").alias("n_files"))
-
-
-def _typed_files(spark: SparkSession, location: str) -> DataFrame:
-    return type_files(landed_files(spark, location, FEEDS))

@@ -3,22 +3,20 @@
 A generation reading names the end of its half hour, so the one at midnight belongs to the day before.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.market_time import day_of, month_of, start_of
 from wattmill.operators.frames import broadcast_if_small, struct_of
 from wattmill.operators.quantiles import exact_percentiles
-from wattmill.operators.series import Total, find_runs, value_at, with_nearby
+from wattmill.operators.series import Total, find_runs, with_values_at
 from wattmill.reports.markets import area_prices
 from wattmill.schema import DIM_ASSET, FACT_GENERATION, KWH_PER_MW_SLOT, TS
 from wattmill.sources.storage import materialize
 from wattmill.sources.tables import Tables
 
 KWH = "generation_kwh"
-STEP = timedelta(minutes=FACT_GENERATION.step_minutes)
+STEP = FACT_GENERATION.step_minutes
 
 # 2 ** 14 registers: a sketch is at most 16 KB and has a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -91,10 +89,10 @@ def unit_stop_episodes(spark: SparkSession, location: str) -> DataFrame:
 
     The output just before and after shows whether the stop and restart were seen, or the data ran out.
     """
-    around = {"before": value_at(KWH, -STEP), "after": value_at(KWH, STEP)}
-    rows = with_nearby(Tables(spark, location).read(FACT_GENERATION), ["asset_id"], around)
+    readings = Tables(spark, location).read(FACT_GENERATION)
+    rows = with_values_at(readings, ["asset_id"], KWH, {"before": -STEP, "after": STEP})
     edges = {"opening": Total(F.min, F.struct(TS, "before")), "closing": Total(F.max, F.struct(TS, "after"))}
-    stops = find_runs(rows, ["asset_id"], F.when(F.col(KWH) == 0, True), FACT_GENERATION.step_minutes, edges)
+    stops = find_runs(rows, ["asset_id"], F.when(F.col(KWH) == 0, True), STEP, edges)
     return stops.select(
         "asset_id",
         F.col("first_time").alias("first_ts_jst"),
@@ -108,7 +106,7 @@ def unit_stop_episodes(spark: SparkSession, location: str) -> DataFrame:
 def unit_operating_profile(spark: SparkSession, location: str) -> DataFrame:
     """How each unit ran: its peak, utilization, exact median, starts and steepest half-hour ramps, in MW."""
     readings = Tables(spark, location).read(FACT_GENERATION)
-    steps = with_nearby(readings, ["asset_id"], {"before": value_at(KWH, -STEP)})
+    steps = with_values_at(readings, ["asset_id"], KWH, {"before": -STEP})
     rise = F.col(KWH) - F.col("before")
     units = steps.groupBy("asset_id").agg(
         F.count("*").alias("n_slots"),

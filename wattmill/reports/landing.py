@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS, RESERVE, Feed
-from wattmill.functions import cells
 from wattmill.functions.market_time import JAPAN, MICROS_PER_MINUTE, MINUTES_PER_DAY, floor_divide
 from wattmill.functions.metadata import file_name, sha256
-from wattmill.operators.frames import named, per_feed
+from wattmill.operators.frames import cached, union_all
 from wattmill.operators.gate import accept_files
-from wattmill.operators.normalize import long_rows, row_field, type_files
+from wattmill.operators.normalize import feed_rows, series_of, type_files
 from wattmill.operators.quantiles import exact_percentiles
-from wattmill.operators.scan import decode_files, scan_files
+from wattmill.operators.scan import column_profile, decode_files, scan_files, text_records
 from wattmill.plans.selection import Selection
 from wattmill.schema import FETCH_ORDER, SOURCE_SNAPSHOT, TS
 from wattmill.sources.landing import distinct_files, landed_files, logged_downloads
-from wattmill.sources.storage import materialize
+from wattmill.sources.storage import materialize, materialize_all
 from wattmill.sources.tables import Tables
 
 LATE_AFTER_MINUTES = 2 * MINUTES_PER_DAY
@@ -69,41 +68,28 @@ def zip_member_scan(spark: SparkSession, location: str, feed: Feed = RESERVE) ->
 
 
 def csv_scan(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write all records of all readable files as text, by feed, and profile each file's columns.
+    """Write the records of all readable files as text, one table per feed, and profile each file's columns.
 
-    A written record holds its cells as a map from header to text, in the file's own column order.
+    Nothing is typed or filtered by date, so this is the place to look when a file's content is in doubt.
     """
-    files = scan_files(landed_files(spark, location, FEEDS)).where(F.isnull("fault"))
-    records = files.select("source_name", "file_id", "headers", F.posexplode_outer("cells").alias("index", "record"))
-    texts = F.transform("headers", lambda _, index: cells.text(F.get("record", index)))
-    # A file with headers only keeps one row without a record number, so that its columns are listed too.
-    staged = records.select(
-        *("source_name", "file_id"),
-        (F.col("index") + 1).cast("long").alias("record_no"),
-        F.map_from_arrays("headers", texts).alias("cells"),
-    )
-    columns = materialize(staged, output, "source_name").select(
-        "file_id", "record_no", F.posexplode("cells").alias("index", "header", "text")
-    )
-    return columns.groupBy("file_id", "header", (F.col("index") + 1).alias("column_no")).agg(
-        F.count("record_no").alias("n_records"),
-        (F.count("record_no") - F.count("text")).alias("n_null"),
-        F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n_chars"),
-        F.min("text").alias("min_text"),
-        F.max("text").alias("max_text"),
-    )
+    with cached(scan_files(landed_files(spark, location, FEEDS)).drop("body")) as scanned:
+        tables = {feed.name: text_records(scanned, feed) for feed in FEEDS}
+        return materialize_all(tables | {"profile": column_profile(scanned)}, output)["profile"]
 
 
 def normalize_feeds(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write the typed rows of every file that can be parsed, by feed, and return them in one long form.
+    """Write the typed rows of every file that can be parsed, one table per feed, and return them in one form.
 
     Nothing is validated or merged, so this shows every version of a value, including rejected ones.
     """
-    rows = long_rows(type_files(landed_files(spark, location, FEEDS)))
-    common = ["file_id", "source_name", "record_no", "series", TS, "main_value"]
-    names = dict.fromkeys(name for feed in FEEDS for name in feed.fields)
-    fields = {name: per_feed([f for f in FEEDS if name in f.fields], lambda f, name=name: row_field(f, name)) for name in names}
-    return materialize(rows.select(*common, *named(fields)), output, "source_name").select(*common)
+    with cached(type_files(landed_files(spark, location, FEEDS)).drop("body", "cells")) as typed:
+        written = materialize_all({feed.name: feed_rows(typed, feed) for feed in FEEDS}, output)
+
+    def long_form(feed: Feed) -> DataFrame:
+        source, value = F.lit(feed.name).alias("source_name"), F.col(feed.table.main_value).alias("main_value")
+        return written[feed.name].select("file_id", source, "record_no", series_of(feed), TS, value)
+
+    return union_all(map(long_form, FEEDS))
 
 
 def missing_deliveries(

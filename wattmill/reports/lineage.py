@@ -6,21 +6,16 @@ from pyspark.sql import functions as F
 from wattmill.feeds import FEEDS, GENERATION, Feeds
 from wattmill.functions.metadata import sha256
 from wattmill.operators.frames import struct_of, union_all
-from wattmill.operators.gate import accept_files
 from wattmill.operators.normalize import long_rows, row_field
 from wattmill.operators.series import find_runs, with_position, with_previous
 from wattmill.operators.star import first_records, stored_readings
 from wattmill.schema import DIM_ASSET, DIM_MARKET, FACTS, FETCH_ORDER, SOURCE_SNAPSHOT, TS
-from wattmill.sources.landing import distinct_files, landed_files, logged_downloads
+from wattmill.sources.landing import accepted_files, distinct_files, logged_downloads
+from wattmill.sources.storage import materialize
 from wattmill.sources.tables import Tables
 
-READING_KEY = ("source_name", "series", TS)
-
-
-def accepted_files(spark: SparkSession, location: str, feeds: Feeds = FEEDS) -> DataFrame:
-    """The landed files that pass the gate, with their typed records."""
-    judged = accept_files(landed_files(spark, location, feeds), Tables(spark, location).area_names(), feeds)
-    return judged.where(F.isnull("fault"))
+# What identifies a reading across feeds. Time comes first because Spark sorts fastest on a selective number.
+READING_KEY = (TS, "source_name", "series")
 
 
 def current_readings(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
@@ -33,9 +28,10 @@ def correction_history(spark: SparkSession, location: str) -> DataFrame:
     """Every change that an accepted file made to the value that the file before it gave for the same key."""
     rows = long_rows(accepted_files(spark, location), ["fetched_at"]).select(*READING_KEY, *FETCH_ORDER, "main_value")
     is_change = F.col("main_value") != F.col("previous.main_value")
-    changes = with_previous(rows, READING_KEY, is_change, FETCH_ORDER, ["main_value"])
+    # Numbering reads its input twice, so the changes are written down rather than parsed again.
+    changes = materialize(with_previous(rows, READING_KEY, is_change, FETCH_ORDER, ["main_value"]))
     return with_position(changes, READING_KEY, FETCH_ORDER, "revision_no").select(
-        *(*READING_KEY, "revision_no"),
+        *("source_name", "series", TS, "revision_no"),
         F.col("previous.file_id").alias("previous_file_id"),
         *("file_id", "fetched_at"),
         F.col("previous.main_value").alias("old_value"),
@@ -63,7 +59,7 @@ def unit_attribute_history(spark: SparkSession, location: str) -> DataFrame:
     """The versions of each unit's plant name, area and fuel over time, of which the dimension keeps the last."""
     observations = first_records(accepted_files(spark, location, (GENERATION,)))
     attributes = struct_of(**{name: row_field(GENERATION, name) for name in ("plant_name", "area_name", "source_type")})
-    runs = find_runs(observations, ["series"], attributes, None, order=FETCH_ORDER)
+    runs = materialize(find_runs(observations, ["series"], attributes, None, order=FETCH_ORDER))
     return with_position(runs, ["series"], ["first_time", "run_order"], "version_no").select(
         F.col("series").alias("asset_code"),
         *("version_no", "state.*"),

@@ -1,21 +1,13 @@
 """Checks of the stored tables, which see what checks of single files cannot."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill import schema
 from wattmill.feeds import FEEDS
-from wattmill.functions.market_time import (
-    MICROS_PER_MINUTE,
-    MINUTES_PER_DAY,
-    day_of,
-    epoch_micros,
-    month_of,
-)
+from wattmill.functions.market_time import MICROS_PER_MINUTE, MINUTES_PER_DAY, day_of, epoch_micros, month_of
 from wattmill.operators.frames import constant_rows, struct_of, union_all
-from wattmill.operators.series import Nearby, find_gaps, find_runs, with_nearby
+from wattmill.operators.series import find_gaps, find_runs, trailing_day_statistics
 from wattmill.schema import DIM_ASSET, FACT_GENERATION, FACT_INTERTIE, FACT_RESERVE, FACT_TRUNK, FACTS, TS, Fact, Table
 from wattmill.sources.tables import Tables
 
@@ -63,6 +55,35 @@ def orphan_keys(spark: SparkSession, location: str) -> DataFrame:
     return checked.fillna(0, ["n_checked", "n_orphans", "n_missing_ids"])
 
 
+def stored_constraints(spark: SparkSession, location: str) -> DataFrame:
+    """How many stored rows break each rule that a database would enforce and Parquet does not.
+
+    One row per table, ``rule`` (``not_null``, ``check`` or ``unique``) and column or key, also when nothing
+    is wrong. For a key, the rows beyond the first of each value count. `orphan_keys` covers references.
+    """
+    tables = Tables(spark, location)
+    conditions = {
+        "run_mode": F.col("run_mode").isin(*schema.RUN_MODES),
+        "raw_size_bytes": F.col("raw_size_bytes") >= 0,
+    }
+
+    def finding(rule: str, columns: str, count: Column) -> Column:
+        return struct_of(rule=F.lit(rule), column_name=F.lit(columns), n_violations=count)
+
+    def row_rules(table: Table) -> DataFrame:
+        required = [name for name in table.columns if name not in table.nullable]
+        findings = [finding("not_null", name, F.count_if(F.isnull(name))) for name in required]
+        findings += [finding("check", name, F.count_if(~conditions[name])) for name in conditions if name in required]
+        return tables.read(table).agg(F.array(*findings).alias("findings")).select(_name_of(table), F.inline("findings"))
+
+    def key_rule(table: Table, key: tuple[str, ...]) -> DataFrame:
+        surplus = finding("unique", ",".join(key), F.coalesce(F.sum(F.col("count") - 1), F.lit(0)))
+        return tables.read(table).groupBy(*key).count().agg(surplus.alias("found")).select(_name_of(table), "found.*")
+
+    keys = [key_rule(table, key) for table in schema.STAR_SCHEMA for key in table.unique_keys]
+    return union_all([*map(row_rules, schema.STAR_SCHEMA), *keys])
+
+
 def series_gaps(spark: SparkSession, location: str) -> DataFrame:
     """The holes in each line's and unit's stored series, each with the number of readings it lacks."""
     tables = Tables(spark, location)
@@ -103,16 +124,10 @@ def trunk_flow_anomalies(spark: SparkSession, location: str, max_z: float = 5.0,
 
     Such spikes pass the fixed bounds. A history that is too short or perfectly flat judges nothing.
     """
-    span = (timedelta(hours=-24), timedelta(microseconds=-1))
-    history = {
-        "n_history": Nearby(F.count("*"), *span),
-        "mean_mw": Nearby(F.avg("flow_mw"), *span),
-        "stddev_mw": Nearby(F.stddev_samp("flow_mw"), *span),
-    }
-    rows = with_nearby(Tables(spark, location).read(FACT_TRUNK), ["asset_id"], history)
-    z_score = F.try_divide(F.col("flow_mw") - F.col("mean_mw"), "stddev_mw")
-    flagged = rows.where((F.col("n_history") >= min_history) & (F.abs(z_score) > max_z))
-    return flagged.select("asset_id", TS, "flow_mw", *history, z_score.alias("z_score"))
+    rows = trailing_day_statistics(Tables(spark, location).read(FACT_TRUNK), ["asset_id"], "flow_mw")
+    scored = rows.withColumn("z_score", F.try_divide(F.col("flow_mw") - F.col("mean"), "stddev"))
+    flagged = scored.where((F.col("n_history") >= min_history) & (F.abs("z_score") > max_z))
+    return flagged.withColumnsRenamed({"mean": "mean_mw", "stddev": "stddev_mw"})
 
 
 def daily_total_reconciliation(spark: SparkSession, location: str) -> DataFrame:

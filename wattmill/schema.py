@@ -13,6 +13,9 @@ METADATA = "map<string,string>"
 # A unit that runs at 1 MW produces this many kWh in half an hour.
 KWH_PER_MW_SLOT = 500
 
+# Why a file was fetched: to refresh today, to close yesterday, or to fill a range of past days.
+RUN_MODES = ("now", "daily", "backfill")
+
 # Files supersede each other in this order.
 FETCH_ORDER = ("fetched_at", "file_id")
 
@@ -30,6 +33,8 @@ class Table:
         columns: Spark SQL type by column name.
         key: Columns that identify a row.
         surrogate: Column of generated ids by which other tables refer to a row.
+        also_unique: Further columns in which no value may repeat.
+        nullable: The columns that may be null.
         time_column: Date or wall-clock column by which the table is cut into chunks, if any.
         chunk_days: Length of a chunk. Chunks are counted from 1970-01-01.
         subfolders: Further folder levels inside a chunk, as folder label to column.
@@ -40,6 +45,8 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     surrogate: str | None = None
+    also_unique: tuple[str, ...] = ()
+    nullable: tuple[str, ...] = ()
     time_column: str | None = None
     chunk_days: int = 30
     subfolders: Mapping[str, str] = field(default_factory=dict)
@@ -50,6 +57,11 @@ class Table:
         """The public columns followed by the provenance columns."""
         return {**self.columns, **self.provenance}
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """Every set of columns that identifies a row."""
+        return [self.key, *((name,) for name in (self.surrogate, *self.also_unique) if name)]
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Fact(Table):
@@ -115,6 +127,7 @@ SOURCE_SNAPSHOT = Table(
     },
     key=("source_name", "biz_date", "raw_relpath", "raw_sha256"),
     surrogate="snapshot_id",
+    nullable=("http_status", "content_type"),
     time_column="biz_date",
     provenance=ATTRIBUTE_PROVENANCE,
 )
@@ -130,6 +143,7 @@ DIM_AREA = Table(
     },
     key=("area_code",),
     surrogate="area_id",
+    also_unique=("area_name",),
 )
 
 DIM_MARKET = Table(
@@ -137,6 +151,8 @@ DIM_MARKET = Table(
     columns={"market_id": "bigint", "market_code": "string", "market_name": "string", "description": "string"},
     key=("market_code",),
     surrogate="market_id",
+    also_unique=("market_name",),
+    nullable=("description",),
 )
 
 DIM_ASSET = Table(
@@ -157,6 +173,7 @@ DIM_ASSET = Table(
     },
     key=("asset_type", "asset_code"),
     surrogate="asset_id",
+    nullable=("area_id", "from_area_id", "to_area_id", "voltage_kv", "source_type"),
     provenance=ATTRIBUTE_PROVENANCE,
 )
 
@@ -240,6 +257,7 @@ FACT_GENERATION = Fact(
         updated_at_jst="timestamp_ntz",
     ),
     key=(TS, "asset_id"),
+    nullable=("daily_total_kwh", "updated_at_jst"),
     main_value="generation_kwh",
     names_step_end=True,
 )

@@ -3,22 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.feeds import Feeds
+from wattmill.feeds import FEEDS, Feeds
 from wattmill.functions.metadata import metadata_of
+from wattmill.operators.frames import is_small
+from wattmill.operators.gate import accept_files
+from wattmill.operators.normalize import type_files
 from wattmill.operators.scan import of_feeds
-from wattmill.schema import RAW_FILES
+from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, RAW_FILES
 from wattmill.sources.tables import Tables
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def logged_downloads(spark: SparkSession, location: str) -> DataFrame:
+def logged_downloads(spark: SparkSession, location: str, run_mode: str = "backfill") -> DataFrame:
     """The downloads at a location, where one may be logged more than once.
 
-    They come from its ``raw_files`` table. A location without that table is read as a landing folder.
+    They come from its ``raw_files`` table if it has one, else from its archive if it is a warehouse. Any
+    other location is read as a landing folder, whose files count as fetched in ``run_mode``.
     """
     tables = Tables(spark, location)
-    return tables.read(RAW_FILES) if tables.version or tables.has(RAW_FILES) else read_landing_folder(spark, location)
+    if tables.has(RAW_FILES):
+        return tables.read(RAW_FILES)
+    return archived_downloads(tables) if tables.version else read_landing_folder(spark, location, run_mode)
+
+
+def archived_downloads(tables: Tables) -> DataFrame:
+    """The downloads that a warehouse has archived, exactly as they arrived."""
+    fetches = tables.read(ARCHIVED_FETCHES).join(tables.read(ARCHIVED_BYTES), list(ARCHIVED_BYTES.key))
+    return fetches.select(*RAW_FILES.columns)
 
 
 def distinct_files(downloads: DataFrame) -> DataFrame:
@@ -27,6 +39,9 @@ def distinct_files(downloads: DataFrame) -> DataFrame:
     This is the only shuffle that file bodies go through. Copies collapse before it, and it spreads the
     files evenly over the tasks that parse them, however they were clustered by source or day.
     """
+    if is_small(downloads):
+        # Spark would give so few bytes to a single task, although parsing them takes seconds.
+        downloads = downloads.repartition(downloads.sparkSession.sparkContext.defaultParallelism, "file_id")
     return downloads.dropDuplicates(["file_id"])
 
 
@@ -36,6 +51,17 @@ def landed_files(spark: SparkSession, location: str, feeds: Feeds | None = None)
     return distinct_files(of_feeds(downloads, feeds) if feeds else downloads)
 
 
+def typed_files(spark: SparkSession, location: str, feeds: Feeds = FEEDS) -> DataFrame:
+    """The feeds' files at a location with their typed records, before any validation."""
+    return type_files(landed_files(spark, location, feeds), feeds)
+
+
+def accepted_files(spark: SparkSession, location: str, feeds: Feeds = FEEDS) -> DataFrame:
+    """The feeds' files at a location that pass the gate, with their typed records."""
+    judged = accept_files(landed_files(spark, location, feeds), Tables(spark, location).area_names(), feeds)
+    return judged.where(F.isnull("fault"))
+
+
 def read_landing_folder(spark: SparkSession, folder: str, run_mode: str = "backfill") -> DataFrame:
     """The files of a folder laid out as ``source/YYYY-MM-DD/name``, fetched at their modification times.
 

@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The encodings tried on a payload without a byte order mark, in order.
 CANDIDATE_ENCODINGS = ("utf-8", "cp932", "shift_jis", "euc_jp")
 
-_BOM = "﻿"
+_BOM = "\N{BYTE ORDER MARK}"
 _LONE_CARRIAGE_RETURN = re.compile(r"\r(?!\n)")
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 

@@ -1,12 +1,13 @@
 """The few file operations that DataFrames do not offer, on whatever file system Spark itself reads."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.session import scratch_path
+from wattmill.session import run_together, scratch_path
 
 
 class Storage:
@@ -72,3 +73,11 @@ def materialize(rows: DataFrame, folder: str | None = None, *partition_by: str)
     folder = folder or scratch_path(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(tables: Mapping[str, DataFrame], folder: str | None = None) -> dict[str, DataFrame]:
+    """`materialize` several tables side by side, each in a subfolder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = folder or scratch_path(spark, "tables")
+    written = run_together(spark, [partial(materialize, rows, f"{folder}/{name}") for name, rows in tables.items()])
+    return dict(zip(tables, written, strict=True))

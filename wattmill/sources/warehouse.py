@@ -111,7 +111,8 @@ class Warehouse:
 
         def remainder(stored: DataFrame) -> list[Chunk]:
             recent = stored.where(~is_old)
-            return self._store(table, recent.unionByName(spare(stored.where(is_old))) if spare else recent)
+            kept = recent.unionByName(spare(stored.where(is_old))) if spare else recent
+            return self._write(table, self._spread(table, kept))
 
         if not spare:
             self._publish(lambda now: {**now.listing, table.name: [c for c in now.chunks(table) if c.last_day >= day]})

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattmill.operators.frames import cached
 from wattmill.schema import Table, ddl
 
 # Corrections of any age count, so no watermark ever evicts state. RocksDB keeps it off the heap.
@@ -16,6 +17,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+type Sink = Callable[[DataStreamWriter], DataStreamWriter]
+
 
 def stream_folder(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, however old a file is when it arrives."""
@@ -23,9 +26,7 @@ def stream_folder(spark: SparkSession, table: Table, folder: str, files_per_batc
     return spark.readStream.schema(ddl(table.columns)).options(**options).parquet(folder)
 
 
-def start(
-    stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint.
 
     Args:
@@ -38,18 +39,15 @@ def start(
         return sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def each_batch(handle: Callable[[DataFrame], None], mode: str = "append") -> Callable[[DataStreamWriter], DataStreamWriter]:
+def each_batch(handle: Callable[[DataFrame], None], mode: str = "append") -> Sink:
     """A sink that hands over each batch, computed once however often it is used.
 
     After a failure Spark delivers a batch again, so handling it twice must equal handling it once.
     """
 
     def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             handle(batch)
-        finally:
-            batch.unpersist()
 
     return lambda writer: writer.outputMode(mode).foreachBatch(handle_cached)
 
