@@ -87,7 +87,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     if not (args.warehouse or args.dry_run):
         raise ValueError("give a --warehouse, or ask for a --dry-run")
     warehouse = None if args.dry_run else initialize(Warehouse(spark, args.warehouse))
-    downloads = logged_downloads(spark, args.landing, args.mode)
+    downloads = logged_downloads(spark, args.landing, args.mode, selection.day_folders)
     with scratch_folder(spark, "staging") as staging:
         options = {"archive": args.archive, "strict": args.strict, "dry_run": args.dry_run, "staging": staging}
         return _summarize(ingest(downloads, warehouse, selection, **options))

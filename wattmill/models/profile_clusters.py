@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.market_time import day_of
@@ -22,13 +22,13 @@ TOLERANCE = 0.02
 def daily_curves(readings: DataFrame) -> DataFrame:
     """Each unit's complete days with any output, as a ``curve`` in time order scaled to a peak of 1."""
     key = ["asset_id", "day"]
-    dated = readings.withColumn("day", day_of(FACT_GENERATION))
-    days = dated.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct(TS, "generation_kwh")))["generation_kwh"].alias("outputs"),
-        F.max("generation_kwh").alias("peak"),
-    )
-    complete = days.where((F.size("outputs") == FACT_GENERATION.steps_per_day) & (F.col("peak") > 0))
-    return complete.select(*key, F.transform("outputs", lambda kwh: kwh / F.col("peak")).alias("curve"))
+    dated = readings.select("asset_id", day_of(FACT_GENERATION), TS, "generation_kwh")
+    day = Window.partitionBy(*key)
+    sized = dated.withColumns({"n_slots": F.count("*").over(day), "peak": F.max("generation_kwh").over(day)})
+    # Days are counted before they are gathered, so no array is ever longer than a complete day.
+    complete = sized.where((F.col("n_slots") == FACT_GENERATION.steps_per_day) & (F.col("peak") > 0))
+    point = struct_of(time=F.col(TS), level=F.col("generation_kwh") / F.col("peak"))
+    return complete.groupBy(*key).agg(F.sort_array(F.collect_list(point))["level"].alias("curve"))
 
 
 def nearest_pattern(curves: DataFrame, centres: DataFrame) -> DataFrame:

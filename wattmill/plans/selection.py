@@ -71,6 +71,19 @@ class Selection:
             downloads = downloads.where(F.col("biz_date") <= self.last_date)
         return downloads
 
+    @property
+    def day_folders(self) -> str:
+        """A glob for the ``source/date`` folders of a landing zone that can hold selected files."""
+        sources = ["*"] if self.other_sources else [feed.name for feed in self.feeds]
+        if self.first_date and self.first_date == self.last_date:
+            dates = [str(self.first_date)]
+        elif self.first_date and self.last_date:
+            days = (self.first_date + timedelta(n) for n in range((self.last_date - self.first_date).days + 1))
+            dates = sorted({f"{day:%Y-%m}-*" for day in days})
+        else:
+            dates = ["*"]
+        return "/".join("{" + ",".join(choices) + "}" for choices in (sources, dates))
+
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per feed and business date; ``fiscal_year`` names the annual file, where there is one."""
         if not (self.first_date and self.last_date):

@@ -7,7 +7,7 @@ straight from the files, without a warehouse.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.feeds import FEEDS, GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed, Feeds
+from wattmill.feeds import FEEDS, GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed
 from wattmill.functions import cells
 from wattmill.functions.metadata import metadata_text
 from wattmill.operators.normalize import feed_rows, record_rows, text_field

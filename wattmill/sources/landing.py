@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS, Feeds
 from wattmill.functions.metadata import metadata_of
-from wattmill.operators.frames import is_small
+from wattmill.operators.frames import constant_rows, is_small
 from wattmill.operators.gate import accept_files
 from wattmill.operators.normalize import type_files
 from wattmill.operators.scan import of_feeds
-from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, RAW_FILES
+from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, RAW_FILES, ddl
+from wattmill.sources.storage import Storage
 from wattmill.sources.tables import Tables
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
-def logged_downloads(spark: SparkSession, location: str, run_mode: str = "backfill") -> DataFrame:
+def logged_downloads(
+    spark: SparkSession, location: str, run_mode: str = "backfill", day_folders: str = "*/*"
+) -> DataFrame:
     """The downloads at a location, where one may be logged more than once.
 
     They come from its ``raw_files`` table if it has one, else from its archive if it is a warehouse. Any
-    other location is read as a landing folder, whose files count as fetched in ``run_mode``.
+    other location goes to `read_landing_folder`, with the remaining arguments.
     """
     tables = Tables(spark, location)
     if tables.has(RAW_FILES):
         return tables.read(RAW_FILES)
-    return archived_downloads(tables) if tables.version else read_landing_folder(spark, location, run_mode)
+    return archived_downloads(tables) if tables.version else read_landing_folder(spark, location, run_mode, day_folders)
 
 
 def archived_downloads(tables: Tables) -> DataFrame:
@@ -62,17 +65,30 @@ def accepted_files(spark: SparkSession, location: str, feeds: Feeds = FEEDS) ->
     return judged.where(F.isnull("fault"))
 
 
-def read_landing_folder(spark: SparkSession, folder: str, run_mode: str = "backfill") -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, run_mode: str = "backfill", day_folders: str = "*/*"
+) -> DataFrame:
     """The files of a folder laid out as ``source/YYYY-MM-DD/name``, fetched at their modification times.
 
-    Spark's file source does not list files of zero bytes, so they count as not delivered.
+    Args:
+        run_mode: The mode that the files count as fetched in.
+        day_folders: A glob for the ``source/date`` folders to read. The others are not even listed.
     """
-    return _as_downloads(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), run_mode)
+    storage = Storage(spark, folder)
+    if not storage.exists("."):
+        raise ValueError(f"there is no folder {storage.root}")
+    # Spark's file source passes over files of zero bytes, but an empty download is a fault worth reporting.
+    empty = [(path, modified, 0, b"") for path, modified in storage.empty_files(f"{day_folders}/[^._]*")]
+    listed = constant_rows(spark, BINARY_FILE_COLUMNS, empty)
+    if storage.has_match(day_folders):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load(storage.resolve(day_folders)).unionByName(listed)
+    return _as_downloads(listed, run_mode)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int, run_mode: str = "now") -> DataFrame:
-    """`read_landing_folder` as a stream. Spark tracks files by path, so a correction needs a new name."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    """A landing folder as a stream. Spark skips empty files and tracks paths, so a correction needs a new name."""
+    reader = spark.readStream.format("binaryFile").schema(ddl(BINARY_FILE_COLUMNS))
     listed = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return _as_downloads(listed.load(folder), run_mode)
 

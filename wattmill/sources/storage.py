@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,18 @@ class Storage:
         """The names of a folder's entries."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(self.resolve(folder))))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether a glob matches anything."""
+        return bool(self._files.globStatus(self._path(self.resolve(pattern))))
+
+    def empty_files(self, pattern: str) -> list[tuple[str, datetime]]:
+        """The path and modification time of each file of zero bytes that a glob matches."""
+        return [
+            (entry.getPath().toString(), datetime.fromtimestamp(entry.getModificationTime() / 1_000, UTC))
+            for entry in self._files.globStatus(self._path(self.resolve(pattern))) or ()
+            if entry.getLen() == 0 and entry.isFile()
+        ]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(self.resolve(name)))
