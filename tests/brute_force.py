@@ -377,7 +377,9 @@ def _read(file: File, feed: str) -> str | None:
     if any(is_broken or len(cells) > len(file.headers) for cells, is_broken in records[1:]):
         return "malformed"
     file.records = [
-        dict.fromkeys(file.headers) | {h: c for h, c in zip(file.headers, cells, strict=False) if c not in ("", "-", "－")}
+        dict.fromkeys(file.headers) | {
+            h: c for h, c in zip(file.headers, cells, strict=False) if c not in ("", "-", "－")
+        }
         for cells, _ in records[1:]
     ]
     return None

@@ -40,12 +40,36 @@ ARROW_TYPES = {
 # Cells that a careless reader gets wrong.
 ODD_CELLS = [
     *("", "-", "－", " ", " - ", "abc", "NaN", "Infinity", "1d", "0x1p3", "1_0", "１２", "1e999", "1e2", "-0", ".5", "5."),
-    *("+7", "1,234.5", " 1 2\u3000", "-3.9", "500", "500.01", "32767.9", "32768", "-32768.9", "9e9", "49", "0", "12345"),
+    *(
+        "+7",
+        "1,234.5",
+        " 1 2\u3000",
+        "-3.9",
+        "500",
+        "500.01",
+        "32767.9",
+        "32768",
+        "-32768.9",
+        "9e9",
+        "49",
+        "0",
+        "12345",
+    ),
     *("24:00", "24:30", "0:30", " 01:00[kWh] ", "00:15", "2024/2/30", "2024-3-31", " 2024/03/31", "2024/03-31"),
     *("0000/01/01", "2024/4/1\u30009:5", "2024/04/01 24:00", "2024/04/01 09:00:00", "東京 ", "沖縄", 'a"b', "a,b\r\nc"),
     "12\n",
 ]
-ODD_NAMES = ["1号機", 'The "North", unit', " padded ", "two\nlines", "two\r\nlines", "lone\rreturn", "back\\slash\\", "", "#1"]
+ODD_NAMES = [
+    "1号機",
+    'The "North", unit',
+    " padded ",
+    "two\nlines",
+    "two\r\nlines",
+    "lone\rreturn",
+    "back\\slash\\",
+    "",
+    "#1",
+]
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
@@ -124,15 +148,23 @@ def awkward_downloads(seed: int = 5, per_feed: int = 70) -> list[dict]:
     days = [date(2024, 3, 10), date(2024, 3, 14), DAY, DAY, date(2024, 4, 10), date(2024, 4, 20)]
     for source in [*LAYOUTS, "intertie_plan"] * per_feed:
         feed, day = source.removesuffix("_plan"), rng.choice(days)
-        details = rng.choice([10, 10, 11.5]), rng.choice(["甲", "乙", "丙,\n"]), rng.choice(["東京", "九州"]), rng.choice(["", "水力", "風力"])
+        details = rng.choice([10, 10, 11.5]), rng.choice(
+            ["甲", "乙", "丙,\n"]
+        ), rng.choice(["東京", "九州"]), rng.choice(["", "水力", "風力"])
         columns = {
             "biz_date": day,
             "run_mode": rng.choice(["now", "daily", "backfill"]),
             "http_status": rng.choice([200, None]),
-            "metadata": {key: rng.choice(["a", "b", None]) for key in rng.sample(["x", "x=", "y", "biz_date"], rng.randrange(3))},
+            "metadata": {
+                key: rng.choice(["a", "b", None]) for key in rng.sample(["x", "x=", "y", "biz_date"], rng.randrange(3))
+            },
         }
         body = _damaged_body(rng, feed, grid(feed, day, *details))
-        rows.append(download(rng.randrange(-(10**12), 10**12), source, body, rng.choice([-900, -1, 0, 0, 1, 252, 253]), **columns))
+        rows.append(
+            download(
+                rng.randrange(-(10**12), 10**12), source, body, rng.choice([-900, -1, 0, 0, 1, 252, 253]), **columns
+            )
+        )
     rows.append(download(1, "", b"?", raw_relpath="no folder"))
     rows.append(download(2, "spot", b"", biz_date=date(2024, 2, 12)))
     rows.append(download(3, "spot", grid("spot"), biz_date=date(2024, 2, 13)))
@@ -154,7 +186,9 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     assets += [_asset(34, "trunk_line", "東京|275kV|甲", area_id=99, metadata={"note": "kept"})]
     for n, name in enumerate([*ODD_NAMES, "007|甲"]):
         metadata = [{"plant_code": "007"}, {"plant_code": "7"}, {"plant_code": "007"}, {"plant_code": None}, {}][n % 5]
-        assets.append(_asset(-1 - n, "generation_unit", name, source_type=[None, "水力", "", "unknown"][n % 4], metadata=metadata))
+        assets.append(
+            _asset(-1 - n, "generation_unit", name, source_type=[None, "水力", "", "unknown"][n % 4], metadata=metadata)
+        )
 
     def facts(table: schema.Fact, series: list[dict], levels: list[float]) -> list[dict]:
         return [row for ids in series for row in _series(rng, table, ids, levels, areas)]
@@ -162,16 +196,26 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     tables = {
         "raw_files": downloads,
         "dim_area": AREA_ROWS,
-        "dim_market": [{"market_id": n, "market_code": code, "market_name": code} for n, code in enumerate(["spot", "other"])],
+        "dim_market": [
+            {"market_id": n, "market_code": code, "market_name": code} for n, code in enumerate(["spot", "other"])
+        ],
         "dim_asset": assets,
         "intertie_ends": [{"line_name": "乙", "from_area": "東京", "to_area": "Atlantis"}],
         "source_snapshot": _snapshots(rng, downloads),
-        "fact_spot": facts(schema.FACT_SPOT, [{"market_id": m, "area_id": a} for m in (0, 1, 7) for a in areas], [0.0, -0.0, 20, 30, 41.5]),
+        "fact_spot": facts(
+            schema.FACT_SPOT,
+            [{"market_id": m, "area_id": a} for m in (0, 1, 7) for a in areas],
+            [0.0, -0.0, 20, 30, 41.5],
+        ),
         "fact_intraday": facts(schema.FACT_INTRADAY, [{"market_id": m} for m in (0, 1, 7)], [0, 20, 30]),
         "fact_reserve": facts(schema.FACT_RESERVE, [{"area_id": a} for a in areas], [0, 7.5, 8, 100]),
-        "fact_intertie": facts(schema.FACT_INTERTIE, [{"asset_id": n} for n in (*range(9), 20, 77)], [0, 25.25, -40, 60]),
+        "fact_intertie": facts(
+            schema.FACT_INTERTIE, [{"asset_id": n} for n in (*range(9), 20, 77)], [0, 25.25, -40, 60]
+        ),
         "fact_trunk": facts(schema.FACT_TRUNK, [{"asset_id": n} for n in (*range(20, 35), 77)], [0, 5, -5, 6, 900]),
-        "fact_generation": facts(schema.FACT_GENERATION, [{"asset_id": n} for n in (*range(-10, 0), 77)], [0, 0, 250, 1e7, -3]),
+        "fact_generation": facts(
+            schema.FACT_GENERATION, [{"asset_id": n} for n in (*range(-10, 0), 77)], [0, 0, 250, 1e7, -3]
+        ),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -219,8 +263,18 @@ def _snapshots(rng: random.Random, downloads: list[dict]) -> list[dict]:
     return [
         row
         | dict.fromkeys(texts, "stored")
-        | {"snapshot_id": n, "raw_relpath": path, "raw_sha256": digest, "raw_size_bytes": 1, "metadata": {"x": "old", "z": None}}
-        | {"expected_columns": [], "observed_columns": rng.choice([[], ["b", None, "a"]]), "schema_signature": rng.choice("st")}
+        | {
+            "snapshot_id": n,
+            "raw_relpath": path,
+            "raw_sha256": digest,
+            "raw_size_bytes": 1,
+            "metadata": {"x": "old", "z": None},
+        }
+        | {
+            "expected_columns": [],
+            "observed_columns": rng.choice([[], ["b", None, "a"]]),
+            "schema_signature": rng.choice("st"),
+        }
         | {"fetched_at": NOON + timedelta(hours=rng.randrange(2)), "created_at": NOON}
         for n, ((_, _, path, digest), row) in enumerate(versions.items())
     ]
@@ -234,8 +288,15 @@ def _series(rng: random.Random, table: schema.Fact, ids: dict, levels: list[floa
         for index in range(rng.choice([0, 1, 60, 90, 90])):
             if not values or rng.random() < change_rate:
                 values = {name: float(rng.choice(levels)) for name, kind in table.columns.items() if kind == "double"}
-                values |= {"area_id": rng.choice([TOKYO_ID, *areas]), "block_no": rng.randrange(2), "contract_count": 2**31 - 1}
-                values |= {"daily_total_kwh": rng.choice([None, 0.0, 12_000.5]), "updated_at_jst": rng.choice([None, start])}
+                values |= {
+                    "area_id": rng.choice([TOKYO_ID, *areas]),
+                    "block_no": rng.randrange(2),
+                    "contract_count": 2**31 - 1,
+                }
+                values |= {
+                    "daily_total_kwh": rng.choice([None, 0.0, 12_000.5]),
+                    "updated_at_jst": rng.choice([None, start]),
+                }
             shifts = [0] if is_clean else rng.choice([[0]] * 20 + [[], [0, 60.25], [0.000001]])
             lineage = {"snapshot_id": rng.choice([1, 2, 3, 5, 8, 13, 900, 901]), "fetched_at": NOON}
             rows += [values | ids | lineage | {schema.TS: start + index * step + timedelta(seconds=s)} for s in shifts]

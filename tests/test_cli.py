@@ -37,13 +37,19 @@ def test_from_landing_folder_to_export(tmp_path, capsys):
     ]
 
     assert run("query spot --tables {0}/warehouse --area 東京 --limit 2 --output {0}/prices") == 0
-    assert [row["market_ts_jst"] for row in exported(tmp_path / "prices")] == ["2024-03-31T23:30:00", "2024-03-31T23:00:00"]
+    assert [
+        row["market_ts_jst"] for row in exported(tmp_path / "prices")
+    ] == ["2024-03-31T23:30:00", "2024-03-31T23:00:00"]
 
     land(tmp_path / "landing", download(3, "reserve"))
     assert run("watch --landing {0}/landing --warehouse {0}/warehouse --checkpoint {0}/checkpoint") == 0
-    assert run("replay --warehouse {0}/warehouse --into {0}/rebuilt --as-of 2999-01-01T00:00+09:00") == EXIT_REJECTED_FILES
+    assert run(
+        "replay --warehouse {0}/warehouse --into {0}/rebuilt --as-of 2999-01-01T00:00+09:00"
+    ) == EXIT_REJECTED_FILES
     assert run("report snapshot_usage --tables {0}/rebuilt --output {0}/usage") == 0
-    assert sorted((row["source_name"], row["n_facts"]) for row in exported(tmp_path / "usage")) == [("reserve", 3), ("spot", 27)]
+    assert sorted(
+        (row["source_name"], row["n_facts"]) for row in exported(tmp_path / "usage")
+    ) == [("reserve", 3), ("spot", 27)]
 
     capsys.readouterr()
     assert run("expire --warehouse {0}/rebuilt --as-of 2040-01-01") == 0

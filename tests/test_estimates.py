@@ -136,7 +136,9 @@ def test_profile_clusters(spark, location, tmp_path):
 def test_classifier_predicts_every_unit_from_the_other_folds(spark, location):
     with_rows = {row["asset_id"] for row in model.table(location, "fact_generation")}
     assets = [row for row in model.table(location, "dim_asset") if row["asset_type"] == "generation_unit"]
-    units = [(row["asset_id"], row["source_type"], row["asset_id"] % 5) for row in assets if row["asset_id"] in with_rows]
+    units = [
+        (row["asset_id"], row["source_type"], row["asset_id"] % 5) for row in assets if row["asset_id"] in with_rows
+    ]
     result = rows_of(source_type_classifier(spark, location))
     assert_same_rows([row[:3] for row in result], units)
     for _, _, fold, predicted, confidence in result:
@@ -158,7 +160,9 @@ def test_a_unit_never_learns_its_own_label(spark, tmp_path):
     labels = {0: "水力", 1: None}
     tables = {
         "dim_asset": [{"asset_id": n, "asset_type": "generation_unit", "source_type": labels[n]} for n in labels],
-        "fact_generation": [{"market_ts_jst": datetime(2024, 3, 1), "asset_id": n, "generation_kwh": 0.0} for n in labels],
+        "fact_generation": [
+            {"market_ts_jst": datetime(2024, 3, 1), "asset_id": n, "generation_kwh": 0.0} for n in labels
+        ],
     }
     result = source_type_classifier(spark, samples.write_tables(tmp_path, tables))
     assert_same_rows(result, [(0, "水力", 0, None, None), (1, None, 1, "水力", 1.0)])

@@ -13,8 +13,17 @@ from wattmill.plans import trials
 from wattmill.reports import file_quality, landing, lineage
 
 FAULTS = {
-    *("unreadable", "drift", "malformed", "no_rows", "bad_time", "duplicate_key", "null_value", "out_of_range"),
-    *("time_gap", "unknown_area", "constraint"),
+    "unreadable",
+    "drift",
+    "malformed",
+    "no_rows",
+    "bad_time",
+    "duplicate_key",
+    "null_value",
+    "out_of_range",
+    "time_gap",
+    "unknown_area",
+    "constraint",
 }
 
 
@@ -24,14 +33,23 @@ def test_awkward_files_have_every_fault(awkward):
 
 def test_dry_run(spark, location):
     expected = [
-        (f.file_id, f.source_name, f.biz_date, f.fault or "valid", len(f.rows or ()) or None, None if f.fault else f.signature)
+        (
+            f.file_id,
+            f.source_name,
+            f.biz_date,
+            f.fault or "valid",
+            len(f.rows or ()) or None,
+            None if f.fault else f.signature,
+        )
         for f in model.files(location)
     ]
     assert_same_rows(trials.ingest_dry_run(spark, location), expected)
 
 
 def test_quality_gate(spark, location):
-    expected = [(f.file_id, f.source_name, f.biz_date, f.raw_relpath, f.verdict or "accepted") for f in model.files(location)]
+    expected = [
+        (f.file_id, f.source_name, f.biz_date, f.raw_relpath, f.verdict or "accepted") for f in model.files(location)
+    ]
     assert_same_rows(file_quality.quality_gate(spark, location), expected)
 
 
@@ -51,7 +69,11 @@ def test_unreadable_times(spark, location):
 
 def test_decode_payloads(spark, location):
     def described(text):
-        return (True, None, None) if "\N{REPLACEMENT CHARACTER}" in text else (False, len(text), hashlib.sha256(text.encode()).hexdigest())
+        return (True, None, None) if "\N{REPLACEMENT CHARACTER}" in text else (
+            False,
+            len(text),
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
 
     decoded = [file for file in model.files(location) if file.body and file.text is not None]
     expected = [(file.file_id, file.source_name, file.encoding, *described(file.text)) for file in decoded]
@@ -73,7 +95,9 @@ def test_csv_scan(spark, location):
         for column_no, header in enumerate(file.headers if file.records is not None else [], 1):
             texts = [record[header] for record in file.records if record[header] is not None]
             counts = len(file.records), len(file.records) - len(texts), sum(map(len, texts))
-            expected.append((file.file_id, header, column_no, *counts, min(texts, default=None), max(texts, default=None)))
+            expected.append(
+                (file.file_id, header, column_no, *counts, min(texts, default=None), max(texts, default=None))
+            )
     assert_same_rows(landing.csv_scan(spark, location), expected)
 
 
@@ -103,7 +127,9 @@ def test_missing_deliveries(spark, location):
                 "rejected": True,
             }
             year = day.year - (day.month < 4) if source in ("spot", "intraday") else None
-            expected.append((source, day, year, loaded[source, day], len(files), n_accepted, next(filter(states.get, states))))
+            expected.append(
+                (source, day, year, loaded[source, day], len(files), n_accepted, next(filter(states.get, states)))
+            )
     assert_same_rows(landing.missing_deliveries(spark, location), expected)
 
 
@@ -188,7 +214,9 @@ def test_correction_history(spark, location):
             previous_id, old = latest.get(key, (None, row["main_value"]))
             if old != row["main_value"]:
                 revisions[key] += 1
-                expected.append((*key, revisions[key], previous_id, file.file_id, file.fetched_at, old, row["main_value"]))
+                expected.append(
+                    (*key, revisions[key], previous_id, file.file_id, file.fetched_at, old, row["main_value"])
+                )
             latest[key] = file.file_id, row["main_value"]
     assert_same_rows(lineage.correction_history(spark, location), expected)
 
@@ -205,7 +233,9 @@ def test_merge_preview(spark, location):
     expected = []
     for file in model.accepted(location):
         effects = Counter(effect(file, row) for row in file.rows)
-        expected.append((file.file_id, file.source_name, *(effects[name] for name in ("new", "stale", "changed", "same"))))
+        expected.append(
+            (file.file_id, file.source_name, *(effects[name] for name in ("new", "stale", "changed", "same")))
+        )
     assert_same_rows(lineage.merge_preview(spark, location), expected)
 
 

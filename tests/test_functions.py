@@ -24,11 +24,20 @@ def applied(spark, function, values, data_type="string"):
     ("function", "cases"),
     [
         (cells.text, {"": None, "-": None, "－": None, " ": " ", "007": "007", "--": "--"}),
-        (cells.number, {"1,234.5": 1234.5, "-5": -5, f"1{WIDE_SPACE}0": 10, ".5": 0.5, "5.": 5, "+1E2": 100, "9" * 400: None}),
+        (
+            cells.number,
+            {"1,234.5": 1234.5, "-5": -5, f"1{WIDE_SPACE}0": 10, ".5": 0.5, "5.": 5, "+1E2": 100, "9" * 400: None},
+        ),
         (cells.number, dict.fromkeys(["abc", "1d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "１", "－", ".", "1.2.3"])),
-        (cells.date, {"2024/2/29": date(2024, 2, 29), " 2024-03-01 ": date(2024, 3, 1), "2023/02/29": None, "24/1/1": None}),
+        (
+            cells.date,
+            {"2024/2/29": date(2024, 2, 29), " 2024-03-01 ": date(2024, 3, 1), "2023/02/29": None, "24/1/1": None},
+        ),
         (cells.code_minutes, {"1": 0, "48": 1_410, "49": 1_440, " 02 ": 30, "1.0": None, "-1": None, "00001": None}),
-        (cells.label_minutes, {"00:00": 0, "24:00[kWh]": 1_440, "23:59": 1_439, "24:30": None, "0:30": None, "12:60": None}),
+        (
+            cells.label_minutes,
+            {"00:00": 0, "24:00[kWh]": 1_440, "23:59": 1_439, "24:30": None, "0:30": None, "12:60": None},
+        ),
         (cells.update_time, {f"2024/4/1{WIDE_SPACE}3:5": datetime(2024, 4, 1, 3, 5), "2024/04/01 03:05:00": None}),
     ],
 )

@@ -36,7 +36,9 @@ def frame(spark, readings):
 
 def test_gaps(frame, readings):
     gaps = series.find_gaps(frame, ["id"], 30).select(f"previous.{TS}", TS, "n_missing")
-    assert_same_rows(gaps, [(a, b, math.ceil((b - a) / STEP) - 1) for (a, _), (b, _) in pairwise(readings) if b - a > STEP])
+    assert_same_rows(
+        gaps, [(a, b, math.ceil((b - a) / STEP) - 1) for (a, _), (b, _) in pairwise(readings) if b - a > STEP]
+    )
 
 
 @pytest.mark.parametrize("min_rows", [1, 100])
@@ -76,7 +78,9 @@ def test_trailing_statistics(frame, readings):
 
 def test_trailing_statistics_of_a_dense_series_take_linear_time(spark):
     each_second = F.expr("TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * id")
-    dense = spark.range(200_000).select(F.lit(1).alias("key"), each_second.alias(TS), (F.col("id") % 2 * 1.0).alias("value"))
+    dense = spark.range(200_000).select(
+        F.lit(1).alias("key"), each_second.alias(TS), (F.col("id") % 2 * 1.0).alias("value")
+    )
     full = series.trailing_day_statistics(dense, ["key"], "value").where("n_history = 86400")
     assert rows_of(full.groupBy(F.round("mean", 9), F.round("stddev", 4)).count()) == [(0.5, 0.5, 200_000 - 86_400)]
 
@@ -84,7 +88,10 @@ def test_trailing_statistics_of_a_dense_series_take_linear_time(spark):
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_percentiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     rng = random.Random(2)
-    groups = {size: sorted(rng.choice([0.0, rng.gauss(0, 1)]) + size % 2 * rng.random() for _ in range(size)) for size in (1, 2, 3, 20, 100, 5_001, 20_000)}
+    groups = {
+        size: sorted(rng.choice([0.0, rng.gauss(0, 1)]) + size % 2 * rng.random() for _ in range(size))
+        for size in (1, 2, 3, 20, 100, 5_001, 20_000)
+    }
     values = [(size, value) for size, group in groups.items() for value in group]
     rows = constant_rows(spark, {"size": "int", "value": "double"}, rng.sample(values, len(values))).repartition(7)
     expected = [

@@ -35,7 +35,9 @@ def test_a_limit_out_of_range_is_refused(plain, limit):
 
 
 @pytest.mark.parametrize("feed", FEED_QUERIES)
-@pytest.mark.parametrize("arguments", [{"limit": 3}, {"limit": 400, "to_ts": "2024-04-01"}, {"from_ts": "2024-03-10 02:30"}])
+@pytest.mark.parametrize(
+    "arguments", [{"limit": 3}, {"limit": 400, "to_ts": "2024-04-01"}, {"from_ts": "2024-03-10 02:30"}]
+)
 def test_chunks_do_not_change_an_answer(plain, chunked, feed, arguments):
     query = FEED_QUERIES[feed]
     assert_same_rows(query(chunked, **arguments), rows_of(query(plain, **arguments)), ordered=True)
@@ -75,9 +77,13 @@ def test_other_tools_read_the_csv_back(plain, tmp_path):
 def test_other_tools_read_the_json_back(plain, tmp_path):
     rows = queries.intertie_flow(plain, limit=None)
     exports.export(rows, str(tmp_path / "out"))
-    objects = [json.loads(line) for path in (tmp_path / "out").glob("*.json") for line in path.read_bytes().splitlines()]
+    objects = [
+        json.loads(line) for path in (tmp_path / "out").glob("*.json") for line in path.read_bytes().splitlines()
+    ]
     assert {tuple(members) for members in objects} == {tuple(rows.columns)}
-    assert_same_rows([members.values() for members in objects], [(time.isoformat(), *rest) for time, *rest in rows_of(rows)])
+    assert_same_rows(
+        [members.values() for members in objects], [(time.isoformat(), *rest) for time, *rest in rows_of(rows)]
+    )
 
 
 @pytest.mark.parametrize("file_format", exports.FORMATS)

@@ -54,7 +54,14 @@ def test_text_records_are_bound_by_header(spark, awkward, tmp_path):
 
 def test_banner(spark, typical):
     expected = [
-        (f.file_id, f.biz_date, f.fetched_at, f.zip_member, f.update_line, datetime.strptime(f.update_line, "%Y/%m/%d %H:%M UPDATE"))
+        (
+            f.file_id,
+            f.biz_date,
+            f.fetched_at,
+            f.zip_member,
+            f.update_line,
+            datetime.strptime(f.update_line, "%Y/%m/%d %H:%M UPDATE"),
+        )
         for f in model.files(typical)
         if f.zip_member
     ]

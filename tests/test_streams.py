@@ -34,7 +34,9 @@ def run_with_a_crash(spark, folder: Path, table, job, first: list[dict], second:
     samples.write_rows(folder / "in" / "first.parquet", table, first)
     job(stream_folder(spark, table, str(folder / "in")), str(folder / "checkpoint")).awaitTermination()
     samples.write_rows(folder / "in" / "second.parquet", table, second)
-    job(stream_folder(spark, table, str(folder / "in")), str(forget_last_commit(folder / "checkpoint"))).awaitTermination()
+    job(
+        stream_folder(spark, table, str(folder / "in")), str(forget_last_commit(folder / "checkpoint"))
+    ).awaitTermination()
 
 
 def test_quality_monitor(spark, location):
@@ -59,7 +61,9 @@ def test_latest_readings(spark, location):
 
 def test_area_generation(spark, location):
     rows = model.merged_facts({}, "generation", model.accepted(location)).values()
-    hours = model.grouped(rows, lambda r: (r["area_name"], (r["market_ts_jst"] - timedelta(minutes=30)).replace(minute=0)))
+    hours = model.grouped(
+        rows, lambda r: (r["area_name"], (r["market_ts_jst"] - timedelta(minutes=30)).replace(minute=0))
+    )
     expected = [
         (*key, sum(row["main_value"] for row in rows), len(rows), len({row["series"] for row in rows}))
         for key, rows in hours.items()
@@ -68,9 +72,15 @@ def test_area_generation(spark, location):
 
 
 def test_intertie_swings(spark, location):
-    flows = {(row["asset_id"], row["market_ts_jst"]): row["actual_flow_mw"] for row in model.table(location, "fact_intertie")}
-    pairs = [(line, time, flows.get((line, time - timedelta(minutes=5)), flow), flow) for (line, time), flow in flows.items()]
-    assert_same_rows(replays.intertie_swings(spark, location), [pair for pair in pairs if abs(pair[3] - pair[2]) > 25.25])
+    flows = {
+        (row["asset_id"], row["market_ts_jst"]): row["actual_flow_mw"] for row in model.table(location, "fact_intertie")
+    }
+    pairs = [
+        (line, time, flows.get((line, time - timedelta(minutes=5)), flow), flow) for (line, time), flow in flows.items()
+    ]
+    assert_same_rows(
+        replays.intertie_swings(spark, location), [pair for pair in pairs if abs(pair[3] - pair[2]) > 25.25]
+    )
 
 
 def test_scarcity_alerts(spark, location):
@@ -120,7 +130,10 @@ def test_a_swing_is_found_once_when_its_earlier_reading_comes_last(spark, wareho
         return alerts.alert_on_swings(flows, warehouse, checkpoint)
 
     chunk_edge = datetime(2024, 3, 21)
-    flows = [{"asset_id": 1, "market_ts_jst": chunk_edge + timedelta(minutes=5 * n), "actual_flow_mw": 30.0 * n} for n in (-1, 0, 1)]
+    flows = [
+        {"asset_id": 1, "market_ts_jst": chunk_edge + timedelta(minutes=5 * n), "actual_flow_mw": 30.0 * n}
+        for n in (-1, 0, 1)
+    ]
     run_with_a_crash(spark, tmp_path, FACT_INTERTIE, job, flows[1:], flows[:1])
     expected = [(1, chunk_edge, -30.0, 0.0), (1, chunk_edge + timedelta(minutes=5), 0.0, 30.0)]
     assert_same_rows(warehouse.tables().read(alerts.SWING_ALERTS), expected)
@@ -148,7 +161,9 @@ def test_a_streamed_load_resumes_after_a_failed_write(spark, warehouse, tmp_path
         return [warehouse.tables().read(fact).count() for fact in (FACT_INTERTIE, FACT_TRUNK)]
 
     with pytest.raises(StreamingQueryException, match="cannot be written"):
-        load_continuously(downloads, FailingWarehouse(spark, warehouse.location, [FACT_TRUNK]), checkpoint).awaitTermination()
+        load_continuously(
+            downloads, FailingWarehouse(spark, warehouse.location, [FACT_TRUNK]), checkpoint
+        ).awaitTermination()
     assert counts() == [3, 0]
     load_continuously(downloads, warehouse, checkpoint).awaitTermination()
     assert counts() == [3, 3]

@@ -67,7 +67,9 @@ def test_one_feed(spark, location, source):
 def test_custom_feed(spark, location):
     plans = [model.judge(copy(f), "intertie", set()) for f in model.files(location) if f.source_name == "intertie_plan"]
     facts = model.merged_facts({}, "intertie_plan", [file for file in plans if not file.verdict])
-    expected = [(time, code, row["main_value"], row["file_id"], row["fetched_at"]) for (code, time), row in facts.items()]
+    expected = [
+        (time, code, row["main_value"], row["file_id"], row["fetched_at"]) for (code, time), row in facts.items()
+    ]
     assert_same_rows(trials.ingest_custom_feed(spark, location), expected)
 
 
@@ -87,7 +89,13 @@ def test_daily(spark, location):
     loaded = [file for file in taken if not file.verdict]
     wins = Counter(row["file_id"] for source in model.LAYOUTS for row in merged(location, source, loaded).values())
     expected = [
-        (file.file_id, file.source_name, file.verdict or "accepted", 0 if file.verdict else len(file.rows), wins[file.file_id])
+        (
+            file.file_id,
+            file.source_name,
+            file.verdict or "accepted",
+            0 if file.verdict else len(file.rows),
+            wins[file.file_id],
+        )
         for file in taken
     ]
     assert_same_rows(trials.ingest_daily(spark, location), expected)
@@ -132,13 +140,18 @@ def test_restart(spark, location):
         "source_snapshot": {*stored_snapshots(location), *map(version_key, loaded)},
         "dim_area": model.table(location, "dim_area"),
         "dim_market": {*model.lookup(location, "dim_market", "market_code", "market_id"), *markets},
-        "dim_asset": {*stored_assets(location), *((kind, row["series"]) for kind, f in kinds if kind for row in f.rows)},
+        "dim_asset": {
+            *stored_assets(location),
+            *((kind, row["series"]) for kind, f in kinds if kind for row in f.rows),
+        },
     }
     sums = {}
     for source in model.LAYOUTS:
         final[f"fact_{source}"] = merged(location, source, loaded).values()
         sums[f"fact_{source}"] = abs_sum(source, final[f"fact_{source}"])
-    expected = [(name, len(rows), len(rows) - len(model.table(location, name)), sums.get(name)) for name, rows in final.items()]
+    expected = [
+        (name, len(rows), len(rows) - len(model.table(location, name)), sums.get(name)) for name, rows in final.items()
+    ]
     assert_same_rows(drills.ingest_restart(spark, location), expected)
 
 
@@ -168,7 +181,11 @@ def test_snapshots(spark, location):
     history = {key: [row] for key, row in stored.items()}
     for file in model.accepted(location):
         dated = {"biz_date": str(file.biz_date)}
-        added = {"reserve": {"zip_member": file.zip_member, "update_line": file.update_line}, "intertie": dated, "trunk": dated}
+        added = {
+            "reserve": {"zip_member": file.zip_member, "update_line": file.update_line},
+            "intertie": dated,
+            "trunk": dated,
+        }
         derived = {"text_encoding": file.encoding, "raw_size_bytes": len(file.body), "schema_signature": file.signature}
         metadata = dict(file.metadata) | added.get(file.source_name, {})
         history.setdefault(version_key(file), []).append(vars(file) | derived | {"metadata": metadata})
@@ -207,7 +224,9 @@ def test_assets(spark, location):
         versions.sort(key=lambda version: version["updated_at"])
         areas = [names.get(last_known(versions, name)) for name in ("area_id", "from_area_id", "to_area_id")]
         texts = [last_known(versions, "voltage_kv"), last_known(versions, "source_type"), merged_metadata(versions)]
-        expected.append((*key, versions[-1]["asset_name"], *areas, *texts, versions[-1]["updated_at"], key not in stored))
+        expected.append(
+            (*key, versions[-1]["asset_name"], *areas, *texts, versions[-1]["updated_at"], key not in stored)
+        )
     assert_same_rows(trials.upsert_dim_asset(spark, location), expected)
 
 
@@ -235,7 +254,9 @@ def test_time_chunks(spark, location):
         placed = [(time - (time - datetime(1970, 1, 1)) % length, time, row) for time, row in rows]
         for start, chunk in model.grouped(placed, lambda item: item[0]).items():
             _, times, members = zip(*chunk, strict=True)
-            expected.append((f"fact_{source}", start.date(), len(chunk), min(times), max(times), abs_sum(source, members)))
+            expected.append(
+                (f"fact_{source}", start.date(), len(chunk), min(times), max(times), abs_sum(source, members))
+            )
     assert_same_rows(trials.partitioned_fact_sink(spark, location), expected)
 
 

@@ -18,7 +18,9 @@ from wattmill.sources.storage import Storage, scratch_folder
 from wattmill.sources.tables import Tables, day_number
 from wattmill.sources.warehouse import Warehouse
 
-NOTES = Table(name="notes", columns={"at": "timestamp_ntz", "rank": "int"}, key=("at",), time_column="at", chunk_days=10)
+NOTES = Table(
+    name="notes", columns={"at": "timestamp_ntz", "rank": "int"}, key=("at",), time_column="at", chunk_days=10
+)
 NAMES = Table(name="names", columns={"id": "bigint", "name": "string"}, key=("name",), surrogate="id")
 
 
@@ -83,6 +85,26 @@ def test_a_change_is_redone_only_if_a_rival_changed_the_same_chunk(spark, bare,
     assert ranks_in(bare.tables()) == {1: 5, rival_day: 7}
 
 
+def test_after_a_conflict_only_the_contested_chunk_is_written_again(spark, bare):
+    put(bare, {1: 1, 11: 1, 21: 1})
+    n_rows_read = []
+
+    def promote(stored):
+        n_rows_read.append(stored.count())
+        if len(n_rows_read) == 1:
+            put(Warehouse(spark, bare.location), {22: 1})
+        return stored.replace(1, 5, "rank")
+
+    bare.rewrite(NOTES, promote)
+    assert n_rows_read == [3, 2]
+    assert ranks_in(bare.tables()) == {1: 5, 11: 5, 21: 5, 22: 5}
+
+
+def test_a_folder_of_plain_tables_is_not_turned_into_a_warehouse(spark, empty):
+    with pytest.raises(ValueError, match="plain tables"):
+        Warehouse(spark, empty)
+
+
 def test_one_of_many_rivals_claims_a_folder(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
     for turn in range(5):
@@ -158,5 +180,7 @@ def test_broken_constraints_are_counted(spark, awkward, tmp_path):
         ("fact_trunk", "not_null", "flow_mw", 1),
         ("fact_trunk", "unique", "market_ts_jst,asset_id", 2),
     ]
-    assert_same_rows(stored_constraints(spark, samples.write_tables(tmp_path, tables)).where("n_violations > 0"), expected)
+    assert_same_rows(
+        stored_constraints(spark, samples.write_tables(tmp_path, tables)).where("n_violations > 0"), expected
+    )
     assert stored_constraints(spark, awkward).where("n_violations > 0").isEmpty()

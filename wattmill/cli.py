@@ -47,8 +47,19 @@ FEED_QUERIES = {
 }
 
 _REPORT_MODULES = (
-    *(areas, file_quality, generation, grid, landing, lineage, markets, saved_queries, stages, warehouse_quality),
-    *(flow_tracing, fuel_classifier, profile_clusters),
+    areas,
+    file_quality,
+    generation,
+    grid,
+    landing,
+    lineage,
+    markets,
+    saved_queries,
+    stages,
+    warehouse_quality,
+    flow_tracing,
+    fuel_classifier,
+    profile_clusters,
 )
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -83,7 +94,9 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Archive, validate and load landed files."""
-    selection = Selection.for_mode(args.mode, sources=args.sources, day=args.date, first_date=args.start, last_date=args.end)
+    selection = Selection.for_mode(
+        args.mode, sources=args.sources, day=args.date, first_date=args.start, last_date=args.end
+    )
     if not (args.warehouse or args.dry_run):
         raise ValueError("give a --warehouse, or ask for a --dry-run")
     warehouse = None if args.dry_run else initialize(Warehouse(spark, args.warehouse))

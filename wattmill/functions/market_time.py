@@ -48,6 +48,11 @@ def epoch_micros(time: Column) -> Column:
     return epoch_day(time).cast("long") * MICROS_PER_DAY + (since_midnight * 1_000_000).cast("long")
 
 
+def minutes_between(earlier: Column, later: Column) -> Column:
+    """The minutes from one wall-clock time to another, with their fraction."""
+    return (epoch_micros(later) - epoch_micros(earlier)) / MICROS_PER_MINUTE
+
+
 def from_epoch_minutes(count: Column) -> Column:
     """The wall-clock time that many minutes after 1970-01-01 00:00."""
     return wall_clock(EPOCH) + minutes(1) * count

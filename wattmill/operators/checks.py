@@ -22,7 +22,8 @@ def repeated_keys(typed: DataFrame) -> DataFrame:
     """
     key = ["file_id", "source_name", TS, "series"]
     per_value = long_rows(typed.where(has_duplicate_key())).groupBy(*key, "main_value").count()
-    return per_value.groupBy(*key).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_values")).where("n_rows > 1")
+    per_key = per_value.groupBy(*key).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_values"))
+    return per_key.where(F.col("n_rows") > 1)
 
 
 def violations(typed: DataFrame, feeds: Feeds, rules_of: Callable[[Feed], list[Rule]]) -> DataFrame:

@@ -52,7 +52,9 @@ def _content_fault(feeds: Feeds) -> Column:
 @cache
 def _table_fault(feeds: Feeds, area_names: tuple[str, ...]) -> Column:
     def has(fault: str) -> Column:
-        return breaks_a_rule(feeds, lambda feed: [rule for rule in table_rules(feed, area_names) if rule.fault == fault])
+        return breaks_a_rule(
+            feeds, lambda feed: [rule for rule in table_rules(feed, area_names) if rule.fault == fault]
+        )
 
     return F.when(has("unknown_area"), "unknown_area").when(has("constraint"), "constraint")
 

@@ -16,6 +16,17 @@ from wattmill.operators.normalize import feed_rows, record_rows, row_field, seri
 from wattmill.operators.scan import expected_headers, of_feeds
 from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, SOURCE_SNAPSHOT, TS
 
+# What a repeated fetch of the same bytes changes in their snapshot. The rest stays as first stored.
+REFRESHED_BY_A_FETCH = (
+    "fetched_at",
+    "expected_columns",
+    "observed_columns",
+    "schema_signature",
+    "http_status",
+    "content_type",
+    "metadata",
+)
+
 
 def missing_areas(stored: DataFrame) -> DataFrame:
     """The standard areas whose code and name are both absent. One takes its number as id if that is free."""
@@ -41,9 +52,12 @@ def snapshot_versions(files: DataFrame, feeds: Feeds) -> DataFrame:
 
 def merge_snapshots(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """One audit row per version of a file. Fetching the same bytes again refreshes the row."""
-    refreshed = {"fetched_at", "expected_columns", "observed_columns", "schema_signature", "http_status", "content_type"}
-    kept = [name for name in SOURCE_SNAPSHOT.columns if name not in {*SOURCE_SNAPSHOT.key, *refreshed, "metadata"}]
-    return merge_attributes(stored, versions, SOURCE_SNAPSHOT, time_column="fetched_at", kept=kept)
+    key = list(SOURCE_SNAPSHOT.key)
+    kept = [name for name in SOURCE_SNAPSHOT.columns if name not in (*key, *REFRESHED_BY_A_FETCH)]
+    fetched = versions.select(*key).distinct()
+    touched = stored.join(fetched, key, "left_semi")
+    merged = merge_attributes(touched, versions, SOURCE_SNAPSHOT, time_column="fetched_at", kept=kept)
+    return merged.unionByName(stored.join(fetched, key, "left_anti"))
 
 
 def first_records(files: DataFrame) -> DataFrame:

@@ -37,7 +37,13 @@ def stage_files(judged: DataFrame, folder: str | None = None) -> DataFrame:
     first_day, last_day = (floor_divide(end("minutes"), MINUTES_PER_DAY) for end in (F.array_min, F.array_max))
     staged = judged.select(
         *FETCH_COLUMNS,
-        *("fault", "n_rows", "headers", "text_encoding", "zip_member", "update_line", "value_columns"),
+        "fault",
+        "n_rows",
+        "headers",
+        "text_encoding",
+        "zip_member",
+        "update_line",
+        "value_columns",
         sha256("body").alias("raw_sha256"),
         F.length("body").cast("long").alias("raw_size_bytes"),
         F.when(is_accepted, F.sequence(first_day, last_day)).alias("row_days"),

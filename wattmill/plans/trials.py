@@ -148,7 +148,11 @@ def ingest_backfill(
     )
     n_inserted = F.col("n_rows") - F.coalesce("count", F.lit(0))
     return days.join(before.groupBy(*key).count(), key, "left").select(
-        *key, "n_rows", n_inserted.alias("n_inserted"), (F.col("n_won") - n_inserted).alias("n_replaced"), "abs_value_sum"
+        *key,
+        "n_rows",
+        n_inserted.alias("n_inserted"),
+        (F.col("n_won") - n_inserted).alias("n_replaced"),
+        "abs_value_sum",
     )
 
 
@@ -169,7 +173,9 @@ def ingest_daily(
     result = ingest(logged_downloads(spark, location), warehouse, selection)
     current = fact_values(warehouse.tables(), selection.feeds).where(F.isnotnull("file_id")).groupBy("file_id").count()
     return result.files.join(current, "file_id", "left").select(
-        *("file_id", "source_name", _verdict("accepted")),
+        "file_id",
+        "source_name",
+        _verdict("accepted"),
         F.when(F.isnull("fault"), F.col("n_rows")).otherwise(0).alias("n_rows"),
         F.coalesce("count", F.lit(0)).alias("n_current"),
     )
@@ -198,13 +204,18 @@ def ingest_fail_fast(spark: SparkSession, location: str) -> DataFrame:
     log = ingest(logged_downloads(spark, location), warehouse, Selection(other_sources=True), strict=True).log
     outcome = F.col("outcome")
     return log.select(
-        *("file_id", "source_name", "biz_date", "outcome"),
+        "file_id",
+        "source_name",
+        "biz_date",
+        "outcome",
         F.when(outcome == "failed", F.col("fault")).alias("fault"),
         F.when(outcome == "loaded", F.col("n_rows")).otherwise(0).alias("n_rows"),
     )
 
 
-def replay_archive(spark: SparkSession, location: str, as_of: datetime = datetime(2024, 4, 12, tzinfo=UTC)) -> DataFrame:
+def replay_archive(
+    spark: SparkSession, location: str, as_of: datetime = datetime(2024, 4, 12, tzinfo=UTC)
+) -> DataFrame:
     """Rebuild all facts from the raw files alone, as they were known at an instant, and return them."""
     warehouse = scratch_copy(spark, location, [DIM_AREA, INTERTIE_ENDS])
     replay(logged_downloads(spark, location), warehouse, as_of)
@@ -217,7 +228,13 @@ def upsert_snapshot(spark: SparkSession, location: str) -> DataFrame:
     load_snapshots(_accepted_batch(spark, location, FEEDS), warehouse)
     return _marked_new(Tables(spark, location), warehouse.tables(), SOURCE_SNAPSHOT).select(
         *SOURCE_SNAPSHOT.key,
-        *("run_mode", "text_encoding", "raw_size_bytes", "fetched_at", "schema_signature", "http_status", "content_type"),
+        "run_mode",
+        "text_encoding",
+        "raw_size_bytes",
+        "fetched_at",
+        "schema_signature",
+        "http_status",
+        "content_type",
         metadata_text(F.col("metadata")).alias("metadata_text"),
         "is_new",
     )
@@ -230,9 +247,16 @@ def upsert_dim_asset(spark: SparkSession, location: str) -> DataFrame:
     tables = warehouse.tables()
     assets = with_end_names(_marked_new(Tables(spark, location), tables, DIM_ASSET), tables.areas())
     return with_area_name(assets, tables.areas(), "area_id", "area_name").select(
-        *(*DIM_ASSET.key, "asset_name", "area_name", "from_area", "to_area", "voltage_kv", "source_type"),
+        *DIM_ASSET.key,
+        "asset_name",
+        "area_name",
+        "from_area",
+        "to_area",
+        "voltage_kv",
+        "source_type",
         metadata_text(F.col("metadata")).alias("metadata_text"),
-        *("updated_at", "is_new"),
+        "updated_at",
+        "is_new",
     )
 
 
@@ -246,9 +270,12 @@ def raw_archive(spark: SparkSession, location: str) -> DataFrame:
         *key, sha256("body").alias("stored_sha256"), F.length("body").cast("long").alias("raw_size_bytes")
     )
     return versions.join(firsts, key).select(
-        *("source_name", "biz_date", "raw_relpath"),
+        "source_name",
+        "biz_date",
+        "raw_relpath",
         F.col("stored_sha256").alias("raw_sha256"),
-        *("raw_size_bytes", "first_fetched_at"),
+        "raw_size_bytes",
+        "first_fetched_at",
     )
 
 
@@ -278,7 +305,9 @@ def partitioned_fact_sink(spark: SparkSession, location: str) -> DataFrame:
 
     def placed(fact: schema.Fact) -> DataFrame:
         start = chunk_start(F.col(TS), fact.chunk_days).alias("chunk_start")
-        return tables.read(fact).select(F.lit(fact.name).alias("table_name"), start, TS, F.abs(fact.main_value).alias("abs_value"))
+        return tables.read(fact).select(
+            F.lit(fact.name).alias("table_name"), start, TS, F.abs(fact.main_value).alias("abs_value")
+        )
 
     chunks = union_all(map(placed, FACTS)).groupBy("table_name", "chunk_start")
     return chunks.agg(

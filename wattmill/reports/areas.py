@@ -79,7 +79,9 @@ def tight_reserve_episodes(spark: SparkSession, location: str, below_pct: float
     prices = area_prices(tables).select("area_id", (F.col(START) + minutes(step)).alias(TS), "price")
     readings = tables.read(FACT_GENERATION).select("area_id", TS, "asset_id", "generation_kwh")
     events = union_all([prices, readings], allow_missing=True).withColumn("date", F.col(TS).cast("date"))
-    inside = events.join(episode_dates, ["area_id", "date"]).where(F.col(TS).between(F.col("first_time"), F.col("last_time")))
+    inside = events.join(episode_dates, ["area_id", "date"]).where(
+        F.col(TS).between(F.col("first_time"), F.col("last_time"))
+    )
     key = ["area_id", "first_time"]
     during = inside.groupBy(*key).agg(
         F.max("price").alias("max_price"),
@@ -92,5 +94,8 @@ def tight_reserve_episodes(spark: SparkSession, location: str, below_pct: float
         F.col("first_time").alias("first_ts_jst"),
         F.col("last_time").alias("last_ts_jst"),
         F.col("n_rows").alias("n_slots"),
-        *("min_rate_pct", "max_price", "generation_kwh", "n_running_units"),
+        "min_rate_pct",
+        "max_price",
+        "generation_kwh",
+        "n_running_units",
     )

@@ -1,9 +1,9 @@
 """Reports on flows over interties, which join areas, and over the trunk lines inside areas."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattmill.functions.market_time import MICROS_PER_MINUTE, day_of, epoch_micros, floor_time, minutes, month_of, start_of
+from wattmill.functions.market_time import day_of, floor_time, minutes, minutes_between, month_of, start_of
 from wattmill.operators.frames import broadcast_if_small, struct_of, union_all
 from wattmill.operators.series import find_gaps
 from wattmill.operators.star import with_end_names
@@ -51,7 +51,9 @@ def area_exchange_matrix(spark: SparkSession, location: str) -> DataFrame:
         struct_of(sender=F.col("to_area"), receiver=F.col("from_area"), mwh=F.col("reverse_mwh")),
     )
     sent = between.where(F.col("from_area") != F.col("to_area")).select("day", F.inline(directions)).where("mwh > 0")
-    return sent.groupBy("day", "sender", "receiver").agg(F.sum("mwh").alias("energy_mwh"), F.count("*").alias("n_lines"))
+    return sent.groupBy("day", "sender", "receiver").agg(
+        F.sum("mwh").alias("energy_mwh"), F.count("*").alias("n_lines")
+    )
 
 
 def congestion_rent(spark: SparkSession, location: str) -> DataFrame:
@@ -85,7 +87,7 @@ def intertie_flow_reversals(spark: SparkSession, location: str) -> DataFrame:
     rows = Tables(spark, location).read(FACT_INTERTIE)
     signed = rows.select("asset_id", day_of(FACT_INTERTIE), TS, F.when(flow != 0, flow > 0).alias("is_forward"))
 
-    def latest_before(column: str, window: Window) -> Column:
+    def latest_before(column: str, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     in_day = Window.partitionBy("asset_id", "day").orderBy(TS)
@@ -101,9 +103,14 @@ def intertie_flow_reversals(spark: SparkSession, location: str) -> DataFrame:
         F.min_by("is_forward", active_time).alias("opens_forward"),
         F.max_by("is_forward", active_time).alias("closes_forward"),
     )
-    turns_overnight = F.col("opens_forward") != latest_before("closes_forward", Window.partitionBy("asset_id").orderBy("day"))
+    over_days = Window.partitionBy("asset_id").orderBy("day")
+    turns_overnight = F.col("opens_forward") != latest_before("closes_forward", over_days)
     return days.select(
-        *("asset_id", "day", "n_forward", "n_reverse", "n_idle"),
+        "asset_id",
+        "day",
+        "n_forward",
+        "n_reverse",
+        "n_idle",
         (F.col("n_turns") + F.when(turns_overnight, 1).otherwise(0)).alias("n_reversals"),
         F.when(turns_overnight, F.col("first_active")).otherwise(F.col("first_turn")).alias("first_reversal_jst"),
     )
@@ -120,7 +127,9 @@ def trunk_peak_ranking(spark: SparkSession, location: str, top: int = 10) -> Dat
     ranking = Window.partitionBy(*group).orderBy("peak.negated", "asset_code", "asset_id")
     ranked = lines.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
     return ranked.select(
-        *(*group, "place", "asset_code"),
+        *group,
+        "place",
+        "asset_code",
         F.abs("peak.negated").alias("peak_mw"),
         F.col("peak.time").alias("peak_ts_jst"),
         "mean_abs_mw",
@@ -132,9 +141,12 @@ def fill_trunk_gaps(spark: SparkSession, location: str) -> DataFrame:
     step = minutes(FACT_TRUNK.step_minutes)
     gaps = find_gaps(Tables(spark, location).read(FACT_TRUNK), ["asset_id"], FACT_TRUNK.step_minutes, ["flow_mw"])
     before, before_time, n_missing = F.col("previous.flow_mw"), F.col("previous")[TS], F.col("n_missing")
+    n_steps = minutes_between(before_time, F.col(TS)) / FACT_TRUNK.step_minutes
     pieces = gaps.select(
-        *("asset_id", "previous", "n_missing"),
-        ((F.col("flow_mw") - before) / _steps_between(before_time, F.col(TS), FACT_TRUNK)).alias("slope"),
+        "asset_id",
+        "previous",
+        "n_missing",
+        ((F.col("flow_mw") - before) / n_steps).alias("slope"),
         F.explode(F.sequence(F.lit(1), n_missing, F.lit(FILL_PIECE_SLOTS))).alias("first_slot"),
     )
     last_slot = F.least(F.col("first_slot") + FILL_PIECE_SLOTS - 1, n_missing)
@@ -184,10 +196,6 @@ def trunk_demand_sensitivity(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _steps_between(earlier: Column, later: Column, fact: Fact) -> Column:
-    return (epoch_micros(later) - epoch_micros(earlier)) / (fact.step_minutes * MICROS_PER_MINUTE)
-
-
 def _positive_sum(amount: Column) -> Column:
     return F.sum(F.when(amount > 0, amount).otherwise(0.0))
 

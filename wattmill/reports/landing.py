@@ -25,16 +25,24 @@ LATE_AFTER_MINUTES = 2 * MINUTES_PER_DAY
 def manifest_of(downloads: DataFrame) -> DataFrame:
     """What each path holds after its last fetch. Bodies are hashed first, so no bytes are shuffled."""
     hashed = downloads.select(
-        *("raw_relpath", "source_name", "biz_date", *FETCH_ORDER),
+        "raw_relpath",
+        "source_name",
+        "biz_date",
+        *FETCH_ORDER,
         sha256("body").alias("raw_sha256"),
         F.length("body").cast("long").alias("raw_size_bytes"),
     )
     last = F.max(F.struct(*FETCH_ORDER, "source_name", "biz_date", "raw_sha256", "raw_size_bytes"))
     paths = distinct_files(hashed).groupBy("raw_relpath").agg(last.alias("last"), F.count("*").alias("n_fetches"))
     return paths.select(
-        *("raw_relpath", "last.source_name", "last.biz_date"),
+        "raw_relpath",
+        "last.source_name",
+        "last.biz_date",
         file_name("raw_relpath").alias("raw_filename"),
-        *("last.raw_sha256", "last.raw_size_bytes", "last.fetched_at", "n_fetches"),
+        "last.raw_sha256",
+        "last.raw_size_bytes",
+        "last.fetched_at",
+        "n_fetches",
     )
 
 
@@ -53,7 +61,9 @@ def decode_payloads(spark: SparkSession, location: str, output: str | None = Non
     texts = decode_files(files).where(F.isnotnull("text")).select("file_id", "source_name", "text_encoding", "text")
     is_damaged = F.col("text").contains("\N{REPLACEMENT CHARACTER}")
     return materialize(texts, output).select(
-        *("file_id", "source_name", "text_encoding"),
+        "file_id",
+        "source_name",
+        "text_encoding",
         is_damaged.alias("is_damaged"),
         F.when(~is_damaged, F.length("text").cast("long")).alias("n_chars"),
         F.when(~is_damaged, sha256("text")).alias("text_sha256"),
@@ -115,7 +125,8 @@ def missing_deliveries(
         F.count_if("has_bytes").alias("n_with_bytes"),
         F.count_if(F.col("fault") == "no_rows").alias("n_without_rows"),
     )
-    loaded = tables.read(SOURCE_SNAPSHOT, first_date, last_date).groupBy(*feed_day).agg(F.count("*").alias("n_snapshots"))
+    snapshots = tables.read(SOURCE_SNAPSHOT, first_date, last_date)
+    loaded = snapshots.groupBy(*feed_day).agg(F.count("*").alias("n_snapshots"))
     counts = ["n_snapshots", "n_files", "n_accepted"]
     days = selection.calendar(spark).join(loaded, feed_day, "left").join(arrived, feed_day, "left").fillna(0, counts)
     status = (
@@ -146,7 +157,9 @@ def delivery_latency(spark: SparkSession, location: str, late_after_minutes: int
         F.max("lag").alias("max_minutes"),
     )
     return counts.join(exact_percentiles(lags, key, "lag", [50, 95]), key).select(
-        *(*key, "n_files", "n_late"),
+        *key,
+        "n_files",
+        "n_late",
         F.col("p50_low").alias("p50_minutes"),
         F.col("p95_low").alias("p95_minutes"),
         "max_minutes",

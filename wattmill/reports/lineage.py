@@ -31,9 +31,13 @@ def correction_history(spark: SparkSession, location: str) -> DataFrame:
     # Numbering reads its input twice, so the changes are written down rather than parsed again.
     changes = materialize(with_previous(rows, READING_KEY, is_change, FETCH_ORDER, ["main_value"]))
     return with_position(changes, READING_KEY, FETCH_ORDER, "revision_no").select(
-        *("source_name", "series", TS, "revision_no"),
+        "source_name",
+        "series",
+        TS,
+        "revision_no",
         F.col("previous.file_id").alias("previous_file_id"),
-        *("file_id", "fetched_at"),
+        "file_id",
+        "fetched_at",
         F.col("previous.main_value").alias("old_value"),
         F.col("main_value").alias("new_value"),
     )
@@ -62,7 +66,8 @@ def unit_attribute_history(spark: SparkSession, location: str) -> DataFrame:
     runs = materialize(find_runs(observations, ["series"], attributes, None, order=FETCH_ORDER))
     return with_position(runs, ["series"], ["first_time", "run_order"], "version_no").select(
         F.col("series").alias("asset_code"),
-        *("version_no", "state.*"),
+        "version_no",
+        "state.*",
         F.col("first_time").alias("valid_from"),
         F.col("next_time").alias("valid_to"),
         F.col("n_rows").alias("n_files"),
@@ -83,7 +88,11 @@ def header_versions(spark: SparkSession, location: str) -> DataFrame:
         F.count("*").alias("n_all"), F.max(F.struct("fetched_at", "snapshot_id")).alias("current")
     )
     return layouts.join(sources, "source_name").select(
-        *("source_name", "schema_signature", "n_snapshots", "first_date", "last_date"),
+        "source_name",
+        "schema_signature",
+        "n_snapshots",
+        "first_date",
+        "last_date",
         (F.col("n_snapshots") / F.col("n_all")).alias("share"),
         "latest.headers",
         (F.col("latest.snapshot_id") == F.col("current.snapshot_id")).alias("is_current"),
@@ -100,10 +109,13 @@ def snapshot_usage(spark: SparkSession, location: str) -> DataFrame:
     path = ["source_name", "biz_date", "raw_relpath"]
     versions = with_position(tables.read(SOURCE_SNAPSHOT), path, ["fetched_at", "snapshot_id"], "version_no")
     return versions.join(usage, "snapshot_id", "left").select(
-        *("snapshot_id", "source_name", "version_no"),
+        "snapshot_id",
+        "source_name",
+        "version_no",
         F.isnotnull("next_time").alias("is_superseded"),
         F.coalesce("n_facts", F.lit(0)).alias("n_facts"),
-        *("min_ts_jst", "max_ts_jst"),
+        "min_ts_jst",
+        "max_ts_jst",
     )
 
 
@@ -113,7 +125,9 @@ def snapshot_bytes_audit(spark: SparkSession, location: str) -> DataFrame:
     They are ``intact`` if the last download has the snapshot's hash, ``recoverable`` if only an earlier
     one has, ``overwritten`` if none has, and ``absent`` if the path has no download.
     """
-    downloads = logged_downloads(spark, location).select("raw_relpath", *FETCH_ORDER, sha256("body").alias("raw_sha256"))
+    downloads = logged_downloads(spark, location).select(
+        "raw_relpath", *FETCH_ORDER, sha256("body").alias("raw_sha256")
+    )
     files = distinct_files(downloads)
     paths = files.groupBy("raw_relpath").agg(
         F.count("*").alias("n_files"), F.max_by("raw_sha256", F.struct(*FETCH_ORDER)).alias("current_sha256")

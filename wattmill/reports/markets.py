@@ -95,7 +95,9 @@ def market_splitting(spark: SparkSession, location: str) -> DataFrame:
     monthly = months.agg(*named(figures))
     for side in "ab":
         monthly = with_area_name(monthly, tables.areas(), f"{side}_id", f"area_{side}")
-    return monthly.join(tables.read(DIM_MARKET), "market_id").select("market_code", "month", "area_a", "area_b", *figures)
+    return monthly.join(tables.read(DIM_MARKET), "market_id").select(
+        "market_code", "month", "area_a", "area_b", *figures
+    )
 
 
 def price_zones(spark: SparkSession, location: str) -> DataFrame:
@@ -107,7 +109,9 @@ def price_zones(spark: SparkSession, location: str) -> DataFrame:
     tables = Tables(spark, location)
     same_price = tables.read(FACT_SPOT).groupBy("market_id", TS, F.col(AREA_PRICE).alias("zone_price"))
     groups = same_price.agg(F.sort_array(F.collect_list("area_id")).alias("areas"))
-    lines = tables.read(DIM_ASSET).where((F.col("asset_type") == "intertie") & (F.col("from_area_id") != F.col("to_area_id")))
+    lines = tables.read(DIM_ASSET).where(
+        (F.col("asset_type") == "intertie") & (F.col("from_area_id") != F.col("to_area_id"))
+    )
     links = lines.select(F.collect_set(F.sort_array(F.array("from_area_id", "to_area_id"))))
     sets = groups.select("areas").distinct().withColumn("links", links.scalar())
     zones = sets.select("areas", F.explode(_components(F.col("areas"), F.col("links"))).alias("zone")).select(
@@ -124,9 +128,12 @@ def price_spike_episodes(spark: SparkSession, location: str, threshold: float =
         "price_sum": Total(F.sum, price),
     }
     rows = Tables(spark, location).read(FACT_SPOT)
-    episodes = find_runs(rows, ["market_id", "area_id"], F.when(price >= threshold, True), FACT_SPOT.step_minutes, totals)
+    episodes = find_runs(
+        rows, ["market_id", "area_id"], F.when(price >= threshold, True), FACT_SPOT.step_minutes, totals
+    )
     return episodes.select(
-        *("market_id", "area_id"),
+        "market_id",
+        "area_id",
         F.col("first_time").alias("first_ts_jst"),
         F.col("last_time").alias("last_ts_jst"),
         F.col("n_rows").alias("n_slots"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmill import schema
 from wattmill.feeds import FEEDS
-from wattmill.functions.market_time import MICROS_PER_MINUTE, MINUTES_PER_DAY, day_of, epoch_micros, month_of
+from wattmill.functions.market_time import MINUTES_PER_DAY, day_of, minutes_between, month_of
 from wattmill.operators.frames import constant_rows, struct_of, union_all
 from wattmill.operators.series import find_gaps, find_runs, trailing_day_statistics
 from wattmill.schema import DIM_ASSET, FACT_GENERATION, FACT_INTERTIE, FACT_RESERVE, FACT_TRUNK, FACTS, TS, Fact, Table
@@ -74,7 +74,8 @@ def stored_constraints(spark: SparkSession, location: str) -> DataFrame:
         required = [name for name in table.columns if name not in table.nullable]
         findings = [finding("not_null", name, F.count_if(F.isnull(name))) for name in required]
         findings += [finding("check", name, F.count_if(~conditions[name])) for name in conditions if name in required]
-        return tables.read(table).agg(F.array(*findings).alias("findings")).select(_name_of(table), F.inline("findings"))
+        counted = tables.read(table).agg(F.array(*findings).alias("findings"))
+        return counted.select(_name_of(table), F.inline("findings"))
 
     def key_rule(table: Table, key: tuple[str, ...]) -> DataFrame:
         surplus = finding("unique", ",".join(key), F.coalesce(F.sum(F.col("count") - 1), F.lit(0)))
@@ -156,7 +157,8 @@ def reserve_block_reconciliation(spark: SparkSession, location: str) -> DataFram
 
     def adds_up(figure: str) -> Column:
         total, published = F.sum(f"area_{figure}_mw"), f"block_{figure}_mw"
-        return (F.greatest(F.max(published) - total, total - F.min(published)) <= AMOUNT_TOLERANCE).alias(f"{figure}_ok")
+        worst_difference = F.greatest(F.max(published) - total, total - F.min(published))
+        return (worst_difference <= AMOUNT_TOLERANCE).alias(f"{figure}_ok")
 
     rate = F.try_divide(100 * F.col("block_reserve_mw"), "block_demand_mw")
     rate_fits = F.coalesce(F.abs(F.col("block_reserve_rate_pct") - rate) <= RATE_TOLERANCE, F.lit(False))
@@ -181,10 +183,9 @@ def asset_freshness(spark: SparkSession, location: str, stale_after_minutes: int
         newest = rows.groupBy("asset_id").agg(
             F.max(TS).alias("last_ts_jst"), F.max_by(facts[asset_type].main_value, TS).alias("main_value")
         )
-        behind = rows.select(epoch_micros(F.max(TS))).scalar() - epoch_micros(F.col("last_ts_jst"))
-        return newest.withColumns(
-            {"asset_type": F.lit(asset_type), "minutes_behind": F.call_function("div", behind, F.lit(MICROS_PER_MINUTE))}
-        )
+        behind = F.floor(minutes_between(F.col("last_ts_jst"), F.col("table_end")))
+        dated = newest.withColumn("table_end", rows.select(F.max(TS)).scalar())
+        return dated.withColumns({"asset_type": F.lit(asset_type), "minutes_behind": behind})
 
     assets = tables.read(DIM_ASSET).where(F.col("asset_type").isin(*facts))
     is_stale = F.coalesce(F.col("minutes_behind") > stale_after_minutes, F.lit(True)).alias("is_stale")

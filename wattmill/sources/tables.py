@@ -17,7 +17,7 @@ VERSIONS = "_versions"
 LISTING = "tables.json"
 
 # Days are counted from 1970-01-01, as Spark counts them. These two enclose every date it can hold.
-FIRST_DAY, LAST_DAY = -(2**31), 2**31 - 1
+FIRST_DAY, LAST_DAY = ALL_TIME = (-(2**31), 2**31 - 1)
 
 # The country has ten supply areas. Jobs rely on there being few, so far more than that is refused.
 MAX_AREAS = 1_000
@@ -30,6 +30,10 @@ class Chunk(NamedTuple):
     first_day: int = FIRST_DAY
     last_day: int = LAST_DAY
 
+    def overlaps(self, first_day: int, last_day: int) -> bool:
+        """Whether the chunk reaches into an inclusive span of days."""
+        return self.first_day <= last_day and self.last_day >= first_day
+
 
 type Listing = Mapping[str, Sequence[Chunk]]
 
@@ -66,7 +70,7 @@ class Tables:
         """The table's chunks that reach into the range between two optional, inclusive times."""
         first_day = FIRST_DAY if start is None else day_number(start)
         last_day = LAST_DAY if end is None else day_number(end)
-        return [chunk for chunk in self.chunks(table) if chunk.first_day <= last_day and chunk.last_day >= first_day]
+        return [chunk for chunk in self.chunks(table) if chunk.overlaps(first_day, last_day)]
 
     def read(self, table: Table, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         """The table's rows between two optional, inclusive times. Chunks outside them are not opened."""

@@ -2,8 +2,8 @@
 
 Overwriting Parquet in place loses rows if a job dies halfway and shows readers half a load. So a change
 writes the chunks it touches to a new folder and then publishes a new version, a small JSON list of the
-folders that make up each table. If another run changed the same chunks in the meantime, the change is
-computed again on top of that run's result. No stored file is ever altered or removed.
+folders that make up each table. If another run changed some of the same chunks in the meantime, those
+chunks are computed again on top of its result. No stored file is ever altered or removed.
 """
 
 import json
@@ -11,6 +11,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +21,17 @@ from wattmill.functions.market_time import chunk_start, epoch_day
 from wattmill.operators.merge import last_per_key, with_generated_ids
 from wattmill.schema import FETCH_ORDER, Table
 from wattmill.sources.storage import Storage
-from wattmill.sources.tables import LISTING, Chunk, Listing, Tables, version_folder
+from wattmill.sources.tables import ALL_TIME, LISTING, Chunk, Listing, Tables, version_folder
 
 logger = logging.getLogger(__name__)
 
 CHUNK = "chunk_start"
 MAX_ATTEMPTS = 20
+MAX_SALTS = 5
 
 type Days = Collection[int] | None
+type Change = Callable[[DataFrame], DataFrame]
+type Scope = Callable[[Tables], list[Chunk]]
 
 
 class WriteConflictError(RuntimeError):
@@ -43,7 +47,8 @@ class Warehouse:
     """A set of tables that loads write to. It is created, with no tables, if it does not exist.
 
     The methods that take ``days`` read and write only the chunks that cover those days, counted from
-    1970-01-01. The rows given to them must lie on those days. None stands for the whole table.
+    1970-01-01; None stands for the whole table. New rows must lie on those days, and what a change makes
+    of one day may not depend on the stored rows of another.
 
     Args:
         chunk_days: Chunk lengths by table name, in place of the tables' own. Shorter chunks make a
@@ -57,6 +62,8 @@ class Warehouse:
         self._chunk_days = chunk_days or {}
         self._publishing = threading.Lock()
         if not self.storage.exists(version_folder(1)):
+            if self.storage.has_match("*.parquet"):
+                raise ValueError(f"{self.location} holds plain tables; import them into a warehouse elsewhere")
             self.storage.claim(version_folder(1), LISTING, "{}")
 
     def tables(self) -> Tables:
@@ -68,55 +75,54 @@ class Warehouse:
 
         Stored files never change, so a copy shares the original's files until it is first written to.
         """
-        created = {
-            table.name: [chunk._replace(path=like.storage.resolve(chunk.path)) for chunk in like.chunks(table)]
-            if like and like.has(table)
-            else []
-            for table in tables
-        }
+
+        def shared_chunks(table: Table) -> list[Chunk]:
+            chunks = like.chunks(table) if like and like.has(table) else []
+            return [chunk._replace(path=like.storage.resolve(chunk.path)) for chunk in chunks]
+
+        created = {table.name: shared_chunks(table) for table in tables}
         self._publish(lambda current: created | dict(current.listing))
 
     def upsert(self, table: Table, rows: DataFrame, days: Days = None, order: Sequence[str] = FETCH_ORDER) -> None:
         """Merge rows in by key. Of the stored row and the new ones, the last in ``order`` stays whole."""
-        key = [CHUNK, *table.key] if table.time_column else list(table.key)
 
-        def merged(stored: DataFrame) -> list[Chunk]:
+        def merged(stored: DataFrame) -> DataFrame:
+            versions = stored.unionByName(rows)
+            if not table.time_column:
+                return last_per_key(versions, table.key, order)
             # One shuffle by ranges of the key both finds the winners and clusters the files by time,
             # and it stays even however the rows are spread over days and series.
-            versions = self._with_chunk(table, stored.unionByName(rows)).repartitionByRange(*key)
-            return self._write(table, last_per_key(versions, key, order))
+            key = [CHUNK, *table.key]
+            return last_per_key(self._with_chunk(table, versions).repartitionByRange(*key), key, order)
 
-        self._change(table, lambda view: view.chunks(table, days), merged)
+        self.rewrite(table, merged, days)
 
-    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
+    def rewrite(self, table: Table, change: Change, days: Days = None) -> None:
         """Replace the stored rows by ``change`` of them. Rows without a surrogate id get an unused one."""
-        self._change(table, lambda view: view.chunks(table, days), lambda stored: self._store(table, change(stored)))
+        self._apply(table, lambda view: view.chunks(table, days), change, replaces=True)
 
-    def append(self, table: Table, addition: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
+    def append(self, table: Table, addition: Change, days: Days = None) -> None:
         """Add the rows that ``addition`` derives from the stored ones, which are not rewritten."""
-        self._change(
-            table, lambda view: view.chunks(table, days), lambda stored: self._store(table, addition(stored)), keep=True
-        )
+        self._apply(table, lambda view: view.chunks(table, days), addition, replaces=False)
 
     def insert_missing(self, table: Table, rows: DataFrame, days: Days = None) -> None:
         """Add those of the rows, which are unique by key, whose key is not stored yet."""
         self.append(table, lambda stored: rows.join(stored, list(table.key), "left_anti"), days)
 
-    def drop_before(self, table: Table, day: int, spare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def drop_before(self, table: Table, day: int, spare: Change | None = None) -> None:
         """Take out the rows before a day, except those of them that ``spare`` returns.
 
         With nothing to spare, old chunks are dropped unread and only one that straddles the day is rewritten.
         """
         is_old = F.col(table.time_column) < F.date_from_unix_date(F.lit(day)).cast(table.columns[table.time_column])
 
-        def remainder(stored: DataFrame) -> list[Chunk]:
+        def remainder(stored: DataFrame) -> DataFrame:
             recent = stored.where(~is_old)
-            kept = recent.unionByName(spare(stored.where(is_old))) if spare else recent
-            return self._write(table, self._spread(table, kept))
+            return recent.unionByName(spare(stored.where(is_old))) if spare else recent
 
         if not spare:
             self._publish(lambda now: {**now.listing, table.name: [c for c in now.chunks(table) if c.last_day >= day]})
-        self._change(table, lambda view: [c for c in view.chunks(table) if c.first_day < day], remainder)
+        self._apply(table, lambda view: [c for c in view.chunks(table) if c.first_day < day], remainder, replaces=True)
 
     def retired_folders(self, since_version: int = 1) -> list[str]:
         """The warehouse's own folders that some version since the given one listed and the latest does not.
@@ -132,25 +138,24 @@ class Warehouse:
         retired = set().union(*map(paths_in, earlier)) - paths_in(latest)
         return sorted(path for path in retired if path.startswith(f"{self.location}/"))
 
-    def _change(
-        self,
-        table: Table,
-        touched: Callable[[Tables], list[Chunk]],
-        write: Callable[[DataFrame], list[Chunk]],
-        keep: bool = False,
-    ) -> None:
-        for _ in range(MAX_ATTEMPTS):
-            view = self.tables()
-            read = touched(view)
-            written = write(view.scan(table.stored_columns, read))
-
-            def swapped(current: Tables, read: list[Chunk] = read, written: list[Chunk] = written) -> Listing | None:
-                if touched(current) != read:
-                    return None
-                rest = current.chunks(table) if keep else set(current.chunks(table)) - set(read)
-                return {**current.listing, table.name: sorted([*rest, *written])}
+    def _apply(self, table: Table, scope: Scope, change: Change, replaces: bool) -> None:
+        """Write and publish a change of the chunks in scope.
 
-            if self._publish(swapped):
+        After a conflict only the days that the rival changed are done again. A backfill of years therefore
+        gets through even though a refresh changes the newest chunk every few minutes.
+        """
+        read, written = [], []
+        for attempt in range(MAX_ATTEMPTS):
+            view = self.tables()
+            read, outdated = scope(view), read
+            span = _span_around(set(read) ^ set(outdated), [*read, *written]) if attempt else ALL_TIME
+            rows = change(view.scan(table.stored_columns, [chunk for chunk in read if chunk.overlaps(*span)]))
+            if span != ALL_TIME:
+                rows = rows.where(epoch_day(F.col(table.time_column)).between(*span))
+            replaced = read if replaces else []
+            written = [chunk for chunk in written if not chunk.overlaps(*span)]
+            written += self._store(table, rows, beside=_swapped(view.chunks(table), replaced, written))
+            if self._publish(partial(_revised, table, scope, read, replaced, written)):
                 return
             logger.info("another run changed %s; merging again", table.name)
         raise WriteConflictError(f"gave up on {table.name} after {MAX_ATTEMPTS} attempts")
@@ -168,41 +173,57 @@ class Warehouse:
                 if self.storage.claim(version_folder(current.version + 1), LISTING, json.dumps(listing)):
                     return True
 
-    def _store(self, table: Table, rows: DataFrame) -> list[Chunk]:
-        """Write rows in evenly sized files, and make sure that no two keys share a generated id."""
+    def _store(self, table: Table, rows: DataFrame, beside: Sequence[Chunk]) -> list[Chunk]:
+        """Write rows. Should a generated id clash with another, here or ``beside``, all are generated anew."""
         if not table.surrogate:
-            return self._write(table, self._spread(table, rows))
-        for salt in range(MAX_ATTEMPTS):
-            written = self._write(table, self._spread(table, with_generated_ids(rows, table, salt)))
-            view = self.tables()
-            key = F.xxhash64(*table.key)
-            owners = view.scan(table.columns, [*view.chunks(table), *written]).groupBy(table.surrogate)
-            if owners.agg((F.min(key) < F.max(key)).alias("is_shared")).where("is_shared").isEmpty():
+            return self._write(table, rows)
+        for salt in range(MAX_SALTS):
+            written = self._write(table, with_generated_ids(rows, table, salt))
+            ids = self.tables().scan({table.surrogate: "bigint"}, [*beside, *written])
+            if ids.groupBy(table.surrogate).count().where("count > 1").isEmpty():
                 return written
         raise ValueError(f"{table.name} holds a {table.surrogate} more than once")
 
-    def _with_chunk(self, table: Table, rows: DataFrame) -> DataFrame:
-        if not table.time_column:
-            return rows
-        return rows.withColumn(CHUNK, chunk_start(F.col(table.time_column), self._chunk_length(table)))
-
-    def _spread(self, table: Table, rows: DataFrame) -> DataFrame:
-        if not table.time_column:
-            return rows
-        labelled = self._with_chunk(table, rows).withColumns({k: F.col(v) for k, v in table.subfolders.items()})
-        folders = [CHUNK, *table.subfolders]
-        return labelled.hint("rebalance", *folders).sortWithinPartitions(*folders, table.time_column, *table.key)
-
     def _write(self, table: Table, rows: DataFrame) -> list[Chunk]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         if not table.time_column:
             rows.write.parquet(self.storage.resolve(folder))
             return [Chunk(folder)]
-        rows.write.partitionBy(CHUNK, *table.subfolders).parquet(self.storage.resolve(folder))
+        levels = [CHUNK, *table.subfolders]
+        rows = rows.withColumns({label: F.col(column) for label, column in table.subfolders.items()})
+        if CHUNK not in rows.columns:
+            balanced = self._with_chunk(table, rows).hint("rebalance", *levels)
+            rows = balanced.sortWithinPartitions(*levels, table.time_column)
+        rows.write.partitionBy(*levels).parquet(self.storage.resolve(folder))
         names = [name for name in self.storage.names_in(folder) if name.startswith(f"{CHUNK}=")]
-        starts = [int(np.datetime64(name.removeprefix(f"{CHUNK}="), "D").astype(int)) for name in names]
-        length = self._chunk_length(table)
-        return [Chunk(f"{folder}/{name}", start, start + length - 1) for name, start in zip(names, starts, strict=True)]
+        # NumPy reads the dates before year 1 and after year 9999 too, on which a chunk may start.
+        starts = {name: int(np.datetime64(name.removeprefix(f"{CHUNK}="), "D").astype(int)) for name in names}
+        return [Chunk(f"{folder}/{name}", day, day + self._chunk_length(table) - 1) for name, day in starts.items()]
+
+    def _with_chunk(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(CHUNK, chunk_start(F.col(table.time_column), self._chunk_length(table)))
 
     def _chunk_length(self, table: Table) -> int:
         return self._chunk_days.get(table.name, table.chunk_days)
+
+
+def _revised(
+    table: Table, scope: Scope, read: list[Chunk], replaced: list[Chunk], written: list[Chunk], current: Tables
+) -> Listing | None:
+    """The current listing with a change in it, or None if the change was computed from outdated chunks."""
+    if set(scope(current)) != set(read):
+        return None
+    return {**current.listing, table.name: _swapped(current.chunks(table), replaced, written)}
+
+
+def _swapped(chunks: Iterable[Chunk], removed: Iterable[Chunk], added: Iterable[Chunk]) -> list[Chunk]:
+    return sorted(set(chunks).difference(removed).union(added))
+
+
+def _span_around(changed: Collection[Chunk], others: Collection[Chunk]) -> tuple[int, int]:
+    """The shortest span of days that holds the changed chunks and cuts through none of the others."""
+    if not changed:
+        return ALL_TIME
+    span = min(chunk.first_day for chunk in changed), max(chunk.last_day for chunk in changed)
+    reached = {*changed, *(chunk for chunk in others if chunk.overlaps(*span))}
+    return span if len(reached) == len(changed) else _span_around(reached, others)

@@ -1,5 +1,7 @@
 """Alerts raised from streams of fact rows, which may arrive in any order and arbitrarily late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,24 @@ SCARCITY_ALERT_COLUMNS = {
 }
 
 
+def swings_around(arrived: DataFrame, known: DataFrame, jump_mw: float) -> DataFrame:
+    """The jumps of more than ``jump_mw`` between an arrived reading and a known one a step before or after it."""
+    step, reading = minutes(FACT_INTERTIE.step_minutes), F.struct(TS, "actual_flow_mw")
+    neighbours = F.explode(F.array(F.col(TS) - step, F.col(TS) + step)).alias("wanted")
+    probes = arrived.select("asset_id", reading.alias("own"), neighbours)
+    pairs = probes.join(
+        known.select("asset_id", F.col(TS).alias("wanted"), reading.alias("other")), ["asset_id", "wanted"]
+    )
+    earlier, later = F.least("own", "other"), F.greatest("own", "other")
+    swings = pairs.where(F.abs(F.col("own.actual_flow_mw") - F.col("other.actual_flow_mw")) > jump_mw).select(
+        "asset_id",
+        later[TS].alias(TS),
+        earlier["actual_flow_mw"].alias("previous_mw"),
+        later["actual_flow_mw"].alias("actual_flow_mw"),
+    )
+    return swings.dropDuplicates(list(SWING_ALERTS.key))
+
+
 def alert_on_swings(
     flows: DataFrame, warehouse: Warehouse, checkpoint: str, jump_mw: float = 25.25, every: str | None = None
 ) -> StreamingQuery:
@@ -45,23 +65,15 @@ def alert_on_swings(
     `SEEN_FLOWS` rather than held in a state store, and a batch reads back only the chunks around its own
     days. Both tables take only keys that they lack, so a replayed batch raises no alert twice.
     """
-    step = minutes(FACT_INTERTIE.step_minutes)
 
     def check(batch: DataFrame) -> None:
         if not (days := days_of(batch, F.col(TS))):
             return
         around = {day + shift for day in days for shift in (-1, 0, 1)}
         seen = warehouse.tables().stored(SEEN_FLOWS, around).where(epoch_day(F.col(TS)).isin(around))
-        known = seen.unionByName(batch)
-        earlier = known.select("asset_id", (F.col(TS) + step).alias(TS), F.col("actual_flow_mw").alias("previous_mw"))
-        swings = known.join(earlier, list(SWING_ALERTS.key)).where(F.abs(F.col("actual_flow_mw") - F.col("previous_mw")) > jump_mw)
-        alerts = swings.dropDuplicates(list(SWING_ALERTS.key))
+        additions = {SWING_ALERTS: swings_around(batch, seen.unionByName(batch), jump_mw), SEEN_FLOWS: batch}
         run_together(
-            warehouse.spark,
-            [
-                lambda: warehouse.insert_missing(SWING_ALERTS, alerts, around),
-                lambda: warehouse.insert_missing(SEEN_FLOWS, batch, days),
-            ],
+            warehouse.spark, [partial(warehouse.insert_missing, *added, around) for added in additions.items()]
         )
 
     return start(flows.select(*SEEN_FLOWS.columns), each_batch(check), checkpoint, every)

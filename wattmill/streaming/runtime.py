@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattmill.operators.frames import cached
 from wattmill.schema import Table, ddl
+from wattmill.session import is_local
 
 # Corrections of any age count, so no watermark ever evicts state. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
@@ -35,7 +36,11 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = No
             what has arrived and ends, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _settings(stream.sparkSession, STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges the partitions of a stateful stage, and its default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _settings(spark, settings):
         return sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
