@@ -10,12 +10,27 @@ from wattmill.plans.setup import initialize, scratch_copy
 from wattmill.session import build_session
 from wattmill.sources.warehouse import Warehouse
 
+OWN_TABLES = ("awkward", "typical", "empty")
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="sets of tables to run every comparison on, such as typical,sf0.1")
+
+
+def pytest_generate_tests(metafunc):
+    """Reports run on all three sets of tables. Jobs that write take longer, and run on the awkward one."""
+    if "location" in metafunc.fixturenames:
+        writes, chosen = metafunc.definition.get_closest_marker("writes"), metafunc.config.getoption("tables", None)
+        default = ["awkward", *writes.kwargs.get("also", [])] if writes else OWN_TABLES
+        metafunc.parametrize("location", chosen.split(",") if chosen else default, indirect=True)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone whose clocks jump inside the test data's dates, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
@@ -48,10 +63,12 @@ def empty(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["typical", "awkward", "empty"])
+@pytest.fixture
 def location(request) -> str:
-    """Each of the three sets of tables in turn."""
-    return request.getfixturevalue(request.param)
+    """Each set of tables in turn: one of the fixtures above, or a folder under ``TEST_DATA_DIR``."""
+    if request.param in OWN_TABLES:
+        return request.getfixturevalue(request.param)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 @pytest.fixture(scope="session")

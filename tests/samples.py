@@ -183,7 +183,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     line_names = ["ヴァルダ連系線", "甲", *ODD_NAMES]
     assets = [_asset(n, "intertie", line_names[n], from_area_id=a, to_area_id=b) for n, (a, b) in enumerate(ends)]
     assets += [_asset(20 + n, "trunk_line", f"t{n % 7}{n}", voltage_kv="275kV" if n > 1 else None) for n in range(14)]
-    assets += [_asset(34, "trunk_line", "東京|275kV|甲", area_id=99, metadata={"note": "kept"})]
+    assets += [_asset(34, "trunk_line", "東京|275kV|甲", area_id=99, updated_at=NOON + timedelta(30))]
     for n, name in enumerate([*ODD_NAMES, "007|甲"]):
         metadata = [{"plant_code": "007"}, {"plant_code": "7"}, {"plant_code": "007"}, {"plant_code": None}, {}][n % 5]
         assets.append(

@@ -15,7 +15,7 @@ NAMES = sorted(path.name.removesuffix(".sql") for path in (files(reports) / "sql
 @pytest.mark.parametrize("name", NAMES)
 def test_report_equals_its_statement(spark, location, name):
     (report,) = {getattr(module, name) for module in MODULES if hasattr(module, name)}
-    statement = reports.reference_sql(name)
+    statement = reports.plain_sql(name)
     actual, expected = report(spark, location).toArrow(), run_sql(location, statement)
     assert actual.column_names == expected.column_names
     assert [column.type.id for column in actual.schema] == [column.type.id for column in expected.schema]

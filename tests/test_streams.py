@@ -16,6 +16,8 @@ from wattmill.streaming import alerts, boards, replays
 from wattmill.streaming.loading import load_continuously
 from wattmill.streaming.runtime import stream_folder
 
+pytestmark = pytest.mark.writes
+
 
 def forget_last_commit(checkpoint: Path) -> Path:
     """A copy of a checkpoint as a crash would have left it: the last batch's output is written, its commit is not."""

@@ -11,6 +11,8 @@ from tests.helpers import assert_same_rows, rows_of
 from wattmill.plans import drills, trials
 from wattmill.streaming import replays
 
+pytestmark = pytest.mark.writes
+
 FEED_TRIALS = {
     "spot": trials.ingest_spot,
     "intraday": trials.ingest_intraday,
@@ -73,6 +75,7 @@ def test_custom_feed(spark, location):
     assert_same_rows(trials.ingest_custom_feed(spark, location), expected)
 
 
+@pytest.mark.writes(also=["typical", "empty"])
 def test_backfill(spark, location):
     loaded = [file for file in model.accepted(location) if date(2024, 2, 26) <= file.biz_date <= date(2024, 4, 18)]
     expected = []
@@ -203,7 +206,8 @@ def test_assets(spark, location):
     names = model.lookup(location, "dim_area", "area_id", "area_name")
     lines = {row["line_name"]: (row["from_area"], row["to_area"]) for row in model.table(location, "intertie_ends")}
     stored = stored_assets(location)
-    history = {key: [row] for key, row in stored.items()}
+    area_columns = ("area_id", "from_area_id", "to_area_id")
+    history = {key: [row | {c: None for c in area_columns if row[c] not in names}] for key, row in stored.items()}
     for file in model.accepted(location):
         kind = model.LAYOUTS[file.source_name].asset_type
         for code, (row, *_) in model.grouped(file.rows if kind else [], lambda row: row["series"]).items():
@@ -222,7 +226,7 @@ def test_assets(spark, location):
     expected = []
     for key, versions in history.items():
         versions.sort(key=lambda version: version["updated_at"])
-        areas = [names.get(last_known(versions, name)) for name in ("area_id", "from_area_id", "to_area_id")]
+        areas = [names.get(last_known(versions, name)) for name in area_columns]
         texts = [last_known(versions, "voltage_kv"), last_known(versions, "source_type"), merged_metadata(versions)]
         expected.append(
             (*key, versions[-1]["asset_name"], *areas, *texts, versions[-1]["updated_at"], key not in stored)

@@ -4,7 +4,7 @@ All of them are indifferent to the order and grouping in which versions arrive a
 what makes a load safe to run twice, to resume, and to overlap with another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ def merge_attributes(
     time_column: str,
     kept: Sequence[str],
     filled: Sequence[str] = (),
+    is_usable: Callable[[str], Column] = F.isnotnull,
 ) -> DataFrame:
     """Merge versions of rows attribute by attribute.
 
@@ -43,7 +44,7 @@ def merge_attributes(
     stored by other means. Each attribute takes the last version's value, except that:
 
     * those in ``kept`` stay as stored, or come from the first version of a new key;
-    * those in ``filled`` take the last value that is not null;
+    * those in ``filled`` take the last value that ``is_usable``, or failing that the last that is not null;
     * ``metadata`` is merged entry by entry, and a later value wins even if it is null.
 
     The last two kinds may come from different versions, so ``stamps`` remembers which. Versions are
@@ -62,11 +63,11 @@ def merge_attributes(
     def claim(label: Column, value: Column) -> Column:
         return struct_of(stamp=F.coalesce(F.col("stamps")[label], row_stamp), is_new=F.col("is_new"), value=value)
 
+    def offer(name: str) -> Column:
+        return F.when(F.isnotnull(name), struct_of(is_usable=is_usable(name), claim=claim(F.lit(name), F.col(name))))
+
     entry_label = F.concat(F.lit("metadata."), "entry_key")
-    claims = {
-        "last": F.struct(row_stamp.alias("stamp"), "is_new", *replaced),
-        **{name: F.when(F.isnotnull(name), claim(F.lit(name), F.col(name))) for name in filled},
-    }
+    claims = {"last": F.struct(row_stamp.alias("stamp"), "is_new", *replaced)} | {name: offer(name) for name in filled}
     per_entry = (
         versions.select("*", F.explode_outer("metadata").alias("entry_key", "entry_value"))
         .groupBy(*table.key, "entry_key")
@@ -86,11 +87,11 @@ def merge_attributes(
         entries(F.col("entry_key"), F.col("entry.value")).alias("metadata"),
         entries(entry_label, F.col("entry.stamp")).alias("stamps"),
     )
-    filled_stamps = [F.create_map(F.lit(name), F.col(name)["stamp"]) for name in filled]
+    filled_stamps = [F.create_map(F.lit(name), F.col(f"{name}.claim.stamp")) for name in filled]
     merged = {
         **{name: F.col("first")[name] for name in kept},
         **{name: F.col("last")[name] for name in replaced},
-        **{name: F.col(name)["value"] for name in filled},
+        **{name: F.col(f"{name}.claim.value") for name in filled},
         time_column: F.col("last.stamp.at"),
         "file_id": F.col("last.stamp.file_id"),
         "stamps": F.map_concat("stamps", *filled_stamps),

@@ -1,6 +1,6 @@
 """From accepted files to the rows of the star schema, and from stored facts back to named series."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cache
 from urllib.parse import urlsplit
 
@@ -14,7 +14,7 @@ from wattmill.operators.frames import constant_rows, named, per_feed
 from wattmill.operators.merge import merge_attributes
 from wattmill.operators.normalize import feed_rows, record_rows, row_field, series_of, text_field
 from wattmill.operators.scan import expected_headers, of_feeds
-from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, SOURCE_SNAPSHOT, TS
+from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, REFERENCES, SOURCE_SNAPSHOT, TS
 
 # What a repeated fetch of the same bytes changes in their snapshot. The rest stays as first stored.
 REFRESHED_BY_A_FETCH = (
@@ -101,10 +101,17 @@ def asset_versions(files: DataFrame, feeds: Feeds, areas: DataFrame, ends: DataF
     return assets.withColumn("metadata", metadata).select("file_id", *columns)
 
 
-def merge_assets(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """One row per line or unit. A version that lacks an attribute does not erase what is known."""
-    kept = ["asset_id", "created_at"]
-    return merge_attributes(stored, versions, DIM_ASSET, time_column="updated_at", kept=kept, filled=DIM_ASSET.nullable)
+def merge_assets(stored: DataFrame, versions: DataFrame, area_ids: Collection[int]) -> DataFrame:
+    """One row per line or unit. A version that lacks an attribute, or names no known area, erases nothing."""
+    return merge_attributes(
+        stored,
+        versions,
+        DIM_ASSET,
+        time_column="updated_at",
+        kept=["asset_id", "created_at"],
+        filled=DIM_ASSET.nullable,
+        is_usable=lambda name: F.col(name).isin(list(area_ids)) if name in REFERENCES else F.isnotnull(name),
+    )
 
 
 def stored_value(feed: Feed, name: str) -> Column:

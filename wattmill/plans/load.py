@@ -49,8 +49,9 @@ def stage_files(judged: DataFrame, folder: str | None = None) -> DataFrame:
         F.when(is_accepted, F.sequence(first_day, last_day)).alias("row_days"),
         F.when(is_accepted, F.col("records")).alias("records"),
         F.when(~is_accepted, F.col("body")).alias("body"),
+        F.when(is_accepted, F.col("source_name")).alias("accepted_for"),
     )
-    return materialize(staged, folder, "source_name")
+    return materialize(staged, folder, "accepted_for")
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,8 @@ def load_assets(batch: Batch, warehouse: Warehouse) -> None:
     if any(feed.asset for feed in batch.feeds):
         tables = warehouse.tables()
         versions = star.asset_versions(batch.files, batch.feeds, tables.areas(), tables.read(INTERTIE_ENDS))
-        warehouse.rewrite(DIM_ASSET, lambda stored: star.merge_assets(stored, versions))
+        area_ids = tables.area_ids().values()
+        warehouse.rewrite(DIM_ASSET, lambda stored: star.merge_assets(stored, versions, area_ids))
 
 
 def keyed_rows(batch: Batch, warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -110,7 +112,7 @@ def keyed_rows(batch: Batch, warehouse: Warehouse, feed: Feed) -> DataFrame:
     tables = warehouse.tables()
     key = list(SOURCE_SNAPSHOT.key)
     # Fetches of the same bytes give the same rows, so only the last of them is turned into rows at all.
-    versions = last_per_key(batch.files.where(F.col("source_name") == feed.name), key, FETCH_ORDER)
+    versions = last_per_key(batch.files.where(F.col("accepted_for") == feed.name), key, FETCH_ORDER)
     snapshots = tables.stored(SOURCE_SNAPSHOT, batch.biz_days[feed]).select(*key, "snapshot_id")
     cited = versions.join(snapshots, key)
     return star.fact_rows(cited, feed, tables.areas(), tables.read(DIM_MARKET), tables.read(DIM_ASSET))

@@ -7,6 +7,6 @@ it. Those that keep a by-product write it to ``output``, by default a new folder
 from importlib.resources import files
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """A plain DuckDB statement of what the report of that name computes, to check the report against."""
     return (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -96,12 +96,16 @@ class Tables:
         """The area dimension, marked for broadcast: it is the one table that never grows."""
         return F.broadcast(self.read(DIM_AREA))
 
-    def area_names(self) -> tuple[str, ...]:
-        """The names of the known areas."""
-        rows = self.read(DIM_AREA).select("area_name").take(MAX_AREAS + 1)
+    def area_ids(self) -> dict[str, int]:
+        """The ids of the known areas by name."""
+        rows = self.read(DIM_AREA).select("area_name", "area_id").take(MAX_AREAS + 1)
         if len(rows) > MAX_AREAS:
             raise ValueError(f"{DIM_AREA.name} has more than {MAX_AREAS} rows")
-        return tuple(sorted(row.area_name for row in rows))
+        return dict(sorted(rows))
+
+    def area_names(self) -> tuple[str, ...]:
+        """The names of the known areas."""
+        return tuple(self.area_ids())
 
 
 def day_number(moment: Moment) -> int:
