@@ -187,6 +187,12 @@ class File:
     def signature(self) -> str:
         return hashlib.sha256(",".join(self.headers).encode()).hexdigest()
 
+    @property
+    def full_metadata(self) -> dict:
+        member = {"zip_member": self.zip_member, "update_line": self.update_line} if self.zip_member else {}
+        dated = {"biz_date": str(self.biz_date)} if self.source_name in ("intertie", "trunk") else {}
+        return dict(self.metadata) | member | dated
+
     @property
     def verdict(self) -> str | None:
         return self.fault or self.load_fault

@@ -23,7 +23,7 @@ def test_from_landing_folder_to_export(tmp_path, capsys):
     def run(command):
         return main(command.format(tmp_path).split())
 
-    land(tmp_path / "landing", download(1, "spot"))
+    land(tmp_path / "landing", download(1, "spot", raw_relpath="jepx_spot/2024-03-31/spot_2023.csv"))
     land(tmp_path / "landing", download(2, "trunk", b"<html>Down for maintenance</html>"))
     ingest = "ingest --landing {0}/landing --warehouse {0}/warehouse --mode daily --date 2024-03-31"
 

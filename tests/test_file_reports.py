@@ -9,8 +9,8 @@ import pytest
 
 from tests import brute_force as model
 from tests.helpers import assert_same_rows
-from wattmill.plans import trials
 from wattmill.reports import file_quality, landing, lineage
+from wattmill.trials import loads
 
 FAULTS = {
     "unreadable",
@@ -43,7 +43,7 @@ def test_dry_run(spark, location):
         )
         for f in model.files(location)
     ]
-    assert_same_rows(trials.ingest_dry_run(spark, location), expected)
+    assert_same_rows(loads.ingest_dry_run(spark, location), expected)
 
 
 def test_quality_gate(spark, location):

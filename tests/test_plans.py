@@ -3,11 +3,11 @@
 import pytest
 
 from tests.helpers import executed_plan
-from wattmill.plans import trials
 from wattmill.reports import file_quality, generation, grid, lineage, markets, saved_queries, warehouse_quality
+from wattmill.trials import loads
 
 
-@pytest.mark.parametrize("report", [trials.ingest_dry_run, file_quality.quality_gate, file_quality.time_gaps])
+@pytest.mark.parametrize("report", [loads.ingest_dry_run, file_quality.quality_gate, file_quality.time_gaps])
 def test_files_are_judged_with_one_shuffle_and_one_pass_through_python(spark, typical, report):
     plan = executed_plan(report(spark, typical))
     assert (plan.count("Exchange "), plan.count("EvalPython")) == (1, 1)

@@ -1,12 +1,13 @@
 """Each step of a load, run on its own, equals the brute-force model."""
 
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests import brute_force as model
 from tests.helpers import assert_same_rows, rows_of
-from wattmill.reports import landing, stages
+from wattmill.reports import landing, spellings, stages
 
 NORMALIZERS = {
     "spot": stages.normalize_spot,
@@ -122,3 +123,93 @@ def test_asset_versions_come_from_first_records(spark, typical):
     ]
     versions = stages.derive_assets(spark, typical)
     assert_same_rows(versions.select(*versions.columns[:4], "voltage_kv", "source_type"), expected)
+
+
+def test_work_list(spark, awkward):
+    arrived = model.grouped(model.files(awkward), lambda file: (file.source_name, file.biz_date))
+    days = [date(2024, 2, 12) + timedelta(n) for n in range(77)]
+    expected = [
+        (s, day, file and file.file_id) for s in model.LAYOUTS for day in days for file in arrived[s, day] or [None]
+    ]
+    assert_same_rows(stages.delivery_calendar(spark, awkward).select("source_name", "biz_date", "file_id"), expected)
+
+
+def test_new_layouts(spark, typical):
+    known = {(row["source_name"], row["schema_signature"]) for row in model.table(typical, "source_snapshot")}
+    layouts = Counter((file.source_name, file.signature) for file in model.files(typical) if file.headers)
+    assert_same_rows(stages.schema_signature(spark, typical), [(*k, n, k not in known) for k, n in layouts.items()])
+
+
+@pytest.mark.parametrize(
+    ("report", "sources"), [(stages.unpivot_mapped, ["spot"]), (stages.unpivot_slots, ["trunk", "generation"])]
+)
+def test_values_are_traced_to_their_cells(spark, awkward, report, sources):
+    expected = []
+    for file in (file for file in model.parsed(awkward) if file.source_name in sources):
+        layout = model.LAYOUTS[file.source_name]
+        for record_no in {row["record_no"] for row in file.rows}:
+            for header in model.slot_headers(file, layout) or layout.others:
+                cell = file.records[record_no - 1][header]
+                expected.append((file.file_id, file.source_name, record_no, header, cell, model.number(cell)))
+    assert_same_rows(report(spark, awkward), expected)
+
+
+def test_asset_codes(spark, awkward):
+    rows = rows_from(awkward, "intertie", "trunk", "generation")
+    records = {(row["source_name"], row["series"], row["biz_date"], row["file_id"], row["record_no"]) for row in rows}
+    codes = model.grouped(records, lambda record: record[:2])
+    expected = [(*key, len(seen), min(seen)[2], max(seen)[2]) for key, seen in codes.items()]
+    assert_same_rows(stages.asset_keys(spark, awkward), expected)
+
+
+def test_counts_are_cut_toward_zero(spark, typical):
+    rows = [row for file in model.accepted(typical) for row in file.rows]
+    values = Counter((name, row[name]) for row in rows for name in ("contract_count", "block_no") if name in row)
+    expected = [(name, value, int(value or 0), n_rows) for (name, value), n_rows in values.items()]
+    assert_same_rows(stages.coerce_counts(spark, typical), expected)
+
+
+def test_file_metadata(spark, awkward):
+    readable = [file for file in model.files(awkward) if file.headers]
+    expected = [(file.file_id, file.source_name, model.metadata_text(file.full_metadata)) for file in readable]
+    assert_same_rows(stages.merge_metadata(spark, awkward), expected)
+
+
+@pytest.mark.parametrize(
+    ("report", "kind", "read"),
+    [
+        (spellings.clean_numerics, "numbers", model.number),
+        (spellings.normalize_dates, "dates", lambda cell: model.midnight(cell) and model.midnight(cell).date()),
+        (spellings.normalize_update_times, "update_times", model.update_time),
+    ],
+)
+def test_spellings(spark, awkward, report, kind, read):
+    texts = Counter()
+    for file in (file for file in model.files(awkward) if file.records):
+        layout = model.LAYOUTS[file.source_name]
+        headers = {"dates": {layout.date}, "update_times": {"更新日時"} & {*file.headers}}
+        headers["numbers"] = {*file.headers} - {layout.date, layout.time, "更新日時", *layout.texts}
+        texts.update((file.source_name, record[h]) for record in file.records for h in headers[kind] if record[h])
+    assert_same_rows(report(spark, awkward), [(*key, n_cells, read(key[1])) for key, n_cells in texts.items()])
+
+
+@pytest.mark.parametrize(
+    ("report", "sources", "read"),
+    [
+        (spellings.timestamp_from_slot, ["spot", "intraday"], model.code_minutes),
+        (spellings.timestamp_from_label, ["reserve", "intertie", "trunk", "generation"], model.label_minutes),
+    ],
+)
+def test_spellings_of_times(spark, awkward, report, sources, read):
+    pairs = Counter()
+    for file in (file for file in model.files(awkward) if file.records and file.source_name in sources):
+        layout = model.LAYOUTS[file.source_name]
+        for record in file.records:
+            times = model.slot_headers(file, layout) or [record[layout.time]]
+            pairs.update((file.source_name, record[layout.date], time) for time in times)
+
+    def value(day, time):
+        start, offset = model.midnight(day), read(time)
+        return None if None in (start, offset) else start + timedelta(minutes=offset)
+
+    assert_same_rows(report(spark, awkward), [(*key, n_cells, value(*key[1:])) for key, n_cells in pairs.items()])

@@ -6,15 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import brute_force as model
 from tests import samples
+from tests import brute_force as model
 from tests.helpers import assert_same_rows, rows_of
 from tests.samples import NOON, download, grid
-from wattmill.plans.drills import FailingWarehouse
 from wattmill.schema import FACT_INTERTIE, FACT_RESERVE, FACT_SPOT, FACT_TRUNK, RAW_FILES
-from wattmill.streaming import alerts, boards, replays
+from wattmill.streaming import alerts, boards
 from wattmill.streaming.loading import load_continuously
 from wattmill.streaming.runtime import stream_folder
+from wattmill.trials import streams
+from wattmill.trials.drills import FailingWarehouse
 
 pytestmark = pytest.mark.writes
 
@@ -49,7 +50,7 @@ def test_quality_monitor(spark, location):
 
     groups = model.grouped(model.files(location), key)
     expected = [(*key, len(files), sum(len(file.body) for file in files)) for key, files in groups.items()]
-    assert_same_rows(replays.quality_monitor(spark, location), expected)
+    assert_same_rows(streams.quality_monitor(spark, location), expected)
 
 
 def test_latest_readings(spark, location):
@@ -58,7 +59,7 @@ def test_latest_readings(spark, location):
         for source in model.LAYOUTS
         for (series, time), row in sorted(model.merged_facts({}, source, model.accepted(location)).items())
     }
-    assert_same_rows(replays.latest_readings(spark, location), newest.values())
+    assert_same_rows(streams.latest_readings(spark, location), newest.values())
 
 
 def test_area_generation(spark, location):
@@ -70,7 +71,7 @@ def test_area_generation(spark, location):
         (*key, sum(row["main_value"] for row in rows), len(rows), len({row["series"] for row in rows}))
         for key, rows in hours.items()
     ]
-    assert_same_rows(replays.area_generation(spark, location), expected)
+    assert_same_rows(streams.area_generation(spark, location), expected)
 
 
 def test_intertie_swings(spark, location):
@@ -81,7 +82,7 @@ def test_intertie_swings(spark, location):
         (line, time, flows.get((line, time - timedelta(minutes=5)), flow), flow) for (line, time), flow in flows.items()
     ]
     assert_same_rows(
-        replays.intertie_swings(spark, location), [pair for pair in pairs if abs(pair[3] - pair[2]) > 25.25]
+        streams.intertie_swings(spark, location), [pair for pair in pairs if abs(pair[3] - pair[2]) > 25.25]
     )
 
 
@@ -95,7 +96,7 @@ def test_scarcity_alerts(spark, location):
         for row in model.table(location, "fact_spot")
         if rates.get(key := (row["area_id"], row["market_ts_jst"]), 8) < 8 and row["area_price_jpy_per_kwh"] >= 20
     ]
-    assert_same_rows(replays.scarcity_alerts(spark, location), expected)
+    assert_same_rows(streams.scarcity_alerts(spark, location), expected)
 
 
 def test_the_monitor_counts_a_file_once_across_a_crash(spark, warehouse, tmp_path):

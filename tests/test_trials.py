@@ -8,18 +8,17 @@ import pytest
 
 from tests import brute_force as model
 from tests.helpers import assert_same_rows, rows_of
-from wattmill.plans import drills, trials
-from wattmill.streaming import replays
+from wattmill.trials import drills, loads, merges, streams, upkeep
 
 pytestmark = pytest.mark.writes
 
 FEED_TRIALS = {
-    "spot": trials.ingest_spot,
-    "intraday": trials.ingest_intraday,
-    "reserve": trials.ingest_reserve_ratio,
-    "intertie": trials.ingest_intertie_flow,
-    "trunk": trials.ingest_trunk_flow,
-    "generation": trials.ingest_generation_unit,
+    "spot": loads.ingest_spot,
+    "intraday": loads.ingest_intraday,
+    "reserve": loads.ingest_reserve_ratio,
+    "intertie": loads.ingest_intertie_flow,
+    "trunk": loads.ingest_trunk_flow,
+    "generation": loads.ingest_generation_unit,
 }
 PARENTS = ("source_snapshot", "dim_area", "dim_market", "dim_asset")
 FACT_TABLES = tuple(f"fact_{source}" for source in model.LAYOUTS)
@@ -72,7 +71,7 @@ def test_custom_feed(spark, location):
     expected = [
         (time, code, row["main_value"], row["file_id"], row["fetched_at"]) for (code, time), row in facts.items()
     ]
-    assert_same_rows(trials.ingest_custom_feed(spark, location), expected)
+    assert_same_rows(loads.ingest_custom_feed(spark, location), expected)
 
 
 @pytest.mark.writes(also=["typical", "empty"])
@@ -84,7 +83,7 @@ def test_backfill(spark, location):
         for day, rows in by_day(source, merged(location, source, loaded)):
             was_stored = Counter((row["series"], row["market_ts_jst"]) in stored for row in rows if row["file_id"])
             expected.append((source, day, len(rows), was_stored[False], was_stored[True], abs_sum(source, rows)))
-    assert_same_rows(trials.ingest_backfill(spark, location), expected)
+    assert_same_rows(loads.ingest_backfill(spark, location), expected)
 
 
 def test_daily(spark, location):
@@ -101,7 +100,7 @@ def test_daily(spark, location):
         )
         for file in taken
     ]
-    assert_same_rows(trials.ingest_daily(spark, location), expected)
+    assert_same_rows(loads.ingest_daily(spark, location), expected)
 
 
 def test_now(spark, location):
@@ -111,7 +110,7 @@ def test_now(spark, location):
         facts = merged(location, source, loaded)
         for series, keys in model.grouped(model.merged_facts({}, source, loaded), lambda key: key[0]).items():
             expected.append((source, series, len(keys), max(keys)[1], facts[max(keys)][model.LAYOUTS[source].main]))
-    assert_same_rows(trials.ingest_now(spark, location), expected)
+    assert_same_rows(loads.ingest_now(spark, location), expected)
 
 
 def test_fail_fast(spark, location):
@@ -122,7 +121,7 @@ def test_fail_fast(spark, location):
         expected.append((file.file_id, *run, *(("skipped", None, 0) if run in ended else outcome)))
         if file.verdict:
             ended.add(run)
-    assert_same_rows(trials.ingest_fail_fast(spark, location), expected)
+    assert_same_rows(loads.ingest_fail_fast(spark, location), expected)
 
 
 def test_replay(spark, location):
@@ -132,7 +131,7 @@ def test_replay(spark, location):
         for source in model.LAYOUTS
         for key, row in model.merged_facts({}, source, known).items()
     ]
-    assert_same_rows(trials.replay_archive(spark, location), expected)
+    assert_same_rows(loads.replay_archive(spark, location), expected)
 
 
 def test_restart(spark, location):
@@ -176,29 +175,22 @@ def test_streamed_load(spark, location):
         for source in model.LAYOUTS
         for day, rows in by_day(source, merged(location, source, model.accepted(location)))
     ]
-    assert_same_rows(replays.ingest_incremental(spark, location), expected)
+    assert_same_rows(streams.ingest_incremental(spark, location), expected)
 
 
 def test_snapshots(spark, location):
     stored = stored_snapshots(location)
     history = {key: [row] for key, row in stored.items()}
     for file in model.accepted(location):
-        dated = {"biz_date": str(file.biz_date)}
-        added = {
-            "reserve": {"zip_member": file.zip_member, "update_line": file.update_line},
-            "intertie": dated,
-            "trunk": dated,
-        }
         derived = {"text_encoding": file.encoding, "raw_size_bytes": len(file.body), "schema_signature": file.signature}
-        metadata = dict(file.metadata) | added.get(file.source_name, {})
-        history.setdefault(version_key(file), []).append(vars(file) | derived | {"metadata": metadata})
+        history.setdefault(version_key(file), []).append(vars(file) | derived | {"metadata": file.full_metadata})
     expected = []
     for key, versions in history.items():
         first = [versions[0][name] for name in ("run_mode", "text_encoding", "raw_size_bytes")]
         versions.sort(key=lambda version: version["fetched_at"])
         last = [versions[-1][name] for name in ("fetched_at", "schema_signature", "http_status", "content_type")]
         expected.append((*key, *first, *last, merged_metadata(versions), key not in stored))
-    assert_same_rows(trials.upsert_snapshot(spark, location), expected)
+    assert_same_rows(merges.upsert_snapshot(spark, location), expected)
 
 
 def test_assets(spark, location):
@@ -231,13 +223,45 @@ def test_assets(spark, location):
         expected.append(
             (*key, versions[-1]["asset_name"], *areas, *texts, versions[-1]["updated_at"], key not in stored)
         )
-    assert_same_rows(trials.upsert_dim_asset(spark, location), expected)
+    assert_same_rows(merges.upsert_dim_asset(spark, location), expected)
+
+
+def test_markets(spark, awkward):
+    markets = {row[1]: row for row in rows_of(merges.upsert_dim_market(spark, awkward))}
+    assert markets["spot"] == (0, "spot", "Main Spot", "Main spot market", False)
+    assert markets["other"] == (1, "other", "other", None, False)
+    assert markets["intraday"][2:] == ("Main Intraday", "Main intraday market", True)
+    assert len({row[0] for row in markets.values()} - {None}) == 3
+
+
+def test_every_accepted_version_gets_ids(spark, location):
+    last_fetches = {version_key(file): file for file in model.accepted(location)}.values()
+    expected = []
+    for file in last_fetches:
+        has_ids = file.source_name in ("spot", "intraday"), "asset_code" in file.rows[0], "area_name" in file.rows[0]
+        expected += [(f"fact_{file.source_name}", row["market_ts_jst"], file.file_id, *has_ids) for row in file.rows]
+    keyed = rows_of(merges.resolve_fact_keys(spark, location))
+    assert_same_rows([(*row[:3], *(value is not None for value in row[4:])) for row in keyed], expected)
+    assert len({row[3] for row in keyed} - {None}) == len(last_fetches)
+
+
+def test_changes_to_a_fact_table_are_marked(spark, location):
+    stored = model.stored_facts(location, "trunk")
+
+    def change(key, row):
+        if row["file_id"] is None:
+            return "unchanged"
+        return "replaced" if key in stored else "inserted"
+
+    facts = merged(location, "trunk", model.accepted(location))
+    expected = [(key[1], row["flow_mw"], change(key, row)) for key, row in facts.items()]
+    assert_same_rows(merges.upsert_fact_trunk(spark, location).select("market_ts_jst", "flow_mw", "change"), expected)
 
 
 def test_archive(spark, location):
     versions = model.grouped(model.files(location), version_key)
     expected = [(*key, len(files[0].body), files[0].fetched_at) for key, files in versions.items()]
-    assert_same_rows(trials.raw_archive(spark, location), expected)
+    assert_same_rows(upkeep.raw_archive(spark, location), expected)
 
 
 def test_initialization(spark, location):
@@ -247,7 +271,7 @@ def test_initialization(spark, location):
         for target, has_rows in (("empty", False), ("existing", True))
         for name in (*PARENTS, *FACT_TABLES)
     ]
-    assert_same_rows(trials.init_warehouse(spark, location), expected)
+    assert_same_rows(upkeep.init_warehouse(spark, location), expected)
 
 
 def test_time_chunks(spark, location):
@@ -261,7 +285,7 @@ def test_time_chunks(spark, location):
             expected.append(
                 (f"fact_{source}", start.date(), len(chunk), min(times), max(times), abs_sum(source, members))
             )
-    assert_same_rows(trials.partitioned_fact_sink(spark, location), expected)
+    assert_same_rows(upkeep.partitioned_fact_sink(spark, location), expected)
 
 
 def test_retention(spark, location):
@@ -275,4 +299,4 @@ def test_retention(spark, location):
     snapshots = model.table(location, "source_snapshot")
     is_cited = Counter(row["snapshot_id"] in cited for row in snapshots if row["biz_date"] < cutoff.date())
     expected.append(("source_snapshot", is_cited[False], len(snapshots) - is_cited[False], is_cited[True]))
-    assert_same_rows(rows_of(trials.apply_retention(spark, location)), expected)
+    assert_same_rows(rows_of(upkeep.apply_retention(spark, location)), expected)

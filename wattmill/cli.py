@@ -12,7 +12,6 @@ from wattmill import queries
 from wattmill.models import flow_tracing, fuel_classifier, profile_clusters
 from wattmill.plans.ingest import IngestResult, ingest, replay
 from wattmill.plans.retention import TEN_YEARS, Retention, expire
-from wattmill.plans.selection import Selection
 from wattmill.plans.setup import import_tables, initialize
 from wattmill.reports import (
     areas,
@@ -30,6 +29,7 @@ from wattmill.schema import RUN_MODES
 from wattmill.session import build_session
 from wattmill.sources import exports
 from wattmill.sources.landing import archived_downloads, logged_downloads, stream_landing_folder
+from wattmill.sources.selection import Selection
 from wattmill.sources.storage import scratch_folder
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse

@@ -63,6 +63,7 @@ class Feed:
 
     Attributes:
         name: The ``source_name`` of its files.
+        long_name: A name with the publisher in it, accepted for landing folders and in lists of sources.
         table: The fact table it loads into.
         headers: The headers every file must have, in any order.
         slot_pattern: Regular expression for further headers that are times of day. A file needs at
@@ -83,6 +84,7 @@ class Feed:
     """
 
     name: str
+    long_name: str | None = None
     table: schema.Fact
     headers: tuple[Header, ...]
     slot_pattern: str | None = None
@@ -117,6 +119,11 @@ class Feed:
         """The fields read from the headers of a role, in declared order."""
         return [header.name for header in self.headers if header.role is role]
 
+    @property
+    def names(self) -> list[str]:
+        """All that the feed may be called."""
+        return [name for name in (self.name, self.long_name) if name]
+
     @property
     def measures(self) -> list[str]:
         """The numeric fields, the main value first."""
@@ -136,6 +143,7 @@ GRID_PORTAL = "https://occtonet3.occto.or.jp/public/dfw/RP11/OCCTO/SD/LOGIN_logi
 
 SPOT = Feed(
     name="spot",
+    long_name="jepx_spot",
     table=schema.FACT_SPOT,
     headers=(
         Header("受渡日", Role.DATE),
@@ -165,6 +173,7 @@ SPOT = Feed(
 
 INTRADAY = Feed(
     name="intraday",
+    long_name="jepx_intraday",
     table=schema.FACT_INTRADAY,
     headers=(
         Header("年月日", Role.DATE),
@@ -192,6 +201,7 @@ INTRADAY = Feed(
 
 RESERVE = Feed(
     name="reserve",
+    long_name="occto_reserve_ratio",
     table=schema.FACT_RESERVE,
     headers=(
         Header("対象年月日", Role.DATE),
@@ -218,6 +228,7 @@ RESERVE = Feed(
 
 INTERTIE = Feed(
     name="intertie",
+    long_name="occto_intertie",
     table=schema.FACT_INTERTIE,
     headers=(
         Header("連系線", Role.TEXT, "asset_name"),
@@ -238,6 +249,7 @@ INTERTIE = Feed(
 
 TRUNK = Feed(
     name="trunk",
+    long_name="occto_trunk",
     table=schema.FACT_TRUNK,
     headers=(
         Header("対象年月日", Role.DATE),
@@ -260,6 +272,7 @@ TRUNK = Feed(
 
 GENERATION = Feed(
     name="generation",
+    long_name="occto_generation_unit",
     table=schema.FACT_GENERATION,
     headers=(
         Header("発電所コード", Role.TEXT, "plant_code"),
@@ -294,6 +307,6 @@ def choose_feeds(sources: str | Iterable[str] = "all", known: Sequence[Feed] = F
     names = {name.strip() for name in (sources.split(",") if isinstance(sources, str) else sources)}
     if not names:
         raise ValueError("no source is named")
-    if unknown := names - {feed.name for feed in known}:
+    if unknown := names - {name for feed in known for name in feed.names}:
         raise ValueError(f"unknown sources {sorted(unknown)}; choose from {[feed.name for feed in known]}")
-    return tuple(feed for feed in known if feed.name in names)
+    return tuple(feed for feed in known if names.intersection(feed.names))

@@ -1 +1 @@
-"""Column expressions: typing of text cells, market time and metadata maps."""
+"""Column expressions: decoding of file bodies, typing of text cells, market time and metadata maps."""

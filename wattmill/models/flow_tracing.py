@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.market_time import day_of
-from wattmill.reports.grid import line_ends
 from wattmill.schema import FACT_GENERATION, FACT_INTERTIE
 from wattmill.sources.tables import Tables
+from wattmill.sources.views import line_ends
 
 # The solver travels with the tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

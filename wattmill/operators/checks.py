@@ -10,7 +10,7 @@ from wattmill.functions import cells
 from wattmill.functions.market_time import from_epoch_minutes
 from wattmill.operators.frames import per_feed, struct_of
 from wattmill.operators.gate import breaks_a_rule, has_duplicate_key
-from wattmill.operators.normalize import long_rows, row_count, row_field, row_minutes
+from wattmill.operators.normalize import cells_of, long_rows, row_count, row_field, row_minutes
 from wattmill.operators.rules import Rule
 from wattmill.schema import TS
 
@@ -78,7 +78,7 @@ def unreadable_times(typed: DataFrame) -> DataFrame:
     def findings_in(record: Column) -> Column:
         def check(kind: str) -> Column:
             index = F.col("layout")[kind]
-            cell = F.get(_cells_of(record), index)
+            cell = F.get(cells_of(record), index)
             return F.when(index.isNotNull() & readers[kind](cell).isNull(), finding(record["record_no"], kind, cell))
 
         return F.array_compact(F.array(*map(check, readers)))
@@ -96,7 +96,7 @@ def lost_cells(typed: DataFrame) -> DataFrame:
     """One row per cell that holds text but was typed as null, with its ``kind`` and ``cell_text``."""
 
     def lost_in(record: Column) -> Column:
-        raw = _cells_of(record)
+        raw = cells_of(record)
 
         def lost(kind: str, indexes: str, typed_values: Column) -> Column:
             def finding(index: Column, value: Column) -> Column:
@@ -113,7 +113,3 @@ def lost_cells(typed: DataFrame) -> DataFrame:
 
     lost = F.flatten(F.transform("records", lost_in))
     return typed.where(F.isnull("fault")).select("file_id", "source_name", F.inline(lost))
-
-
-def _cells_of(record: Column) -> Column:
-    return F.element_at("cells", record["record_no"].cast("int"))

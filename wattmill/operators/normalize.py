@@ -29,10 +29,22 @@ FIELD_ARRAYS = {Role.TEXT: "texts", Role.NUMBER: "numbers", Role.UPDATE_TIME: "u
 _READERS = {Role.TEXT: cells.text, Role.NUMBER: cells.number, Role.UPDATE_TIME: cells.update_time}
 
 
+def bind_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
+    """Scan landed files and add where each keeps its cells, since files order their columns freely.
+
+    ``layout`` has the index of the date, code and label, and the indexes of the other fields by role. Each
+    of the ``value_columns`` has an ``index``, an ``offset`` in minutes and, if it holds one series, its name.
+    """
+    return with_fields_once(scan_files(files, feeds), _layout(feeds))
+
+
 def type_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
-    """Scan landed files and add their ``value_columns`` and typed ``records``."""
-    bound = with_fields_once(scan_files(files, feeds), _layout(feeds))
-    typed = with_fields_once(bound, struct_of(records=F.when(F.isnull("fault"), _records())))
+    """Bind landed files and add their typed ``records``.
+
+    A record has its ``record_no``, its time as the ``minute`` from 1970-01-01 00:00, its ``series``, one of
+    ``values`` per value column, and its other fields in the `FIELD_ARRAYS`.
+    """
+    typed = with_fields_once(bind_files(files, feeds), struct_of(records=F.when(F.isnull("fault"), _records())))
     has_bad_time = F.exists("records.minute", F.isnull) | F.exists("value_columns.offset", F.isnull)
     return with_next_fault(typed, F.when(F.size("records") == 0, "no_rows").when(has_bad_time, "bad_time"))
 
@@ -54,6 +66,11 @@ def record_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return files.where(F.isnull("fault")).select("file_id", "source_name", *keep, F.inline("records"))
 
 
+def cells_of(record: Column) -> Column:
+    """The text cells from which a record of a typed file was read."""
+    return F.element_at("cells", record["record_no"].cast("int"))
+
+
 def long_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and value column, with its time, ``series`` and ``main_value``.
 
@@ -112,8 +129,6 @@ def _series_headers(feed: Feed) -> list[str]:
 
 @cache
 def _layout(feeds: Feeds) -> Column:
-    """Where this very file keeps each kind of cell, since files order their columns freely."""
-
     def of_role(role: Role) -> Column:
         return indexes_of(per_feed(feeds, lambda feed: feed.header_texts(role)))
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS, Feed, Feeds
 from wattmill.functions.cells import text
+from wattmill.functions.payloads import payload_cells, payload_text
 from wattmill.operators.frames import named, per_feed, struct_of, with_fields_once
-from wattmill.sources.payloads import payload_cells, payload_text
 
 
 def of_feeds(files: DataFrame, feeds: Feeds) -> DataFrame:

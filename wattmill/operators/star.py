@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattmill.feeds import Feed, Feeds, Market
 from wattmill.functions.metadata import file_name, header_signature, metadata_of, overlay_metadata
 from wattmill.geography import AREAS, MARKET_AREAS
-from wattmill.operators.frames import constant_rows, named, per_feed
+from wattmill.operators.frames import any_of, constant_rows, named, per_feed
 from wattmill.operators.merge import merge_attributes
 from wattmill.operators.normalize import feed_rows, record_rows, row_field, series_of, text_field
 from wattmill.operators.scan import expected_headers, of_feeds
@@ -37,6 +37,11 @@ def missing_areas(stored: DataFrame) -> DataFrame:
     return marked.withColumn("area_id", F.when(F.isnull("is_taken"), F.col("area_id"))).select(*DIM_AREA.columns)
 
 
+def count_registered(stored: DataFrame, markets: Sequence[Market]) -> int:
+    """How many of the markets are already stored just as they are declared."""
+    return stored.where(any_of(F.array(*Market._fields) == F.lit(list(market)) for market in markets)).count()
+
+
 def merge_markets(stored: DataFrame, markets: Sequence[Market]) -> DataFrame:
     """Set the name and description of the markets, keeping the ids of those that are stored."""
     declared = constant_rows(stored.sparkSession, dict.fromkeys(Market._fields, "string"), markets)
@@ -50,6 +55,11 @@ def snapshot_versions(files: DataFrame, feeds: Feeds) -> DataFrame:
     return files.select("file_id", *_snapshot_columns(feeds))
 
 
+def snapshot_metadata(feeds: Feeds) -> Column:
+    """A scanned file's logged metadata, overlaid by its ZIP member, banner or business date."""
+    return overlay_metadata(F.col("metadata"), per_feed(feeds, _added_metadata))
+
+
 def merge_snapshots(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """One audit row per version of a file. Fetching the same bytes again refreshes the row."""
     key = list(SOURCE_SNAPSHOT.key)
@@ -114,11 +124,10 @@ def merge_assets(stored: DataFrame, versions: DataFrame, area_ids: Collection[in
     )
 
 
-def stored_value(feed: Feed, name: str) -> Column:
+def stored_value(feed: Feed, name: str, value: Column) -> Column:
     """A typed field as its fact table holds it: counts are cut toward zero and defaults filled in."""
     default = feed.optional.get(name)
-    value = F.col(name) if default is None else F.coalesce(name, F.lit(default))
-    return value.cast(feed.table.stored_columns[name]).alias(name)
+    return (value if default is None else F.coalesce(value, F.lit(default))).cast(feed.table.stored_columns[name])
 
 
 def fact_rows(files: DataFrame, feed: Feed, areas: DataFrame, markets: DataFrame, assets: DataFrame) -> DataFrame:
@@ -130,7 +139,7 @@ def fact_rows(files: DataFrame, feed: Feed, areas: DataFrame, markets: DataFrame
         rows = rows.join(_assets_of(feed, assets), "asset_code")
     if feed.market:
         rows = rows.withColumn("market_id", market_id(markets, feed.market.market_code))
-    return rows.select(*(stored_value(feed, name) for name in feed.table.stored_columns))
+    return rows.select(*(stored_value(feed, name, F.col(name)).alias(name) for name in feed.table.stored_columns))
 
 
 def market_id(markets: DataFrame, market_code: str) -> Column:
@@ -181,7 +190,7 @@ def _snapshot_columns(feeds: Feeds) -> list[Column]:
         "expected_columns": expected_headers(feeds),
         "observed_columns": F.col("headers"),
         "schema_signature": header_signature("headers"),
-        "metadata": overlay_metadata(F.col("metadata"), per_feed(feeds, _added_metadata)),
+        "metadata": snapshot_metadata(feeds),
         "created_at": F.col("fetched_at"),
     }
     names = [name for name in SOURCE_SNAPSHOT.columns if name != SOURCE_SNAPSHOT.surrogate]

@@ -11,10 +11,10 @@ from wattmill.functions.metadata import header_signature
 from wattmill.operators.gate import accept_files, validate_files
 from wattmill.plans.archive import archive_downloads
 from wattmill.plans.load import Batch, load_batch, quarantine_files, stage_files
-from wattmill.plans.selection import Selection
 from wattmill.schema import FETCH_ORDER
 from wattmill.session import run_together
 from wattmill.sources.landing import distinct_files
+from wattmill.sources.selection import Selection
 from wattmill.sources.warehouse import Warehouse
 
 EVERYTHING = Selection()

@@ -79,9 +79,14 @@ class Batch:
 
 def load_batch(batch: Batch, warehouse: Warehouse) -> None:
     """Write snapshots and dimensions, and once they are all in place, the facts."""
-    spark = warehouse.spark
-    run_together(spark, [partial(load, batch, warehouse) for load in (load_snapshots, load_markets, load_assets)])
-    run_together(spark, [partial(load_facts, batch, warehouse, feed) for feed in batch.feeds])
+    load_parents(batch, warehouse)
+    run_together(warehouse.spark, [partial(load_facts, batch, warehouse, feed) for feed in batch.feeds])
+
+
+def load_parents(batch: Batch, warehouse: Warehouse) -> None:
+    """Write all that the batch's facts will refer to. The three tables do not depend on each other."""
+    loaders = (load_snapshots, load_markets, load_assets)
+    run_together(warehouse.spark, [partial(load, batch, warehouse) for load in loaders])
 
 
 def load_snapshots(batch: Batch, warehouse: Warehouse) -> None:
@@ -94,7 +99,8 @@ def load_snapshots(batch: Batch, warehouse: Warehouse) -> None:
 
 def load_markets(batch: Batch, warehouse: Warehouse) -> None:
     """Register the markets that the batch's feeds belong to."""
-    if markets := sorted({feed.market for feed in batch.feeds if feed.market}):
+    markets = sorted({feed.market for feed in batch.feeds if feed.market})
+    if markets and star.count_registered(warehouse.tables().read(DIM_MARKET), markets) < len(markets):
         warehouse.rewrite(DIM_MARKET, lambda stored: star.merge_markets(stored, markets))
 
 

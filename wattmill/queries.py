@@ -16,7 +16,7 @@ from wattmill.feeds import SPOT
 from wattmill.functions.market_time import EPOCH, Moment
 from wattmill.operators.star import in_market, with_end_names
 from wattmill.schema import DIM_ASSET, DIM_MARKET, TS, Fact
-from wattmill.sources.tables import Tables
+from wattmill.sources.tables import Tables, day_number
 
 DEFAULT_LIMIT = 500
 MAX_LIMIT = 5_000
@@ -157,9 +157,10 @@ def newest(
     if not 1 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be from 1 to {MAX_LIMIT}, not {limit}")
     starts = sorted({chunk.first_day for chunk in tables.chunks_between(fact, from_ts, to_ts)}, reverse=True)
+    narrower = [day for day in starts[:-1] if from_ts is None or day > day_number(from_ts)]
     n_chunks = 1
-    while n_chunks < len(starts):
-        recent = EPOCH + timedelta(days=starts[n_chunks - 1])
+    while n_chunks <= len(narrower):
+        recent = EPOCH + timedelta(days=narrower[n_chunks - 1])
         if shape(tables.read(fact, recent, to_ts)).limit(limit).count() == limit:
             from_ts = recent
             break

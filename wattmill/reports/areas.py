@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from wattmill.functions.market_time import minutes, start_of
 from wattmill.operators.frames import named, struct_of, union_all
 from wattmill.operators.series import Total, find_runs
-from wattmill.reports.grid import half_hourly_flows, line_ends
-from wattmill.reports.markets import area_prices
-from wattmill.schema import FACT_GENERATION, FACT_RESERVE, KWH_PER_MW_SLOT, TS, Table
+from wattmill.reports.grid import half_hourly_flows
+from wattmill.schema import FACT_GENERATION, FACT_RESERVE, KWH_PER_MW_SLOT, RESERVE_RATE, THIN_RESERVE_PCT, TS, Table
 from wattmill.session import scratch_path
 from wattmill.sources.tables import Tables
+from wattmill.sources.views import area_prices, line_ends
 from wattmill.sources.warehouse import Warehouse
 
 START = "start_ts_jst"
-RESERVE_RATE = "block_reserve_rate_pct"
-THIN_RESERVE_PCT = 8.0
 
 _PANEL_VALUES = ("area_price", "demand_mw", "reserve_rate_pct", "generation_mw", "net_import_mw")
 AREA_PANEL = Table(

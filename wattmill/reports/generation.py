@@ -10,10 +10,10 @@ from wattmill.functions.market_time import day_of, month_of, start_of
 from wattmill.operators.frames import broadcast_if_small, struct_of
 from wattmill.operators.quantiles import exact_percentiles
 from wattmill.operators.series import Total, find_runs, with_values_at
-from wattmill.reports.markets import area_prices
 from wattmill.schema import DIM_ASSET, FACT_GENERATION, KWH_PER_MW_SLOT, TS
 from wattmill.sources.storage import materialize
 from wattmill.sources.tables import Tables
+from wattmill.sources.views import area_prices
 
 KWH = "generation_kwh"
 STEP = FACT_GENERATION.step_minutes

@@ -7,9 +7,9 @@ from wattmill.functions.market_time import day_of, floor_time, minutes, minutes_
 from wattmill.operators.frames import broadcast_if_small, struct_of, union_all
 from wattmill.operators.series import find_gaps
 from wattmill.operators.star import with_end_names
-from wattmill.reports.markets import area_prices
 from wattmill.schema import DIM_ASSET, FACT_INTERTIE, FACT_RESERVE, FACT_SPOT, FACT_TRUNK, TS, Fact
 from wattmill.sources.tables import Tables
+from wattmill.sources.views import area_prices, line_ends
 
 FLOW = "actual_flow_mw"
 DURATION_PERCENTS = (5, 25, 50, 75, 95, 99)
@@ -18,11 +18,6 @@ DURATION_PERCENTS = (5, 25, 50, 75, 95, 99)
 FILL_PIECE_SLOTS = 10_000
 
 
-def line_ends(tables: Tables) -> DataFrame:
-    """The assets that have both ends set, with ``from_area_id`` and ``to_area_id``."""
-    return tables.read(DIM_ASSET).select("asset_id", "from_area_id", "to_area_id").dropna()
-
-
 def half_hourly_flows(tables: Tables) -> DataFrame:
     """Five-minute intertie flows summed up per line and half hour."""
     half_hour = floor_time(F.col(TS), FACT_SPOT.step_minutes).alias("start_ts_jst")

@@ -13,9 +13,9 @@ from wattmill.operators.gate import accept_files
 from wattmill.operators.normalize import feed_rows, series_of, type_files
 from wattmill.operators.quantiles import exact_percentiles
 from wattmill.operators.scan import column_profile, decode_files, scan_files, text_records
-from wattmill.plans.selection import Selection
 from wattmill.schema import FETCH_ORDER, SOURCE_SNAPSHOT, TS
 from wattmill.sources.landing import distinct_files, landed_files, logged_downloads
+from wattmill.sources.selection import Selection
 from wattmill.sources.storage import materialize, materialize_all
 from wattmill.sources.tables import Tables
 

@@ -3,25 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.feeds import FEEDS, GENERATION, Feeds
+from wattmill.feeds import GENERATION
 from wattmill.functions.metadata import sha256
 from wattmill.operators.frames import struct_of, union_all
 from wattmill.operators.normalize import long_rows, row_field
 from wattmill.operators.series import find_runs, with_position, with_previous
-from wattmill.operators.star import first_records, stored_readings
-from wattmill.schema import DIM_ASSET, DIM_MARKET, FACTS, FETCH_ORDER, SOURCE_SNAPSHOT, TS
+from wattmill.operators.star import first_records
+from wattmill.schema import FACTS, FETCH_ORDER, SOURCE_SNAPSHOT, TS
 from wattmill.sources.landing import accepted_files, distinct_files, logged_downloads
 from wattmill.sources.storage import materialize
 from wattmill.sources.tables import Tables
-
-# What identifies a reading across feeds. Time comes first because Spark sorts fastest on a selective number.
-READING_KEY = (TS, "source_name", "series")
-
-
-def current_readings(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
-    """The main value of every stored fact that one of the feeds loads into, by series name and time."""
-    dimensions = tables.areas(), tables.read(DIM_MARKET), tables.read(DIM_ASSET)
-    return union_all(stored_readings(tables.stored(feed.table), feed, *dimensions) for feed in feeds)
+from wattmill.sources.views import READING_KEY, current_readings
 
 
 def correction_history(spark: SparkSession, location: str) -> DataFrame:

@@ -3,28 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.feeds import SPOT
 from wattmill.functions.market_time import day_of, fiscal_year, month_of
 from wattmill.operators.frames import named, struct_of
 from wattmill.operators.series import Total, find_runs
-from wattmill.operators.star import in_market, with_area_name
-from wattmill.schema import DIM_ASSET, DIM_MARKET, FACT_INTRADAY, FACT_SPOT, TS
+from wattmill.operators.star import with_area_name
+from wattmill.schema import AREA_PRICE, DIM_ASSET, DIM_MARKET, FACT_INTRADAY, FACT_SPOT, TS
 from wattmill.sources.tables import Tables
+from wattmill.sources.views import main_spot
 
-AREA_PRICE = "area_price_jpy_per_kwh"
 SYSTEM_PRICE = "system_price_jpy_per_kwh"
 
 
-def main_spot(tables: Tables) -> DataFrame:
-    """The spot rows of the main exchange, whose prices the other feeds are valued at."""
-    return in_market(tables.read(FACT_SPOT), tables.read(DIM_MARKET), SPOT.market.market_code)
-
-
-def area_prices(tables: Tables) -> DataFrame:
-    """The main exchange's ``price`` by ``area_id`` and ``start_ts_jst`` of the half hour."""
-    return main_spot(tables).select("area_id", F.col(TS).alias("start_ts_jst"), F.col(AREA_PRICE).alias("price"))
-
-
 def spot_daily_prices(spark: SparkSession, location: str) -> DataFrame:
     """Each market's daily mean, lowest, highest and volume-weighted price in each area."""
     tables = Tables(spark, location)

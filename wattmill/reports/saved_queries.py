@@ -72,6 +72,26 @@ def reserve_lineage(spark: SparkSession, location: str, area: str = TOKYO, limit
     return rows.select("area_name", TS, "block_reserve_rate_pct", "raw_sha256", "raw_relpath")
 
 
+def year_end_spot_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Every spot price of the last week of fiscal 2023, up to and including the midnight that ends it."""
+    return queries.spot(Tables(spark, location), "2024-03-25", "2024-04-01", limit=None)
+
+
+def tokyo_first_units_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Every reading in the Tokyo area of the units named "Unit 1"."""
+    return queries.generation_unit(Tables(spark, location), area=TOKYO, asset="1号機", limit=None)
+
+
+def trunk_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Every trunk flow with its area, line and voltage: one flat table for tools that cannot join."""
+    return queries.trunk_flow(Tables(spark, location), limit=None)
+
+
+def intertie_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Every intertie flow with its line and the areas at both ends."""
+    return queries.intertie_flow(Tables(spark, location), limit=None)
+
+
 def generation_csv_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Export all unit generation as CSV, and return the rows as they read back from the files."""
     rows = queries.generation_unit(Tables(spark, location), limit=None).drop("asset_id")
@@ -82,7 +102,7 @@ def generation_csv_export(spark: SparkSession, location: str, output: str | None
 
 def intertie_json_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Export all intertie flows as JSON, and return the objects as they read back from the files."""
-    rows = queries.intertie_flow(Tables(spark, location), limit=None).drop("asset_id")
+    rows = intertie_extract(spark, location).drop("asset_id")
     output = output or scratch_path(spark, "export")
     exports.export(rows, output, "json")
     return exports.read_json(spark, output, rows.schema)

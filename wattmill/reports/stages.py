@@ -4,20 +4,37 @@ They serve whoever has to find out why a load did what it did, and users who wan
 straight from the files, without a warehouse.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.feeds import FEEDS, GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed
+from wattmill.feeds import FEEDS, GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed, Feeds
 from wattmill.functions import cells
-from wattmill.functions.metadata import metadata_text
-from wattmill.operators.normalize import feed_rows, record_rows, text_field
+from wattmill.functions.metadata import header_signature, metadata_text
+from wattmill.operators.frames import per_feed
+from wattmill.operators.normalize import cells_of, feed_rows, record_rows, row_field, text_field
 from wattmill.operators.scan import decode_files, expected_headers, scan_files, slot_headers
-from wattmill.operators.star import asset_versions, with_area_id, with_line_ends
-from wattmill.schema import INTERTIE_ENDS
-from wattmill.sources.landing import accepted_files, landed_files, typed_files
+from wattmill.operators.star import asset_versions, snapshot_metadata, stored_value, with_area_id, with_line_ends
+from wattmill.schema import INTERTIE_ENDS, SOURCE_SNAPSHOT
+from wattmill.sources.landing import accepted_files, distinct_files, landed_files, logged_downloads, typed_files
+from wattmill.sources.selection import Selection
 from wattmill.sources.tables import Tables
 
 
+def delivery_calendar(
+    spark: SparkSession, location: str, first_date: date = date(2024, 2, 12), last_date: date = date(2024, 4, 28)
+) -> DataFrame:
+    """The work list of a backfill: each feed and day with the files it would take, or a null file if none."""
+    selection = Selection.for_mode("backfill", first_date=first_date, last_date=last_date)
+    downloads = selection.apply(logged_downloads(spark, location))
+    files = distinct_files(downloads.select("source_name", "biz_date", "file_id", "raw_relpath", "fetched_at"))
+    # An outer join would send all files of a busy day to one task. The calendar's size is set by the arguments.
+    calendar, key = selection.calendar(spark), ["source_name", "biz_date"]
+    without_files = calendar.join(downloads.select(*key).distinct(), key, "left_anti")
+    return F.broadcast(calendar).join(files, key).unionByName(without_files, allowMissingColumns=True)
+
+
 def file_banner(spark: SparkSession, location: str, feed: Feed = RESERVE) -> DataFrame:
     """Each file's banner line and the time of publication it states, to tell a stale copy from a fresh one."""
     opened = decode_files(landed_files(spark, location, (feed,)), (feed,)).where(F.isnotnull("update_line"))
@@ -40,6 +57,15 @@ def normalize_headers(spark: SparkSession, location: str) -> DataFrame:
     return headers.withColumn("headers", F.array("header")).withColumn("kind", kind).drop("headers")
 
 
+def schema_signature(spark: SparkSession, location: str) -> DataFrame:
+    """The layouts of the landed files, and whether each is new to the audit trail: an early sign of change."""
+    key = ["source_name", "schema_signature"]
+    files = scan_files(landed_files(spark, location, FEEDS)).where(F.isnotnull("headers"))
+    layouts = files.groupBy("source_name", header_signature("headers").alias("schema_signature"))
+    known = Tables(spark, location).read(SOURCE_SNAPSHOT).select(*key, F.lit(False).alias("is_new")).distinct()
+    return layouts.agg(F.count("*").alias("n_files")).join(known, key, "left").fillna(True, "is_new")
+
+
 def filter_business_date(spark: SparkSession, location: str) -> DataFrame:
     """How many records each readable annual file holds, and how many of them are of its business date."""
     typed = typed_files(spark, location, tuple(feed for feed in FEEDS if feed.is_annual))
@@ -48,6 +74,16 @@ def filter_business_date(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def unpivot_mapped(spark: SparkSession, location: str) -> DataFrame:
+    """Each area price of the spot files, traced to the record, header and text that it was read from."""
+    return _value_cells(spark, location, (SPOT,))
+
+
+def unpivot_slots(spark: SparkSession, location: str) -> DataFrame:
+    """Each slot value of the wide files, traced to the record, header and text that it was read from."""
+    return _value_cells(spark, location, (TRUNK, GENERATION))
+
+
 def normalize_spot(spark: SparkSession, location: str) -> DataFrame:
     """The typed rows of all spot files: nine area rows for each half hour of the business date."""
     return _typed_rows(spark, location, SPOT)
@@ -79,6 +115,32 @@ def normalize_generation(spark: SparkSession, location: str) -> DataFrame:
     return _typed_rows(spark, location, GENERATION)
 
 
+def asset_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The asset codes that the files give, and when each was seen. A null code has a part missing."""
+    records = record_rows(typed_files(spark, location, (INTERTIE, TRUNK, GENERATION)), ["biz_date"])
+    return records.groupBy("source_name", F.col("series").alias("asset_code")).agg(
+        F.count("*").alias("n_records"), F.min("biz_date").alias("first_date"), F.max("biz_date").alias("last_date")
+    )
+
+
+def coerce_counts(spark: SparkSession, location: str) -> DataFrame:
+    """The trade counts and block numbers of accepted files as read and as stored, where they are integers."""
+    counts = {INTRADAY: "contract_count", RESERVE: "block_no"}
+    as_read = {feed: row_field(feed, name) for feed, name in counts.items()}
+    values = record_rows(accepted_files(spark, location, tuple(counts))).groupBy(
+        per_feed(counts, counts.get).alias("column_name"),
+        per_feed(counts, as_read.get).alias("as_read"),
+        per_feed(counts, lambda feed: stored_value(feed, counts[feed], as_read[feed])).alias("as_stored"),
+    )
+    return values.agg(F.count("*").alias("n_rows"))
+
+
+def merge_metadata(spark: SparkSession, location: str) -> DataFrame:
+    """The metadata that each readable file brings to its snapshot: as logged, overlaid by what reading it adds."""
+    files = scan_files(landed_files(spark, location, FEEDS)).where(F.isnotnull("headers"))
+    return files.select("file_id", "source_name", metadata_text(snapshot_metadata(FEEDS)).alias("metadata_text"))
+
+
 def lookup_intertie_ends(spark: SparkSession, location: str) -> DataFrame:
     """Every line named in the intertie files with its two ends. Null ends show what the lookup lacks."""
     records = record_rows(typed_files(spark, location, (INTERTIE,))).where(F.isnotnull("series"))
@@ -103,5 +165,20 @@ def derive_assets(spark: SparkSession, location: str) -> DataFrame:
     return versions.withColumn("metadata_text", metadata_text(F.col("metadata"))).drop("metadata", "created_at")
 
 
+def _value_cells(spark: SparkSession, location: str, feeds: Feeds) -> DataFrame:
+    with_cells = F.transform("records", lambda record: record.withField("cells", cells_of(record)))
+    files = typed_files(spark, location, feeds).where(F.isnull("fault"))
+    records = files.select("file_id", "source_name", "headers", "value_columns", F.inline(with_cells))
+    index = F.col("value_columns")[F.col("place")]["index"]
+    return records.select("*", F.posexplode("values").alias("place", "main_value")).select(
+        "file_id",
+        "source_name",
+        "record_no",
+        F.get("headers", index).alias("header"),
+        cells.text(F.get("cells", index)).alias("cell_text"),
+        "main_value",
+    )
+
+
 def _typed_rows(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     return feed_rows(typed_files(spark, location, (feed,)), feed)

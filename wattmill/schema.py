@@ -8,11 +8,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 TS = "market_ts_jst"
+AREA_PRICE = "area_price_jpy_per_kwh"
+RESERVE_RATE = "block_reserve_rate_pct"
 METADATA = "map<string,string>"
 
 # A unit that runs at 1 MW produces this many kWh in half an hour.
 KWH_PER_MW_SLOT = 500
 
+# A reserve rate below this, in percent, counts as thin.
+THIN_RESERVE_PCT = 8.0
+
 # Why a file was fetched: to refresh today, to close yesterday, or to fill a range of past days.
 RUN_MODES = ("now", "daily", "backfill")
 

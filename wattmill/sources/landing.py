@@ -108,4 +108,5 @@ def _as_downloads(listed: DataFrame, run_mode: str) -> DataFrame:
         metadata_of({}).alias("metadata"),
         F.col("content").alias("body"),
     )
-    return downloads.where(F.isnotnull("biz_date"))
+    short_names = {feed.long_name: feed.name for feed in FEEDS}
+    return downloads.where(F.isnotnull("biz_date")).replace(short_names, subset="source_name")

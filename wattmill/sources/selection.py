@@ -74,7 +74,7 @@ class Selection:
     @property
     def day_folders(self) -> str:
         """A glob for the ``source/date`` folders of a landing zone that can hold selected files."""
-        sources = ["*"] if self.other_sources else [feed.name for feed in self.feeds]
+        sources = ["*"] if self.other_sources else [name for feed in self.feeds for name in feed.names]
         if self.first_date and self.first_date == self.last_date:
             dates = [str(self.first_date)]
         elif self.first_date and self.last_date:

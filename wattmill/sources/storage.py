@@ -15,7 +15,7 @@ class Storage:
     """A folder on a Hadoop-compatible file system. Names are relative to it unless they are absolute."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._path(str(root))).toString()
 

@@ -74,7 +74,7 @@ class Tables:
 
     def read(self, table: Table, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         """The table's rows between two optional, inclusive times. Chunks outside them are not opened."""
-        rows = self.scan(table.columns, self.chunks_between(table, start, end))
+        rows = self.scan(table, self.chunks_between(table, start, end)).drop(*table.provenance)
         if start is not None:
             rows = rows.where(F.col(table.time_column) >= wall_clock(start))
         if end is not None:
@@ -83,13 +83,13 @@ class Tables:
 
     def stored(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """The rows with their provenance columns: all, or those of the whole chunks that cover the days."""
-        return self.scan(table.stored_columns, self.chunks(table, days))
+        return self.scan(table, self.chunks(table, days))
 
-    def scan(self, columns: Mapping[str, str], chunks: Sequence[Chunk]) -> DataFrame:
-        """The given columns of the given chunks."""
+    def scan(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
+        """The rows of some of the table's chunks, with their provenance columns."""
         if not chunks:
-            return constant_rows(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", True)
+            return constant_rows(self.spark, table.stored_columns)
+        reader = self.spark.read.schema(ddl(table.stored_columns)).option("recursiveFileLookup", bool(table.subfolders))
         return reader.parquet(*(self.storage.resolve(chunk.path) for chunk in chunks))
 
     def areas(self) -> DataFrame:

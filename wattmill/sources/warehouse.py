@@ -149,13 +149,14 @@ class Warehouse:
             view = self.tables()
             read, outdated = scope(view), read
             span = _span_around(set(read) ^ set(outdated), [*read, *written]) if attempt else ALL_TIME
-            rows = change(view.scan(table.stored_columns, [chunk for chunk in read if chunk.overlaps(*span)]))
+            rows = change(view.scan(table, [chunk for chunk in read if chunk.overlaps(*span)]))
             if span != ALL_TIME:
                 rows = rows.where(epoch_day(F.col(table.time_column)).between(*span))
             replaced = read if replaces else []
             written = [chunk for chunk in written if not chunk.overlaps(*span)]
             written += self._store(table, rows, beside=_swapped(view.chunks(table), replaced, written))
             if self._publish(partial(_revised, table, scope, read, replaced, written)):
+                logger.info("published %d chunk(s) of %s", len(written), table.name)
                 return
             logger.info("another run changed %s; merging again", table.name)
         raise WriteConflictError(f"gave up on {table.name} after {MAX_ATTEMPTS} attempts")
@@ -179,8 +180,8 @@ class Warehouse:
             return self._write(table, rows)
         for salt in range(MAX_SALTS):
             written = self._write(table, with_generated_ids(rows, table, salt))
-            ids = self.tables().scan({table.surrogate: "bigint"}, [*beside, *written])
-            if ids.groupBy(table.surrogate).count().where("count > 1").isEmpty():
+            uses = self.tables().scan(table, [*beside, *written]).groupBy(table.surrogate).count()
+            if uses.where("count > 1").isEmpty():
                 return written
         raise ValueError(f"{table.name} holds a {table.surrogate} more than once")
 

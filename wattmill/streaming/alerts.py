@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattmill.functions.market_time import epoch_day, minutes, start_of
-from wattmill.reports.areas import RESERVE_RATE, THIN_RESERVE_PCT
-from wattmill.reports.markets import AREA_PRICE
-from wattmill.schema import FACT_INTERTIE, FACT_RESERVE, TS, Table
+from wattmill.schema import AREA_PRICE, FACT_INTERTIE, FACT_RESERVE, RESERVE_RATE, THIN_RESERVE_PCT, TS, Table
 from wattmill.session import run_together
 from wattmill.sources.warehouse import Warehouse, days_of
 from wattmill.streaming.runtime import each_batch, start

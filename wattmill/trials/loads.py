@@ -1,42 +1,31 @@
-"""Trial runs: a job that writes, run on a scratch copy of the tables, and what it left behind.
+"""Trials of the ingest run: by feed, by mode, and as a replay of the past."""
 
-They show what a load, a replay or an expiry would do before it touches the real warehouse. Each returns
-rows read back from the tables it wrote.
-"""
-
-from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime, timedelta
-from functools import partial
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill import schema
-from wattmill.feeds import FEEDS, GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed, Feeds
-from wattmill.functions.market_time import chunk_start, day_of
-from wattmill.functions.metadata import metadata_text, sha256
-from wattmill.operators.frames import constant_rows, union_all
-from wattmill.operators.gate import accept_files
+from wattmill.feeds import GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed
 from wattmill.operators.normalize import long_rows
-from wattmill.operators.star import in_market, with_area_name, with_end_names
-from wattmill.plans.archive import archive_downloads
+from wattmill.operators.star import in_market
 from wattmill.plans.ingest import ingest, replay
-from wattmill.plans.load import Batch, load_assets, load_snapshots, stage_files
-from wattmill.plans.retention import Retention, expire
-from wattmill.plans.selection import Selection
 from wattmill.plans.setup import initialize, lay_out_by_time, scratch_copy
-from wattmill.reports.lineage import READING_KEY, current_readings
-from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, FACTS, INTERTIE_ENDS, RAW_FILES, SOURCE_SNAPSHOT, TS, Table
-from wattmill.session import run_together, scratch_path
-from wattmill.sources.landing import landed_files, logged_downloads
+from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, INTERTIE_ENDS, SOURCE_SNAPSHOT, TS
+from wattmill.session import scratch_path
+from wattmill.sources.landing import logged_downloads
+from wattmill.sources.selection import Selection
 from wattmill.sources.tables import Tables
+from wattmill.sources.views import READING_KEY, current_readings
 from wattmill.sources.warehouse import Warehouse
+from wattmill.trials.summaries import fact_values, table_growth
 
 # A feed beyond the standard six: planned intertie flows, published in the layout of the actual ones.
 INTERTIE_PLAN = replace(
     INTERTIE,
     name="intertie_plan",
+    long_name=None,
     table=replace(
         schema.FACT_INTERTIE,
         name="fact_intertie_plan",
@@ -222,175 +211,5 @@ def replay_archive(
     return current_readings(warehouse.tables())
 
 
-def upsert_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    """Record all accepted files in the audit trail, and return it with the new versions marked."""
-    warehouse = scratch_copy(spark, location)
-    load_snapshots(_accepted_batch(spark, location, FEEDS), warehouse)
-    return _marked_new(Tables(spark, location), warehouse.tables(), SOURCE_SNAPSHOT).select(
-        *SOURCE_SNAPSHOT.key,
-        "run_mode",
-        "text_encoding",
-        "raw_size_bytes",
-        "fetched_at",
-        "schema_signature",
-        "http_status",
-        "content_type",
-        metadata_text(F.col("metadata")).alias("metadata_text"),
-        "is_new",
-    )
-
-
-def upsert_dim_asset(spark: SparkSession, location: str) -> DataFrame:
-    """Register the lines and units of all accepted files, and return the dimension with the new ones marked."""
-    warehouse = scratch_copy(spark, location)
-    load_assets(_accepted_batch(spark, location, tuple(feed for feed in FEEDS if feed.asset)), warehouse)
-    tables = warehouse.tables()
-    assets = with_end_names(_marked_new(Tables(spark, location), tables, DIM_ASSET), tables.areas())
-    return with_area_name(assets, tables.areas(), "area_id", "area_name").select(
-        *DIM_ASSET.key,
-        "asset_name",
-        "area_name",
-        "from_area",
-        "to_area",
-        "voltage_kv",
-        "source_type",
-        metadata_text(F.col("metadata")).alias("metadata_text"),
-        "updated_at",
-        "is_new",
-    )
-
-
-def raw_archive(spark: SparkSession, location: str) -> DataFrame:
-    """Archive every version of every landed file, and describe the bytes as they read back."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    archive_downloads(logged_downloads(spark, location), warehouse)
-    tables, key = warehouse.tables(), list(schema.ARCHIVED_BYTES.key)
-    firsts = tables.read(schema.ARCHIVED_FETCHES).groupBy(*key).agg(F.min("fetched_at").alias("first_fetched_at"))
-    versions = tables.read(schema.ARCHIVED_BYTES).select(
-        *key, sha256("body").alias("stored_sha256"), F.length("body").cast("long").alias("raw_size_bytes")
-    )
-    return versions.join(firsts, key).select(
-        "source_name",
-        "biz_date",
-        "raw_relpath",
-        F.col("stored_sha256").alias("raw_sha256"),
-        "raw_size_bytes",
-        "first_fetched_at",
-    )
-
-
-def init_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """Initialize an empty location and a copy of the existing tables, and count the rows of each table."""
-    targets = {"empty": Warehouse(spark, scratch_path(spark, "warehouse")), "existing": scratch_copy(spark, location)}
-    run_together(spark, [partial(initialize, warehouse) for warehouse in targets.values()])
-    area_names = F.array_join(F.sort_array(F.collect_list(F.struct("area_code", "area_name")))["area_name"], ",")
-
-    def describe(target: str, tables: Tables, table: Table) -> DataFrame:
-        return tables.read(table).agg(
-            F.lit(target).alias("target"),
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            (area_names if table is DIM_AREA else F.lit(None).cast("string")).alias("area_names"),
-        )
-
-    views = {target: warehouse.tables() for target, warehouse in targets.items()}
-    return union_all(describe(target, views[target], table) for target in views for table in schema.STAR_SCHEMA)
-
-
-def partitioned_fact_sink(spark: SparkSession, location: str) -> DataFrame:
-    """Store the six fact tables in time chunks, so that range reads skip old data, and describe each chunk."""
-    warehouse = scratch_copy(spark, location, FACTS)
-    lay_out_by_time(warehouse)
-    tables = warehouse.tables()
-
-    def placed(fact: schema.Fact) -> DataFrame:
-        start = chunk_start(F.col(TS), fact.chunk_days).alias("chunk_start")
-        return tables.read(fact).select(
-            F.lit(fact.name).alias("table_name"), start, TS, F.abs(fact.main_value).alias("abs_value")
-        )
-
-    chunks = union_all(map(placed, FACTS)).groupBy("table_name", "chunk_start")
-    return chunks.agg(
-        F.count("*").alias("n_rows"),
-        F.min(TS).alias("min_ts_jst"),
-        F.max(TS).alias("max_ts_jst"),
-        F.sum("abs_value").alias("abs_value_sum"),
-    )
-
-
-def apply_retention(
-    spark: SparkSession, location: str, as_of: date = date(2034, 3, 13), retention: Retention | None = None
-) -> DataFrame:
-    """Expire old raw files, facts and snapshots, and count per table what went, what stayed and what was spared."""
-    retention = retention or Retention()
-    expiring = (RAW_FILES, SOURCE_SNAPSHOT, *FACTS)
-    warehouse = scratch_copy(spark, location, expiring)
-    before = warehouse.tables()
-    expire(warehouse, as_of, retention)
-    cutoff = as_of - timedelta(retention.snapshots_days)
-
-    def entries(rows: DataFrame, table: Table) -> DataFrame:
-        if table is SOURCE_SNAPSHOT:
-            return rows.select((F.col("biz_date") < cutoff).alias("is_old"))
-        return rows.select("file_id").distinct() if table is RAW_FILES else rows.select()
-
-    is_kept = F.col("is_after")
-    return _before_and_after(before, warehouse.tables(), expiring, entries).agg(
-        (F.count_if(~is_kept) - F.count_if(is_kept)).alias("n_expired"),
-        F.count_if(is_kept).alias("n_kept"),
-        F.count_if(is_kept & F.col("is_old")).alias("n_spared"),
-    )
-
-
-def table_growth(before: Tables, after: Tables) -> DataFrame:
-    """Each star table's final and added rows, and for a fact table the sum of its absolute main values."""
-
-    def entries(rows: DataFrame, table: Table) -> DataFrame:
-        return rows.select(F.abs(table.main_value).alias("abs_value")) if table in FACTS else rows.select()
-
-    is_after, is_fact = F.col("is_after"), F.col("table_name").isin([fact.name for fact in FACTS])
-    return _before_and_after(before, after, schema.STAR_SCHEMA, entries).agg(
-        F.count_if(is_after).alias("n_rows"),
-        (F.count_if(is_after) - F.count_if(~is_after)).alias("n_added"),
-        F.when(is_fact, F.sum(F.when(is_after, F.col("abs_value")).otherwise(0.0))).alias("abs_value_sum"),
-    )
-
-
-def fact_values(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
-    """Every row of the feeds' fact tables with its day, absolute main value and provenance, for checksums."""
-    return union_all(
-        tables.stored(feed.table).select(
-            F.lit(feed.name).alias("source_name"),
-            day_of(feed.table),
-            F.abs(feed.table.main_value).alias("abs_value"),
-            *schema.FETCH_ORDER,
-        )
-        for feed in feeds
-    )
-
-
-def _before_and_after(
-    before: Tables, after: Tables, tables: Sequence[Table], entries: Callable[[DataFrame, Table], DataFrame]
-) -> GroupedData:
-    """The ``entries`` of both states, marked by ``is_after`` and grouped by table. An empty table has a group too."""
-    stacked = [
-        entries(state.read(table), table).withColumns({"table_name": F.lit(table.name), "is_after": F.lit(is_after)})
-        for is_after, state in ((False, before), (True, after))
-        for table in tables
-    ]
-    names = constant_rows(after.spark, {"table_name": "string"}, [(table.name,) for table in tables])
-    return union_all([names, *stacked], allow_missing=True).groupBy("table_name")
-
-
 def _verdict(if_faultless: str) -> Column:
     return F.coalesce("fault", F.lit(if_faultless)).alias("verdict")
-
-
-def _accepted_batch(spark: SparkSession, location: str, feeds: Feeds) -> Batch:
-    judged = accept_files(landed_files(spark, location, feeds), Tables(spark, location).area_names(), feeds)
-    return Batch.of(stage_files(judged.where(F.isnull("fault"))), feeds)
-
-
-def _marked_new(before: Tables, after: Tables, table: Table) -> DataFrame:
-    known = before.read(table).select(table.surrogate, F.lit(False).alias("is_new"))
-    return after.read(table).join(known, table.surrogate, "left").fillna(True, "is_new")
