@@ -37,7 +37,7 @@ ARROW_TYPES = {
     "map<string,string>": pa.map_(pa.string(), pa.string()),
 }
 
-# Cells that a careless reader gets wrong.
+# Made-up cells and names that a careless reader gets wrong.
 ODD_CELLS = [
     *("", "-", "－", " ", " - ", "abc", "NaN", "Infinity", "1d", "0x1p3", "1_0", "１２", "1e999", "1e2", "-0", ".5", "5."),
     *(
@@ -221,6 +221,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
 
 
 def _damaged_body(rng: random.Random, feed: str, records: list[list]) -> bytes:
+    """The records as a body, often with some made-up damage to a cell, a header, the quoting or the bytes."""
     header, last, damage = records[0], records[-1], rng.randrange(30)
     if damage < 12:
         rng.choice(records[1:])[rng.randrange(len(header))] = rng.choice(ODD_CELLS)

@@ -24,6 +24,7 @@ def test_from_landing_folder_to_export(tmp_path, capsys):
         return main(command.format(tmp_path).split())
 
     land(tmp_path / "landing", download(1, "spot", raw_relpath="jepx_spot/2024-03-31/spot_2023.csv"))
+    # A made-up error page, served in place of the file.
     land(tmp_path / "landing", download(2, "trunk", b"<html>Down for maintenance</html>"))
     ingest = "ingest --landing {0}/landing --warehouse {0}/warehouse --mode daily --date 2024-03-31"
 
@@ -64,6 +65,7 @@ def test_from_landing_folder_to_export(tmp_path, capsys):
         "ingest --landing {0} --warehouse {0}/warehouse --mode now --sources weather",
         "ingest --landing {0} --mode now",
         "query intraday --tables {0} --area 東京",
+        "report generation_mix --tables {0} --set colour=red",
     ],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(tmp_path, command):
@@ -72,6 +74,13 @@ def test_bad_arguments_are_refused_before_anything_is_written(tmp_path, command)
     assert not any(tmp_path.iterdir())
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_report_takes_typed_parameters(empty, tmp_path):
+    settings = "--set first_date=2025-03-31 --set last_date=2025-04-01 --set sources=spot"
+    assert main(f"report missing_deliveries --tables {empty} {settings} --output {tmp_path}/days".split()) == 0
+    assert sorted(row["fiscal_year"] for row in exported(tmp_path / "days")) == [2024, 2025]
+
+
 def test_reports_are_offered_by_name():
-    assert {"generation_mix", "flow_tracing", "schema_drift"} <= REPORTS.keys()
+    assert {"generation_mix", "flow_tracing", "clean_numerics"} <= REPORTS.keys()
     assert "area_prices" not in REPORTS

@@ -3,11 +3,13 @@
 from collections import Counter
 from copy import copy
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 
 from tests import brute_force as model
 from tests.helpers import assert_same_rows, rows_of
+from wattmill.session import run_together
 from wattmill.trials import drills, loads, merges, streams, upkeep
 
 pytestmark = pytest.mark.writes
@@ -134,7 +136,8 @@ def test_replay(spark, location):
     assert_same_rows(loads.replay_archive(spark, location), expected)
 
 
-def test_restart(spark, location):
+@pytest.mark.parametrize("load", [loads.load_star_schema, drills.ingest_restart])
+def test_a_whole_load_with_and_without_a_restart(spark, location, load):
     loaded = model.accepted(location)
     kinds = [(model.LAYOUTS[file.source_name].asset_type, file) for file in loaded]
     markets = {file.source_name for file in loaded} & {"spot", "intraday"}
@@ -154,7 +157,7 @@ def test_restart(spark, location):
     expected = [
         (name, len(rows), len(rows) - len(model.table(location, name)), sums.get(name)) for name, rows in final.items()
     ]
-    assert_same_rows(drills.ingest_restart(spark, location), expected)
+    assert_same_rows(load(spark, location), expected)
 
 
 def test_overlapping_runs(spark, location):
@@ -245,17 +248,17 @@ def test_every_accepted_version_gets_ids(spark, location):
     assert len({row[3] for row in keyed} - {None}) == len(last_fetches)
 
 
-def test_changes_to_a_fact_table_are_marked(spark, location):
-    stored = model.stored_facts(location, "trunk")
+def test_changes_to_the_fact_tables_are_marked(spark, location):
+    def check(source):
+        stored, main = model.stored_facts(location, source), model.LAYOUTS[source].main
+        expected = []
+        for key, row in merged(location, source, model.accepted(location)).items():
+            change = "replaced" if key in stored else "inserted"
+            expected.append((key[1], row[main], "unchanged" if row["file_id"] is None else change))
+        result = getattr(merges, f"upsert_fact_{source}")(spark, location)
+        assert_same_rows(result.select("market_ts_jst", main, "change"), expected)
 
-    def change(key, row):
-        if row["file_id"] is None:
-            return "unchanged"
-        return "replaced" if key in stored else "inserted"
-
-    facts = merged(location, "trunk", model.accepted(location))
-    expected = [(key[1], row["flow_mw"], change(key, row)) for key, row in facts.items()]
-    assert_same_rows(merges.upsert_fact_trunk(spark, location).select("market_ts_jst", "flow_mw", "change"), expected)
+    run_together(spark, [partial(check, source) for source in model.LAYOUTS])
 
 
 def test_archive(spark, location):

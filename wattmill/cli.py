@@ -3,28 +3,17 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill import queries
-from wattmill.models import flow_tracing, fuel_classifier, profile_clusters
+from wattmill import models, queries, reports
 from wattmill.plans.ingest import IngestResult, ingest, replay
 from wattmill.plans.retention import TEN_YEARS, Retention, expire
 from wattmill.plans.setup import import_tables, initialize
-from wattmill.reports import (
-    areas,
-    file_quality,
-    generation,
-    grid,
-    landing,
-    lineage,
-    markets,
-    saved_queries,
-    stages,
-    warehouse_quality,
-)
 from wattmill.schema import RUN_MODES
 from wattmill.session import build_session
 from wattmill.sources import exports
@@ -46,22 +35,13 @@ FEED_QUERIES = {
     "generation": queries.generation_unit,
 }
 
-_REPORT_MODULES = (
-    areas,
-    file_quality,
-    generation,
-    grid,
-    landing,
-    lineage,
-    markets,
-    saved_queries,
-    stages,
-    warehouse_quality,
-    flow_tracing,
-    fuel_classifier,
-    profile_clusters,
-)
+_REPORT_MODULES = [
+    import_module(f"{package.__name__}.{module.name}")
+    for package in (reports, models)
+    for module in pkgutil.iter_modules(package.__path__)
+]
 
+# A report is any public function of a session and a location.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in _REPORT_MODULES
@@ -138,7 +118,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export a report."""
-    _deliver(REPORTS[args.name](spark, args.tables), args)
+    report = REPORTS[args.name]
+    _deliver(report(spark, args.tables, **dict(_parameter(report, setting) for setting in args.settings)), args)
+
+
+def _parameter(report: Callable, setting: str) -> tuple[str, object]:
+    """Read ``name=value`` as the type of the report's default for that parameter."""
+    name, _, text = setting.partition("=")
+    parameters = list(inspect.signature(report).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    readers = {int: int, float: float, str: str, type(None): str, date: date.fromisoformat}
+    settable = [name for name, default in defaults.items() if type(default) in readers]
+    if name not in settable:
+        raise ValueError(f"{report.__name__} has no parameter {name!r}; it has {settable}")
+    return name, readers[type(defaults[name])](text)
 
 
 def _summarize(result: IngestResult) -> int:
@@ -207,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command(_report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
+    report.add_argument("--set", dest="settings", action="append", default=[], metavar="PARAMETER=VALUE")
 
     for reader in (query, report):
         reader.add_argument("--tables", required=True, help="a warehouse, or a folder of <table>.parquet files")

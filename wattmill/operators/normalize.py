@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattmill.feeds import FEEDS, Feed, Feeds, Role
 from wattmill.functions import cells
 from wattmill.functions.market_time import MINUTES_PER_DAY, from_epoch_minutes
-from wattmill.operators.frames import per_feed, struct_of, with_fields_once
+from wattmill.operators.frames import named, per_feed, struct_of, with_fields_once
 from wattmill.operators.scan import index_of, indexes_of, scan_files, slot_headers, with_next_fault
 from wattmill.schema import TS
 
@@ -93,7 +93,10 @@ def long_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def feed_rows(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of one feed, with each of its fields as a column."""
     rows = long_rows(files.where(F.col("source_name") == feed.name), keep)
-    return rows.select("file_id", *keep, "record_no", TS, *(row_field(feed, name).alias(name) for name in feed.fields))
+    fields = {name: row_field(feed, name) for name in feed.fields}
+    if feed.asset:
+        fields["asset_name"] = fields[feed.asset.name_field]
+    return rows.select("file_id", *keep, "record_no", TS, *named(fields))
 
 
 def series_of(feed: Feed) -> Column:

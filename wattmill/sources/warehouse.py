@@ -11,6 +11,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -18,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.market_time import chunk_start, epoch_day
+from wattmill.operators.frames import constant_rows
 from wattmill.operators.merge import last_per_key, with_generated_ids
 from wattmill.schema import FETCH_ORDER, Table
+from wattmill.session import run_together
 from wattmill.sources.storage import Storage
 from wattmill.sources.tables import ALL_TIME, LISTING, Chunk, Listing, Tables, version_folder
 
@@ -76,11 +79,16 @@ class Warehouse:
         Stored files never change, so a copy shares the original's files until it is first written to.
         """
 
-        def shared_chunks(table: Table) -> list[Chunk]:
-            chunks = like.chunks(table) if like and like.has(table) else []
-            return [chunk._replace(path=like.storage.resolve(chunk.path)) for chunk in chunks]
+        def first_chunks(table: Table) -> list[Chunk]:
+            if like and like.has(table):
+                return [chunk._replace(path=like.storage.resolve(chunk.path)) for chunk in like.chunks(table)]
+            # A file without rows records the schema.
+            return self._write(replace(table, time_column=None), constant_rows(self.spark, table.columns))
 
-        created = {table.name: shared_chunks(table) for table in tables}
+        existing = self.tables()
+        missing = [table for table in tables if not existing.has(table)]
+        made = run_together(self.spark, [partial(first_chunks, table) for table in missing])
+        created = {table.name: chunks for table, chunks in zip(missing, made, strict=True)}
         self._publish(lambda current: created | dict(current.listing))
 
     def upsert(self, table: Table, rows: DataFrame, days: Days = None, order: Sequence[str] = FETCH_ORDER) -> None:
@@ -90,10 +98,8 @@ class Warehouse:
             versions = stored.unionByName(rows)
             if not table.time_column:
                 return last_per_key(versions, table.key, order)
-            # One shuffle by ranges of the key both finds the winners and clusters the files by time,
-            # and it stays even however the rows are spread over days and series.
-            key = [CHUNK, *table.key]
-            return last_per_key(self._with_chunk(table, versions).repartitionByRange(*key), key, order)
+            # The shuffle that lays the rows out also brings each key's versions together.
+            return last_per_key(self._distributed(table, versions), [CHUNK, *table.key], order)
 
         self.rewrite(table, merged, days)
 
@@ -191,18 +197,25 @@ class Warehouse:
             rows.write.parquet(self.storage.resolve(folder))
             return [Chunk(folder)]
         levels = [CHUNK, *table.subfolders]
-        rows = rows.withColumns({label: F.col(column) for label, column in table.subfolders.items()})
         if CHUNK not in rows.columns:
-            balanced = self._with_chunk(table, rows).hint("rebalance", *levels)
-            rows = balanced.sortWithinPartitions(*levels, table.time_column)
+            rows = self._distributed(table, rows).sortWithinPartitions(*levels, table.time_column)
         rows.write.partitionBy(*levels).parquet(self.storage.resolve(folder))
         names = [name for name in self.storage.names_in(folder) if name.startswith(f"{CHUNK}=")]
         # NumPy reads the dates before year 1 and after year 9999 too, on which a chunk may start.
         starts = {name: int(np.datetime64(name.removeprefix(f"{CHUNK}="), "D").astype(int)) for name in names}
         return [Chunk(f"{folder}/{name}", day, day + self._chunk_length(table) - 1) for name, day in starts.items()]
 
-    def _with_chunk(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(CHUNK, chunk_start(F.col(table.time_column), self._chunk_length(table)))
+    def _distributed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the folder columns, and give each task an even share of rows that go to few folders.
+
+        Readings are split by ranges of their key, which clusters the files by time and stays even however
+        the rows are spread over days and series. Rows about files are too wide to be worth sampling.
+        """
+        start = chunk_start(F.col(table.time_column), self._chunk_length(table))
+        levels = {CHUNK: start} | {label: F.col(column) for label, column in table.subfolders.items()}
+        if table.columns[table.time_column] == "date":
+            return rows.withColumns(levels).hint("rebalance", *levels)
+        return rows.withColumns(levels).repartitionByRange(CHUNK, *table.key)
 
     def _chunk_length(self, table: Table) -> int:
         return self._chunk_days.get(table.name, table.chunk_days)
