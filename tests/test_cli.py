@@ -64,7 +64,7 @@ def test_from_landing_folder_to_export(tmp_path, capsys):
         "ingest --landing {0} --warehouse {0}/warehouse --mode backfill --from 2024-03-02 --to 2024-03-01",
         "ingest --landing {0} --warehouse {0}/warehouse --mode now --sources weather",
         "ingest --landing {0} --mode now",
-        "query intraday --tables {0} --area 東京",
+        "query intraday --tables {0} --limit 0",
         "report generation_mix --tables {0} --set colour=red",
     ],
 )
@@ -81,6 +81,13 @@ def test_a_report_takes_typed_parameters(empty, tmp_path):
     assert sorted(row["fiscal_year"] for row in exported(tmp_path / "days")) == [2024, 2025]
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_filter_that_a_feed_lacks_is_ignored_with_a_warning(typical, tmp_path, caplog):
+    assert main(f"query intraday --tables {typical} --area 東京 --limit 3 --output {tmp_path}/rows".split()) == 0
+    assert len(exported(tmp_path / "rows")) == 3
+    assert "--area is ignored" in caplog.text
+
+
 def test_reports_are_offered_by_name():
     assert {"generation_mix", "flow_tracing", "clean_numerics"} <= REPORTS.keys()
     assert "area_prices" not in REPORTS

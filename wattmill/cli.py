@@ -24,6 +24,8 @@ from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.loading import load_continuously
 
+logger = logging.getLogger(__name__)
+
 EXIT_REJECTED_FILES = 3
 
 FEED_QUERIES = {
@@ -111,8 +113,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export the newest rows of a feed."""
     query = FEED_QUERIES[args.feed]
     filters = {name: value for name in ("area", "asset") if (value := getattr(args, name)) is not None}
-    if unsupported := filters.keys() - inspect.signature(query).parameters.keys():
-        raise ValueError(f"the {args.feed} feed cannot be filtered by {' or '.join(sorted(unsupported))}")
+    for name in filters.keys() - inspect.signature(query).parameters.keys():
+        logger.warning("the %s feed has no %s, so --%s is ignored", args.feed, name, name)
+        del filters[name]
     _deliver(query(Tables(spark, args.tables), args.start, args.end, limit=args.limit, **filters), args)
 
 

@@ -8,10 +8,11 @@ day's linear system is then solved exactly, so loops in the flows need no iterat
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wattmill.functions.market_time import day_of
 from wattmill.schema import FACT_GENERATION, FACT_INTERTIE
@@ -24,7 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A net exchange of no more than this is rounding noise.
 MIN_EXCHANGE_MWH = 0.001
 
-SHARES_SCHEMA = "day date, area_id bigint, origin_area_id bigint, share double, supply_mwh double"
+_SHARES_TYPE = pa.list_(
+    pa.struct({"area_id": pa.int64(), "origin_area_id": pa.int64(), "share": pa.float64(), "supply_mwh": pa.float64()})
+)
 
 
 def daily_network(tables: Tables) -> DataFrame:
@@ -52,13 +55,20 @@ def daily_network(tables: Tables) -> DataFrame:
 
 def flow_tracing(spark: SparkSession, location: str) -> DataFrame:
     """For each day and area, the share of its supply that was generated in each area."""
-    return daily_network(Tables(spark, location)).groupBy("day").applyInPandas(_trace_day, SHARES_SCHEMA)
+    days = daily_network(Tables(spark, location)).groupBy("day")
+    networks = days.agg(F.collect_list(F.struct("sender", "receiver", "mwh")).alias("network"))
+    return networks.select("day", F.inline(F.arrow_udf(_trace_days, from_arrow_type(_SHARES_TYPE))("network")))
 
 
-def _trace_day(network: pd.DataFrame) -> pd.DataFrame:
-    areas, (senders, receivers) = np.unique([network["sender"], network["receiver"]], return_inverse=True)
+def _trace_days(networks: pa.Array) -> pa.Array:
+    return pa.array([_trace_day(network) for network in networks.to_pylist()], _SHARES_TYPE)
+
+
+def _trace_day(network: list[dict]) -> list[tuple]:
+    ends = [[link[end] for link in network] for end in ("sender", "receiver")]
+    areas, (senders, receivers) = np.unique(ends, return_inverse=True)
     inflow = np.zeros((len(areas), len(areas)))
-    inflow[receivers, senders] = network["mwh"]
+    inflow[receivers, senders] = [link["mwh"] for link in network]
     supply, generation = inflow.sum(axis=1), np.diag(inflow.diagonal())
     origins = np.flatnonzero(inflow.diagonal())
 
@@ -69,14 +79,8 @@ def _trace_day(network: pd.DataFrame) -> pd.DataFrame:
     balance = np.diag(supply) - (inflow - generation)
     shares = np.zeros((len(areas), len(origins)))
     shares[fed] = np.linalg.solve(balance[np.ix_(fed, fed)], generation[np.ix_(fed, origins)])
-
-    supplied = supply > 0
-    return pd.DataFrame(
-        {
-            "day": network["day"].iloc[0],
-            "area_id": np.repeat(areas[supplied], len(origins)),
-            "origin_area_id": np.tile(areas[origins], supplied.sum()),
-            "share": shares[supplied].clip(0, 1).ravel(),
-            "supply_mwh": np.repeat(supply[supplied], len(origins)),
-        }
-    )
+    return [
+        (areas[area], origin, share, supply[area])
+        for area in np.flatnonzero(supply)
+        for origin, share in zip(areas[origins], shares[area].clip(0, 1), strict=True)
+    ]

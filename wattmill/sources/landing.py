@@ -105,7 +105,7 @@ def _as_downloads(listed: DataFrame, run_mode: str) -> DataFrame:
         F.col("modificationTime").alias("fetched_at"),
         F.lit(None).cast("int").alias("http_status"),
         F.lit(None).cast("string").alias("content_type"),
-        metadata_of({}).alias("metadata"),
+        metadata_of({"requested_mode": F.lit(run_mode)}).alias("metadata"),
         F.col("content").alias("body"),
     )
     short_names = {feed.long_name: feed.name for feed in FEEDS}

@@ -36,9 +36,10 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = No
             what has arrived and ends, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
     if is_local(spark):
-        # Spark never merges the partitions of a stateful stage, and its default of 200 swamps one machine.
+        # Spark never merges the partitions of a stateful stage, and hundreds of state stores swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings(spark, settings):
         return sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -59,12 +60,15 @@ def each_batch(handle: Callable[[DataFrame], None], mode: str = "append") -> Sin
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A stream copies the settings when it starts."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
+    """Change the session's settings for a moment. A stream copies them when it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_names:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
