@@ -1,13 +1,15 @@
 """The Spark session and the sets of tables that the tests share."""
 
+import inspect
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests import samples
 from wattmill.plans.setup import initialize, scratch_copy
-from wattmill.session import build_session
+from wattmill.session import build_session, run_together
 from wattmill.sources.warehouse import Warehouse
 
 OWN_TABLES = ("awkward", "typical", "empty")
@@ -22,7 +24,17 @@ def pytest_generate_tests(metafunc):
     if "location" in metafunc.fixturenames:
         writes, chosen = metafunc.definition.get_closest_marker("writes"), metafunc.config.getoption("tables", None)
         default = ["awkward", *writes.kwargs.get("also", [])] if writes else OWN_TABLES
-        metafunc.parametrize("location", chosen.split(",") if chosen else default, indirect=True)
+        metafunc.parametrize("location", [chosen.split(",") if chosen else default], indirect=True, ids="+".join)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Call a test once for each of its locations. The calls run side by side, as tiny jobs leave cores idle."""
+    if "location" not in pyfuncitem.funcargs:
+        return None
+    arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(pyfuncitem.obj).parameters}
+    calls = [partial(pyfuncitem.obj, **arguments | {"location": folder}) for folder in arguments["location"]]
+    run_together(pyfuncitem.funcargs["spark"], calls)
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -64,11 +76,10 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def location(request) -> str:
-    """Each set of tables in turn: one of the fixtures above, or a folder under ``TEST_DATA_DIR``."""
-    if request.param in OWN_TABLES:
-        return request.getfixturevalue(request.param)
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+def location(request) -> list[str]:
+    """The sets of tables that a test is called with: fixtures above, or folders under ``TEST_DATA_DIR``."""
+    data = Path(os.environ["TEST_DATA_DIR"])
+    return [request.getfixturevalue(name) if name in OWN_TABLES else str(data / name) for name in request.param]
 
 
 @pytest.fixture(scope="session")

@@ -53,7 +53,7 @@ def test_from_landing_folder_to_export(tmp_path, capsys):
     ) == [("reserve", 3), ("spot", 27)]
 
     capsys.readouterr()
-    assert run("expire --warehouse {0}/rebuilt --as-of 2040-01-01") == 0
+    assert run("expire --warehouse {0}/rebuilt --as-of 2040-01-01 --min-age-days 0") == 0
     assert "/rebuilt/fact_spot/" in capsys.readouterr().out
 
 

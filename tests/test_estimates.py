@@ -114,7 +114,8 @@ def test_profile_clusters(spark, location, tmp_path):
     days = model.grouped(rows, lambda row: (row["asset_id"], generation_day(row)))
     outputs = {key: np.array([row["generation_kwh"] for row in day]) for key, day in days.items() if len(day) == 48}
     curves = {key: values / values.max() for key, values in outputs.items() if values.max() > 0}
-    result = rows_of(profile_clusters.unit_profile_clusters(spark, location, output=str(tmp_path)))
+    output = tmp_path / Path(location).name
+    result = rows_of(profile_clusters.unit_profile_clusters(spark, location, output=str(output)))
     assert sorted(row[:2] for row in result) == sorted(curves)
     if not curves:
         return
@@ -129,7 +130,7 @@ def test_profile_clusters(spark, location, tmp_path):
     assert len(points) < 500 or to_own.sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
 
     later = profile_clusters.daily_curves(Tables(spark, location).read(FACT_GENERATION))
-    reassigned = profile_clusters.nearest_pattern(later, spark.read.parquet(str(tmp_path / "centres")))
+    reassigned = profile_clusters.nearest_pattern(later, spark.read.parquet(str(output / "centres")))
     assert sum(row[3] for row in rows_of(reassigned)) == pytest.approx(distances.min(axis=0).sum())
 
 

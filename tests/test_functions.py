@@ -28,7 +28,12 @@ def applied(spark, function, values, data_type="string"):
             cells.number,
             {"1,234.5": 1234.5, "-5": -5, f"1{WIDE_SPACE}0": 10, ".5": 0.5, "5.": 5, "+1E2": 100, "9" * 400: None},
         ),
-        (cells.number, dict.fromkeys(["abc", "1d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "１", "－", ".", "1.2.3"])),
+        (
+            cells.number,
+            dict.fromkeys(
+                ["abc", "1d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "１", "－", ".", "1.2.3", "1-2", "--1"]
+            ),
+        ),
         (
             cells.date,
             {"2024/2/29": date(2024, 2, 29), " 2024-03-01 ": date(2024, 3, 1), "2023/02/29": None, "24/1/1": None},

@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.helpers import executed_plan
+from tests import brute_force as model
+from tests.helpers import executed_plan, rows_of
+from wattmill.operators.normalize import long_rows
 from wattmill.reports import file_quality, generation, grid, lineage, markets, saved_queries, warehouse_quality
+from wattmill.sources.landing import accepted_files
 from wattmill.trials import loads
 
 
@@ -18,6 +21,12 @@ def test_filters_on_a_verdict_do_not_parse_files_again(spark, typical, report):
     assert executed_plan(report(spark, typical)).count("EvalPython") == 1
 
 
+@pytest.mark.parametrize("column", ["file_id", "series", "market_ts_jst", "main_value"])
+def test_typed_rows_can_be_narrowed_to_any_one_column(spark, awkward, column):
+    rows = long_rows(accepted_files(spark, awkward)).select(column)
+    assert len(rows_of(rows)) == sum(len(file.rows) for file in model.accepted(awkward))
+
+
 def test_a_feed_query_is_a_top_k_over_a_pruned_scan(spark, typical):
     plan = executed_plan(saved_queries.tokyo_spot_prices(spark, typical))
     assert "TakeOrderedAndProject" in plan

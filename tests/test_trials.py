@@ -1,9 +1,10 @@
 """Whole loads, replays and expiries leave the tables that the brute-force model predicts."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from datetime import UTC, date, datetime, timedelta
-from functools import partial
+from functools import cache, partial
 
 import pytest
 
@@ -22,10 +23,44 @@ FEED_TRIALS = {
     "trunk": loads.ingest_trunk_flow,
     "generation": loads.ingest_generation_unit,
 }
+IN_TEST_ORDER = (
+    *FEED_TRIALS.values(),
+    loads.ingest_custom_feed,
+    loads.ingest_backfill,
+    loads.ingest_daily,
+    loads.ingest_now,
+    loads.ingest_fail_fast,
+    loads.replay_archive,
+    loads.load_star_schema,
+    drills.ingest_restart,
+    drills.ingest_overlapping_runs,
+    streams.ingest_incremental,
+    merges.upsert_snapshot,
+    merges.upsert_dim_asset,
+    merges.upsert_dim_market,
+    merges.resolve_fact_keys,
+    upkeep.raw_archive,
+    upkeep.init_warehouse,
+    upkeep.partitioned_fact_sink,
+    upkeep.apply_retention,
+)
 PARENTS = ("source_snapshot", "dim_area", "dim_market", "dim_asset")
 FACT_TABLES = tuple(f"fact_{source}" for source in model.LAYOUTS)
 
 
+@pytest.fixture(scope="module")
+def trial(spark, awkward):
+    """Runs a trial. On the awkward tables the next few are started too, so that they are ready when asked for."""
+    with ThreadPoolExecutor() as pool:
+        start = cache(lambda job, location: pool.submit(job, spark, location))
+
+        def result_of(job, location):
+            upcoming = IN_TEST_ORDER[IN_TEST_ORDER.index(job) :][: 4 if location == awkward else 1]
+            return [start(each, location) for each in upcoming][0].result()
+
+        yield result_of
+
+
 def merged(location, source, loaded):
     return model.merged_facts(model.stored_facts(location, source), source, loaded)
 
@@ -56,8 +91,8 @@ def merged_metadata(versions):
 
 
 @pytest.mark.parametrize("source", FEED_TRIALS)
-def test_one_feed(spark, location, source):
-    result = FEED_TRIALS[source](spark, location)
+def test_one_feed(trial, location, source):
+    result = trial(FEED_TRIALS[source], location)
     names = [{"asset_code": "series", "raw_sha256": "sha"}.get(name, name) for name in result.columns]
     expected = [
         [row[name] for name in names]
@@ -67,17 +102,17 @@ def test_one_feed(spark, location, source):
     assert_same_rows(result, expected)
 
 
-def test_custom_feed(spark, location):
+def test_custom_feed(trial, location):
     plans = [model.judge(copy(f), "intertie", set()) for f in model.files(location) if f.source_name == "intertie_plan"]
     facts = model.merged_facts({}, "intertie_plan", [file for file in plans if not file.verdict])
     expected = [
         (time, code, row["main_value"], row["file_id"], row["fetched_at"]) for (code, time), row in facts.items()
     ]
-    assert_same_rows(loads.ingest_custom_feed(spark, location), expected)
+    assert_same_rows(trial(loads.ingest_custom_feed, location), expected)
 
 
 @pytest.mark.writes(also=["typical", "empty"])
-def test_backfill(spark, location):
+def test_backfill(trial, location):
     loaded = [file for file in model.accepted(location) if date(2024, 2, 26) <= file.biz_date <= date(2024, 4, 18)]
     expected = []
     for source in model.LAYOUTS:
@@ -85,10 +120,10 @@ def test_backfill(spark, location):
         for day, rows in by_day(source, merged(location, source, loaded)):
             was_stored = Counter((row["series"], row["market_ts_jst"]) in stored for row in rows if row["file_id"])
             expected.append((source, day, len(rows), was_stored[False], was_stored[True], abs_sum(source, rows)))
-    assert_same_rows(loads.ingest_backfill(spark, location), expected)
+    assert_same_rows(trial(loads.ingest_backfill, location), expected)
 
 
-def test_daily(spark, location):
+def test_daily(trial, location):
     taken = [f for f in model.files(location) if f.biz_date == date(2024, 3, 31) and f.source_name in model.LAYOUTS]
     loaded = [file for file in taken if not file.verdict]
     wins = Counter(row["file_id"] for source in model.LAYOUTS for row in merged(location, source, loaded).values())
@@ -102,20 +137,20 @@ def test_daily(spark, location):
         )
         for file in taken
     ]
-    assert_same_rows(loads.ingest_daily(spark, location), expected)
+    assert_same_rows(trial(loads.ingest_daily, location), expected)
 
 
-def test_now(spark, location):
+def test_now(trial, location):
     loaded = [file for file in model.accepted(location) if file.biz_date == date(2024, 4, 10)]
     expected = []
     for source in ("reserve", "intertie", "trunk"):
         facts = merged(location, source, loaded)
         for series, keys in model.grouped(model.merged_facts({}, source, loaded), lambda key: key[0]).items():
             expected.append((source, series, len(keys), max(keys)[1], facts[max(keys)][model.LAYOUTS[source].main]))
-    assert_same_rows(loads.ingest_now(spark, location), expected)
+    assert_same_rows(trial(loads.ingest_now, location), expected)
 
 
-def test_fail_fast(spark, location):
+def test_fail_fast(trial, location):
     ended, expected = set(), []
     for file in model.files(location):
         run = file.source_name, file.biz_date
@@ -123,21 +158,21 @@ def test_fail_fast(spark, location):
         expected.append((file.file_id, *run, *(("skipped", None, 0) if run in ended else outcome)))
         if file.verdict:
             ended.add(run)
-    assert_same_rows(loads.ingest_fail_fast(spark, location), expected)
+    assert_same_rows(trial(loads.ingest_fail_fast, location), expected)
 
 
-def test_replay(spark, location):
+def test_replay(trial, location):
     known = [file for file in model.accepted(location) if file.fetched_at <= datetime(2024, 4, 12, tzinfo=UTC)]
     expected = [
         (source, *key, row["main_value"], row["file_id"], row["fetched_at"])
         for source in model.LAYOUTS
         for key, row in model.merged_facts({}, source, known).items()
     ]
-    assert_same_rows(loads.replay_archive(spark, location), expected)
+    assert_same_rows(trial(loads.replay_archive, location), expected)
 
 
 @pytest.mark.parametrize("load", [loads.load_star_schema, drills.ingest_restart])
-def test_a_whole_load_with_and_without_a_restart(spark, location, load):
+def test_a_whole_load_with_and_without_a_restart(trial, location, load):
     loaded = model.accepted(location)
     kinds = [(model.LAYOUTS[file.source_name].asset_type, file) for file in loaded]
     markets = {file.source_name for file in loaded} & {"spot", "intraday"}
@@ -157,10 +192,10 @@ def test_a_whole_load_with_and_without_a_restart(spark, location, load):
     expected = [
         (name, len(rows), len(rows) - len(model.table(location, name)), sums.get(name)) for name, rows in final.items()
     ]
-    assert_same_rows(load(spark, location), expected)
+    assert_same_rows(trial(load, location), expected)
 
 
-def test_overlapping_runs(spark, location):
+def test_overlapping_runs(trial, location):
     backfill = [file for file in model.accepted(location) if date(2024, 2, 19) <= file.biz_date <= date(2024, 4, 21)]
     runs = {"backfill": backfill, "now": [file for file in backfill if file.biz_date == date(2024, 3, 31)]}
     wins = Counter(row["file_id"] for source in model.LAYOUTS for row in merged(location, source, backfill).values())
@@ -169,19 +204,19 @@ def test_overlapping_runs(spark, location):
         for source, files in model.grouped(loaded, lambda file: file.source_name).items():
             n_rows, n_current = sum(len(file.rows) for file in files), sum(wins[file.file_id] for file in files)
             expected.append((run, source, len(files), n_rows, n_current, n_rows - n_current, 0))
-    assert_same_rows(drills.ingest_overlapping_runs(spark, location), expected)
+    assert_same_rows(trial(drills.ingest_overlapping_runs, location), expected)
 
 
-def test_streamed_load(spark, location):
+def test_streamed_load(trial, location):
     expected = [
         (source, day, len(rows), abs_sum(source, rows), max(row["fetched_at"] for row in rows))
         for source in model.LAYOUTS
         for day, rows in by_day(source, merged(location, source, model.accepted(location)))
     ]
-    assert_same_rows(streams.ingest_incremental(spark, location), expected)
+    assert_same_rows(trial(streams.ingest_incremental, location), expected)
 
 
-def test_snapshots(spark, location):
+def test_snapshots(trial, location):
     stored = stored_snapshots(location)
     history = {key: [row] for key, row in stored.items()}
     for file in model.accepted(location):
@@ -193,10 +228,10 @@ def test_snapshots(spark, location):
         versions.sort(key=lambda version: version["fetched_at"])
         last = [versions[-1][name] for name in ("fetched_at", "schema_signature", "http_status", "content_type")]
         expected.append((*key, *first, *last, merged_metadata(versions), key not in stored))
-    assert_same_rows(merges.upsert_snapshot(spark, location), expected)
+    assert_same_rows(trial(merges.upsert_snapshot, location), expected)
 
 
-def test_assets(spark, location):
+def test_assets(trial, location):
     ids = model.lookup(location, "dim_area", "area_name", "area_id")
     names = model.lookup(location, "dim_area", "area_id", "area_name")
     lines = {row["line_name"]: (row["from_area"], row["to_area"]) for row in model.table(location, "intertie_ends")}
@@ -226,24 +261,24 @@ def test_assets(spark, location):
         expected.append(
             (*key, versions[-1]["asset_name"], *areas, *texts, versions[-1]["updated_at"], key not in stored)
         )
-    assert_same_rows(merges.upsert_dim_asset(spark, location), expected)
+    assert_same_rows(trial(merges.upsert_dim_asset, location), expected)
 
 
-def test_markets(spark, awkward):
-    markets = {row[1]: row for row in rows_of(merges.upsert_dim_market(spark, awkward))}
+def test_markets(trial, awkward):
+    markets = {row[1]: row for row in rows_of(trial(merges.upsert_dim_market, awkward))}
     assert markets["spot"] == (0, "spot", "Main Spot", "Main spot market", False)
     assert markets["other"] == (1, "other", "other", None, False)
     assert markets["intraday"][2:] == ("Main Intraday", "Main intraday market", True)
     assert len({row[0] for row in markets.values()} - {None}) == 3
 
 
-def test_every_accepted_version_gets_ids(spark, location):
+def test_every_accepted_version_gets_ids(trial, location):
     last_fetches = {version_key(file): file for file in model.accepted(location)}.values()
     expected = []
     for file in last_fetches:
         has_ids = file.source_name in ("spot", "intraday"), "asset_code" in file.rows[0], "area_name" in file.rows[0]
         expected += [(f"fact_{file.source_name}", row["market_ts_jst"], file.file_id, *has_ids) for row in file.rows]
-    keyed = rows_of(merges.resolve_fact_keys(spark, location))
+    keyed = rows_of(trial(merges.resolve_fact_keys, location))
     assert_same_rows([(*row[:3], *(value is not None for value in row[4:])) for row in keyed], expected)
     assert len({row[3] for row in keyed} - {None}) == len(last_fetches)
 
@@ -261,23 +296,23 @@ def test_changes_to_the_fact_tables_are_marked(spark, location):
     run_together(spark, [partial(check, source) for source in model.LAYOUTS])
 
 
-def test_archive(spark, location):
+def test_archive(trial, location):
     versions = model.grouped(model.files(location), version_key)
     expected = [(*key, len(files[0].body), files[0].fetched_at) for key, files in versions.items()]
-    assert_same_rows(upkeep.raw_archive(spark, location), expected)
+    assert_same_rows(trial(upkeep.raw_archive, location), expected)
 
 
-def test_initialization(spark, location):
+def test_initialization(trial, location):
     areas = ",".join([*model.SPOT_AREAS, "沖縄"])
     expected = [
         (target, name, *((10, areas) if name == "dim_area" else (len(model.table(location, name)) * has_rows, None)))
         for target, has_rows in (("empty", False), ("existing", True))
         for name in (*PARENTS, *FACT_TABLES)
     ]
-    assert_same_rows(upkeep.init_warehouse(spark, location), expected)
+    assert_same_rows(trial(upkeep.init_warehouse, location), expected)
 
 
-def test_time_chunks(spark, location):
+def test_time_chunks(trial, location):
     expected = []
     for source in model.LAYOUTS:
         length = timedelta(14 if source == "intertie" else 30)
@@ -288,10 +323,10 @@ def test_time_chunks(spark, location):
             expected.append(
                 (f"fact_{source}", start.date(), len(chunk), min(times), max(times), abs_sum(source, members))
             )
-    assert_same_rows(upkeep.partitioned_fact_sink(spark, location), expected)
+    assert_same_rows(trial(upkeep.partitioned_fact_sink, location), expected)
 
 
-def test_retention(spark, location):
+def test_retention(trial, location):
     cutoff, expected, cited = datetime(2024, 3, 15), [], set()
     for name in FACT_TABLES:
         kept = [row for row in model.table(location, name) if row["market_ts_jst"] >= cutoff]
@@ -302,4 +337,4 @@ def test_retention(spark, location):
     snapshots = model.table(location, "source_snapshot")
     is_cited = Counter(row["snapshot_id"] in cited for row in snapshots if row["biz_date"] < cutoff.date())
     expected.append(("source_snapshot", is_cited[False], len(snapshots) - is_cited[False], is_cited[True]))
-    assert_same_rows(rows_of(upkeep.apply_retention(spark, location)), expected)
+    assert_same_rows(rows_of(trial(upkeep.apply_retention, location)), expected)

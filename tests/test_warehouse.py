@@ -120,11 +120,18 @@ def test_a_failed_write_publishes_nothing(bare):
     assert ranks_in(bare.tables()) == {1: 1}
 
 
+def test_an_unpublished_folder_is_retired_only_once_it_is_old(bare):
+    put(bare, {1: 1})
+    Path(bare.location.removeprefix("file:"), NOTES.name, "abandoned").mkdir()
+    assert bare.retired_folders() == []
+    assert bare.retired_folders(timedelta(0)) == [f"{bare.location}/{NOTES.name}/abandoned"]
+
+
 def test_expired_chunks_are_retired_but_never_deleted(bare):
     put(bare, {5: 1, 12: 1, 15: 1, 25: 1})
     bare.drop_before(NOTES, 15)
     assert ranks_in(bare.tables()) == {15: 1, 25: 1}
-    retired = [Path(folder.removeprefix("file:")) for folder in bare.retired_folders()]
+    retired = [Path(folder.removeprefix("file:")) for folder in bare.retired_folders(timedelta(0))]
     assert [folder.name for folder in retired] == ["chunk_start=1970-01-01", "chunk_start=1970-01-11"]
     assert all(folder.exists() for folder in retired)
 

@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +106,7 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take expired rows out of the tables, and print the folders that are no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
     expire(warehouse, args.as_of, Retention(args.raw_days, args.snapshots_days, args.facts_days))
-    print(*warehouse.retired_folders(), sep="\n")
+    print(*warehouse.retired_folders(timedelta(args.min_age_days)), sep="\n")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     retain.add_argument("--as-of", required=True, type=date.fromisoformat)
     for name in ("--raw-days", "--snapshots-days", "--facts-days"):
         retain.add_argument(name, type=int, default=TEN_YEARS)
+    retain.add_argument("--min-age-days", type=int, default=7, help="do not list folders written more recently")
 
     query = command(_query)
     query.add_argument("feed", choices=FEED_QUERIES)

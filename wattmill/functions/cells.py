@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # What publishers put in a cell that has no value: nothing, a hyphen or a full-width hyphen.
 NULL_MARKS = ("", "-", "－")
 
-_PLAIN_DECIMAL = r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
+_PLAIN_FIGURE = r"\A[-.0-9]{1,30}+(?<=[0-9])\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"(?!0000)[0-9]{4}(?:/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{1,2}"
 _LABEL = r"([01][0-9]|2[0-3]|24(?=:00)):([0-5][0-9])"
@@ -22,11 +22,11 @@ def number(cell: Column) -> Column:
     """A finite double, read without commas and white space.
 
     The form is checked first, because a cast alone would also take ``1d``, ``0x1p3`` and ``NaN``.
-    Nearly all cells are plain decimals, which skip the cleaning.
+    Nearly all cells hold only digits, a point and a sign, and for those the cast is check enough.
     """
     cleaned = F.regexp_replace(cell, r"(?U)[,\s]", "")
     value = F.when(cleaned.rlike(_DECIMAL), cleaned.try_cast("double"))
-    return F.when(cell.rlike(_PLAIN_DECIMAL), cell.try_cast("double")).when(F.abs(value) < float("inf"), value)
+    return F.when(cell.rlike(_PLAIN_FIGURE), cell.try_cast("double")).when(F.abs(value) < float("inf"), value)
 
 
 def date(cell: Column) -> Column:

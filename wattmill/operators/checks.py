@@ -50,9 +50,7 @@ def violations(typed: DataFrame, feeds: Feeds, rules_of: Callable[[Feed], list[R
 
 def uneven_steps(typed: DataFrame) -> DataFrame:
     """The neighbours among a file's distinct times that are not exactly one step apart."""
-    axes = typed.where(F.isnull("fault")).select(
-        "file_id", "source_name", "layout.step_minutes", row_minutes().alias("axis")
-    )
+    axes = typed.where(F.isnull("fault")).select("file_id", "source_name", "step_minutes", row_minutes().alias("axis"))
     neighbours = F.arrays_zip(F.col("axis").alias("earlier"), F.slice("axis", 2, F.size("axis")).alias("later"))
     distance = F.col("later") - F.col("earlier")
     pairs = axes.select("file_id", "source_name", "step_minutes", F.inline(neighbours))
@@ -77,16 +75,16 @@ def unreadable_times(typed: DataFrame) -> DataFrame:
 
     def findings_in(record: Column) -> Column:
         def check(kind: str) -> Column:
-            index = F.col("layout")[kind]
+            index = F.col(f"{kind}_index")
             cell = F.get(cells_of(record), index)
             return F.when(index.isNotNull() & readers[kind](cell).isNull(), finding(record["record_no"], kind, cell))
 
         return F.array_compact(F.array(*map(check, readers)))
 
     bad_records = F.filter("records", lambda record: record["minute"].isNull())
-    bad_slots = F.filter("value_columns", lambda column: column["offset"].isNull())
+    bad_slots = F.filter("value_indexes", lambda _, place: F.get("value_offsets", place).isNull())
     findings = F.concat(
-        F.transform(bad_slots, lambda column: finding(F.lit(None), "label", F.get("headers", column["index"]))),
+        F.transform(bad_slots, lambda index: finding(F.lit(None), "label", F.get("headers", index))),
         F.flatten(F.transform(bad_records, findings_in)),
     )
     return typed.where(F.col("fault") == "bad_time").select("file_id", "source_name", F.inline(findings))
@@ -105,9 +103,9 @@ def lost_cells(typed: DataFrame) -> DataFrame:
             return F.zip_with(indexes, typed_values, finding)
 
         candidates = F.concat(
-            lost("number", "value_columns.index", record["values"]),
-            lost("number", "layout.numbers", record["numbers"]),
-            lost("update_time", "layout.update_times", record["update_times"]),
+            lost("number", "value_indexes", record["values"]),
+            lost("number", "number_indexes", record["numbers"]),
+            lost("update_time", "update_time_indexes", record["update_times"]),
         )
         return F.filter(candidates, lambda finding: finding["cell_text"].isNotNull())
 

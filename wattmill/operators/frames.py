@@ -52,6 +52,9 @@ def with_fields_once(frame: DataFrame, fields: Column) -> DataFrame:
 
     Spark copies a plain projected expression into every filter and lambda that uses it, which would
     parse a file again for each of its records. It does not do so with the output of a generator.
+
+    ``fields`` must use columns whole, never as ``column.field``: Spark 4.1 can lose track of a generator's
+    other input columns when it prunes nested fields beneath it.
     """
     return frame.select("*", F.inline(F.array(fields)))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS, Feed, Feeds
 from wattmill.operators.frames import any_of, per_feed, struct_of, with_fields_once
-from wattmill.operators.normalize import field_place, row_count, row_minutes, type_files
+from wattmill.operators.normalize import field_place, of_each_record, row_count, row_minutes, type_files
 from wattmill.operators.rules import Rule, bound_rules, required_rules, table_rules
 from wattmill.operators.scan import with_next_fault
 
@@ -62,19 +62,19 @@ def _table_fault(feeds: Feeds, area_names: tuple[str, ...]) -> Column:
 def has_duplicate_key() -> Column:
     """Whether two rows of a typed file have the same time and series."""
     # Value columns that share an offset hold different series, so one key per offset tells enough.
-    offsets, n_records = F.array_distinct("value_columns.offset"), F.size("records")
+    offsets, n_records = F.array_distinct("value_offsets"), F.size("records")
     keys = F.transform(
         offsets,
         lambda at: F.transform("records", lambda record: F.concat_ws(" ", record["minute"] + at, record["series"])),
     )
     # Most files have one record per series or one per time, which settles it without building any key.
-    repeats_series = F.size(F.array_distinct("records.series")) < n_records
+    repeats_series = F.size(F.array_distinct(of_each_record("series"))) < n_records
     repeats_time = F.size(row_minutes()) < n_records * F.size(offsets)
     return repeats_series & repeats_time & (F.size(F.array_distinct(F.flatten(keys))) < n_records * F.size(offsets))
 
 
 def _has_uneven_step() -> Column:
-    starts = F.transform("minutes", lambda minute, index: minute - index * F.col("layout.step_minutes"))
+    starts = F.transform("minutes", lambda minute, index: minute - index * F.col("step_minutes"))
     return F.size(F.array_distinct(starts)) > 1
 
 
@@ -96,4 +96,4 @@ def _record_breaks(feed: Feed, rule: Rule, record: Column) -> Column:
         return rule.is_broken(record[array][index])
     if feed.series_parts:
         return rule.is_broken(record["series"])
-    return F.exists("value_columns.series", lambda series: rule.is_broken(series))
+    return F.exists("value_series", lambda series: rule.is_broken(series))

@@ -11,7 +11,7 @@ and the fields of a wide record are held once rather than once per slot. It adds
 * ``bad_time``: a date, slot code or time label is missing or not of its form.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -21,19 +21,19 @@ from wattmill.feeds import FEEDS, Feed, Feeds, Role
 from wattmill.functions import cells
 from wattmill.functions.market_time import MINUTES_PER_DAY, from_epoch_minutes
 from wattmill.operators.frames import named, per_feed, struct_of, with_fields_once
-from wattmill.operators.scan import index_of, indexes_of, scan_files, slot_headers, with_next_fault
+from wattmill.operators.scan import indexes_of, scan_files, slot_headers, with_next_fault
 from wattmill.schema import TS
 
 # A record holds its fields in one array per role, in the order its feed declares them.
 FIELD_ARRAYS = {Role.TEXT: "texts", Role.NUMBER: "numbers", Role.UPDATE_TIME: "update_times"}
-_READERS = {Role.TEXT: cells.text, Role.NUMBER: cells.number, Role.UPDATE_TIME: cells.update_time}
 
 
 def bind_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     """Scan landed files and add where each keeps its cells, since files order their columns freely.
 
-    ``layout`` has the index of the date, code and label, and the indexes of the other fields by role. Each
-    of the ``value_columns`` has an ``index``, an ``offset`` in minutes and, if it holds one series, its name.
+    These are ``date_index``, ``code_index`` and ``label_index``, null where a feed has no such cell, and an
+    array for each other role, such as ``number_indexes``. Beside ``value_indexes`` stand ``value_offsets``, in
+    minutes, and ``value_series``, which names the series of a value column that holds only one.
     """
     return with_fields_once(scan_files(files, feeds), _layout(feeds))
 
@@ -45,19 +45,24 @@ def type_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     ``values`` per value column, and its other fields in the `FIELD_ARRAYS`.
     """
     typed = with_fields_once(bind_files(files, feeds), struct_of(records=F.when(F.isnull("fault"), _records())))
-    has_bad_time = F.exists("records.minute", F.isnull) | F.exists("value_columns.offset", F.isnull)
+    has_bad_time = F.exists(of_each_record("minute"), F.isnull) | F.exists("value_offsets", F.isnull)
     return with_next_fault(typed, F.when(F.size("records") == 0, "no_rows").when(has_bad_time, "bad_time"))
 
 
+def of_each_record(name: str) -> Column:
+    """One field of all of a typed file's records, in a form that `with_fields_once` can take."""
+    return F.transform("records", lambda record: record[name])
+
+
 def row_count() -> Column:
     """How many rows a typed file gives."""
-    return F.size("records").cast("long") * F.size("value_columns")
+    return F.size("records").cast("long") * F.size("value_offsets")
 
 
 def row_minutes() -> Column:
     """The distinct times of a typed file's rows in ascending order, as minutes from 1970-01-01 00:00."""
-    offsets = F.array_distinct("value_columns.offset")
-    times = F.transform(F.array_distinct("records.minute"), lambda base: F.transform(offsets, lambda at: base + at))
+    bases, offsets = F.array_distinct(of_each_record("minute")), F.array_distinct("value_offsets")
+    times = F.transform(bases, lambda base: F.transform(offsets, lambda at: base + at))
     return F.sort_array(F.array_distinct(F.flatten(times)))
 
 
@@ -76,15 +81,14 @@ def long_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     The other fields of a row are reached through `row_field`. Null values stay.
     """
-    records = record_rows(files, [*keep, "value_columns"])
-    column = F.col("value_columns")[F.col("place")]
+    records = record_rows(files, [*keep, "value_offsets", "value_series"])
     return records.select("*", F.posexplode("values").alias("place", "main_value")).select(
         "file_id",
         "source_name",
         *keep,
         "record_no",
-        from_epoch_minutes(F.col("minute") + column["offset"]).alias(TS),
-        F.coalesce(column["series"], "series").alias("series"),
+        from_epoch_minutes(F.col("minute") + F.get("value_offsets", "place")).alias(TS),
+        F.coalesce(F.get("value_series", "place"), "series").alias("series"),
         "main_value",
         *FIELD_ARRAYS.values(),
     )
@@ -135,57 +139,57 @@ def _layout(feeds: Feeds) -> Column:
     def of_role(role: Role) -> Column:
         return indexes_of(per_feed(feeds, lambda feed: feed.header_texts(role)))
 
-    declared = F.zip_with(
-        of_role(Role.VALUE),
-        per_feed(feeds, lambda feed: feed.field_names(Role.VALUE)).cast("array<string>"),
-        lambda index, series: struct_of(index=index, offset=F.lit(0), series=series),
-    )
-    slots = F.transform(
-        slot_headers(feeds),
-        lambda label: struct_of(index=index_of(label), offset=cells.label_minutes(label), series=F.lit(None)),
-    )
-    layout = struct_of(
-        date=F.get(of_role(Role.DATE), 0),
-        code=F.get(of_role(Role.CODE), 0),
-        label=F.get(of_role(Role.LABEL), 0),
-        series=indexes_of(per_feed(feeds, _series_headers)),
-        **{array: of_role(role) for role, array in FIELD_ARRAYS.items()},
+    declared = per_feed(feeds, lambda feed: feed.field_names(Role.VALUE)).cast("array<string>")
+    slots = slot_headers(feeds)
+    return struct_of(
+        date_index=F.get(of_role(Role.DATE), 0),
+        code_index=F.get(of_role(Role.CODE), 0),
+        label_index=F.get(of_role(Role.LABEL), 0),
+        series_indexes=indexes_of(per_feed(feeds, _series_headers)),
+        text_indexes=of_role(Role.TEXT),
+        number_indexes=of_role(Role.NUMBER),
+        update_time_indexes=of_role(Role.UPDATE_TIME),
+        value_indexes=F.concat(of_role(Role.VALUE), indexes_of(slots)),
+        value_offsets=F.concat(F.array_repeat(F.lit(0), F.size(declared)), F.transform(slots, cells.label_minutes)),
+        value_series=F.concat(declared, F.array_repeat(F.lit(None).cast("string"), F.size(slots))),
         step_minutes=per_feed(feeds, lambda feed: feed.table.step_minutes),
         is_annual=per_feed(feeds, lambda feed: feed.is_annual),
         biz_date_text=F.replace(F.col("biz_date").cast("string"), F.lit("-"), F.lit("/")),
     )
-    return struct_of(layout=layout, value_columns=F.concat(declared, slots))
 
 
 @cache
 def _records() -> Column:
-    """The typed records. Those of other days in an annual file are dropped before any cell is typed."""
-    layout = F.col("layout")
-
-    def is_on_biz_date(record: Column) -> Column:
-        return F.get(record["cells"], layout["date"]) == layout["biz_date_text"]
-
-    def typed(record: Column) -> Column:
-        def cell(index: Column) -> Column:
-            return F.get(record["cells"], index)
-
-        def read_all(indexes: Column, role: Role) -> Column:
-            return F.transform(indexes, lambda index: _READERS[role](cell(index)))
-
-        day = F.when(is_on_biz_date(record), F.col("biz_date")).otherwise(cells.date(cell(layout["date"])))
-        time_of_day = (
-            F.when(layout["code"].isNotNull(), cells.code_minutes(cell(layout["code"]), layout["step_minutes"]))
-            .when(layout["label"].isNotNull(), cells.label_minutes(cell(layout["label"])))
-            .otherwise(0)
-        )
-        series = F.when(F.size(layout["series"]) > 0, cells.composite_code(read_all(layout["series"], Role.TEXT)))
-        return struct_of(
-            record_no=record["record_no"],
-            minute=F.unix_date(day).cast("long") * MINUTES_PER_DAY + time_of_day,
-            series=series.otherwise(F.col("source_name")),
-            values=read_all(F.col("value_columns.index"), Role.NUMBER),
-            **{array: read_all(layout[array], role) for role, array in FIELD_ARRAYS.items()},
-        )
-
-    numbered = F.transform("cells", lambda texts, index: struct_of(record_no=index.cast("long") + 1, cells=texts))
-    return F.transform(F.filter(numbered, lambda record: ~layout["is_annual"] | is_on_biz_date(record)), typed)
+    return F.array_compact(F.transform("cells", _typed_record))
+
+
+def _typed_record(texts: Column, position: Column) -> Column:
+    """A record's typed fields, or null, before any cell is typed, for another day's record in an annual file."""
+
+    def read_all(indexes: str, read: Callable[[Column], Column]) -> Column:
+        return F.transform(indexes, lambda index: read(F.get(texts, index)))
+
+    date, code, label = (F.get(texts, F.col(index)) for index in ("date_index", "code_index", "label_index"))
+    is_on_biz_date = date == F.col("biz_date_text")
+    day = F.when(is_on_biz_date, F.col("biz_date")).otherwise(cells.date(date))
+    time_of_day = (
+        F.when(F.isnotnull("code_index"), cells.code_minutes(code, F.col("step_minutes")))
+        .when(F.isnotnull("label_index"), cells.label_minutes(label))
+        .otherwise(0)
+    )
+    n_parts = F.size("series_indexes")
+    series = (
+        F.when(n_parts == 0, F.col("source_name"))
+        .when(n_parts == 1, cells.text(F.get(texts, F.get("series_indexes", 0))))
+        .otherwise(cells.composite_code(read_all("series_indexes", cells.text)))
+    )
+    record = struct_of(
+        record_no=position.cast("long") + 1,
+        minute=F.unix_date(day).cast("long") * MINUTES_PER_DAY + time_of_day,
+        series=series,
+        values=read_all("value_indexes", cells.number),
+        texts=read_all("text_indexes", cells.text),
+        numbers=read_all("number_indexes", cells.number),
+        update_times=read_all("update_time_indexes", cells.update_time),
+    )
+    return F.when(~F.col("is_annual") | is_on_biz_date, record)

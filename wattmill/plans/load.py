@@ -43,7 +43,8 @@ def stage_files(judged: DataFrame, folder: str | None = None) -> DataFrame:
         "text_encoding",
         "zip_member",
         "update_line",
-        "value_columns",
+        "value_offsets",
+        "value_series",
         sha256("body").alias("raw_sha256"),
         F.length("body").cast("long").alias("raw_size_bytes"),
         F.when(is_accepted, F.sequence(first_day, last_day)).alias("row_days"),

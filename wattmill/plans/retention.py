@@ -32,8 +32,8 @@ def expire(warehouse: Warehouse, as_of: date, retention: Retention, facts: tuple
     """Take expired rows out of the tables: raw files and snapshots by business date, facts by their time.
 
     Facts go first, and a snapshot stays for as long as a remaining fact cites it, so lineage holds even if
-    the job stops halfway. The folders that no version needs any more are listed by
-    `Warehouse.retired_folders`, for the storage's own lifecycle rules to remove.
+    the job stops halfway. It must not overlap with a backfill of the very days that it expires. The folders
+    that are no longer needed are listed by `Warehouse.retired_folders`, for their owner to remove.
 
     Args:
         facts: All fact tables that cite snapshots, including those of custom feeds.

@@ -20,28 +20,28 @@ from wattmill.sources.landing import landed_files
 
 def clean_numerics(spark: SparkSession, location: str) -> DataFrame:
     """Every spelling of a measure, such as ``1,234`` or a padded figure, and the number it gives."""
-    return _spellings(spark, location, FEEDS, F.concat("layout.numbers", "value_columns.index"), cells.number)
+    return _spellings(spark, location, FEEDS, F.concat("number_indexes", "value_indexes"), cells.number)
 
 
 def normalize_dates(spark: SparkSession, location: str) -> DataFrame:
     """Every spelling of a date, with slashes or hyphens and padded or not, and the date it gives."""
-    return _spellings(spark, location, FEEDS, F.array("layout.date"), cells.date)
+    return _spellings(spark, location, FEEDS, F.array("date_index"), cells.date)
 
 
 def normalize_update_times(spark: SparkSession, location: str) -> DataFrame:
     """Every spelling of an update time, and the wall-clock time it gives."""
-    return _spellings(spark, location, _feeds_with(Role.UPDATE_TIME), F.col("layout.update_times"), cells.update_time)
+    return _spellings(spark, location, _feeds_with(Role.UPDATE_TIME), F.col("update_time_indexes"), cells.update_time)
 
 
 def timestamp_from_slot(spark: SparkSession, location: str) -> DataFrame:
     """Every date and slot code that occur together, and the market time they give."""
-    return _times(_records(spark, location, _feeds_with(Role.CODE)), _cell("layout.code"), cells.code_minutes)
+    return _times(_records(spark, location, _feeds_with(Role.CODE)), _cell("code_index"), cells.code_minutes)
 
 
 def timestamp_from_label(spark: SparkSession, location: str) -> DataFrame:
     """Every date and time label that occur together, in cells or in slot headers, and the market time they give."""
     feeds = tuple(feed for feed in FEEDS if feed.slot_pattern or feed.header_texts(Role.LABEL))
-    labels = F.when(F.isnull("layout.label"), F.col("slots")).otherwise(F.array(_cell("layout.label")))
+    labels = F.when(F.isnull("label_index"), F.col("slots")).otherwise(F.array(_cell("label_index")))
     records = _records(spark, location, feeds).withColumn("label", F.explode(labels))
     return _times(records, F.col("label"), cells.label_minutes)
 
@@ -53,7 +53,7 @@ def _feeds_with(role: Role) -> Feeds:
 def _records(spark: SparkSession, location: str, feeds: Feeds) -> DataFrame:
     files = bind_files(landed_files(spark, location, feeds), feeds).where(F.isnull("fault"))
     with_slots = with_fields_once(files, struct_of(slots=slot_headers(feeds)))
-    return with_slots.select("source_name", "layout", "value_columns", "slots", F.explode("cells").alias("record"))
+    return with_slots.select("*", F.explode("cells").alias("record"))
 
 
 def _cell(index: str) -> Column:
@@ -67,7 +67,7 @@ def _spellings(spark: SparkSession, location: str, feeds: Feeds, indexes: Column
 
 
 def _times(records: DataFrame, time_text: Column, read_minutes: Callable) -> DataFrame:
-    pairs = records.groupBy("source_name", _cell("layout.date").alias("date_text"), time_text.alias("time_text"))
+    pairs = records.groupBy("source_name", _cell("date_index").alias("date_text"), time_text.alias("time_text"))
     midnight = cells.date(F.col("date_text")).cast("timestamp_ntz")
     time = midnight + minutes(1) * read_minutes(F.col("time_text"))
     return pairs.agg(F.count("*").alias("n_cells")).withColumn("value", time)

@@ -168,8 +168,8 @@ def derive_assets(spark: SparkSession, location: str) -> DataFrame:
 def _value_cells(spark: SparkSession, location: str, feeds: Feeds) -> DataFrame:
     with_cells = F.transform("records", lambda record: record.withField("cells", cells_of(record)))
     files = typed_files(spark, location, feeds).where(F.isnull("fault"))
-    records = files.select("file_id", "source_name", "headers", "value_columns", F.inline(with_cells))
-    index = F.col("value_columns")[F.col("place")]["index"]
+    records = files.select("file_id", "source_name", "headers", "value_indexes", F.inline(with_cells))
+    index = F.get("value_indexes", "place")
     return records.select("*", F.posexplode("values").alias("place", "main_value")).select(
         "file_id",
         "source_name",

@@ -78,11 +78,10 @@ def read_landing_folder(
     if not storage.exists("."):
         raise ValueError(f"there is no folder {storage.root}")
     # Spark's file source passes over files of zero bytes, but an empty download is a fault worth reporting.
-    empty = [(path, modified, 0, b"") for path, modified in storage.empty_files(f"{day_folders}/[^._]*")]
+    empty = [(path, storage.modified_at(path), 0, b"") for path in storage.empty_files(f"{day_folders}/[^._]*")]
     listed = constant_rows(spark, BINARY_FILE_COLUMNS, empty)
-    if storage.has_match(day_folders):
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listed = reader.load(storage.resolve(day_folders)).unionByName(listed)
+    if paths := [storage.resolve(name) for name in storage.matches(day_folders)]:
+        listed = spark.read.format("binaryFile").load(paths).unionByName(listed)
     return _as_downloads(listed, run_mode)
 
 

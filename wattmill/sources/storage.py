@@ -1,7 +1,7 @@
 """The few file operations that DataFrames do not offer, on whatever file system Spark itself reads."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -27,21 +27,18 @@ class Storage:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._path(self.resolve(name)))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(self.resolve(folder))))
+    def matches(self, pattern: str) -> list[str]:
+        """The names that a glob matches, relative to the folder."""
+        return [entry.getPath().toString().removeprefix(f"{self.root}/") for entry in self._glob(pattern)]
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether a glob matches anything."""
-        return bool(self._files.globStatus(self._path(self.resolve(pattern))))
+    def empty_files(self, pattern: str) -> list[str]:
+        """The full paths of the files of zero bytes that a glob matches."""
+        return [entry.getPath().toString() for entry in self._glob(pattern) if entry.getLen() == 0 and entry.isFile()]
 
-    def empty_files(self, pattern: str) -> list[tuple[str, datetime]]:
-        """The path and modification time of each file of zero bytes that a glob matches."""
-        return [
-            (entry.getPath().toString(), datetime.fromtimestamp(entry.getModificationTime() / 1_000, UTC))
-            for entry in self._files.globStatus(self._path(self.resolve(pattern))) or ()
-            if entry.getLen() == 0 and entry.isFile()
-        ]
+    def modified_at(self, name: str) -> datetime:
+        """When a file or folder was last changed."""
+        millis = self._files.getFileStatus(self._path(self.resolve(name))).getModificationTime()
+        return datetime.fromtimestamp(millis / 1_000, UTC)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -70,6 +67,9 @@ class Storage:
             raise OSError(f"could not create {self.resolve(folder)}")
         return self.exists(f"{folder}/{token}")
 
+    def _glob(self, pattern: str) -> Iterable:
+        return self._files.globStatus(self._path(self.resolve(pattern))) or ()
+
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:

@@ -12,6 +12,7 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import numpy as np
@@ -65,7 +66,7 @@ class Warehouse:
         self._chunk_days = chunk_days or {}
         self._publishing = threading.Lock()
         if not self.storage.exists(version_folder(1)):
-            if self.storage.has_match("*.parquet"):
+            if self.storage.matches("*.parquet"):
                 raise ValueError(f"{self.location} holds plain tables; import them into a warehouse elsewhere")
             self.storage.claim(version_folder(1), LISTING, "{}")
 
@@ -130,19 +131,20 @@ class Warehouse:
             self._publish(lambda now: {**now.listing, table.name: [c for c in now.chunks(table) if c.last_day >= day]})
         self._apply(table, lambda view: [c for c in view.chunks(table) if c.first_day < day], remainder, replaces=True)
 
-    def retired_folders(self, since_version: int = 1) -> list[str]:
-        """The warehouse's own folders that some version since the given one listed and the latest does not.
+    def retired_folders(self, min_age: timedelta = timedelta(days=7)) -> list[str]:
+        """The folders that the latest version does not use: replaced or expired chunks, and failed writes.
 
-        They can be removed once no reader and no copy of the warehouse uses those versions any more.
+        They can be removed once no reader and no copy of the warehouse uses an older version. Folders
+        written less than ``min_age`` ago are left out, since a running load may be about to publish them.
         """
-        latest = self.tables()
-
-        def paths_in(tables: Tables) -> set[str]:
-            return {self.storage.resolve(chunk.path) for chunks in tables.listing.values() for chunk in chunks}
-
-        earlier = (Tables(self.spark, self.location, version) for version in range(since_version, latest.version))
-        retired = set().union(*map(paths_in, earlier)) - paths_in(latest)
-        return sorted(path for path in retired if path.startswith(f"{self.location}/"))
+        written_before, retired = datetime.now(UTC) - min_age, []
+        for name, chunks in self.tables().listing.items():
+            used = {chunk.path for chunk in chunks}
+            partly_used = {path.rpartition("/")[0] for path in used}
+            for folder in self.storage.matches(f"{name}/*"):
+                parts = self.storage.matches(f"{folder}/{CHUNK}=*") if folder in partly_used else [folder]
+                retired += [part for part in parts if part not in used]
+        return sorted(self.storage.resolve(part) for part in retired if self.storage.modified_at(part) < written_before)
 
     def _apply(self, table: Table, scope: Scope, change: Change, replaces: bool) -> None:
         """Write and publish a change of the chunks in scope.
@@ -200,10 +202,10 @@ class Warehouse:
         if CHUNK not in rows.columns:
             rows = self._distributed(table, rows).sortWithinPartitions(*levels, table.time_column)
         rows.write.partitionBy(*levels).parquet(self.storage.resolve(folder))
-        names = [name for name in self.storage.names_in(folder) if name.startswith(f"{CHUNK}=")]
         # NumPy reads the dates before year 1 and after year 9999 too, on which a chunk may start.
-        starts = {name: int(np.datetime64(name.removeprefix(f"{CHUNK}="), "D").astype(int)) for name in names}
-        return [Chunk(f"{folder}/{name}", day, day + self._chunk_length(table) - 1) for name, day in starts.items()]
+        paths = self.storage.matches(f"{folder}/{CHUNK}=*")
+        starts = {path: int(np.datetime64(path.rpartition("=")[2], "D").astype(int)) for path in paths}
+        return [Chunk(path, day, day + self._chunk_length(table) - 1) for path, day in starts.items()]
 
     def _distributed(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the folder columns, and give each task an even share of rows that go to few folders.
