@@ -1,0 +1,32 @@
+"""A join that stays even when a few keys hold most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 20_000
+MIN_ROWS_PER_SALT = 100
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``, dealing the rows of each hot key over as many salts as it needs.
+
+    A key is hot if it holds more than one in `MAX_HOT_KEYS` of the rows. There cannot be more hot keys than
+    that, which bounds the only broadcast. Their lookup rows are repeated for each salt.
+
+    Args:
+        spread: A column of ``rows`` that varies within a key.
+        how: An inner, left, semi or anti join.
+        sizes: The keys with their ``count`` of rows, where that is known already.
+    """
+    on = list(on)
+    sizes = rows.groupBy(*on).count() if sizes is None else sizes
+    share = sizes.select(F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(MIN_ROWS_PER_SALT))).scalar()
+    hot = F.broadcast(sizes.select(*on, F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1"))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    repeated = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
