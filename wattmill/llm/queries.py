@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.llm import bpe, pii, pitman_yor
 from wattmill.llm.corpus import read_documents
 from wattmill.llm.exact_dedup import exact_copies
+from wattmill.llm.jaccard_join import similarity_classes
 from wattmill.llm.license_scan import scan_licenses
+from wattmill.llm.packing import best_fit
+from wattmill.llm.pieces import token_pieces
 from wattmill.llm.quality import assess
 from wattmill.llm.secret_rules import BASE_PARTS
 from wattmill.llm.secret_scan import find_secrets
@@ -26,6 +30,28 @@ WINDOW best AS (PARTITION BY content ORDER BY n_chars DESC, doc_id)
 """
 
 
+def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, the number and digest of its byte-level BPE ids, and the digest of what they decode to."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode(read_documents(spark, location), ranks).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("bigint"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        }
+    )
+    return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, the counts and digest of the fixed patterns' matches, and all spans with those of the model."""
+    return _span_report(pii.find_personal_data(read_documents(spark, location)), list(pii.PATTERNS))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, its class and number of links at a Jaccard similarity of 0.8 over five-word n-grams."""
+    return similarity_classes(read_documents(spark, location)).drop("row_key")
+
+
 def licenses(spark: SparkSession, location: str) -> DataFrame:
     """Per document, where the plain licence phrases stand, and the labels of those and of the signature rules."""
     starts = F.col("phrases.start").cast("array<bigint>")
@@ -47,12 +73,42 @@ def secrets(spark: SparkSession, location: str) -> DataFrame:
     return _span_report(find_secrets(read_documents(spark, location)), [part.kind for part in BASE_PARTS])
 
 
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, its log probability under a model learnt from six sevenths of them; the rest is held out.
+
+    A document without an id is not held out.
+    """
+    docs = read_documents(spark, location)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = pitman_yor.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Per document, its measures, the boilerplate it would lose, and whether it is kept."""
     verdicts = assess(read_documents(spark, location))
     return verdicts.withColumn("n_boilerplate_lines", F.size("boilerplate_lines")).drop("boilerplate_lines", "row_key")
 
 
+def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
+    """The `packing_report` of all documents."""
+    return packing_report(read_documents(spark, location))
+
+
+def packing_report(docs: DataFrame) -> DataFrame:
+    """Per piece of a document, the checksum of its ids and its place in a sequence of 2,048 tokens."""
+    return best_fit(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Per document, the one that stands for all texts equal to it apart from white space."""
     return exact_copies(read_documents(spark, location)).drop("row_key")

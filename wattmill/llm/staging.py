@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.session import scratch_path
 
+# Some staged rows are megabytes wide. Parquet must weigh its row groups from the first row on to keep them small.
+_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 * 2**20), "parquet.page.size.row.check.min": "1"}
+
 
 def stage(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write rows to a new folder, in the scratch space or ``within`` a folder, and return them as read back."""
     folder = _new_folder(rows.sparkSession, within)
-    rows.write.parquet(folder, compression="zstd")
+    rows.write.options(**_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -24,7 +27,7 @@ def stage_bucketed(rows: DataFrame, key: str, buckets: int, within: str | None =
     """
     spark, name = rows.sparkSession, f"wattmill_staged_{uuid.uuid4().hex}"
     writer = rows.write.format("parquet").bucketBy(buckets, key)
-    writer.saveAsTable(name, path=_new_folder(spark, within), compression="zstd")
+    writer.saveAsTable(name, path=_new_folder(spark, within), **_OPTIONS)
     try:
         return spark.table(name)
     finally:
