@@ -98,7 +98,9 @@ def _range_of(key: Column, splitters: list[str]) -> Column:
 
 def _runs(ranged: DataFrame) -> DataFrame:
     """Sort each range and number its runs of equal contents. Only a range's first and last row keep their content."""
-    order = Window.partitionBy("range").orderBy("content", F.desc("n_chars"), F.asc_nulls_last("doc_id"), "row_key")
+    like_splitters = F.substring("content", 1, SPLITTER_BYTES), "text_sha256"
+    best_first = F.desc("n_chars"), F.asc_nulls_last("doc_id"), "row_key"
+    order = Window.partitionBy("range").orderBy(*like_splitters, "content", *best_first)
     previous, is_last = F.lag("content").over(order), F.lead("range").over(order).isNull()
     opens_run = ~previous.eqNullSafe(F.col("content"))
     compared = ranged.withColumns({"opens_run": opens_run, "at_edge": previous.isNull() | is_last})
