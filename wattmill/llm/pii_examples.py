@@ -62,7 +62,7 @@ _PUNCTUATION = ("", "", "", "", "", "", ",", ".", "!!", "***")
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
     """Sentences, each with its spans of kind, start and end. Two in five hold only a look-alike."""
     chance = random.Random(seed)
-    kinds = [kind for kind in FORMS if kind]
+    kinds = [kind for kind, groups in FORMS.items() if kind for _ in groups]
 
     def word() -> str:
         return "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))

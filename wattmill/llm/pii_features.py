@@ -20,13 +20,14 @@ GIVEN_NAMES = (
     " Jane Javier Jean Jennifer John José Juan Julia Katrin Klaus Laura Linda Lucía Lukas Maria Marie Mary Michael"
     " Miguel Mohammed Olivia Paul Peter Pierre Priya Robert Sarah Sophie Stefan Susan Thomas William Yuki"
 ).split()
+TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Sr Sra Señor Señora".split()
 STREET_TYPES = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court rue avenue Calle Avenida".split()
 STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "gasse", "allee")
 MONTHS = "January February March April May June July August September October November December".split()
 
 _CLASSES = {
     word.lower(): word_class
-    for word_class, words in (("Given", GIVEN_NAMES), ("Street", STREET_TYPES), ("Month", MONTHS))
+    for word_class, words in (("Given", GIVEN_NAMES), ("Title", TITLES), ("Street", STREET_TYPES), ("Month", MONTHS))
     for word in words
 } | {"at": "at", "dot": "dot"}
 _TOKEN = re.compile(r"\w+|\S")
@@ -60,8 +61,8 @@ def candidate_segments(line: str, taken: Sequence[tuple[int, int]] = ()) -> Iter
         opening = [
             f"first={shapes[first]}",
             f"left={shapes[first - 1]}{gaps[first]}",
-            f"lead={lead}",
-            f"lead={lead} {shapes[first][0]}",
+            f"lead={_CLASSES.get(lead, lead)}",
+            f"lead={_CLASSES.get(lead, lead)} {shapes[first][0]}",
             *(f"cue={word}" for word in sorted({words[first - back] for back in range(1, 5)}) if word.isalpha()),
         ]
         shape, n_digits, last_trigger = "", 0, None
