@@ -32,6 +32,7 @@ class Layout:
     texts: dict[str, str] = field(default_factory=dict)
     numbers: dict[str, str] = field(default_factory=dict)
     others: list[str] = field(default_factory=list)
+    ignored: list[str] = field(default_factory=list)
     slots: str | None = None
     code: list[str] = field(default_factory=list)
     asset_type: str | None = None
@@ -287,9 +288,9 @@ def table_violations(file: File, feed: str, areas: set[str]) -> list[tuple[str,
     return found
 
 
-def judge(file: File, feed: str, areas: set[str]) -> File:
+def judge(file: File, feed: str, areas: set[str], layouts: dict[str, Layout] = LAYOUTS) -> File:
     """Fill in the file's findings, reading it as the given feed."""
-    file.fault = _read(file, feed) or _type(file, feed) or _validate(file.rows, LAYOUTS[feed])
+    file.fault = _read(file, feed, layouts) or _type(file, feed) or _validate(file.rows, layouts[feed])
     if not file.fault and (rules := {rule for rule, _ in table_violations(file, feed, areas)}):
         file.load_fault = "unknown_area" if "unknown_area" in rules else "constraint"
     return file
@@ -359,7 +360,7 @@ def _decode(payload: bytes, feed: str) -> tuple[str, str]:
     return encoding, payload.decode(encoding, "replace").replace("\N{BYTE ORDER MARK}", "")
 
 
-def _read(file: File, feed: str) -> str | None:
+def _read(file: File, feed: str, layouts: dict[str, Layout]) -> str | None:
     if feed == "reserve" and zipfile.is_zipfile(io.BytesIO(file.body)):
         with zipfile.ZipFile(io.BytesIO(file.body)) as bundle:
             members = [(entry.filename, *_decode(bundle.read(entry), feed)) for entry in bundle.infolist()]
@@ -377,8 +378,8 @@ def _read(file: File, feed: str) -> str | None:
 
     layout = LAYOUTS[feed]
     file.headers = [unicodedata.normalize("NFKC", cell).strip().strip('"') for cell in records[0][0]]
-    slots = slot_headers(file, layout)
-    if sorted(file.headers) != sorted({*layout.expected, *slots}) or (layout.slots and not slots):
+    slots, ignored = slot_headers(file, layout), {*layouts[feed].ignored} & {*file.headers}
+    if sorted(file.headers) != sorted({*layout.expected, *slots, *ignored}) or (layout.slots and not slots):
         return "drift"
     if any(is_broken or len(cells) > len(file.headers) for cells, is_broken in records[1:]):
         return "malformed"

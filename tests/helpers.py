@@ -40,6 +40,12 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(result: DataFrame) -> int:
+    """Run a result that is a plain scan, and tell how many files Spark opened for it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 import zipfile
 from datetime import UTC, date, datetime, timedelta
@@ -142,6 +143,14 @@ def download(file_id: int, source: str, content: bytes | list[list] | None = Non
     } | columns
 
 
+def land(folder: Path, row: dict) -> None:
+    """Write a download into a landing folder, modified at its fetch time."""
+    path = folder / row["raw_relpath"]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(row["body"])
+    os.utime(path, (row["fetched_at"].timestamp(),) * 2)
+
+
 def awkward_downloads(seed: int = 5, per_feed: int = 70) -> list[dict]:
     """Files of all feeds with random damage, corrections, repeats and tied fetch times."""
     rng, rows = random.Random(seed), []

@@ -4,14 +4,12 @@ import json
 
 import pytest
 
-from tests.samples import download
+from tests.samples import download, land
 from wattmill.cli import EXIT_REJECTED_FILES, REPORTS, main
-
-
-def land(folder, row):
-    path = folder / row["raw_relpath"]
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(row["body"])
+from wattmill.declarations import feed_to_json
+from wattmill.schema import LOAD_LOG, SOURCE_SNAPSHOT
+from wattmill.sources.tables import Tables
+from wattmill.trials.loads import INTERTIE_PLAN
 
 
 def exported(folder):
@@ -43,7 +41,8 @@ def test_from_landing_folder_to_export(tmp_path, capsys):
     ] == ["2024-03-31T23:30:00", "2024-03-31T23:00:00"]
 
     land(tmp_path / "landing", download(3, "reserve"))
-    assert run("watch --landing {0}/landing --warehouse {0}/warehouse --checkpoint {0}/checkpoint") == 0
+    assert run("watch --landing {0}/landing --warehouse {0}/warehouse") == EXIT_REJECTED_FILES
+    assert run("watch --landing {0}/landing --warehouse {0}/warehouse") == 0
     assert run(
         "replay --warehouse {0}/warehouse --into {0}/rebuilt --as-of 2999-01-01T00:00+09:00"
     ) == EXIT_REJECTED_FILES
@@ -88,6 +87,38 @@ def test_a_filter_that_a_feed_lacks_is_ignored_with_a_warning(typical, tmp_path,
     assert "--area is ignored" in caplog.text
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_query_shows_as_many_rows_as_its_limit(typical, capsys):
+    assert main(f"query spot --tables {typical} --limit 2000".split()) == 0
+    assert capsys.readouterr().out.count("\n|2024-") == 2000
+
+
+def test_a_registered_feed_is_known_to_later_commands(spark, tmp_path, capsys):
+    def run(command):
+        return main(f"{command} --warehouse {{0}}/warehouse".format(tmp_path).split())
+
+    land(tmp_path / "landing", download(1, "intertie", raw_relpath="intertie_plan/2024-03-31/plan.csv"))
+    land(tmp_path / "landing", download(2, "trunk", b""))
+    (tmp_path / "plan.json").write_text(feed_to_json(INTERTIE_PLAN), encoding="utf-8")
+    assert run("register {0}/plan.json") == 0
+    assert run("ingest --landing {0}/landing --mode daily --date 2024-03-31 --strict") == EXIT_REJECTED_FILES
+    assert "unreadable: trunk/2024-03-31/trunk.csv (2024-03-31)" in capsys.readouterr().out
+    log = Tables(spark, f"{tmp_path}/warehouse").read(LOAD_LOG).collect()
+    assert sorted((row.outcome, row.snapshot_id is None) for row in log) == [("failed", True), ("loaded", False)]
+
+    def counts():
+        tables = Tables(spark, f"{tmp_path}/warehouse")
+        return [tables.read(table).count() for table in (INTERTIE_PLAN.table, SOURCE_SNAPSHOT)]
+
+    assert run("expire --as-of 2025-01-01 --snapshots-days 10") == 0
+    assert counts() == [3, 1]
+    assert REPORTS["snapshot_usage"](spark, f"{tmp_path}/warehouse").first().n_facts == 3
+    references = REPORTS["orphan_keys"](spark, f"{tmp_path}/warehouse").where("n_checked > 0")
+    assert [(row.table_name, row.n_orphans) for row in references.collect()] == [("fact_intertie_plan", 0)]
+    assert run("expire --as-of 2025-01-01 --snapshots-days 10 --facts-days 10") == 0
+    assert counts() == [0, 0]
+
+
 def test_reports_are_offered_by_name():
     assert {"generation_mix", "flow_tracing", "clean_numerics"} <= REPORTS.keys()
     assert "area_prices" not in REPORTS

@@ -1,22 +1,38 @@
 """The physical plans keep the properties that large inputs depend on."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as model
 from tests.helpers import executed_plan, rows_of
+from wattmill.feeds import INTRADAY, SPOT, TRUNK
 from wattmill.operators.normalize import long_rows
-from wattmill.reports import file_quality, generation, grid, lineage, markets, saved_queries, warehouse_quality
-from wattmill.sources.landing import accepted_files
+from wattmill.operators.star import fact_rows
+from wattmill.plans.archive import archive_downloads
+from wattmill.reports import areas, file_quality, generation, grid, lineage, markets, saved_queries, warehouse_quality
+from wattmill.schema import ARCHIVED_BYTES, DIM_ASSET, DIM_MARKET
+from wattmill.sources.landing import accepted_files, logged_downloads, typed_files
+from wattmill.sources.tables import Tables
+from wattmill.sources.warehouse import Warehouse
 from wattmill.trials import loads
 
 
+@pytest.fixture(scope="module")
+def as_if_large(spark):
+    """A session that broadcasts nothing by itself, so that small tables hide no shuffle."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
+
+
 @pytest.mark.parametrize("report", [loads.ingest_dry_run, file_quality.quality_gate, file_quality.time_gaps])
 def test_files_are_judged_with_one_shuffle_and_one_pass_through_python(spark, typical, report):
     plan = executed_plan(report(spark, typical))
     assert (plan.count("Exchange "), plan.count("EvalPython")) == (1, 1)
 
 
-@pytest.mark.parametrize("report", [file_quality.duplicate_keys, file_quality.table_constraints, lineage.merge_preview])
+@pytest.mark.parametrize("report", [file_quality.duplicate_keys, file_quality.table_constraints])
 def test_filters_on_a_verdict_do_not_parse_files_again(spark, typical, report):
     assert executed_plan(report(spark, typical)).count("EvalPython") == 1
 
@@ -58,3 +74,47 @@ def test_facts_meet_prices_and_demand_without_being_shuffled(spark, typical, rep
     plan = executed_plan(report(spark, typical))
     assert plan.count("Exchange hashpartitioning") == 1
     assert not any(join in plan for join in ("SortMergeJoin", "NestedLoop", "Cartesian"))
+
+
+def test_readings_meet_their_episodes_without_being_shuffled(as_if_large, typical):
+    lines = executed_plan(areas.tight_reserve_episodes(as_if_large, typical)).splitlines()
+    assert not any("Exchange hashpartitioning" in line and "date#" in line for line in lines)
+    assert not any("fact_reserve" in line for line in lines)
+
+
+def test_price_zones_read_the_prices_once_and_join_nothing(as_if_large, typical):
+    plan = executed_plan(markets.price_zones(as_if_large, typical))
+    assert (plan.count("fact_spot"), plan.count("Join")) == (1, 0)
+
+
+def test_a_preview_reads_only_the_days_that_the_files_touch(as_if_large, typical):
+    scans = [line for line in executed_plan(lineage.merge_preview(as_if_large, typical)).splitlines() if "/fact_" in line]
+    assert len(scans) == 6
+    assert all("GreaterThanOrEqual(market_ts_jst" in scan and "LessThan(market_ts_jst" in scan for scan in scans)
+
+
+def test_ids_are_joined_before_slots_become_rows(as_if_large, typical):
+    tables = Tables(as_if_large, typical)
+    files = accepted_files(as_if_large, typical, (TRUNK,)).withColumn("snapshot_id", F.lit(1))
+    plan = executed_plan(fact_rows(files, TRUNK, tables.areas(), tables.read(DIM_MARKET), tables.read(DIM_ASSET)))
+    assert plan.index("posexplode(values") < plan.index("Join")
+
+
+def test_only_the_business_day_of_an_annual_file_leaves_python(spark, typical):
+    files = typed_files(spark, typical, (SPOT, INTRADAY)).where(F.isnull("fault"))
+    sizes = rows_of(files.select(F.size("cells"), F.size(F.array_compact("cells")), F.size("records")))
+    assert all(n_sent == n_taken for _, n_sent, n_taken in sizes)
+    assert any(n_sent < n_held for n_held, n_sent, _ in sizes)
+
+
+def test_archived_bodies_are_shuffled_and_sorted_once(as_if_large, awkward, tmp_path):
+    plans = {}
+
+    class Observed(Warehouse):
+        def _write(self, table, rows):
+            plans[table] = executed_plan(rows)
+            return []
+
+    archive_downloads(logged_downloads(as_if_large, awkward), Observed(as_if_large, str(tmp_path)))
+    above_bodies = plans[ARCHIVED_BYTES].partition("raw_files.parquet")[0]
+    assert (above_bodies.count("Exchange "), above_bodies.count("- Sort "), above_bodies.count("sha2(")) == (1, 1, 0)

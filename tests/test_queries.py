@@ -2,15 +2,16 @@
 
 import csv
 import json
+import re
 from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, executed_plan, rows_of
 from wattmill import queries
 from wattmill.cli import FEED_QUERIES
 from wattmill.plans.setup import import_tables
-from wattmill.schema import FACTS, TS
+from wattmill.schema import TS
 from wattmill.sources import exports
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ def plain(spark, awkward):
 
 @pytest.fixture(scope="module")
 def chunked(spark, plain, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("chunked")), {fact.name: 1 for fact in FACTS})
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("chunked")))
     import_tables(warehouse, plain)
     return warehouse.tables()
 
@@ -43,9 +44,10 @@ def test_chunks_do_not_change_an_answer(plain, chunked, feed, arguments):
     assert_same_rows(query(chunked, **arguments), rows_of(query(plain, **arguments)), ordered=True)
 
 
-def test_the_newest_rows_come_from_the_newest_chunk_alone(chunked):
-    folders = {path.rsplit("/", 1)[0] for path in queries.trunk_flow(chunked, limit=1).inputFiles()}
-    assert len([folder for folder in folders if "/fact_trunk/" in folder]) == 1
+def test_the_newest_rows_come_from_the_newest_day_alone(chunked):
+    newest = queries.trunk_flow(chunked, limit=1)
+    pruning = re.search(r"PartitionFilters: \[[^]]*>= ([\d-]+)", executed_plan(newest))
+    assert pruning[1] == str(rows_of(newest)[0][0].date())
 
 
 def test_both_bounds_are_inclusive(spark, typical):

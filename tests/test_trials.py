@@ -3,6 +3,7 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import cache, partial
 
@@ -11,7 +12,7 @@ import pytest
 from tests import brute_force as model
 from tests.helpers import assert_same_rows, rows_of
 from wattmill.session import run_together
-from wattmill.trials import drills, loads, merges, streams, upkeep
+from wattmill.trials import drills, feed_changes, loads, merges, streams, upkeep, watching
 
 pytestmark = pytest.mark.writes
 
@@ -43,6 +44,9 @@ IN_TEST_ORDER = (
     upkeep.init_warehouse,
     upkeep.partitioned_fact_sink,
     upkeep.apply_retention,
+    watching.watch_landing_folder,
+    feed_changes.reprocess_quarantine,
+    feed_changes.register_feed,
 )
 PARENTS = ("source_snapshot", "dim_area", "dim_market", "dim_asset")
 FACT_TABLES = tuple(f"fact_{source}" for source in model.LAYOUTS)
@@ -272,15 +276,14 @@ def test_markets(trial, awkward):
     assert len({row[0] for row in markets.values()} - {None}) == 3
 
 
-def test_every_accepted_version_gets_ids(trial, location):
-    last_fetches = {version_key(file): file for file in model.accepted(location)}.values()
+def test_every_accepted_row_gets_ids(trial, location):
     expected = []
-    for file in last_fetches:
+    for file in model.accepted(location):
         has_ids = file.source_name in ("spot", "intraday"), "asset_code" in file.rows[0], "area_name" in file.rows[0]
         expected += [(f"fact_{file.source_name}", row["market_ts_jst"], file.file_id, *has_ids) for row in file.rows]
     keyed = rows_of(trial(merges.resolve_fact_keys, location))
     assert_same_rows([(*row[:3], *(value is not None for value in row[4:])) for row in keyed], expected)
-    assert len({row[3] for row in keyed} - {None}) == len(last_fetches)
+    assert len({row[3] for row in keyed} - {None}) == len({*map(version_key, model.accepted(location))})
 
 
 def test_changes_to_the_fact_tables_are_marked(spark, location):
@@ -338,3 +341,63 @@ def test_retention(trial, location):
     is_cited = Counter(row["snapshot_id"] in cited for row in snapshots if row["biz_date"] < cutoff.date())
     expected.append(("source_snapshot", is_cited[False], len(snapshots) - is_cited[False], is_cited[True]))
     assert_same_rows(rows_of(trial(upkeep.apply_retention, location)), expected)
+
+
+def winning_rows(location, loaded):
+    return Counter(row["file_id"] for source in model.LAYOUTS for row in merged(location, source, loaded).values())
+
+
+def test_a_watched_folder(trial, location):
+    second_wave = datetime(2024, 4, 9, tzinfo=UTC)
+    landed = {(1 + (file.fetched_at >= second_wave), file.raw_relpath): file for file in model.files(location)}
+    ids = {file.file_id for file in landed.values()}
+    wins = winning_rows(location, [file for file in model.accepted(location) if file.file_id in ids])
+    expected = []
+    for key, file in landed.items():
+        year = file.biz_date.year - (file.biz_date.month < 4) if file.source_name in ("spot", "intraday") else None
+        details = wins[file.file_id], not file.verdict, file.http_status, file.content_type, year
+        verdict = (file.verdict or "accepted") if "/" in file.raw_relpath else "unplaced"
+        expected.append((*key, file.sha, verdict, *details))
+    log = rows_of(trial(watching.watch_landing_folder, location))
+    assert_same_rows([(*row[:5], row[5] is not None, *row[6:]) for row in log], expected)
+
+
+def test_reprocessing(trial, location):
+    areas, expected = set(model.lookup(location, "dim_area", "area_name", "area_id")), []
+    layouts = {
+        source: replace(
+            layout,
+            ignored=["備考", "Status"],
+            bounds={name: (-200, 1_000) if bounds == (-100, 500) else bounds for name, bounds in layout.bounds.items()},
+        )
+        for source, layout in model.LAYOUTS.items()
+    }
+    mended = [model.judge(replace(f, load_fault=None), f.source_name, areas, layouts) for f in model.files(location)]
+    wins = winning_rows(location, [file for file in mended if not file.verdict])
+    for old, new in zip(model.files(location), mended, strict=True):
+        if old.verdict:
+            counts = 0 if new.verdict else len(new.rows), wins[new.file_id]
+            expected.append((old.file_id, old.source_name, old.verdict, new.verdict or "accepted", *counts))
+    assert_same_rows(trial(feed_changes.reprocess_quarantine, location), expected)
+
+
+def test_a_registered_feed(trial, location):
+    cutoff, plan_cutoff = datetime(2024, 4, 1), date(2034, 2, 28)
+    plans = [model.judge(copy(f), "intertie", set()) for f in model.files(location) if f.source_name == "intertie_plan"]
+    versions = {file.file_id: version_key(file) for file in plans if not file.verdict}
+    planned = model.merged_facts({}, "intertie_plan", [file for file in plans if not file.verdict]).values()
+    facts = {source: model.table(location, f"fact_{source}") for source in model.LAYOUTS}
+    ids = {key: key for key in versions.values()} | {k: row["snapshot_id"] for k, row in stored_snapshots(location).items()}
+    facts["intertie_plan"] = [row | {"snapshot_id": ids[versions[row["file_id"]]]} for row in planned]
+    kept = {source: [row["snapshot_id"] for row in rows if row["market_ts_jst"] >= cutoff] for source, rows in facts.items()}
+    cited = {snapshot for snapshots in kept.values() for snapshot in snapshots}
+    ages = {row["snapshot_id"]: (key[0], key[1] < cutoff.date()) for key, row in stored_snapshots(location).items()}
+    ages |= {ids[key]: (key[0], key[1] < plan_cutoff) for key in versions.values()}
+    left = {snapshot: age for snapshot, age in ages.items() if snapshot in cited or not age[1]}
+    counts = Counter(left.values())
+    expected = [
+        (source, len(facts[source]) - len(rows), len(rows), sum(snapshot not in left for snapshot in rows))
+        + (counts[source, False] + counts[source, True], counts[source, True])
+        for source, rows in kept.items()
+    ]
+    assert_same_rows(trial(feed_changes.register_feed, location), expected)

@@ -1,5 +1,6 @@
 """Publishing, pruning, conflicts between writers, generated ids and set-up."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -8,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, executed_plan, files_read, rows_of
 from wattmill.operators.frames import constant_rows
 from wattmill.operators.merge import with_generated_ids
 from wattmill.plans.setup import import_tables, initialize, scratch_copy
 from wattmill.reports.warehouse_quality import stored_constraints
 from wattmill.schema import DIM_AREA, FACT_TRUNK, STAR_SCHEMA, Table
 from wattmill.sources.storage import Storage, scratch_folder
-from wattmill.sources.tables import Tables, day_number
+from wattmill.sources.tables import DAY, Tables, day_number
 from wattmill.sources.warehouse import Warehouse
 
 NOTES = Table(
@@ -44,33 +45,35 @@ def bare(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "bare"))
 
 
-def test_a_merge_rewrites_only_its_own_chunks(bare):
-    put(bare, {-1: 1, 5: 1, 15: 1})
+def test_a_merge_rewrites_only_its_own_days(bare):
+    put(bare, {-1: 1, 4: 1, 5: 1, 15: 1})
     before = bare.tables()
     put(bare, {5: 2, 6: 2})
-    assert len({*before.chunks(NOTES)} & {*bare.tables().chunks(NOTES)}) == 2
-    assert ranks_in(bare.tables()) == {-1: 1, 5: 2, 6: 2, 15: 1}
-    assert ranks_in(before) == {-1: 1, 5: 1, 15: 1}
+    assert len({*before.chunks(NOTES)} & {*bare.tables().chunks(NOTES)}) == 3
+    assert ranks_in(bare.tables()) == {-1: 1, 4: 1, 5: 2, 6: 2, 15: 1}
+    assert ranks_in(before) == {-1: 1, 4: 1, 5: 1, 15: 1}
 
 
-def test_a_range_read_opens_only_its_own_chunks(bare):
-    put(bare, {5: 1, 10: 1, 19: 1, 20: 1})
-    rows = bare.tables().read(NOTES, on_day(10), on_day(19))
-    assert rows.count() == 2
-    assert all("chunk_start=1970-01-11" in path for path in rows.inputFiles())
+def test_a_merge_computes_its_rows_once(spark, bare):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: evaluations.add(1) or number, "int")
+    days = spark.range(20).select(F.date_from_unix_date(F.col("id").cast("int")).cast("timestamp_ntz").alias("at"), "id")
+    bare.upsert(NOTES, days.select("at", counted("id").alias("rank")), range(20), order=["rank"])
+    assert evaluations.value == 20
 
 
-def test_the_chunk_length_can_change(spark, bare):
-    put(bare, {1: 1, 2: 1, 15: 1})
-    put(Warehouse(spark, bare.location, {NOTES.name: 1}), {2: 2})
-    assert sorted(chunk[1:] for chunk in bare.tables().chunks(NOTES)) == [(1, 1), (2, 2), (10, 19)]
-    put(bare, {1: 3})
-    put(bare, {2: 4})
-    assert ranks_in(bare.tables()) == {1: 3, 2: 4, 15: 1}
+def test_spark_prunes_a_range_read_and_a_callers_own_filter(bare):
+    put(bare, {5: 1, 10: 1, 19: 1})
+    put(bare, {18: 1, 20: 1})
+    rows = bare.tables().read(NOTES, on_day(10), on_day(18))
+    assert f"PartitionFilters: [isnotnull({DAY}" in executed_plan(rows)
+    assert files_read(rows) == 2
+    assert all("chunk_start=1970-01-11" in path for (path,) in rows_of(rows.select(F.input_file_name())))
+    assert files_read(bare.tables().partitioned(NOTES).where(F.dayofmonth(DAY) == 6)) == 1
 
 
-@pytest.mark.parametrize(("rival_day", "n_attempts"), [(2, 2), (25, 1)])
-def test_a_change_is_redone_only_if_a_rival_changed_the_same_chunk(spark, bare, rival_day, n_attempts):
+@pytest.mark.parametrize(("rival_day", "n_attempts"), [(2, 2), (3, 1)])
+def test_a_change_is_redone_only_if_a_rival_changed_one_of_its_days(spark, bare, rival_day, n_attempts):
     put(bare, {1: 1})
     attempts = []
 
@@ -80,12 +83,12 @@ def test_a_change_is_redone_only_if_a_rival_changed_the_same_chunk(spark, bare,
             put(Warehouse(spark, bare.location), {rival_day: 7})
         return stored.replace(1, 5, "rank")
 
-    bare.rewrite(NOTES, promote, [1])
+    bare.rewrite(NOTES, promote, [1, 2])
     assert len(attempts) == n_attempts
     assert ranks_in(bare.tables()) == {1: 5, rival_day: 7}
 
 
-def test_after_a_conflict_only_the_contested_chunk_is_written_again(spark, bare):
+def test_after_a_conflict_only_the_contested_day_is_written_again(spark, bare):
     put(bare, {1: 1, 11: 1, 21: 1})
     n_rows_read = []
 
@@ -96,7 +99,7 @@ def test_after_a_conflict_only_the_contested_chunk_is_written_again(spark, bare)
         return stored.replace(1, 5, "rank")
 
     bare.rewrite(NOTES, promote)
-    assert n_rows_read == [3, 2]
+    assert n_rows_read == [3, 1]
     assert ranks_in(bare.tables()) == {1: 5, 11: 5, 21: 5, 22: 5}
 
 
@@ -127,12 +130,26 @@ def test_an_unpublished_folder_is_retired_only_once_it_is_old(bare):
     assert bare.retired_folders(timedelta(0)) == [f"{bare.location}/{NOTES.name}/abandoned"]
 
 
-def test_expired_chunks_are_retired_but_never_deleted(bare):
+def test_an_old_folder_is_retired_only_long_after_it_was_replaced(bare):
+    def age_everything():
+        for path in Path(bare.location.removeprefix("file:")).rglob("*"):
+            os.utime(path, (1_000, 1_000))
+
+    put(bare, {1: 1})
+    (original,) = bare.tables().chunks(NOTES)
+    age_everything()
+    put(bare, {1: 2})
+    assert bare.retired_folders() == []
+    age_everything()
+    assert [f"{bare.location}/{original.path}".startswith(folder) for folder in bare.retired_folders()] == [True]
+
+
+def test_expired_days_are_retired_but_never_deleted(bare):
     put(bare, {5: 1, 12: 1, 15: 1, 25: 1})
     bare.drop_before(NOTES, 15)
     assert ranks_in(bare.tables()) == {15: 1, 25: 1}
     retired = [Path(folder.removeprefix("file:")) for folder in bare.retired_folders(timedelta(0))]
-    assert [folder.name for folder in retired] == ["chunk_start=1970-01-01", "chunk_start=1970-01-11"]
+    assert [folder.name for folder in retired] == [f"{DAY}=1970-01-06", f"{DAY}=1970-01-13"]
     assert all(folder.exists() for folder in retired)
 
 

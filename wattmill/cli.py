@@ -5,24 +5,30 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill import models, queries, reports
-from wattmill.plans.ingest import IngestResult, ingest, replay
-from wattmill.plans.retention import TEN_YEARS, Retention, expire
+from wattmill.declarations import feed_from_json
+from wattmill.feeds import FEEDS, TEN_YEARS, Retention
+from wattmill.plans.ingest import IngestResult, ingest, replay, reprocess
+from wattmill.plans.registry import register
+from wattmill.plans.retention import expire
 from wattmill.plans.setup import import_tables, initialize
+from wattmill.plans.watch import load_changes
 from wattmill.schema import RUN_MODES
 from wattmill.session import build_session
 from wattmill.sources import exports
-from wattmill.sources.landing import archived_downloads, logged_downloads, stream_landing_folder
+from wattmill.sources.landing import archived_downloads, logged_downloads
 from wattmill.sources.selection import Selection
 from wattmill.sources.storage import scratch_folder
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
-from wattmill.streaming.loading import load_continuously
+from wattmill.streaming.loading import poll
 
 logger = logging.getLogger(__name__)
 
@@ -76,30 +82,53 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Archive, validate and load landed files."""
-    selection = Selection.for_mode(
-        args.mode, sources=args.sources, day=args.date, first_date=args.start, last_date=args.end
-    )
     if not (args.warehouse or args.dry_run):
         raise ValueError("give a --warehouse, or ask for a --dry-run")
+    known = Tables(spark, args.warehouse).feeds if args.warehouse else FEEDS
+    scheduled = Selection.for_mode(
+        args.mode, sources=args.sources, day=args.date, first_date=args.start, last_date=args.end, known=known
+    )
+    selection = replace(scheduled, other_sources=args.sources == "all")
     warehouse = None if args.dry_run else initialize(Warehouse(spark, args.warehouse))
-    downloads = logged_downloads(spark, args.landing, args.mode, selection.day_folders)
+    downloads = logged_downloads(spark, args.landing, selection, args.mode, _manifest(spark, args))
     with scratch_folder(spark, "staging") as staging:
         options = {"archive": args.archive, "strict": args.strict, "dry_run": args.dry_run, "staging": staging}
-        return _summarize(ingest(downloads, warehouse, selection, **options))
+        return _summarize(ingest(downloads, warehouse, selection, keep_log=True, **options))
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the files of a landing folder as they arrive."""
+def _watch(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    """Load the files of a landing folder that are new or have been rewritten."""
     warehouse = initialize(Warehouse(spark, args.warehouse))
-    downloads = stream_landing_folder(spark, args.landing, args.files_per_batch)
-    load_continuously(downloads, warehouse, args.checkpoint, archive=True, every=args.every).awaitTermination()
+
+    def look() -> int:
+        with scratch_folder(spark, "staging") as staging:
+            options = {"manifest": _manifest(spark, args), "archive": args.archive, "strict": args.strict}
+            result = load_changes(args.landing, warehouse, staging=staging, **options)
+            return _summarize(result) if result else 0
+
+    return poll(warehouse, look, args.every).awaitTermination() if args.every else look()
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a feed to a warehouse, or mend the rules of one."""
+    feed = feed_from_json(args.declaration.read_text(encoding="utf-8"))
+    register(feed, initialize(Warehouse(spark, args.warehouse)))
+
+
+def _reprocess(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Judge the quarantined files again by the registered feeds, and load those that now pass."""
+    with scratch_folder(spark, "staging") as staging:
+        return _summarize(reprocess(Warehouse(spark, args.warehouse), staging=staging))
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the facts from a warehouse's archive, as they were known at an instant."""
-    downloads = archived_downloads(Tables(spark, args.warehouse))
+    original, rebuilt = Tables(spark, args.warehouse), initialize(Warehouse(spark, args.into))
+    for feed in original.feeds:
+        if feed not in FEEDS:
+            register(feed, rebuilt)
     with scratch_folder(spark, "staging") as staging:
-        return _summarize(replay(downloads, initialize(Warehouse(spark, args.into)), args.as_of, staging=staging))
+        return _summarize(replay(archived_downloads(original), rebuilt, args.as_of, has_repeats=False, staging=staging))
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,10 +166,18 @@ def _parameter(report: Callable, setting: str) -> tuple[str, object]:
     return name, readers[type(defaults[name])](text)
 
 
+def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.manifest) if args.manifest else None
+
+
 def _summarize(result: IngestResult) -> int:
-    counts = sorted(result.log.groupBy("source_name", "outcome", "fault").count().fillna("").collect())
+    """Count the files by outcome, and name each rejected one that is not in the quarantine."""
+    counts = sorted(result.files.groupBy("source_name", "outcome", "fault").count().fillna("").collect())
     for source, outcome, fault, n_files in counts:
         print(f"{source:<12} {outcome:<12} {fault:<14} {n_files:>8}")
+    left_behind = result.files.where("outcome IN ('failed', 'reported')").select("fault", "biz_date", "raw_relpath")
+    for fault, day, path in left_behind.orderBy("raw_relpath").toLocalIterator():
+        print(f"{fault}: {path} ({day or 'no business date'})")
     return EXIT_REJECTED_FILES if any(row.fault for row in counts) else 0
 
 
@@ -148,7 +185,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         exports.export(rows, args.output, args.format)
     else:
-        rows.show(queries.DEFAULT_LIMIT, truncate=False)
+        rows.show(args.limit, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -172,15 +209,23 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--date", type=date.fromisoformat, help="the business date, in place of today or yesterday")
     load.add_argument("--from", dest="start", type=date.fromisoformat, help="first business date of a backfill")
     load.add_argument("--to", dest="end", type=date.fromisoformat, help="last business date of a backfill")
-    load.add_argument("--archive", action=argparse.BooleanOptionalAction, default=True, help="keep the raw bytes")
-    load.add_argument("--strict", action="store_true", help="end a source's day at its first bad file")
     load.add_argument("--dry-run", action="store_true", help="only validate")
 
     watch = command(_watch)
-    for name in ("--landing", "--warehouse", "--checkpoint"):
+    for name in ("--landing", "--warehouse"):
         watch.add_argument(name, required=True)
     watch.add_argument("--every", help="such as '1 minute'; by default, load what has arrived and stop")
-    watch.add_argument("--files-per-batch", type=int, default=10_000)
+
+    for loader in (load, watch):
+        loader.add_argument("--manifest", help="a Parquet table of fetch details for the paths of a landing folder")
+        loader.add_argument("--archive", action=argparse.BooleanOptionalAction, default=True, help="keep the raw bytes")
+        loader.add_argument("--strict", action="store_true", help="end a source's day at its first bad file")
+
+    declare = command(_register)
+    declare.add_argument("declaration", type=Path, help="a JSON file")
+    declare.add_argument("--warehouse", required=True)
+
+    command(_reprocess).add_argument("--warehouse", required=True)
 
     rebuild = command(_replay)
     rebuild.add_argument("--warehouse", required=True, help="whose archive is read")
@@ -192,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     retain.add_argument("--as-of", required=True, type=date.fromisoformat)
     for name in ("--raw-days", "--snapshots-days", "--facts-days"):
         retain.add_argument(name, type=int, default=TEN_YEARS)
-    retain.add_argument("--min-age-days", type=int, default=7, help="do not list folders written more recently")
+    retain.add_argument("--min-age-days", type=int, default=7, help="do not list folders used more recently")
 
     query = command(_query)
     query.add_argument("feed", choices=FEED_QUERIES)
@@ -205,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command(_report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
     report.add_argument("--set", dest="settings", action="append", default=[], metavar="PARAMETER=VALUE")
+    report.add_argument("--limit", type=int, default=queries.DEFAULT_LIMIT, help="rows to show; an export has all")
 
     for reader in (query, report):
         reader.add_argument("--tables", required=True, help="a warehouse, or a folder of <table>.parquet files")

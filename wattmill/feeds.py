@@ -1,7 +1,7 @@
 """Declarations of the feeds: how each file is laid out, which rules it must meet, and where it loads.
 
 A declaration is all that a feed needs. Reading, typing, validation and loading are driven by it, so
-a new feed is a new `Feed` passed to the same jobs.
+a new feed is a new `Feed`, registered once with the warehouse.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +12,8 @@ from typing import NamedTuple
 from wattmill import schema
 from wattmill.geography import MARKET_AREAS
 
+TEN_YEARS = 3_650
+
 
 class Role(Enum):
     """What the cells under a header mean."""
@@ -57,6 +59,19 @@ class AssetKind:
     has_ends: bool = False
 
 
+@dataclass(frozen=True)
+class Retention:
+    """For how many days each kind of data is kept."""
+
+    raw_days: int = TEN_YEARS
+    snapshots_days: int = TEN_YEARS
+    facts_days: int = TEN_YEARS
+
+    def __post_init__(self) -> None:
+        if min(self.raw_days, self.snapshots_days, self.facts_days) < 0:
+            raise ValueError("a retention period cannot be negative")
+
+
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Feed:
     """One kind of downloaded file.
@@ -66,6 +81,7 @@ class Feed:
         long_name: A name with the publisher in it, accepted for landing folders and in lists of sources.
         table: The fact table it loads into.
         headers: The headers every file must have, in any order.
+        ignored_headers: Further headers that a file may have. Their cells are not read.
         slot_pattern: Regular expression for further headers that are times of day. A file needs at
             least one, and each is a value column.
         series_field: The field that tells the file's series apart. A feed without one has a single
@@ -79,6 +95,7 @@ class Feed:
         has_banner: Whether the first line is a note rather than the headers.
         is_annual: Whether a file holds a fiscal year, of which only the business date is taken.
         notes_biz_date: Whether the business date is added to a snapshot's metadata.
+        retention: How long its data is kept, if not for as long as that of all other feeds.
         page_url: Where the files are published, for the audit trail.
         fetch_mode: How they are downloaded, for the audit trail.
     """
@@ -87,6 +104,7 @@ class Feed:
     long_name: str | None = None
     table: schema.Fact
     headers: tuple[Header, ...]
+    ignored_headers: tuple[str, ...] = ()
     slot_pattern: str | None = None
     series_field: str | None = None
     series_parts: tuple[str, ...] = ()
@@ -100,6 +118,7 @@ class Feed:
     has_banner: bool = False
     is_annual: bool = False
     notes_biz_date: bool = False
+    retention: Retention | None = None
     page_url: str = ""
     fetch_mode: str = "http"
 

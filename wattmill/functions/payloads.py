@@ -14,6 +14,7 @@ import unicodedata
 import zipfile
 import zlib
 from collections.abc import Callable
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -41,7 +42,7 @@ _ORIGIN_FIELDS = {
 _TEXT_TYPE = pa.struct(_ORIGIN_FIELDS | {"text": pa.string()})
 _CELLS_TYPE = pa.struct(
     _ORIGIN_FIELDS
-    | {"headers": pa.list_(pa.string()), "cells": pa.list_(pa.list_(pa.string())), "has_bad_quote": pa.bool_()}
+    | {"headers": pa.list_(pa.string()), "cells": pa.list_(pa.list_(pa.string())), "is_malformed": pa.bool_()}
 )
 
 
@@ -53,23 +54,36 @@ def payload_text(body: Column, encoding: Column, member_hint: Column, has_banner
     return _per_file(_open, _TEXT_TYPE)(body, encoding, member_hint, has_banner)
 
 
-def payload_cells(body: Column, encoding: Column, member_hint: Column, has_banner: Column) -> Column:
+def payload_cells(
+    body: Column, encoding: Column, member_hint: Column, has_banner: Column, header: Column, wanted: Column
+) -> Column:
     """Like `payload_text`, with the cleaned ``headers`` and each data record's ``cells`` for the text.
 
-    ``headers`` is null if there is no record, and ``cells`` is null if ``has_bad_quote``.
+    ``headers`` is null if there is no record, and ``cells`` is null if quoting is broken. If ``header`` is given, a
+    record whose cell under it is not ``wanted`` stays in Python, and only a null keeps its place.
     """
-    return _per_file(_open_and_split, _CELLS_TYPE)(body, encoding, member_hint, has_banner)
+    return _per_file(_open_and_split, _CELLS_TYPE)(body, encoding, member_hint, has_banner, header, wanted)
 
 
 def _per_file(read: Callable[..., dict], result_type: pa.StructType) -> Callable[..., Column]:
     def read_payloads(*columns: pa.Array) -> pa.Array:
-        # Each file goes into Arrow at once, so only one file's cells are Python objects at a time.
-        files = zip(*columns, strict=True)
-        return pa.concat_arrays([pa.array([read(*(value.as_py() for value in file))], result_type) for file in files])
+        files, results = ([value.as_py() for value in file] for file in zip(*columns, strict=True)), []
+        # Neighbours with equal bytes are read once. Each goes into Arrow at once, so few cells are Python objects.
+        for arguments, alike in groupby(files, lambda file: file[:4]):
+            payload = read(*arguments)
+            results += [pa.array([_narrowed(payload, *file[4:])], result_type) for file in alike]
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(read_payloads, from_arrow_type(result_type))
 
 
+def _narrowed(payload: dict, header: str | None = None, wanted: str | None = None) -> dict:
+    if "cells" not in payload or header not in payload["headers"]:
+        return payload
+    at = payload["headers"].index(header)
+    return payload | {"cells": [record if record[at : at + 1] == [wanted] else None for record in payload["cells"]]}
+
+
 def _open(body: bytes, encoding: str | None, member_hint: str | None, has_banner: bool | None) -> dict:
     payload = _find_member(body, encoding, member_hint) if member_hint else _decode(body, encoding)
     if has_banner and "text" in payload:
@@ -124,7 +138,7 @@ def _split(text: str) -> dict:
     try:
         records = list(filter(None, csv.reader(lines, strict=True)))
     except csv.Error:
-        return {"headers": headers, "has_bad_quote": True}
+        return {"headers": headers, "is_malformed": True}
     if n_masked:
         records = [[cell.replace(_BOM, "\r") for cell in record] for record in records]
-    return {"headers": headers, "cells": records, "has_bad_quote": False}
+    return {"headers": headers, "cells": records, "is_malformed": max(map(len, records), default=0) > len(headers)}

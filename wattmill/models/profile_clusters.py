@@ -1,5 +1,7 @@
 """Typical daily operating patterns of generating units, such as base load, solar or evening peaking."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -13,7 +15,7 @@ from wattmill.session import scratch_path
 from wattmill.sources.storage import materialize
 from wattmill.sources.tables import Tables
 
-MAX_ITERATIONS = 30
+logger = logging.getLogger(__name__)
 
 # Training ends once no centre moves further than this; curves run from 0 to 1 in each of 48 dimensions.
 TOLERANCE = 0.02
@@ -42,11 +44,17 @@ def nearest_pattern(curves: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def unit_profile_clusters(
-    spark: SparkSession, location: str, n_clusters: int = 8, seed: int = 1, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    n_clusters: int = 8,
+    seed: int = 1,
+    max_iterations: int = 100,
+    output: str | None = None,
 ) -> DataFrame:
     """Group all daily curves by k-means, and give each its cluster and its distance to that cluster's mean.
 
-    The means are written to ``output``/centres, for use with `nearest_pattern`.
+    The means are written to ``output``/centres, for use with `nearest_pattern`. A warning is logged if the centres
+    are still moving after ``max_iterations``.
     """
     output = output or scratch_path(spark, "profile-clusters")
     curves = materialize(daily_curves(Tables(spark, location).read(FACT_GENERATION)), f"{output}/curves")
@@ -54,8 +62,11 @@ def unit_profile_clusters(
     if curves.isEmpty():
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
-        k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_no")
-        assigned = k_means.fit(points).transform(points)
+        k_means = KMeans(k=n_clusters, seed=seed, maxIter=max_iterations, tol=TOLERANCE, predictionCol="cluster_no")
+        model = k_means.fit(points)
+        if model.summary.numIter >= max_iterations:
+            logger.warning("k-means was stopped after %d iterations; raise max_iterations to go on", max_iterations)
+        assigned = model.transform(points)
     # The fitted centres lag one assignment behind, so the means are taken anew from the final members.
     means = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     centres = materialize(means, f"{output}/centres")

@@ -43,22 +43,26 @@ def merge_attributes(
     A key's versions are ordered by ``time_column``, then ``file_id``, which is null in rows that were
     stored by other means. Each attribute takes the last version's value, except that:
 
-    * those in ``kept`` stay as stored, or come from the first version of a new key;
+    * the surrogate id stays as stored;
+    * those in ``kept`` come from the first version, or stay as they are in a row that was stored by other means;
     * those in ``filled`` take the last value that ``is_usable``, or failing that the last that is not null;
     * ``metadata`` is merged entry by entry, and a later value wins even if it is null.
 
-    The last two kinds may come from different versions, so ``stamps`` remembers which. Versions are
-    reduced by aggregates and never collected, so a key may have any number of them.
+    These may come from different versions, so ``stamps`` remembers which. Versions are reduced by aggregates
+    and never collected, so a key may have any number of them. Stored rows without a new version are passed on.
 
     Args:
         stored: Rows with the table's stored columns.
         incoming: New versions, with ``file_id`` and the table's columns but for the surrogate id.
     """
-    replaced = [name for name in table.columns if name not in {*table.key, time_column, *kept, *filled, "metadata"}]
-    versions = stored.withColumn("is_new", F.lit(False)).unionByName(
-        incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
+    special = {*table.key, table.surrogate, time_column, *kept, *filled, "metadata"}
+    replaced = [name for name in table.columns if name not in special]
+    touched = incoming.select(*table.key).distinct()
+    earlier = stored.join(touched, list(table.key), "left_semi").withColumn("is_new", F.lit(False))
+    versions = earlier.unionByName(incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     row_stamp = struct_of(at=F.col(time_column), file_id=F.col("file_id"))
+    # This is null in a row that was stored by other means, which therefore comes before every fetch.
+    first_stamp = F.when(F.col("is_new"), row_stamp).otherwise(F.col("stamps")["first"])
 
     def claim(label: Column, value: Column) -> Column:
         return struct_of(stamp=F.coalesce(F.col("stamps")[label], row_stamp), is_new=F.col("is_new"), value=value)
@@ -68,11 +72,12 @@ def merge_attributes(
 
     entry_label = F.concat(F.lit("metadata."), "entry_key")
     claims = {"last": F.struct(row_stamp.alias("stamp"), "is_new", *replaced)} | {name: offer(name) for name in filled}
+    claims[table.surrogate] = F.col(table.surrogate)
     per_entry = (
         versions.select("*", F.explode_outer("metadata").alias("entry_key", "entry_value"))
         .groupBy(*table.key, "entry_key")
         .agg(
-            F.min(F.struct("is_new", row_stamp.alias("stamp"), *kept)).alias("first"),
+            F.min(F.struct(first_stamp.alias("stamp"), "is_new", *kept)).alias("first"),
             *(F.max(value).alias(name) for name, value in claims.items()),
             F.max(claim(entry_label, F.col("entry_value"))).alias("entry"),
         )
@@ -94,6 +99,7 @@ def merge_attributes(
         **{name: F.col(f"{name}.claim.value") for name in filled},
         time_column: F.col("last.stamp.at"),
         "file_id": F.col("last.stamp.file_id"),
-        "stamps": F.map_concat("stamps", *filled_stamps),
+        "stamps": F.map_concat("stamps", F.create_map(F.lit("first"), F.col("first.stamp")), *filled_stamps),
     }
-    return per_key.select(*named({name: merged.get(name, F.col(name)) for name in table.stored_columns}))
+    rows = per_key.select(*named({name: merged.get(name, F.col(name)) for name in table.stored_columns}))
+    return rows.unionByName(stored.join(touched, list(table.key), "left_anti"))

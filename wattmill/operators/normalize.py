@@ -21,21 +21,24 @@ from wattmill.feeds import FEEDS, Feed, Feeds, Role
 from wattmill.functions import cells
 from wattmill.functions.market_time import MINUTES_PER_DAY, from_epoch_minutes
 from wattmill.operators.frames import named, per_feed, struct_of, with_fields_once
-from wattmill.operators.scan import indexes_of, scan_files, slot_headers, with_next_fault
+from wattmill.operators.scan import biz_date_text, indexes_of, scan_files, slot_headers, with_next_fault
 from wattmill.schema import TS
 
 # A record holds its fields in one array per role, in the order its feed declares them.
 FIELD_ARRAYS = {Role.TEXT: "texts", Role.NUMBER: "numbers", Role.UPDATE_TIME: "update_times"}
 
+# The file columns that tell what each of a record's values stands for.
+VALUE_LAYOUT = ("value_offsets", "value_series")
 
-def bind_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
+
+def bind_files(files: DataFrame, feeds: Feeds = FEEDS, all_days: bool = True) -> DataFrame:
     """Scan landed files and add where each keeps its cells, since files order their columns freely.
 
     These are ``date_index``, ``code_index`` and ``label_index``, null where a feed has no such cell, and an
     array for each other role, such as ``number_indexes``. Beside ``value_indexes`` stand ``value_offsets``, in
     minutes, and ``value_series``, which names the series of a value column that holds only one.
     """
-    return with_fields_once(scan_files(files, feeds), _layout(feeds))
+    return with_fields_once(scan_files(files, feeds, all_days), _layout(feeds))
 
 
 def type_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
@@ -44,7 +47,8 @@ def type_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     A record has its ``record_no``, its time as the ``minute`` from 1970-01-01 00:00, its ``series``, one of
     ``values`` per value column, and its other fields in the `FIELD_ARRAYS`.
     """
-    typed = with_fields_once(bind_files(files, feeds), struct_of(records=F.when(F.isnull("fault"), _records())))
+    bound = bind_files(files, feeds, all_days=False)
+    typed = with_fields_once(bound, struct_of(records=F.when(F.isnull("fault"), _records())))
     has_bad_time = F.exists(of_each_record("minute"), F.isnull) | F.exists("value_offsets", F.isnull)
     return with_next_fault(typed, F.when(F.size("records") == 0, "no_rows").when(has_bad_time, "bad_time"))
 
@@ -81,8 +85,24 @@ def long_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     The other fields of a row are reached through `row_field`. Null values stay.
     """
-    records = record_rows(files, [*keep, "value_offsets", "value_series"])
-    return records.select("*", F.posexplode("values").alias("place", "main_value")).select(
+    return spread_values(record_rows(files, [*keep, *VALUE_LAYOUT]), keep)
+
+
+def last_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Those of the `long_rows` that have their record's latest time. The other slots never become rows."""
+    latest = F.array_max("value_offsets")
+    places = F.array_compact(F.transform("value_offsets", lambda offset, place: F.when(offset == latest, place)))
+    records = record_rows(with_fields_once(files, struct_of(places=places)), [*keep, *VALUE_LAYOUT, "places"])
+    return _timed(records.withColumn("place", F.explode("places")).withColumn("main_value", F.get("values", "place")), keep)
+
+
+def spread_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `long_rows` of `record_rows` that carry the `VALUE_LAYOUT`."""
+    return _timed(records.select("*", F.posexplode("values").alias("place", "main_value")), keep)
+
+
+def _timed(values: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return values.select(
         "file_id",
         "source_name",
         *keep,
@@ -154,7 +174,7 @@ def _layout(feeds: Feeds) -> Column:
         value_series=F.concat(declared, F.array_repeat(F.lit(None).cast("string"), F.size(slots))),
         step_minutes=per_feed(feeds, lambda feed: feed.table.step_minutes),
         is_annual=per_feed(feeds, lambda feed: feed.is_annual),
-        biz_date_text=F.replace(F.col("biz_date").cast("string"), F.lit("-"), F.lit("/")),
+        biz_date_text=biz_date_text(),
     )
 
 

@@ -3,6 +3,7 @@
 Frames here have one row per file, of any mix of feeds. A file's ``fault`` is the first that applies,
 and each later step of a load only looks at files that have none yet:
 
+* ``unplaced``: its path in a landing folder gives no source and business date;
 * ``unreadable``: unknown feed, broken ZIP, no payload or no record;
 * ``drift``: the headers are not those the feed declares;
 * ``malformed``: a record has broken quoting or more cells than there are headers.
@@ -13,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.feeds import FEEDS, Feed, Feeds
+from wattmill.feeds import FEEDS, Feed, Feeds, Role
 from wattmill.functions.cells import text
 from wattmill.functions.payloads import payload_cells, payload_text
 from wattmill.operators.frames import named, per_feed, struct_of, with_fields_once
@@ -29,12 +30,21 @@ def decode_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     return with_fields_once(files, payload_text(F.col("body"), *_payload_settings(feeds)))
 
 
-def scan_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
-    """Add each file's ``headers``, the text ``cells`` of its data records, and its ``fault`` so far."""
-    split = with_fields_once(files, payload_cells(F.col("body"), *_payload_settings(feeds)))
+def scan_files(files: DataFrame, feeds: Feeds = FEEDS, all_days: bool = True) -> DataFrame:
+    """Add each file's ``headers``, the text ``cells`` of its data records, and its ``fault`` so far.
+
+    Without ``all_days``, an annual file's records of other days than its business date are checked but left null.
+    """
+    wanted = F.lit(None).cast("string") if all_days else _annual_date_header(feeds)
+    split = with_fields_once(files, payload_cells(F.col("body"), *_payload_settings(feeds), wanted, biz_date_text()))
     return with_fields_once(split, struct_of(fault=_scan_fault(feeds)))
 
 
+def biz_date_text() -> Column:
+    """The business date as annual files write it."""
+    return F.replace(F.col("biz_date").cast("string"), F.lit("-"), F.lit("/"))
+
+
 def text_records(scanned: DataFrame, feed: Feed) -> DataFrame:
     """One feed's records with their ``record_no``, as one text column per declared header.
 
@@ -114,8 +124,9 @@ def slot_headers(feeds: Feeds) -> Column:
 
 
 def unexpected_headers(feeds: Feeds) -> Column:
-    """The file's distinct headers that are neither declared nor times of day."""
-    return F.array_except("headers", F.concat(expected_headers(feeds), slot_headers(feeds)))
+    """The file's distinct headers that are neither declared, ignored nor times of day."""
+    allowed = per_feed(feeds, lambda feed: [*feed.header_texts(), *feed.ignored_headers])
+    return F.array_except("headers", F.concat(allowed, slot_headers(feeds)))
 
 
 def _is_known(feeds: Feeds) -> Column:
@@ -131,6 +142,11 @@ def _payload_settings(feeds: Feeds) -> tuple[Column, Column, Column]:
     )
 
 
+@cache
+def _annual_date_header(feeds: Feeds) -> Column:
+    return per_feed(feeds, lambda feed: feed.header_texts(Role.DATE)[0] if feed.is_annual else None).cast("string")
+
+
 @cache
 def _scan_fault(feeds: Feeds) -> Column:
     n_headers = F.size("headers")
@@ -140,9 +156,9 @@ def _scan_fault(feeds: Feeds) -> Column:
         | (F.size(F.array_distinct("headers")) < n_headers)
         | (per_feed(feeds, lambda feed: bool(feed.slot_pattern)) & (F.size(slot_headers(feeds)) == 0))
     )
-    is_malformed = F.col("has_bad_quote") | F.exists("cells", lambda record: F.size(record) > n_headers)
     return (
-        F.when(~_is_known(feeds) | F.isnull("headers"), "unreadable")
+        F.when(F.isnull("biz_date"), "unplaced")
+        .when(~_is_known(feeds) | F.isnull("headers"), "unreadable")
         .when(has_drift, "drift")
-        .when(is_malformed, "malformed")
+        .when(F.col("is_malformed"), "malformed")
     )

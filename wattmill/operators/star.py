@@ -7,16 +7,16 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.feeds import Feed, Feeds, Market
+from wattmill.feeds import Feed, Feeds, Market, Role
 from wattmill.functions.metadata import file_name, header_signature, metadata_of, overlay_metadata
 from wattmill.geography import AREAS, MARKET_AREAS
 from wattmill.operators.frames import any_of, constant_rows, named, per_feed
 from wattmill.operators.merge import merge_attributes
-from wattmill.operators.normalize import feed_rows, record_rows, row_field, series_of, text_field
+from wattmill.operators.normalize import VALUE_LAYOUT, record_rows, row_field, series_of, spread_values, text_field
 from wattmill.operators.scan import expected_headers, of_feeds
 from wattmill.schema import DIM_AREA, DIM_ASSET, DIM_MARKET, REFERENCES, SOURCE_SNAPSHOT, TS
 
-# What a repeated fetch of the same bytes changes in their snapshot. The rest stays as first stored.
+# What a repeated fetch of the same bytes changes in their snapshot. The rest is that of the first fetch.
 REFRESHED_BY_A_FETCH = (
     "fetched_at",
     "expected_columns",
@@ -62,12 +62,9 @@ def snapshot_metadata(feeds: Feeds) -> Column:
 
 def merge_snapshots(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """One audit row per version of a file. Fetching the same bytes again refreshes the row."""
-    key = list(SOURCE_SNAPSHOT.key)
-    kept = [name for name in SOURCE_SNAPSHOT.columns if name not in (*key, *REFRESHED_BY_A_FETCH)]
-    fetched = versions.select(*key).distinct()
-    touched = stored.join(fetched, key, "left_semi")
-    merged = merge_attributes(touched, versions, SOURCE_SNAPSHOT, time_column="fetched_at", kept=kept)
-    return merged.unionByName(stored.join(fetched, key, "left_anti"))
+    others = (*SOURCE_SNAPSHOT.key, SOURCE_SNAPSHOT.surrogate, *REFRESHED_BY_A_FETCH)
+    kept = [name for name in SOURCE_SNAPSHOT.columns if name not in others]
+    return merge_attributes(stored, versions, SOURCE_SNAPSHOT, time_column="fetched_at", kept=kept)
 
 
 def first_records(files: DataFrame) -> DataFrame:
@@ -118,7 +115,7 @@ def merge_assets(stored: DataFrame, versions: DataFrame, area_ids: Collection[in
         versions,
         DIM_ASSET,
         time_column="updated_at",
-        kept=["asset_id", "created_at"],
+        kept=["created_at"],
         filled=DIM_ASSET.nullable,
         is_usable=lambda name: F.col(name).isin(list(area_ids)) if name in REFERENCES else F.isnotnull(name),
     )
@@ -131,15 +128,26 @@ def stored_value(feed: Feed, name: str, value: Column) -> Column:
 
 
 def fact_rows(files: DataFrame, feed: Feed, areas: DataFrame, markets: DataFrame, assets: DataFrame) -> DataFrame:
-    """The rows of accepted files that carry a ``snapshot_id``, with ids in place of names and codes."""
-    rows = feed_rows(files, feed, ["snapshot_id", "fetched_at"])
-    if "area_id" in feed.table.columns:
-        rows = with_area_id(rows, areas, "area_name", "area_id")
-    if feed.asset:
-        rows = rows.join(_assets_of(feed, assets), "asset_code")
-    if feed.market:
-        rows = rows.withColumn("market_id", market_id(markets, feed.market.market_code))
-    return rows.select(*(stored_value(feed, name, F.col(name)).alias(name) for name in feed.table.stored_columns))
+    """The rows of accepted files that carry a ``snapshot_id``, with ids in place of names and codes.
+
+    Ids are looked up once per record, before its slots become rows, unless each value column is a series of its own.
+    """
+
+    def with_ids(rows: DataFrame) -> DataFrame:
+        if "area_id" in feed.table.columns:
+            rows = with_area_id(rows.withColumn("area_name", row_field(feed, "area_name")), areas, "area_name", "area_id")
+        if feed.asset:
+            rows = rows.join(_assets_of(feed, assets).withColumnRenamed("asset_code", "series"), "series")
+        return rows.withColumn("market_id", market_id(markets, feed.market.market_code)) if feed.market else rows
+
+    lineage = ["snapshot_id", "fetched_at"]
+    records = record_rows(of_feeds(files, (feed,)), [*lineage, *VALUE_LAYOUT])
+    if any(feed.field_names(Role.VALUE)):
+        rows = with_ids(spread_values(records, lineage))
+    else:
+        rows = spread_values(with_ids(records), ["fetched_at", *(name for name in feed.table.columns if name in REFERENCES)])
+    values = {name: row_field(feed, name) if name in feed.fields else F.col(name) for name in feed.table.stored_columns}
+    return rows.select(*(stored_value(feed, name, value).alias(name) for name, value in values.items()))
 
 
 def market_id(markets: DataFrame, market_code: str) -> Column:

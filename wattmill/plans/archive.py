@@ -1,6 +1,6 @@
 """The archive of raw files, kept for audit and replay.
 
-The bytes of each version of a file are stored once, by source and business date. Every fetch is logged
+The bytes of each version of a file are stored once, by business date and source. Every fetch is logged
 beside them, so the downloads can be put together again exactly as they arrived.
 """
 
@@ -8,18 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.metadata import sha256
-from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, Table
+from wattmill.operators.frames import broadcast_if_small
+from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, FETCH_COLUMNS
+from wattmill.sources.storage import materialize, scratch_folder
 from wattmill.sources.warehouse import Warehouse, days_of
 
 
 def archive_downloads(downloads: DataFrame, warehouse: Warehouse) -> None:
     """Add the versions and fetches that the archive lacks, whatever their source or state."""
-    hashed = downloads.withColumn("raw_sha256", sha256("body"))
-    days = days_of(downloads, F.col("biz_date"))
+    with scratch_folder(warehouse.spark, "hashes") as folder:
+        hashed = materialize(downloads.select(*FETCH_COLUMNS, sha256("body").alias("raw_sha256")), folder)
+        archive_hashed(hashed, downloads, warehouse)
 
-    def add_to(table: Table) -> None:
-        warehouse.insert_missing(table, hashed.select(*table.columns).dropDuplicates(list(table.key)), days)
+
+def archive_hashed(hashed: DataFrame, downloads: DataFrame, warehouse: Warehouse) -> None:
+    """Like `archive_downloads`, given each fetch with its ``raw_sha256``.
+
+    What is new is settled on those narrow rows. Only the bodies of new versions then move, once. A file without a
+    business date has no place in the archive; it stays where it landed, and the load reports it.
+    """
+    fetches, key = hashed.select(*ARCHIVED_FETCHES.columns).dropna(subset="biz_date"), list(ARCHIVED_BYTES.key)
+    days = days_of(fetches, F.col("biz_date"))
+
+    def new_versions(stored: DataFrame) -> DataFrame:
+        lacking = fetches.groupBy(*key).agg(F.min("file_id").alias("file_id")).join(stored, key, "left_anti")
+        wanted = broadcast_if_small(lacking.select("file_id", "raw_sha256"))
+        return downloads.drop("raw_sha256").join(wanted, "file_id").select(*ARCHIVED_BYTES.columns)
 
     # Bytes go first, so that no logged fetch is ever without them.
-    add_to(ARCHIVED_BYTES)
-    add_to(ARCHIVED_FETCHES)
+    warehouse.append(ARCHIVED_BYTES, new_versions, days)
+    warehouse.upsert(ARCHIVED_FETCHES, fetches, days)

@@ -1,23 +1,27 @@
-"""The ingest run: select files, archive them, judge each, and load those that pass."""
+"""The ingest run: select files, judge each, archive them, and load those that pass."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.feeds import FEEDS, Feeds
-from wattmill.functions.metadata import header_signature
+from wattmill.feeds import Feed, Feeds
+from wattmill.functions.market_time import EPOCH
+from wattmill.functions.metadata import header_signature, sha256
 from wattmill.operators.gate import accept_files, validate_files
-from wattmill.plans.archive import archive_downloads
-from wattmill.plans.load import Batch, load_batch, quarantine_files, stage_files
-from wattmill.schema import FETCH_ORDER
+from wattmill.plans.archive import archive_hashed
+from wattmill.plans.load import Batch, load_batch, stage_files
+from wattmill.plans.quarantine import quarantine_files, release_files
+from wattmill.plans.registry import register
+from wattmill.schema import FETCH_ORDER, LOAD_LOG, QUARANTINE, RAW_FILES, SOURCE_SNAPSHOT
 from wattmill.session import run_together
 from wattmill.sources.landing import distinct_files
-from wattmill.sources.selection import Selection
-from wattmill.sources.warehouse import Warehouse
-
-EVERYTHING = Selection()
+from wattmill.sources.selection import EVERYTHING, Selection
+from wattmill.sources.tables import Tables
+from wattmill.sources.warehouse import Warehouse, days_of
 
 # In strict mode, the files of one source and business date make one run.
 STRICT_RUN = ("source_name", "biz_date")
@@ -29,10 +33,17 @@ class IngestResult:
 
     Attributes:
         files: One row per file, with its ``fault`` and its ``outcome``: ``loaded`` or ``quarantined``;
-            in strict mode ``loaded``, ``failed`` or ``skipped``; in a dry run ``checked``.
+            in strict mode ``loaded``, ``failed`` or ``skipped``; in a dry run ``checked``. A file whose path
+            gives no business date is only ``reported``.
+        tables: The warehouse as the run left it.
+        biz_days: The business dates of the loaded files.
+        row_days: The days on which each feed got rows.
     """
 
     files: DataFrame
+    tables: Tables | None = None
+    biz_days: set[int] = field(default_factory=set)
+    row_days: Mapping[Feed, set[int]] = field(default_factory=dict)
 
     @property
     def loaded(self) -> DataFrame:
@@ -41,9 +52,14 @@ class IngestResult:
 
     @property
     def log(self) -> DataFrame:
-        """One narrow row per file, for people and monitoring."""
-        signature = F.when(F.isnull("fault"), header_signature("headers")).alias("schema_signature")
-        return self.files.select("file_id", *STRICT_RUN, "raw_relpath", "outcome", "fault", "n_rows", signature)
+        """One row of `LOAD_LOG` per file, for people and monitoring. Only loaded files have a ``snapshot_id``."""
+        files = self.files.withColumn("schema_signature", F.when(F.isnull("fault"), header_signature("headers")))
+        if not self.tables:
+            return files.withColumn("snapshot_id", F.lit(None).cast("bigint")).select(*LOAD_LOG.columns)
+        snapshots = self.tables.stored(SOURCE_SNAPSHOT, self.biz_days).select(
+            *SOURCE_SNAPSHOT.key, "snapshot_id", F.lit("loaded").alias("outcome")
+        )
+        return files.join(snapshots, [*SOURCE_SNAPSHOT.key, "outcome"], "left").select(*LOAD_LOG.columns)
 
     @property
     def failed_runs(self) -> DataFrame:
@@ -54,63 +70,112 @@ class IngestResult:
 def ingest(
     downloads: DataFrame,
     warehouse: Warehouse | None,
-    selection: Selection = EVERYTHING,
+    selection: Selection | None = None,
     *,
     archive: bool = False,
+    keep_log: bool = False,
     strict: bool = False,
     dry_run: bool = False,
+    has_repeats: bool = True,
     staging: str | None = None,
 ) -> IngestResult:
     """Take the selected downloads through validation into the warehouse.
 
     A file is loaded whole or not at all. The tables do not depend on how files are ordered or grouped
-    into runs, and running again changes nothing.
+    into runs, and running again changes nothing. The downloads are read and hashed exactly once.
 
     Args:
         downloads: Rows with the columns of ``raw_files``, from the table or from a landing folder.
         warehouse: Where to load. A dry run needs none.
+        selection: By default all files: those of the warehouse's feeds, and the others to be quarantined.
+            A selected feed that the warehouse does not know yet is registered with it.
         archive: Also keep the raw bytes of all selected files.
+        keep_log: Also write each file's row of the result's log to the table `LOAD_LOG`.
         strict: End each source's day at its first bad file instead of setting bad files aside.
         dry_run: Only validate the files against their feeds' rules, and write nothing.
+        has_repeats: Whether a file may have several rows. If not, the bodies are parsed where they are.
         staging: A new shared folder for the parsed files, from which the result is read. By default it
             is made in the session's scratch space.
     """
-    selected = selection.apply(downloads)
-    if dry_run:
-        checked = validate_files(distinct_files(selected), selection.feeds)
-        return IngestResult(checked.withColumn("outcome", F.lit("checked")))
-    if warehouse is None:
+    if warehouse is None and not dry_run:
         raise ValueError("only a dry run can do without a warehouse")
+    selection = selection or (everything_known_to(warehouse) if warehouse else EVERYTHING)
+    files = distinct_files(selection.apply(downloads)) if has_repeats else selection.apply(downloads)
+    if dry_run:
+        checked = validate_files(files, selection.feeds)
+        return IngestResult(checked.withColumns({"outcome": F.lit("checked"), "raw_sha256": sha256("body")}))
+
+    before = warehouse.tables()
+    for feed in selection.feeds:
+        if feed.name not in [known.name for known in before.feeds]:
+            register(feed, warehouse)
+    staged = stage_files(accept_files(files, before.area_names(), selection.feeds), staging, keep_bodies=archive)
+    judged = _with_strict_outcome(staged) if strict else _with_lenient_outcome(staged)
+
+    def load() -> Batch:
+        batch = Batch.of(judged.where(F.col("outcome") == "loaded"), selection.feeds)
+        load_batch(batch, warehouse)
+        return batch
+
+    setting_aside = [] if strict else [partial(quarantine_files, judged.where("outcome = 'quarantined'"), warehouse)]
+    archiving = [partial(archive_hashed, staged, staged, warehouse)] if archive else []
+    batch, *_ = run_together(warehouse.spark, [load, *setting_aside, *archiving])
+    if before.chunks(QUARANTINE, batch.all_biz_days):
+        release_files(batch.files, warehouse, batch.all_biz_days)
+    result = IngestResult(judged, warehouse.tables(), batch.all_biz_days, batch.row_days)
+    if keep_log:
+        _write_log(result, warehouse)
+    return result
+
+
+def replay(downloads: DataFrame, warehouse: Warehouse, as_of: datetime, **options) -> IngestResult:
+    """Load what had been fetched up to and including an instant, to rebuild the facts as known then.
+
+    The ``options`` are those of `ingest`.
+    """
+    if not as_of.tzinfo:
+        raise ValueError("the instant needs a time zone")
+    return ingest(downloads.where(F.col("fetched_at") <= F.lit(as_of)), warehouse, **options)
 
-    def load() -> IngestResult:
-        judged = accept_files(distinct_files(selected), warehouse.tables().area_names(), selection.feeds)
-        staged = stage_files(judged, staging)
-        result = IngestResult(_with_strict_outcome(staged) if strict else _with_lenient_outcome(staged))
-        steps = [lambda: load_batch(Batch.of(result.loaded, selection.feeds), warehouse)]
-        if not strict:
-            steps.append(lambda: quarantine_files(staged.where(F.isnotnull("fault")), warehouse))
-        run_together(warehouse.spark, steps)
-        return result
 
-    archiving = [lambda: archive_downloads(selected, warehouse)] if archive else []
-    return run_together(warehouse.spark, [load, *archiving])[0]
+def reprocess(warehouse: Warehouse, feeds: Feeds | None = None, staging: str | None = None) -> IngestResult:
+    """Judge the quarantined files again, by mended feeds or by default those now registered, and log the verdicts.
 
+    Files that pass are loaded under their original fetch times and then leave the quarantine. The others stay with
+    their new fault.
+    """
+    tables = warehouse.tables()
+    files = tables.read(QUARANTINE).select(*RAW_FILES.columns)
+    selection = Selection(feeds or tables.feeds, other_sources=True)
+    return ingest(files, warehouse, selection, keep_log=True, has_repeats=False, staging=staging)
 
-def replay(
-    downloads: DataFrame, warehouse: Warehouse, as_of: datetime, feeds: Feeds = FEEDS, staging: str | None = None
-) -> IngestResult:
-    """Load what had been fetched up to and including an instant, to rebuild the facts as known then."""
-    if not as_of.tzinfo:
-        raise ValueError("the instant needs a time zone")
-    return ingest(downloads.where(F.col("fetched_at") <= F.lit(as_of)), warehouse, Selection(feeds), staging=staging)
+
+def everything_known_to(warehouse: Warehouse) -> Selection:
+    """All files, judged by the feeds that the warehouse knows."""
+    return Selection(warehouse.tables().feeds, other_sources=True)
+
+
+def log_day() -> Column:
+    """The day under which a file is logged: its business date, or 1970-01-01 if it has none."""
+    return F.coalesce("biz_date", F.lit(EPOCH)).alias("log_day")
+
+
+def _write_log(result: IngestResult, warehouse: Warehouse) -> None:
+    entries, logged = result.log.select("*", log_day()), result.files.select("file_id")
+    days = days_of(result.files, log_day())
+    warehouse.rewrite(LOAD_LOG, lambda stored: stored.join(logged, "file_id", "left_anti").unionByName(entries), days)
 
 
 def _with_lenient_outcome(files: DataFrame) -> DataFrame:
-    return files.withColumn("outcome", F.when(F.isnull("fault"), "loaded").otherwise("quarantined"))
+    return files.withColumn("outcome", _unless_unplaced().when(F.isnull("fault"), "loaded").otherwise("quarantined"))
 
 
 def _with_strict_outcome(files: DataFrame) -> DataFrame:
     turn = F.struct(*FETCH_ORDER)
     failures = files.where(F.isnotnull("fault")).groupBy(*STRICT_RUN).agg(F.min(turn).alias("failure"))
-    outcome = F.when(turn == F.col("failure"), "failed").when(turn > F.col("failure"), "skipped").otherwise("loaded")
-    return files.join(failures, list(STRICT_RUN), "left").withColumn("outcome", outcome).drop("failure")
+    outcome = _unless_unplaced().when(turn == F.col("failure"), "failed").when(turn > F.col("failure"), "skipped")
+    return files.join(failures, list(STRICT_RUN), "left").withColumn("outcome", outcome.otherwise("loaded")).drop("failure")
+
+
+def _unless_unplaced() -> Column:
+    return F.when(F.isnull("biz_date"), "reported")

@@ -6,7 +6,7 @@ each table changes in one step, so a load that stops at any point leaves a consi
 same load, run again, completes.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,22 +17,14 @@ from wattmill.functions.market_time import MINUTES_PER_DAY, floor_divide
 from wattmill.functions.metadata import sha256
 from wattmill.operators import star
 from wattmill.operators.merge import last_per_key
-from wattmill.schema import (
-    DIM_ASSET,
-    DIM_MARKET,
-    FETCH_COLUMNS,
-    FETCH_ORDER,
-    INTERTIE_ENDS,
-    QUARANTINE,
-    SOURCE_SNAPSHOT,
-)
+from wattmill.schema import DIM_ASSET, DIM_MARKET, FETCH_COLUMNS, FETCH_ORDER, INTERTIE_ENDS, SOURCE_SNAPSHOT
 from wattmill.session import run_together
 from wattmill.sources.storage import materialize
-from wattmill.sources.warehouse import Warehouse, days_of
+from wattmill.sources.warehouse import Warehouse
 
 
-def stage_files(judged: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write judged files to a new folder and read them back: records if accepted, else the bytes."""
+def stage_files(judged: DataFrame, folder: str | None = None, keep_bodies: bool = False) -> DataFrame:
+    """Write judged files to a new folder and read them back: records if accepted, else or on request the bytes."""
     is_accepted = F.isnull("fault")
     first_day, last_day = (floor_divide(end("minutes"), MINUTES_PER_DAY) for end in (F.array_min, F.array_max))
     staged = judged.select(
@@ -49,7 +41,7 @@ def stage_files(judged: DataFrame, folder: str | None = None) -> DataFrame:
         F.length("body").cast("long").alias("raw_size_bytes"),
         F.when(is_accepted, F.sequence(first_day, last_day)).alias("row_days"),
         F.when(is_accepted, F.col("records")).alias("records"),
-        F.when(~is_accepted, F.col("body")).alias("body"),
+        F.when(~is_accepted | F.lit(keep_bodies), F.col("body")).alias("body"),
         F.when(is_accepted, F.col("source_name")).alias("accepted_for"),
     )
     return materialize(staged, folder, "accepted_for")
@@ -77,6 +69,11 @@ class Batch:
         """The feeds that have files in the batch."""
         return tuple(self.row_days)
 
+    @property
+    def all_biz_days(self) -> set[int]:
+        """The business dates of all its files."""
+        return set().union(*self.biz_days.values())
+
 
 def load_batch(batch: Batch, warehouse: Warehouse) -> None:
     """Write snapshots and dimensions, and once they are all in place, the facts."""
@@ -94,8 +91,7 @@ def load_snapshots(batch: Batch, warehouse: Warehouse) -> None:
     """Record each version of the batch's files in the audit trail."""
     if batch.feeds:
         versions = star.snapshot_versions(batch.files, batch.feeds)
-        days = set().union(*batch.biz_days.values())
-        warehouse.rewrite(SOURCE_SNAPSHOT, lambda stored: star.merge_snapshots(stored, versions), days)
+        warehouse.rewrite(SOURCE_SNAPSHOT, lambda stored: star.merge_snapshots(stored, versions), batch.all_biz_days)
 
 
 def load_markets(batch: Batch, warehouse: Warehouse) -> None:
@@ -118,19 +114,13 @@ def keyed_rows(batch: Batch, warehouse: Warehouse, feed: Feed) -> DataFrame:
     """One feed's rows as its fact table holds them. The batch's parents must have been loaded."""
     tables = warehouse.tables()
     key = list(SOURCE_SNAPSHOT.key)
-    # Fetches of the same bytes give the same rows, so only the last of them is turned into rows at all.
-    versions = last_per_key(batch.files.where(F.col("accepted_for") == feed.name), key, FETCH_ORDER)
     snapshots = tables.stored(SOURCE_SNAPSHOT, batch.biz_days[feed]).select(*key, "snapshot_id")
-    cited = versions.join(snapshots, key)
+    cited = batch.files.where(F.col("accepted_for") == feed.name).join(snapshots, key)
     return star.fact_rows(cited, feed, tables.areas(), tables.read(DIM_MARKET), tables.read(DIM_ASSET))
 
 
 def load_facts(batch: Batch, warehouse: Warehouse, feed: Feed) -> None:
     """Merge one feed's rows into its fact table, where the latest fetch of each key wins."""
-    warehouse.upsert(feed.table, keyed_rows(batch, warehouse, feed), batch.row_days[feed])
-
-
-def quarantine_files(rejected: DataFrame, warehouse: Warehouse) -> None:
-    """Set staged, rejected files aside with their fault, headers and bytes, each once."""
-    if days := days_of(rejected, F.col("biz_date")):
-        warehouse.insert_missing(QUARANTINE, rejected.select(*QUARANTINE.columns), days)
+    # Fetches of the same bytes give the same rows, so only the last of them is turned into rows at all.
+    versions = last_per_key(batch.files.where(F.col("accepted_for") == feed.name), SOURCE_SNAPSHOT.key, FETCH_ORDER)
+    warehouse.upsert(feed.table, keyed_rows(replace(batch, files=versions), warehouse, feed), batch.row_days[feed])

@@ -1,55 +1,56 @@
 """Expiring old raw files, facts and snapshots."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from wattmill.operators.frames import union_all
-from wattmill.schema import FACTS, RAW_TABLES, SOURCE_SNAPSHOT, Fact
+from wattmill.feeds import Retention
+from wattmill.operators.frames import cached, per_feed, union_all
+from wattmill.schema import RAW_TABLES, SOURCE_SNAPSHOT, Fact, Table
 from wattmill.session import run_together
 from wattmill.sources.tables import day_number
-from wattmill.sources.warehouse import Warehouse
+from wattmill.sources.warehouse import Warehouse, days_of
 
-TEN_YEARS = 3_650
 
-
-@dataclass(frozen=True)
-class Retention:
-    """For how many days each kind of data is kept."""
-
-    raw_days: int = TEN_YEARS
-    snapshots_days: int = TEN_YEARS
-    facts_days: int = TEN_YEARS
-
-    def __post_init__(self) -> None:
-        if min(self.raw_days, self.snapshots_days, self.facts_days) < 0:
-            raise ValueError("a retention period cannot be negative")
-
-
-def expire(warehouse: Warehouse, as_of: date, retention: Retention, facts: tuple[Fact, ...] = FACTS) -> None:
+def expire(warehouse: Warehouse, as_of: date, retention: Retention) -> None:
     """Take expired rows out of the tables: raw files and snapshots by business date, facts by their time.
 
+    This covers every feed that the warehouse knows. ``retention`` holds for those that declare none of their own.
+
     Facts go first, and a snapshot stays for as long as a remaining fact cites it, so lineage holds even if
     the job stops halfway. It must not overlap with a backfill of the very days that it expires. The folders
     that are no longer needed are listed by `Warehouse.retired_folders`, for their owner to remove.
-
-    Args:
-        facts: All fact tables that cite snapshots, including those of custom feeds.
     """
     present = warehouse.tables()
-    periods = dict.fromkeys(RAW_TABLES, retention.raw_days) | dict.fromkeys(facts, retention.facts_days)
-    steps = [
-        partial(warehouse.drop_before, table, day_number(as_of - timedelta(days)))
-        for table, days in periods.items()
-        if present.has(table)
-    ]
-    run_together(warehouse.spark, steps)
-
-    def still_cited(expired: DataFrame) -> DataFrame:
-        tables = warehouse.tables()
-        cited = union_all(tables.read(fact).select("snapshot_id") for fact in facts).distinct()
-        return expired.join(cited, "snapshot_id", "left_semi")
-
-    warehouse.drop_before(SOURCE_SNAPSHOT, day_number(as_of - timedelta(retention.snapshots_days)), still_cited)
+    periods = {feed: feed.retention or retention for feed in present.feeds}
+
+    def is_older_than(days_in: Callable[[Retention], int]) -> Column:
+        days = per_feed(periods, lambda feed: days_in(periods[feed])).otherwise(days_in(retention))
+        return F.col("biz_date") < F.date_sub(F.lit(as_of), days)
+
+    def cutoffs(days_in: Callable[[Retention], int]) -> list[date]:
+        return sorted({as_of - timedelta(days_in(period)) for period in (retention, *periods.values())})
+
+    def expire_facts(fact: Fact) -> None:
+        longest = max(period.facts_days for feed, period in periods.items() if feed.table.name == fact.name)
+        warehouse.drop_before(fact, day_number(as_of) - longest)
+
+    def expire_raw(table: Table) -> None:
+        (earliest, *later), is_old = cutoffs(lambda period: period.raw_days), is_older_than(lambda period: period.raw_days)
+        warehouse.drop_before(table, day_number(earliest))
+        if later and (days := days_of(warehouse.tables().read(table, end=later[-1]).where(is_old), F.col("biz_date"))):
+            warehouse.rewrite(table, lambda stored: stored.where(~is_old), days)
+
+    steps = [partial(expire_facts, fact) for fact in present.facts if present.has(fact)]
+    run_together(warehouse.spark, steps + [partial(expire_raw, table) for table in RAW_TABLES if present.has(table)])
+
+    tables = warehouse.tables()
+    cited = union_all(tables.read(fact).select("snapshot_id") for fact in tables.facts).distinct()
+    candidates = tables.read(SOURCE_SNAPSHOT, end=cutoffs(lambda period: period.snapshots_days)[-1])
+    old = candidates.where(is_older_than(lambda period: period.snapshots_days)).select("snapshot_id", "biz_date")
+    with cached(old.join(cited, "snapshot_id", "left_anti")) as expired:
+        if days := days_of(expired, F.col("biz_date")):
+            warehouse.rewrite(SOURCE_SNAPSHOT, lambda stored: stored.join(expired, "snapshot_id", "left_anti"), days)

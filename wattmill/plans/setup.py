@@ -44,5 +44,5 @@ def scratch_copy(spark: SparkSession, location: str, tables: Iterable[Table] = L
 
 
 def lay_out_by_time(warehouse: Warehouse, tables: Iterable[Table] = FACTS) -> None:
-    """Write whole tables anew in time chunks: after an import, a change of chunk length or many appends."""
+    """Write whole tables anew, partitioned by day: after an import, or after many appends."""
     run_together(warehouse.spark, [partial(warehouse.rewrite, table, lambda stored: stored) for table in tables])

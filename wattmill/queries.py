@@ -6,7 +6,7 @@ exact name or code. ``limit`` applies to the whole result; ``None`` gives all ro
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from wattmill.feeds import SPOT
 from wattmill.functions.market_time import EPOCH, Moment
 from wattmill.operators.star import in_market, with_end_names
 from wattmill.schema import DIM_ASSET, DIM_MARKET, TS, Fact
-from wattmill.sources.tables import Tables, day_number
+from wattmill.sources.tables import Tables, between, day_number
 
 DEFAULT_LIMIT = 500
 MAX_LIMIT = 5_000
@@ -149,23 +149,24 @@ def newest(
 ) -> DataFrame:
     """The newest rows that ``shape`` leaves of a fact table, as a top-k rather than a sort.
 
-    The newest chunk nearly always holds enough rows, so it is tried first, and the span is doubled only
-    while it does not. A query without a lower bound thus reads weeks of data rather than all history.
+    The newest day often holds enough rows, so it is tried first, and the span is widened only
+    while it does not. A query without a lower bound thus reads days of data rather than all history.
     """
     if limit is None:
         return shape(tables.read(fact, from_ts, to_ts))
     if not 1 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be from 1 to {MAX_LIMIT}, not {limit}")
-    starts = sorted({chunk.first_day for chunk in tables.chunks_between(fact, from_ts, to_ts)}, reverse=True)
-    narrower = [day for day in starts[:-1] if from_ts is None or day > day_number(from_ts)]
-    n_chunks = 1
-    while n_chunks <= len(narrower):
-        recent = EPOCH + timedelta(days=narrower[n_chunks - 1])
-        if shape(tables.read(fact, recent, to_ts)).limit(limit).count() == limit:
+    facts = tables.partitioned(fact)
+    first_day, last_day = day_number(from_ts or date.min), day_number(to_ts or date.max)
+    days = sorted({chunk.first_day for chunk in tables.chunks(fact) if first_day < chunk.first_day <= last_day})
+    n_days = 1
+    while n_days < len(days):
+        recent = EPOCH + timedelta(days=days[-n_days])
+        if shape(between(facts, fact, recent, to_ts)).limit(limit).count() == limit:
             from_ts = recent
             break
-        n_chunks *= 2
-    return shape(tables.read(fact, from_ts, to_ts)).orderBy(F.desc(TS), *tie_break).limit(limit)
+        n_days *= 4
+    return shape(between(facts, fact, from_ts, to_ts)).orderBy(F.desc(TS), *tie_break).limit(limit)
 
 
 def _areas(tables: Tables, area: str | None) -> DataFrame:

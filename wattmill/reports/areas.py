@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.market_time import minutes, start_of
-from wattmill.operators.frames import named, struct_of, union_all
+from wattmill.operators.frames import broadcast_if_small, named, struct_of, union_all
 from wattmill.operators.series import Total, find_runs
 from wattmill.reports.grid import half_hourly_flows
 from wattmill.schema import FACT_GENERATION, FACT_RESERVE, KWH_PER_MW_SLOT, RESERVE_RATE, THIN_RESERVE_PCT, TS, Table
 from wattmill.session import scratch_path
+from wattmill.sources.storage import materialize
 from wattmill.sources.tables import Tables
 from wattmill.sources.views import area_prices, line_ends
 from wattmill.sources.warehouse import Warehouse
@@ -65,19 +66,21 @@ def tight_reserve_episodes(spark: SparkSession, location: str, below_pct: float
     """Each area's unbroken spells of thin reserve, with the top price and the generation during each.
 
     Prices and readings find their episode through an equi-join on area and date, of which an episode has
-    one row per date it touches, so the time range is only a filter on a handful of candidates.
+    one row per date it touches, so the time range is only a filter on a handful of candidates. Episodes are
+    bounded by the areas and the calendar, so they are broadcast and the readings never move.
     """
     tables = Tables(spark, location)
     rate, step = F.col(RESERVE_RATE), FACT_RESERVE.step_minutes
     lowest = {"min_rate_pct": Total(F.min, rate)}
-    episodes = find_runs(tables.read(FACT_RESERVE), ["area_id"], F.when(rate < below_pct, True), step, lowest)
+    is_thin = F.when(rate < below_pct, True)
+    episodes = materialize(find_runs(tables.read(FACT_RESERVE), ["area_id"], is_thin, step, lowest))
     dates = F.sequence(F.col("first_time").cast("date"), F.col("last_time").cast("date"))
     episode_dates = episodes.select("area_id", "first_time", "last_time", F.explode(dates).alias("date"))
 
     prices = area_prices(tables).select("area_id", (F.col(START) + minutes(step)).alias(TS), "price")
     readings = tables.read(FACT_GENERATION).select("area_id", TS, "asset_id", "generation_kwh")
     events = union_all([prices, readings], allow_missing=True).withColumn("date", F.col(TS).cast("date"))
-    inside = events.join(episode_dates, ["area_id", "date"]).where(
+    inside = events.join(broadcast_if_small(episode_dates), ["area_id", "date"]).where(
         F.col(TS).between(F.col("first_time"), F.col("last_time"))
     )
     key = ["area_id", "first_time"]

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.feeds import GENERATION
+from wattmill.feeds import FEEDS, GENERATION
 from wattmill.functions.metadata import sha256
 from wattmill.operators.frames import struct_of, union_all
 from wattmill.operators.normalize import long_rows, row_field
 from wattmill.operators.series import find_runs, with_position, with_previous
 from wattmill.operators.star import first_records
-from wattmill.schema import FACTS, FETCH_ORDER, SOURCE_SNAPSHOT, TS
+from wattmill.plans.load import Batch, stage_files
+from wattmill.schema import FETCH_ORDER, SOURCE_SNAPSHOT, TS
 from wattmill.sources.landing import accepted_files, distinct_files, logged_downloads
 from wattmill.sources.storage import materialize
 from wattmill.sources.tables import Tables
@@ -36,9 +37,13 @@ def correction_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def merge_preview(spark: SparkSession, location: str) -> DataFrame:
-    """What loading each accepted file on its own would do: rows that are new, stale, changed or the same."""
-    rows = long_rows(accepted_files(spark, location), ["fetched_at"])
-    stored = current_readings(Tables(spark, location)).select(
+    """What loading each accepted file on its own would do: rows that are new, stale, changed or the same.
+
+    The files are staged as for a load, so that only the stored days that they touch are read. No table changes.
+    """
+    batch = Batch.of(stage_files(accepted_files(spark, location)), FEEDS)
+    rows = long_rows(batch.files, ["fetched_at"])
+    stored = current_readings(Tables(spark, location), FEEDS, batch.row_days).select(
         *READING_KEY, F.col("main_value").alias("stored_value"), F.col("fetched_at").alias("stored_at")
     )
     effect = (
@@ -94,7 +99,7 @@ def header_versions(spark: SparkSession, location: str) -> DataFrame:
 def snapshot_usage(spark: SparkSession, location: str) -> DataFrame:
     """How many current facts rest on each loaded version of a file, and whether a later version exists."""
     tables = Tables(spark, location)
-    citations = union_all(tables.read(fact).select("snapshot_id", TS) for fact in FACTS)
+    citations = union_all(tables.read(fact).select("snapshot_id", TS) for fact in tables.facts)
     usage = citations.groupBy("snapshot_id").agg(
         F.count("*").alias("n_facts"), F.min(TS).alias("min_ts_jst"), F.max(TS).alias("max_ts_jst")
     )

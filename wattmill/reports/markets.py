@@ -92,8 +92,8 @@ def market_splitting(spark: SparkSession, location: str) -> DataFrame:
 def price_zones(spark: SparkSession, location: str) -> DataFrame:
     """For each market and half hour, the groups of areas that are linked by interties and cleared at one price.
 
-    How a set of equally priced areas falls into zones depends only on the set, and ten areas have at most
-    1,024 sets. So the connected components are worked out once per set that occurs, not once per half hour.
+    The equally priced areas of a half hour, at most ten, are gathered in one row and split into connected
+    components there. The prices are thus read and shuffled once, and nothing is joined.
     """
     tables = Tables(spark, location)
     same_price = tables.read(FACT_SPOT).groupBy("market_id", TS, F.col(AREA_PRICE).alias("zone_price"))
@@ -102,11 +102,10 @@ def price_zones(spark: SparkSession, location: str) -> DataFrame:
         (F.col("asset_type") == "intertie") & (F.col("from_area_id") != F.col("to_area_id"))
     )
     links = lines.select(F.collect_set(F.sort_array(F.array("from_area_id", "to_area_id"))))
-    sets = groups.select("areas").distinct().withColumn("links", links.scalar())
-    zones = sets.select("areas", F.explode(_components(F.col("areas"), F.col("links"))).alias("zone")).select(
-        "areas", F.array_min("zone").alias("zone_area_id"), F.size("zone").cast("long").alias("n_areas")
-    )
-    return groups.join(zones, "areas").select("market_id", TS, "zone_area_id", "n_areas", "zone_price")
+    components = F.when(F.size("areas") == 1, F.array("areas")).otherwise(_components(F.col("areas"), F.col("links")))
+    zones = groups.withColumn("links", links.scalar()).withColumn("zone", F.explode(components))
+    first, size = F.array_min("zone").alias("zone_area_id"), F.size("zone").cast("long").alias("n_areas")
+    return zones.select("market_id", TS, first, size, "zone_price")
 
 
 def price_spike_episodes(spark: SparkSession, location: str, threshold: float = 30.0) -> DataFrame:

@@ -24,7 +24,7 @@ def orphan_keys(spark: SparkSession, location: str) -> DataFrame:
     tables = Tables(spark, location)
     references = {
         table: [name for name in table.columns if name in schema.REFERENCES and name != table.surrogate]
-        for table in (DIM_ASSET, *FACTS)
+        for table in (DIM_ASSET, *tables.facts)
     }
 
     def cited_ids(table: Table) -> DataFrame:
@@ -81,8 +81,9 @@ def stored_constraints(spark: SparkSession, location: str) -> DataFrame:
         surplus = finding("unique", ",".join(key), F.coalesce(F.sum(F.col("count") - 1), F.lit(0)))
         return tables.read(table).groupBy(*key).count().agg(surplus.alias("found")).select(_name_of(table), "found.*")
 
-    keys = [key_rule(table, key) for table in schema.STAR_SCHEMA for key in table.unique_keys]
-    return union_all([*map(row_rules, schema.STAR_SCHEMA), *keys])
+    checked = (*schema.PARENTS, *tables.facts)
+    keys = [key_rule(table, key) for table in checked for key in table.unique_keys]
+    return union_all([*map(row_rules, checked), *keys])
 
 
 def series_gaps(spark: SparkSession, location: str) -> DataFrame:

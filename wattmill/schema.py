@@ -40,9 +40,9 @@ class Table:
         surrogate: Column of generated ids by which other tables refer to a row.
         also_unique: Further columns in which no value may repeat.
         nullable: The columns that may be null.
-        time_column: Date or wall-clock column by which the table is cut into chunks, if any.
-        chunk_days: Length of a chunk. Chunks are counted from 1970-01-01.
-        subfolders: Further folder levels inside a chunk, as folder label to column.
+        time_column: Date or wall-clock column by which the table is partitioned into days, if any.
+        chunk_days: How many days share a parent folder. These chunks are counted from 1970-01-01.
+        subfolders: Further folder levels inside a day, as folder label to column.
         provenance: Columns that only merges see.
     """
 
@@ -325,14 +325,44 @@ ARCHIVED_BYTES = Table(
     },
     key=SOURCE_SNAPSHOT.key,
     time_column="biz_date",
-    subfolders={"source": "source_name", "date": "biz_date"},
+    subfolders={"source": "source_name"},
 )
 
 QUARANTINE = Table(
     name="quarantine",
     columns=FETCH_COLUMNS | {"fault": "string", "headers": "array<string>", "body": "binary"},
-    key=("file_id", "fault"),
+    key=("file_id",),
     time_column="biz_date",
 )
 
 RAW_TABLES = (RAW_FILES, ARCHIVED_FETCHES, ARCHIVED_BYTES, QUARANTINE)
+
+# What last became of each file.
+LOAD_LOG = Table(
+    name="load_log",
+    columns=FETCH_COLUMNS
+    | {
+        "raw_sha256": "string",
+        "outcome": "string",
+        "fault": "string",
+        "n_rows": "bigint",
+        "schema_signature": "string",
+        "snapshot_id": "bigint",
+    },
+    key=("file_id",),
+    time_column="log_day",
+    provenance={"log_day": "date"},
+)
+
+# The state in which each path of a watched landing folder was last loaded.
+SEEN_FILES = Table(
+    name="seen_files",
+    columns={"raw_relpath": "string", "modified_at": "timestamp", "length": "bigint", "file_id": "bigint"},
+    key=("raw_relpath",),
+    time_column="log_day",
+    provenance={"log_day": "date"},
+)
+
+REGISTERED_FEEDS = Table(
+    name="registered_feeds", columns={"source_name": "string", "declaration": "string"}, key=("source_name",)
+)

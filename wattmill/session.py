@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Split a hot join key even where the aggregation that follows then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of files is seconds of parsing, and of facts it is many day folders, so even that is worth sharing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing the day folders of one year takes less than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One load generates a few hundred classes, which the next batch can reuse if they all stay cached.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,7 +36,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -40,8 +45,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="wattmill-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -51,3 +55,8 @@ def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> li
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="wattmill-")

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from wattmill.operators.frames import cached
+
 FORMATS = ("json", "csv")
 
 # Standard CSV: quotes are doubled rather than escaped, spaces are data, and null is an empty cell.
@@ -30,10 +32,12 @@ def export(rows: DataFrame, folder: str, file_format: str = "json") -> None:
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 CSV with a header in each file, and times as ``YYYY-MM-DD HH:MM:SS``.
 
-    A result without rows gives empty output, without a header.
+    A result without rows gives empty output, without a header. The rows are kept while that is found out, so
+    their query runs once.
     """
     texts = rows.withColumns({name: F.col(name).cast("string") for name in _wall_clock_columns(rows.schema)})
-    texts.write.options(**_CSV_DIALECT | {"header": not rows.isEmpty()}).csv(folder)
+    with cached(texts):
+        texts.write.options(**_CSV_DIALECT | {"header": not texts.isEmpty()}).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -4,48 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS, Feeds
-from wattmill.functions.metadata import metadata_of
-from wattmill.operators.frames import constant_rows, is_small
+from wattmill.functions.market_time import fiscal_year
+from wattmill.functions.metadata import file_name, metadata_of
+from wattmill.operators.frames import constant_rows, named, per_feed
 from wattmill.operators.gate import accept_files
+from wattmill.operators.merge import last_per_key
 from wattmill.operators.normalize import type_files
 from wattmill.operators.scan import of_feeds
-from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, RAW_FILES, ddl
+from wattmill.schema import ARCHIVED_BYTES, ARCHIVED_FETCHES, FETCH_COLUMNS, FETCH_ORDER, RAW_FILES
+from wattmill.sources.files import ENTRY_COLUMNS, open_folders, with_bodies
+from wattmill.sources.selection import EVERYTHING, Selection
 from wattmill.sources.storage import Storage
 from wattmill.sources.tables import Tables
 
-BINARY_FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+# What a downloader may tell about the file that it left at a ``raw_relpath``.
+MANIFEST_DETAILS = ("file_id", "fetched_at", "run_mode", "http_status", "content_type")
 
 
 def logged_downloads(
-    spark: SparkSession, location: str, run_mode: str = "backfill", day_folders: str = "*/*"
+    spark: SparkSession,
+    location: str,
+    selection: Selection = EVERYTHING,
+    run_mode: str = "backfill",
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
-    """The downloads at a location, where one may be logged more than once.
+    """The selected downloads at a location, where one may be logged more than once.
 
     They come from its ``raw_files`` table if it has one, else from its archive if it is a warehouse. Any
-    other location goes to `read_landing_folder`, with the remaining arguments.
+    other location is a landing folder, for which `list_landing_folder` takes the remaining arguments.
     """
     tables = Tables(spark, location)
     if tables.has(RAW_FILES):
-        return tables.read(RAW_FILES)
-    return archived_downloads(tables) if tables.version else read_landing_folder(spark, location, run_mode, day_folders)
+        return selection.apply(tables.read(RAW_FILES, selection.first_date, selection.last_date))
+    if tables.version:
+        return archived_downloads(tables, selection)
+    return read_listed(list_landing_folder(spark, location, selection, run_mode, manifest), location)
 
 
-def archived_downloads(tables: Tables) -> DataFrame:
-    """The downloads that a warehouse has archived, exactly as they arrived."""
-    fetches = tables.read(ARCHIVED_FETCHES).join(tables.read(ARCHIVED_BYTES), list(ARCHIVED_BYTES.key))
-    return fetches.select(*RAW_FILES.columns)
+def archived_downloads(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
+    """The selected downloads that a warehouse has archived, each once and exactly as it arrived."""
+    fetches, versions = (
+        selection.apply(tables.read(table, selection.first_date, selection.last_date))
+        for table in (ARCHIVED_FETCHES, ARCHIVED_BYTES)
+    )
+    return fetches.hint("shuffle_hash").join(versions, list(ARCHIVED_BYTES.key)).select(*RAW_FILES.columns)
 
 
 def distinct_files(downloads: DataFrame) -> DataFrame:
     """One row per file.
 
-    This is the only shuffle that file bodies go through. Copies collapse before it, and it spreads the
-    files evenly over the tasks that parse them, however they were clustered by source or day.
+    Bodies go through one shuffle and one sort, which spread them evenly over the tasks that parse them. Equal
+    bytes under one name, such as an annual file fetched for each of its days, end up side by side and are
+    parsed once.
     """
-    if is_small(downloads):
-        # Spark would give so few bytes to a single task, although parsing them takes seconds.
-        downloads = downloads.repartition(downloads.sparkSession.sparkContext.defaultParallelism, "file_id")
-    return downloads.dropDuplicates(["file_id"])
+    if "body" not in downloads.columns:
+        return downloads.dropDuplicates(["file_id"])
+    grouped = downloads.withColumn("content", F.xxhash64("body", file_name("raw_relpath"))).repartition("content")
+    return grouped.dropDuplicates(["content", "file_id"]).drop("content")
 
 
 def landed_files(spark: SparkSession, location: str, feeds: Feeds | None = None) -> DataFrame:
@@ -65,47 +80,64 @@ def accepted_files(spark: SparkSession, location: str, feeds: Feeds = FEEDS) ->
     return judged.where(F.isnull("fault"))
 
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, run_mode: str = "backfill", day_folders: str = "*/*"
+def list_landing_folder(
+    spark: SparkSession,
+    folder: str,
+    selection: Selection = EVERYTHING,
+    run_mode: str = "backfill",
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
-    """The files of a folder laid out as ``source/YYYY-MM-DD/name``, fetched at their modification times.
+    """The selected files of a folder laid out as ``source/YYYY-MM-DD/name``, whatever their names and sizes.
+
+    Executors do the listing, and enter only the selected days. Dates need no padding. A file whose path gives no
+    source and date is listed with a null ``biz_date``, and gets the fault ``unplaced`` from a load.
 
     Args:
         run_mode: The mode that the files count as fetched in.
-        day_folders: A glob for the ``source/date`` folders to read. The others are not even listed.
+        manifest: A ``raw_relpath`` and any of the `MANIFEST_DETAILS`; a path's last row counts. Without them, a
+            file is fetched at its modification time, and its id is a hash of its path, that time and its length.
+
+    Returns:
+        What ``raw_files`` has but the body, and each file's ``modified_at`` and ``length``.
     """
     storage = Storage(spark, folder)
     if not storage.exists("."):
         raise ValueError(f"there is no folder {storage.root}")
-    # Spark's file source passes over files of zero bytes, but an empty download is a fault worth reporting.
-    empty = [(path, storage.modified_at(path), 0, b"") for path in storage.empty_files(f"{day_folders}/[^._]*")]
-    listed = constant_rows(spark, BINARY_FILE_COLUMNS, empty)
-    if paths := [storage.resolve(name) for name in storage.matches(day_folders)]:
-        listed = spark.read.format("binaryFile").load(paths).unionByName(listed)
-    return _as_downloads(listed, run_mode)
-
-
-def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int, run_mode: str = "now") -> DataFrame:
-    """A landing folder as a stream. Spark skips empty files and tracks paths, so a correction needs a new name."""
-    reader = spark.readStream.format("binaryFile").schema(ddl(BINARY_FILE_COLUMNS))
-    listed = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_downloads(listed.load(folder), run_mode)
-
-
-def _as_downloads(listed: DataFrame, run_mode: str) -> DataFrame:
-    relpath = F.substring_index("path", "/", -3)
-    day = F.regexp_extract(relpath, r"/(\d{4}-\d{2}-\d{2})/", 1)
-    downloads = listed.select(
-        F.shiftrightunsigned(F.xxhash64(relpath, "modificationTime", "length"), 1).alias("file_id"),
-        F.substring_index(relpath, "/", 1).alias("source_name"),
-        day.try_cast("date").alias("biz_date"),
-        F.lit(run_mode).alias("run_mode"),
-        relpath.alias("raw_relpath"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.lit(None).cast("int").alias("http_status"),
-        F.lit(None).cast("string").alias("content_type"),
-        metadata_of({"requested_mode": F.lit(run_mode)}).alias("metadata"),
-        F.col("content").alias("body"),
-    )
-    short_names = {feed.long_name: feed.name for feed in FEEDS}
-    return downloads.where(F.isnotnull("biz_date")).replace(short_names, subset="source_name")
+    sources = open_folders(constant_rows(spark, ENTRY_COLUMNS, [("", True, None, None)]), storage.root)
+    days = selection.apply(_placed(open_folders(sources, storage.root), selection.feeds)).select(*ENTRY_COLUMNS)
+    found = open_folders(days.repartition(spark.sparkContext.defaultParallelism), storage.root, recursive=True)
+    files = _placed(found, selection.feeds)
+
+    details = {name: F.lit(None) for name in MANIFEST_DETAILS} | {
+        "file_id": F.shiftrightunsigned(F.xxhash64("raw_relpath", "modified_at", "length"), 1),
+        "fetched_at": F.col("modified_at"),
+        "run_mode": F.lit(run_mode),
+    }
+    if manifest is not None:
+        told = [name for name in MANIFEST_DETAILS if name in manifest.columns]
+        latest = last_per_key(manifest, ["raw_relpath"], [name for name in (*FETCH_ORDER, *told) if name in told])
+        files = files.join(latest.select("raw_relpath", *told), "raw_relpath", "left")
+        details |= {name: F.coalesce(name, details[name]) for name in told}
+    files = files.withColumns({name: value.cast(FETCH_COLUMNS[name]) for name, value in details.items()})
+
+    noted = {"requested_mode": F.col("run_mode")}
+    annual = metadata_of(noted | {"fiscal_year": fiscal_year(F.col("biz_date")).cast("string")})
+    metadata = F.when(per_feed(selection.feeds, lambda feed: feed.is_annual), annual).otherwise(metadata_of(noted))
+    return files.withColumn("metadata", metadata).select(*FETCH_COLUMNS, "modified_at", "length")
+
+
+def read_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """Files of `list_landing_folder` as downloads. Their paths are dealt out first, so a busy day is no hot spot."""
+    spark = listed.sparkSession
+    dealt = listed.select(*FETCH_COLUMNS).repartition(spark.sparkContext.defaultParallelism, "raw_relpath")
+    return with_bodies(dealt, Storage(spark, folder).root)
+
+
+def _placed(entries: DataFrame, feeds: Feeds) -> DataFrame:
+    path = F.concat("raw_relpath", F.when(F.col("is_folder"), "/").otherwise(""))
+    place = {
+        "source_name": F.when(path.contains("/"), F.substring_index(path, "/", 1)),
+        "biz_date": F.regexp_extract(path, r"^[^/]+/(\d{4}-\d{1,2}-\d{1,2})/", 1).try_cast("date"),
+    }
+    short_names = {feed.long_name: feed.name for feed in (*FEEDS, *feeds) if feed.long_name}
+    return entries.select("*", *named(place)).replace(short_names, subset="source_name")

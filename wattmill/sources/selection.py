@@ -62,28 +62,15 @@ class Selection:
         return cls(feeds, day, day)
 
     def apply(self, downloads: DataFrame) -> DataFrame:
-        """Keep the selected downloads. The filters reach the scan."""
+        """Keep the selected downloads. The filters reach the scan. No range excludes a file that has no date."""
         if not self.other_sources:
             downloads = of_feeds(downloads, self.feeds)
         if self.first_date:
-            downloads = downloads.where(F.col("biz_date") >= self.first_date)
+            downloads = downloads.where((F.col("biz_date") >= self.first_date) | F.isnull("biz_date"))
         if self.last_date:
-            downloads = downloads.where(F.col("biz_date") <= self.last_date)
+            downloads = downloads.where((F.col("biz_date") <= self.last_date) | F.isnull("biz_date"))
         return downloads
 
-    @property
-    def day_folders(self) -> str:
-        """A glob for the ``source/date`` folders of a landing zone that can hold selected files."""
-        sources = ["*"] if self.other_sources else [name for feed in self.feeds for name in feed.names]
-        if self.first_date and self.first_date == self.last_date:
-            dates = [str(self.first_date)]
-        elif self.first_date and self.last_date:
-            days = (self.first_date + timedelta(n) for n in range((self.last_date - self.first_date).days + 1))
-            dates = sorted({f"{day:%Y-%m}-*" for day in days})
-        else:
-            dates = ["*"]
-        return "/".join("{" + ",".join(choices) + "}" for choices in (sources, dates))
-
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per feed and business date; ``fiscal_year`` names the annual file, where there is one."""
         if not (self.first_date and self.last_date):
@@ -94,3 +81,6 @@ class Selection:
         )
         is_annual = per_feed(self.feeds, lambda feed: feed.is_annual)
         return days.withColumn("fiscal_year", F.when(is_annual, fiscal_year(F.col("biz_date"))))
+
+
+EVERYTHING = Selection(other_sources=True)

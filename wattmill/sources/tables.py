@@ -3,37 +3,40 @@
 import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.functions.market_time import EPOCH, Moment, to_wall_clock, wall_clock
-from wattmill.operators.frames import constant_rows
-from wattmill.schema import DIM_AREA, Table, ddl
+from wattmill.declarations import feed_from_json
+from wattmill.feeds import FEEDS, Feeds
+from wattmill.functions.market_time import EPOCH, Moment, epoch_day, to_wall_clock, wall_clock
+from wattmill.operators.frames import constant_rows, union_all
+from wattmill.schema import DIM_AREA, REGISTERED_FEEDS, Fact, Table, ddl
 from wattmill.sources.storage import Storage
 
 VERSIONS = "_versions"
 LISTING = "tables.json"
 
+# The partition columns of a table in time: the write that made a folder, its span of weeks, and its day.
+WRITE, CHUNK, DAY = "write_id", "chunk_start", "stored_day"
+
 # Days are counted from 1970-01-01, as Spark counts them. These two enclose every date it can hold.
-FIRST_DAY, LAST_DAY = ALL_TIME = (-(2**31), 2**31 - 1)
+FIRST_DAY, LAST_DAY = -(2**31), 2**31 - 1
 
-# The country has ten supply areas. Jobs rely on there being few, so far more than that is refused.
-MAX_AREAS = 1_000
+# The country has ten supply areas and a handful of feeds. Jobs rely on there being few, so far more are refused.
+MAX_DECLARED_ROWS = 1_000
 
 
 class Chunk(NamedTuple):
-    """A Parquet folder with the rows of one table for a span of days; by default, for all time."""
+    """A Parquet folder with the rows of one table: those of one day, or by default of all time."""
 
     path: str
     first_day: int = FIRST_DAY
     last_day: int = LAST_DAY
 
-    def overlaps(self, first_day: int, last_day: int) -> bool:
-        """Whether the chunk reaches into an inclusive span of days."""
-        return self.first_day <= last_day and self.last_day >= first_day
-
 
 type Listing = Mapping[str, Sequence[Chunk]]
 
@@ -59,38 +62,46 @@ class Tables:
         return table.name in self.listing if self.version else self.storage.exists(f"{table.name}.parquet")
 
     def chunks(self, table: Table, days: Collection[int] | None = None) -> list[Chunk]:
-        """The table's chunks, or only those that cover one of the days."""
+        """The table's folders, or only those that a change of the days would replace."""
         chunks = self.listing.get(table.name, []) if self.version else [Chunk(f"{table.name}.parquet")]
         if days is None:
             return list(chunks)
         ordered = sorted(days)
         return [c for c in chunks if bisect_left(ordered, c.first_day) < bisect_left(ordered, c.last_day + 1)]
 
-    def chunks_between(self, table: Table, start: Moment | None, end: Moment | None) -> list[Chunk]:
-        """The table's chunks that reach into the range between two optional, inclusive times."""
-        first_day = FIRST_DAY if start is None else day_number(start)
-        last_day = LAST_DAY if end is None else day_number(end)
-        return [chunk for chunk in self.chunks(table) if chunk.overlaps(first_day, last_day)]
+    def partitioned(self, table: Table) -> DataFrame:
+        """The table's rows, with the partition column `DAY` if it lies in time. Spark prunes by any filter on that."""
+        return self.scan(table, self.chunks(table)).drop(*table.provenance)
 
     def read(self, table: Table, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
-        """The table's rows between two optional, inclusive times. Chunks outside them are not opened."""
-        rows = self.scan(table, self.chunks_between(table, start, end)).drop(*table.provenance)
-        if start is not None:
-            rows = rows.where(F.col(table.time_column) >= wall_clock(start))
-        if end is not None:
-            rows = rows.where(F.col(table.time_column) <= wall_clock(end))
-        return rows
+        """The table's rows between two optional, inclusive times. Files of other days are not opened."""
+        return between(self.partitioned(table), table, start, end)
 
     def stored(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """The rows with their provenance columns: all, or those of the whole chunks that cover the days."""
-        return self.scan(table, self.chunks(table, days))
+        """The rows with their provenance columns: all, or those of some days."""
+        rows = self.scan(table, self.chunks(table, days)).drop(DAY)
+        if not days:
+            return rows
+        time, data_type = F.col(table.time_column), table.stored_columns[table.time_column]
+        start, end = (F.date_from_unix_date(F.lit(day)).cast(data_type) for day in (min(days), max(days) + 1))
+        return rows.where((time >= start) & (time < end) & epoch_day(time).isin(list(days)))
 
     def scan(self, table: Table, chunks: Sequence[Chunk]) -> DataFrame:
-        """The rows of some of the table's chunks, with their provenance columns."""
+        """The rows of some of the table's folders, with their provenance columns and `DAY`."""
+        columns = table.stored_columns | ({DAY: "date"} if table.time_column else {})
         if not chunks:
-            return constant_rows(self.spark, table.stored_columns)
-        reader = self.spark.read.schema(ddl(table.stored_columns)).option("recursiveFileLookup", bool(table.subfolders))
-        return reader.parquet(*(self.storage.resolve(chunk.path) for chunk in chunks))
+            return constant_rows(self.spark, columns)
+
+        def read_below(base: str, paths: list[str]) -> DataFrame:
+            if base:
+                labels = dict.fromkeys((WRITE, CHUNK, *table.subfolders), "string")
+                return self.spark.read.schema(ddl(columns | labels)).option("basePath", base).parquet(*paths)
+            rows = self.spark.read.schema(ddl(table.stored_columns)).parquet(*paths)
+            return rows.withColumn(DAY, F.col(table.time_column).cast("date")) if table.time_column else rows
+
+        paths = sorted(self.storage.resolve(chunk.path) for chunk in chunks)
+        by_base = groupby(paths, lambda path: path.rpartition(f"/{WRITE}=")[0])
+        return union_all(read_below(base, list(below)).select(*columns) for base, below in by_base)
 
     def areas(self) -> DataFrame:
         """The area dimension, marked for broadcast: it is the one table that never grows."""
@@ -98,15 +109,41 @@ class Tables:
 
     def area_ids(self) -> dict[str, int]:
         """The ids of the known areas by name."""
-        rows = self.read(DIM_AREA).select("area_name", "area_id").take(MAX_AREAS + 1)
-        if len(rows) > MAX_AREAS:
-            raise ValueError(f"{DIM_AREA.name} has more than {MAX_AREAS} rows")
-        return dict(sorted(rows))
+        return dict(self._few_rows(DIM_AREA, "area_name", "area_id"))
 
     def area_names(self) -> tuple[str, ...]:
         """The names of the known areas."""
         return tuple(self.area_ids())
 
+    @cached_property
+    def feeds(self) -> Feeds:
+        """The standard feeds and those registered here, which take the place of standard ones of their name."""
+        stored = self._few_rows(REGISTERED_FEEDS, "source_name", "declaration") if self.has(REGISTERED_FEEDS) else []
+        registered = {name: feed_from_json(declaration) for name, declaration in stored}
+        return tuple(({feed.name: feed for feed in FEEDS} | registered).values())
+
+    @property
+    def facts(self) -> tuple[Fact, ...]:
+        """The fact tables of the standard and the registered feeds."""
+        return tuple({feed.table.name: feed.table for feed in (*FEEDS, *self.feeds)}.values())
+
+    def _few_rows(self, table: Table, *columns: str) -> list[tuple]:
+        rows = self.read(table).select(*columns).take(MAX_DECLARED_ROWS + 1)
+        if len(rows) > MAX_DECLARED_ROWS:
+            raise ValueError(f"{table.name} has more than {MAX_DECLARED_ROWS} rows")
+        return sorted(rows)
+
+
+def between(partitioned: DataFrame, table: Table, start: Moment | None, end: Moment | None) -> DataFrame:
+    """Those of a table's `Tables.partitioned` rows that lie between two optional, inclusive times, without `DAY`."""
+    if start is not None:
+        bound = wall_clock(start)
+        partitioned = partitioned.where((F.col(DAY) >= bound.cast("date")) & (F.col(table.time_column) >= bound))
+    if end is not None:
+        bound = wall_clock(end)
+        partitioned = partitioned.where((F.col(DAY) <= bound.cast("date")) & (F.col(table.time_column) <= bound))
+    return partitioned.drop(DAY)
+
 
 def day_number(moment: Moment) -> int:
     """Days from 1970-01-01 to a date or wall-clock time."""
@@ -114,7 +151,7 @@ def day_number(moment: Moment) -> int:
 
 
 def version_folder(version: int) -> str:
-    """Where a warehouse lists the chunks of one of its versions."""
+    """Where a warehouse lists the folders of one of its versions."""
     return f"{VERSIONS}/{version:010d}"
 
 

@@ -1,9 +1,11 @@
 """Views of the stored tables that several jobs share."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.feeds import FEEDS, SPOT, Feeds
+from wattmill.feeds import FEEDS, SPOT, Feed, Feeds
 from wattmill.operators.frames import union_all
 from wattmill.operators.star import in_market, stored_readings
 from wattmill.schema import AREA_PRICE, DIM_ASSET, DIM_MARKET, FACT_SPOT, TS
@@ -12,11 +14,18 @@ from wattmill.sources.tables import Tables
 # What identifies a reading across feeds. Time comes first because Spark sorts fastest on a selective number.
 READING_KEY = (TS, "source_name", "series")
 
+type FeedDays = Mapping[Feed, Collection[int]] | None
+
+
+def stored_facts(tables: Tables, feed: Feed, days: FeedDays = None) -> DataFrame:
+    """The rows of a feed's fact table with their provenance: all, or only those on the feed's ``days``."""
+    return tables.stored(feed.table, None if days is None else days.get(feed, ()))
+
 
-def current_readings(tables: Tables, feeds: Feeds = FEEDS) -> DataFrame:
-    """The main value of every stored fact that one of the feeds loads into, by series name and time."""
+def current_readings(tables: Tables, feeds: Feeds = FEEDS, days: FeedDays = None) -> DataFrame:
+    """The main value of the `stored_facts` that the feeds load into, by series name and time."""
     dimensions = tables.areas(), tables.read(DIM_MARKET), tables.read(DIM_ASSET)
-    return union_all(stored_readings(tables.stored(feed.table), feed, *dimensions) for feed in feeds)
+    return union_all(stored_readings(stored_facts(tables, feed, days), feed, *dimensions) for feed in feeds)
 
 
 def main_spot(tables: Tables) -> DataFrame:

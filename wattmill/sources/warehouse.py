@@ -1,16 +1,17 @@
 """Writing tables: write new Parquet folders first, then publish them.
 
 Overwriting Parquet in place loses rows if a job dies halfway and shows readers half a load. So a change
-writes the chunks it touches to a new folder and then publishes a new version, a small JSON list of the
-folders that make up each table. If another run changed some of the same chunks in the meantime, those
-chunks are computed again on top of its result. No stored file is ever altered or removed.
+writes the days it touches to a new folder and then publishes a new version, a small JSON list of the
+folders that make up each table. If another run changed some of the same days in the meantime, those
+days are computed again on top of its result. No stored file is ever altered or removed.
 """
 
 import json
 import logging
+import math
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -20,16 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.market_time import chunk_start, epoch_day
-from wattmill.operators.frames import constant_rows
+from wattmill.operators.frames import broadcast_if_small, constant_rows
 from wattmill.operators.merge import last_per_key, with_generated_ids
 from wattmill.schema import FETCH_ORDER, Table
 from wattmill.session import run_together
 from wattmill.sources.storage import Storage
-from wattmill.sources.tables import ALL_TIME, LISTING, Chunk, Listing, Tables, version_folder
+from wattmill.sources.tables import CHUNK, DAY, LISTING, WRITE, Chunk, Listing, Tables, version_folder
 
 logger = logging.getLogger(__name__)
 
-CHUNK = "chunk_start"
 MAX_ATTEMPTS = 20
 MAX_SALTS = 5
 
@@ -39,7 +39,7 @@ type Scope = Callable[[Tables], list[Chunk]]
 
 
 class WriteConflictError(RuntimeError):
-    """A change could not be published, because other runs kept changing the same chunks."""
+    """A change could not be published, because other runs kept changing the same days."""
 
 
 def days_of(rows: DataFrame, time: Column) -> set[int]:
@@ -50,20 +50,15 @@ def days_of(rows: DataFrame, time: Column) -> set[int]:
 class Warehouse:
     """A set of tables that loads write to. It is created, with no tables, if it does not exist.
 
-    The methods that take ``days`` read and write only the chunks that cover those days, counted from
+    The methods that take ``days`` read and write only the folders of those days, counted from
     1970-01-01; None stands for the whole table. New rows must lie on those days, and what a change makes
     of one day may not depend on the stored rows of another.
-
-    Args:
-        chunk_days: Chunk lengths by table name, in place of the tables' own. Shorter chunks make a
-            daily load rewrite less. The setting may change at any time and applies to new writes.
     """
 
-    def __init__(self, spark: SparkSession, location: str, chunk_days: Mapping[str, int] | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.storage = Storage(spark, location)
         self.location = self.storage.root
-        self._chunk_days = chunk_days or {}
         self._publishing = threading.Lock()
         if not self.storage.exists(version_folder(1)):
             if self.storage.matches("*.parquet"):
@@ -94,77 +89,72 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame, days: Days = None, order: Sequence[str] = FETCH_ORDER) -> None:
         """Merge rows in by key. Of the stored row and the new ones, the last in ``order`` stays whole."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            versions = stored.unionByName(rows)
-            if not table.time_column:
-                return last_per_key(versions, table.key, order)
-            # The shuffle that lays the rows out also brings each key's versions together.
-            return last_per_key(self._distributed(table, versions), [CHUNK, *table.key], order)
-
-        self.rewrite(table, merged, days)
+        self.rewrite(table, lambda stored: self._last_per_key(table, stored.unionByName(rows), days, order), days)
 
     def rewrite(self, table: Table, change: Change, days: Days = None) -> None:
         """Replace the stored rows by ``change`` of them. Rows without a surrogate id get an unused one."""
         self._apply(table, lambda view: view.chunks(table, days), change, replaces=True)
 
     def append(self, table: Table, addition: Change, days: Days = None) -> None:
-        """Add the rows that ``addition`` derives from the stored ones, which are not rewritten."""
-        self._apply(table, lambda view: view.chunks(table, days), addition, replaces=False)
+        """Add the rows that ``addition`` derives from the stored ones, which are not rewritten. Repeats count once."""
+        self._apply(
+            table,
+            lambda view: view.chunks(table, days),
+            lambda stored: self._last_per_key(table, addition(stored), days, table.key),
+            replaces=False,
+        )
 
     def insert_missing(self, table: Table, rows: DataFrame, days: Days = None) -> None:
-        """Add those of the rows, which are unique by key, whose key is not stored yet."""
+        """Add those of the rows whose key is not stored yet."""
         self.append(table, lambda stored: rows.join(stored, list(table.key), "left_anti"), days)
 
-    def drop_before(self, table: Table, day: int, spare: Change | None = None) -> None:
-        """Take out the rows before a day, except those of them that ``spare`` returns.
-
-        With nothing to spare, old chunks are dropped unread and only one that straddles the day is rewritten.
-        """
-        is_old = F.col(table.time_column) < F.date_from_unix_date(F.lit(day)).cast(table.columns[table.time_column])
+    def drop_before(self, table: Table, day: int) -> None:
+        """Take out the rows before a day. Unless the table is still an unpartitioned import, nothing is read."""
 
-        def remainder(stored: DataFrame) -> DataFrame:
-            recent = stored.where(~is_old)
-            return recent.unionByName(spare(stored.where(is_old))) if spare else recent
+        def straddling(view: Tables) -> list[Chunk]:
+            return [chunk for chunk in view.chunks(table) if chunk.first_day < day]
 
-        if not spare:
-            self._publish(lambda now: {**now.listing, table.name: [c for c in now.chunks(table) if c.last_day >= day]})
-        self._apply(table, lambda view: [c for c in view.chunks(table) if c.first_day < day], remainder, replaces=True)
+        self._publish(lambda now: {**now.listing, table.name: [c for c in now.chunks(table) if c.last_day >= day]})
+        if straddling(self.tables()):
+            is_kept = epoch_day(F.col(table.time_column)) >= day
+            self._apply(table, straddling, lambda stored: stored.where(is_kept), replaces=True)
 
     def retired_folders(self, min_age: timedelta = timedelta(days=7)) -> list[str]:
-        """The folders that the latest version does not use: replaced or expired chunks, and failed writes.
+        """The folders that no version has used for ``min_age``: replaced or expired days, and failed writes.
 
-        They can be removed once no reader and no copy of the warehouse uses an older version. Folders
-        written less than ``min_age`` ago are left out, since a running load may be about to publish them.
+        They can be removed, provided that no reader or load runs for longer than that, and no copy shares them.
         """
-        written_before, retired = datetime.now(UTC) - min_age, []
-        for name, chunks in self.tables().listing.items():
-            used = {chunk.path for chunk in chunks}
-            partly_used = {path.rpartition("/")[0] for path in used}
-            for folder in self.storage.matches(f"{name}/*"):
-                parts = self.storage.matches(f"{folder}/{CHUNK}=*") if folder in partly_used else [folder]
-                retired += [part for part in parts if part not in used]
-        return sorted(self.storage.resolve(part) for part in retired if self.storage.modified_at(part) < written_before)
+        cutoff, latest, used = datetime.now(UTC) - min_age, self.tables(), set()
+        for version in range(latest.version, 0, -1):
+            listing = Tables(self.spark, self.location, version).listing
+            used.update(chunk.path for chunks in listing.values() for chunk in chunks)
+            if self.storage.modified_at(version_folder(version)) < cutoff:
+                break
+        partly_used = {path.partition(f"/{CHUNK}=")[0] for path in used} - used
+        writes = [folder for name in latest.listing for folder in self.storage.matches(f"{name}/*")]
+        parts = [part for one in writes for part in (self._day_folders(one) if one in partly_used else [one])]
+        return sorted(self.storage.resolve(part) for part in {*parts} - used if self.storage.modified_at(part) < cutoff)
 
     def _apply(self, table: Table, scope: Scope, change: Change, replaces: bool) -> None:
-        """Write and publish a change of the chunks in scope.
+        """Write and publish a change of the folders in scope.
 
         After a conflict only the days that the rival changed are done again. A backfill of years therefore
-        gets through even though a refresh changes the newest chunk every few minutes.
+        gets through even though a refresh changes the newest day every few minutes.
         """
-        read, written = [], []
-        for attempt in range(MAX_ATTEMPTS):
+        read, written = None, []
+        for _ in range(MAX_ATTEMPTS):
             view = self.tables()
             read, outdated = scope(view), read
-            span = _span_around(set(read) ^ set(outdated), [*read, *written]) if attempt else ALL_TIME
-            rows = change(view.scan(table, [chunk for chunk in read if chunk.overlaps(*span)]))
-            if span != ALL_TIME:
-                rows = rows.where(epoch_day(F.col(table.time_column)).between(*span))
+            if contested := _contested_days(outdated, read):
+                stored = view.scan(table, [chunk for chunk in read if chunk.first_day in contested])
+                rows = change(stored.drop(DAY)).where(epoch_day(F.col(table.time_column)).isin(contested))
+                written = [chunk for chunk in written if chunk.first_day not in contested]
+            else:
+                rows, written = change(view.scan(table, read).drop(DAY)), []
             replaced = read if replaces else []
-            written = [chunk for chunk in written if not chunk.overlaps(*span)]
             written += self._store(table, rows, beside=_swapped(view.chunks(table), replaced, written))
             if self._publish(partial(_revised, table, scope, read, replaced, written)):
-                logger.info("published %d chunk(s) of %s", len(written), table.name)
+                logger.info("published %d folder(s) of %s", len(written), table.name)
                 return
             logger.info("another run changed %s; merging again", table.name)
         raise WriteConflictError(f"gave up on {table.name} after {MAX_ATTEMPTS} attempts")
@@ -187,46 +177,54 @@ class Warehouse:
         if not table.surrogate:
             return self._write(table, rows)
         for salt in range(MAX_SALTS):
-            written = self._write(table, with_generated_ids(rows, table, salt))
-            uses = self.tables().scan(table, [*beside, *written]).groupBy(table.surrogate).count()
-            if uses.where("count > 1").isEmpty():
+            written, view = self._write(table, with_generated_ids(rows, table, salt)), self.tables()
+            ids, others = (view.scan(table, chunks).select(table.surrogate) for chunks in (written, beside))
+            uses = ids.union(others.join(broadcast_if_small(ids), table.surrogate, "left_semi"))
+            if uses.groupBy(table.surrogate).count().where("count > 1").isEmpty():
                 return written
         raise ValueError(f"{table.name} holds a {table.surrogate} more than once")
 
     def _write(self, table: Table, rows: DataFrame) -> list[Chunk]:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
         if not table.time_column:
+            folder = f"{table.name}/{uuid.uuid4().hex}"
             rows.write.parquet(self.storage.resolve(folder))
             return [Chunk(folder)]
-        levels = [CHUNK, *table.subfolders]
-        if CHUNK not in rows.columns:
-            rows = self._distributed(table, rows).sortWithinPartitions(*levels, table.time_column)
+        folder, levels = f"{table.name}/{WRITE}={uuid.uuid4().hex}", _folder_levels(table)
+        if DAY not in rows.columns:
+            rows = rows.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*levels, table.time_column)
         rows.write.partitionBy(*levels).parquet(self.storage.resolve(folder))
-        # NumPy reads the dates before year 1 and after year 9999 too, on which a chunk may start.
-        paths = self.storage.matches(f"{folder}/{CHUNK}=*")
-        starts = {path: int(np.datetime64(path.rpartition("=")[2], "D").astype(int)) for path in paths}
-        return [Chunk(path, day, day + self._chunk_length(table) - 1) for path, day in starts.items()]
+        # NumPy reads the dates after year 9999 too, on which the last half hour of the calendar ends.
+        days = {path: int(np.datetime64(path.rpartition("=")[2], "D").astype(int)) for path in self._day_folders(folder)}
+        return [Chunk(path, day, day) for path, day in days.items()]
 
-    def _distributed(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the folder columns, and give each task an even share of rows that go to few folders.
+    def _last_per_key(self, table: Table, rows: DataFrame, days: Days, order: Sequence[str]) -> DataFrame:
+        """One row per key, by the same shuffle and sort that lay the rows out for writing.
 
-        Readings are split by ranges of their key, which clusters the files by time and stays even however
-        the rows are spread over days and series. Rows about files are too wide to be worth sampling.
+        Each day is cut into hash buckets of its series, as many as keep all partitions busy however few the days.
+        Unlike ranges, that needs no sample, so the rows are computed once.
         """
-        start = chunk_start(F.col(table.time_column), self._chunk_length(table))
-        levels = {CHUNK: start} | {label: F.col(column) for label, column in table.subfolders.items()}
-        if table.columns[table.time_column] == "date":
-            return rows.withColumns(levels).hint("rebalance", *levels)
-        return rows.withColumns(levels).repartitionByRange(CHUNK, *table.key)
+        if not table.time_column:
+            return last_per_key(rows, table.key, order)
+        levels, series = _folder_levels(table), [name for name in table.key if name != table.time_column]
+        n_buckets = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / len(days or range(table.chunk_days)))
+        bucketed = rows.withColumns(levels | {"bucket": F.pmod(F.xxhash64(*series or table.key), F.lit(n_buckets))})
+        laid_out = bucketed.repartition(*levels, "bucket")
+        return last_per_key(laid_out, [*levels, "bucket", *table.key], order).drop("bucket")
+
+    def _day_folders(self, write: str) -> list[str]:
+        return self.storage.matches(f"{write}/{CHUNK}=*/{DAY}=*")
+
 
-    def _chunk_length(self, table: Table) -> int:
-        return self._chunk_days.get(table.name, table.chunk_days)
+def _folder_levels(table: Table) -> dict[str, Column]:
+    time = F.col(table.time_column)
+    in_time = {CHUNK: chunk_start(time, table.chunk_days), DAY: time.cast("date")}
+    return in_time | {label: F.col(column) for label, column in table.subfolders.items()}
 
 
 def _revised(
     table: Table, scope: Scope, read: list[Chunk], replaced: list[Chunk], written: list[Chunk], current: Tables
 ) -> Listing | None:
-    """The current listing with a change in it, or None if the change was computed from outdated chunks."""
+    """The current listing with a change in it, or None if the change was computed from outdated folders."""
     if set(scope(current)) != set(read):
         return None
     return {**current.listing, table.name: _swapped(current.chunks(table), replaced, written)}
@@ -236,10 +234,8 @@ def _swapped(chunks: Iterable[Chunk], removed: Iterable[Chunk], added: Iterable[
     return sorted(set(chunks).difference(removed).union(added))
 
 
-def _span_around(changed: Collection[Chunk], others: Collection[Chunk]) -> tuple[int, int]:
-    """The shortest span of days that holds the changed chunks and cuts through none of the others."""
-    if not changed:
-        return ALL_TIME
-    span = min(chunk.first_day for chunk in changed), max(chunk.last_day for chunk in changed)
-    reached = {*changed, *(chunk for chunk in others if chunk.overlaps(*span))}
-    return span if len(reached) == len(changed) else _span_around(reached, others)
+def _contested_days(outdated: list[Chunk] | None, current: list[Chunk]) -> set[int]:
+    """The days that a rival changed; none if everything has to be done, as at first or in an unpartitioned table."""
+    if outdated is None or any(chunk.first_day != chunk.last_day for chunk in (*outdated, *current)):
+        return set()
+    return {chunk.first_day for chunk in set(outdated) ^ set(current)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattmill.functions.market_time import epoch_day, minutes, start_of
+from wattmill.functions.market_time import minutes, start_of
 from wattmill.schema import AREA_PRICE, FACT_INTERTIE, FACT_RESERVE, RESERVE_RATE, THIN_RESERVE_PCT, TS, Table
 from wattmill.session import run_together
 from wattmill.sources.warehouse import Warehouse, days_of
@@ -59,20 +59,19 @@ def alert_on_swings(
 ) -> StreamingQuery:
     """Append to `SWING_ALERTS` whenever a line's flow changes by more than ``jump_mw`` in one step.
 
-    Any reading may meet its neighbour years later, so all must be remembered. They are appended to
-    `SEEN_FLOWS` rather than held in a state store, and a batch reads back only the chunks around its own
-    days. Both tables take only keys that they lack, so a replayed batch raises no alert twice.
+    Any reading may meet its neighbour years later, so all must be remembered. They are kept in
+    `SEEN_FLOWS` rather than in a state store, and a batch reads back only the days around its own. Both
+    tables are merged by key, one folder per day, so a replayed batch raises no alert twice.
     """
 
     def check(batch: DataFrame) -> None:
         if not (days := days_of(batch, F.col(TS))):
             return
         around = {day + shift for day in days for shift in (-1, 0, 1)}
-        seen = warehouse.tables().stored(SEEN_FLOWS, around).where(epoch_day(F.col(TS)).isin(around))
-        additions = {SWING_ALERTS: swings_around(batch, seen.unionByName(batch), jump_mw), SEEN_FLOWS: batch}
-        run_together(
-            warehouse.spark, [partial(warehouse.insert_missing, *added, around) for added in additions.items()]
-        )
+        seen = warehouse.tables().stored(SEEN_FLOWS, around)
+        swings = swings_around(batch, seen.unionByName(batch), jump_mw)
+        merges = [(SWING_ALERTS, swings, days | {day + 1 for day in days}), (SEEN_FLOWS, batch, days)]
+        run_together(warehouse.spark, [partial(warehouse.upsert, *merge, ["actual_flow_mw"]) for merge in merges])
 
     return start(flows.select(*SEEN_FLOWS.columns), each_batch(check), checkpoint, every)
 
@@ -98,7 +97,8 @@ def alert_on_scarcity(
     min_price: float = 20.0,
     below_pct: float = THIN_RESERVE_PCT,
     every: str | None = None,
+    state_stores: int | None = None,
 ) -> StreamingQuery:
     """Join two streams by `scarcity_matches`, and append each alert exactly once to a Parquet folder."""
     matches = scarcity_matches(reserve, spot, min_price, below_pct)
-    return start(matches, lambda writer: writer.format("parquet").option("path", folder), checkpoint, every)
+    return start(matches, lambda sink: sink.format("parquet").option("path", folder), checkpoint, every, state_stores)

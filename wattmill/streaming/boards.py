@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattmill.feeds import FEEDS, GENERATION
-from wattmill.functions.market_time import epoch_day, floor_time, start_of
+from wattmill.functions.market_time import MICROS_PER_DAY, epoch_day, floor_divide, floor_time, start_of
 from wattmill.operators.gate import accept_files, validate_files
-from wattmill.operators.normalize import feed_rows, long_rows
+from wattmill.operators.normalize import feed_rows, last_rows
 from wattmill.operators.scan import of_feeds
 from wattmill.schema import FETCH_ORDER, TS, Table
 from wattmill.sources.warehouse import Warehouse, days_of
@@ -26,6 +26,8 @@ FILE_VERDICTS = Table(
         "n_bytes": "bigint",
     },
     key=("source_name", "window_start", "verdict"),
+    time_column="utc_day",
+    provenance={"utc_day": "date"},
 )
 
 LATEST_READINGS = Table(
@@ -71,7 +73,12 @@ AREA_GENERATION = Table(
 
 
 def monitor_quality(
-    downloads: DataFrame, warehouse: Warehouse, checkpoint: str, window: str = "3 hours", every: str | None = None
+    downloads: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    window: str = "3 hours",
+    every: str | None = None,
+    state_stores: int | None = None,
 ) -> StreamingQuery:
     """Keep `FILE_VERDICTS`: how many files and bytes got each verdict, by source and refresh window.
 
@@ -82,9 +89,13 @@ def monitor_quality(
     files = judged.select("file_id", "source_name", "fetched_at", "n_bytes", verdict).dropDuplicates(["file_id"])
     windows = files.groupBy("source_name", F.window("fetched_at", window)["start"].alias("window_start"), "verdict")
     counts = windows.agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
-    # Counts only grow, so the greater of two versions of a row is the later one.
-    sink = each_batch(lambda changed: warehouse.upsert(FILE_VERDICTS, changed, order=["n_files"]), "update")
-    return start(counts, sink, checkpoint, every)
+    utc_day = F.date_from_unix_date(floor_divide(F.unix_micros("window_start"), MICROS_PER_DAY).cast("int"))
+
+    def refresh(changed: DataFrame) -> None:
+        # Counts only grow, so the greater of two versions of a row is the later one.
+        warehouse.upsert(FILE_VERDICTS, changed, days_of(changed, F.col("utc_day")), order=["n_files"])
+
+    return start(counts.withColumn("utc_day", utc_day), each_batch(refresh, "update"), checkpoint, every, state_stores)
 
 
 def track_latest_readings(
@@ -97,7 +108,7 @@ def track_latest_readings(
     """
     order = [TS, *FETCH_ORDER]
     accepted = accept_files(of_feeds(downloads, FEEDS), warehouse.tables().area_names())
-    rows = long_rows(accepted, ["fetched_at"]).select(*LATEST_READINGS.columns)
+    rows = last_rows(accepted, ["fetched_at"]).select(*LATEST_READINGS.columns)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         newest = batch.groupBy(*LATEST_READINGS.key).agg(F.max(F.struct(*order, "main_value")).alias("newest"))
@@ -125,7 +136,7 @@ def track_area_generation(
             return
         warehouse.upsert(UNIT_READINGS, batch, days)
         is_touched = epoch_day(F.col("hour_jst")).isin(days)
-        hours = warehouse.tables().stored(UNIT_READINGS, days).where(is_touched).groupBy(*AREA_GENERATION.key)
+        hours = warehouse.tables().stored(UNIT_READINGS, days).groupBy(*AREA_GENERATION.key)
         sums = hours.agg(
             F.sum("generation_kwh").alias("energy_kwh"),
             F.count("*").alias("n_rows"),

@@ -1,5 +1,6 @@
 """What the streaming jobs share: their file source, their state settings and how they are started."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattmill.operators.frames import cached
 from wattmill.schema import Table, ddl
-from wattmill.session import is_local
 
 # Corrections of any age count, so no watermark ever evicts state. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
@@ -18,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 type Sink = Callable[[DataStreamWriter], DataStreamWriter]
 
 
@@ -27,21 +29,24 @@ def stream_folder(spark: SparkSession, table: Table, folder: str, files_per_batc
     return spark.readStream.schema(ddl(table.columns)).options(**options).parquet(folder)
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None, state_stores: int | None = None
+) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint.
 
     Args:
         sink: Sets where the writer sends its batches.
         every: How often to look for new input, such as ``"1 minute"``. Without it the stream works off
             what has arrived and ends, which suits a scheduler.
+        state_stores: The partitions of a new stream's state, if not the session's shuffle partitions. Spark
+            never merges them, so each costs time in every batch.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     spark = stream.sparkSession
     settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
-    if is_local(spark):
-        # Spark never merges the partitions of a stateful stage, and hundreds of state stores swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _settings(spark, settings):
+    if state_stores:
+        settings["spark.sql.shuffle.partitions"] = str(state_stores)
+    with _SETTINGS_LOCK, _settings(spark, settings):
         return sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

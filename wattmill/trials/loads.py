@@ -3,12 +3,13 @@
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill import schema
 from wattmill.feeds import GENERATION, INTERTIE, INTRADAY, RESERVE, SPOT, TRUNK, Feed
 from wattmill.operators.normalize import long_rows
+from wattmill.operators.skew import salted_join
 from wattmill.operators.star import in_market
 from wattmill.plans.ingest import ingest, replay
 from wattmill.plans.setup import initialize, lay_out_by_time, scratch_copy
@@ -19,7 +20,7 @@ from wattmill.sources.selection import Selection
 from wattmill.sources.tables import Tables
 from wattmill.sources.views import READING_KEY, current_readings
 from wattmill.sources.warehouse import Warehouse
-from wattmill.trials.summaries import fact_values, table_growth
+from wattmill.trials.summaries import accepted_rows, fact_values, table_growth, verdict, with_current_rows
 
 # A feed beyond the standard six: planned intertie flows, published in the layout of the actual ones.
 INTERTIE_PLAN = replace(
@@ -54,7 +55,10 @@ def ingest_feed(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
         rows, names = rows.join(tables.areas(), "area_id"), [*names, "area_name"]
     hashes = tables.read(SOURCE_SNAPSHOT).select("snapshot_id", "raw_sha256")
     values = [name for name in feed.table.columns if name in feed.fields]
-    return rows.join(hashes, "snapshot_id", "left").select(TS, *names, *values, "raw_sha256", "fetched_at")
+    # One bulk file can stand behind a large share of all rows.
+    citations = tables.read(feed.table).groupBy("snapshot_id").count()
+    traced = salted_join(rows, hashes, ["snapshot_id"], F.struct(*feed.table.key), "left", sizes=citations)
+    return traced.select(TS, *names, *values, "raw_sha256", "fetched_at")
 
 
 def ingest_spot(spark: SparkSession, location: str) -> DataFrame:
@@ -92,7 +96,6 @@ def ingest_custom_feed(spark: SparkSession, location: str, feed: Feed = INTERTIE
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     if feed.asset or "area_id" in feed.table.columns:
         initialize(warehouse)
-    warehouse.create([feed.table])
     ingest(logged_downloads(spark, location), warehouse, Selection((feed,)))
     own = [name for name in feed.table.columns if name not in ("snapshot_id", "fetched_at")]
     return warehouse.tables().stored(feed.table).select(*own, "file_id", "fetched_at")
@@ -100,8 +103,8 @@ def ingest_custom_feed(spark: SparkSession, location: str, feed: Feed = INTERTIE
 
 def ingest_dry_run(spark: SparkSession, location: str) -> DataFrame:
     """Validate every landed file of any source without loading anything, and give each file's verdict."""
-    log = ingest(logged_downloads(spark, location), None, Selection(other_sources=True), dry_run=True).log
-    return log.select("file_id", "source_name", "biz_date", _verdict("valid"), "n_rows", "schema_signature")
+    log = ingest(logged_downloads(spark, location), None, dry_run=True).log
+    return log.select("file_id", "source_name", "biz_date", verdict("valid"), "n_rows", "schema_signature")
 
 
 def load_star_schema(spark: SparkSession, location: str) -> DataFrame:
@@ -123,7 +126,7 @@ def ingest_backfill(
     selection = Selection.for_mode("backfill", sources=sources, first_date=first_date, last_date=last_date)
     warehouse = scratch_copy(spark, location)
     before = fact_values(warehouse.tables(), selection.feeds)
-    result = ingest(logged_downloads(spark, location), warehouse, selection, archive=True)
+    result = ingest(logged_downloads(spark, location, selection), warehouse, selection, archive=True)
 
     # No key is ever deleted, so counts tell inserted from replaced keys without joining the two states.
     key = ["source_name", "day"]
@@ -153,21 +156,15 @@ def ingest_daily(
 ) -> DataFrame:
     """Run the nightly load of yesterday's files, and log each file's verdict and how many of its rows won.
 
-    The copy is laid out in time chunks first, so that the load rewrites only those that the day touches.
+    The copy is partitioned by day first, so that the load rewrites only the days that its files touch.
     """
     selection = Selection.for_mode("daily", day=day, clock=clock)
     warehouse = scratch_copy(spark, location)
     if not Tables(spark, location).version:
         lay_out_by_time(warehouse)
-    result = ingest(logged_downloads(spark, location), warehouse, selection)
-    current = fact_values(warehouse.tables(), selection.feeds).where(F.isnotnull("file_id")).groupBy("file_id").count()
-    return result.files.join(current, "file_id", "left").select(
-        "file_id",
-        "source_name",
-        _verdict("accepted"),
-        F.when(F.isnull("fault"), F.col("n_rows")).otherwise(0).alias("n_rows"),
-        F.coalesce("count", F.lit(0)).alias("n_current"),
-    )
+    result = ingest(logged_downloads(spark, location, selection), warehouse, selection)
+    files = with_current_rows(result.files, result.tables, result.row_days)
+    return files.select("file_id", "source_name", verdict(), accepted_rows(), "n_current")
 
 
 def ingest_now(
@@ -180,19 +177,19 @@ def ingest_now(
     """Refresh today's figures for some feeds, and show how far each series now reaches and its last value."""
     selection = Selection.for_mode("now", sources=sources, day=day, clock=clock)
     warehouse = scratch_copy(spark, location)
-    result = ingest(logged_downloads(spark, location), warehouse, selection)
+    result = ingest(logged_downloads(spark, location, selection), warehouse, selection)
     series = long_rows(result.loaded).groupBy("source_name", "series")
     reach = series.agg(F.count_distinct(TS).alias("n_times"), F.max(TS).alias(TS))
-    latest = reach.join(current_readings(warehouse.tables(), selection.feeds), list(READING_KEY))
+    latest = reach.join(current_readings(result.tables, selection.feeds, result.row_days), list(READING_KEY))
     return latest.select("source_name", "series", "n_times", F.col(TS).alias("last_ts_jst"), "main_value")
 
 
 def ingest_fail_fast(spark: SparkSession, location: str) -> DataFrame:
     """Load in strict mode, where a source's day ends at its first bad file, and give each file's outcome."""
     warehouse = scratch_copy(spark, location)
-    log = ingest(logged_downloads(spark, location), warehouse, Selection(other_sources=True), strict=True).log
+    files = ingest(logged_downloads(spark, location), warehouse, strict=True).files
     outcome = F.col("outcome")
-    return log.select(
+    return files.select(
         "file_id",
         "source_name",
         "biz_date",
@@ -209,7 +206,3 @@ def replay_archive(
     warehouse = scratch_copy(spark, location, [DIM_AREA, INTERTIE_ENDS])
     replay(logged_downloads(spark, location), warehouse, as_of)
     return current_readings(warehouse.tables())
-
-
-def _verdict(if_faultless: str) -> Column:
-    return F.coalesce("fault", F.lit(if_faultless)).alias("verdict")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill import schema
+from wattmill.feeds import Retention
 from wattmill.functions.market_time import chunk_start
 from wattmill.functions.metadata import sha256
 from wattmill.operators.frames import union_all
 from wattmill.plans.archive import archive_downloads
-from wattmill.plans.retention import Retention, expire
+from wattmill.plans.retention import expire
 from wattmill.plans.setup import initialize, lay_out_by_time, scratch_copy
 from wattmill.schema import DIM_AREA, FACTS, RAW_FILES, SOURCE_SNAPSHOT, TS, Table
 from wattmill.session import run_together, scratch_path
