@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.llm.staging import stage
 from wattmill.operators.frames import broadcast_if_small, struct_of
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
@@ -36,11 +37,11 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Only the keys that lose a row are joined, so the texts are not shuffled as long as those keys are few.
     """
-    losers = verdicts.where(~F.col("kept")).select("row_key").distinct()
-    repeated = losers.join(verdicts.where("kept"), "row_key", "left_semi")
+    keys = verdicts.groupBy("row_key").agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
+    losers = stage(keys.where(~F.col("all_kept")))
     rows = docs.select(row_key(), F.struct("*").alias("row"))
     untouched = rows.join(broadcast_if_small(losers), "row_key", "left_anti")
-    survivors = rows.join(broadcast_if_small(repeated), "row_key", "left_semi")
+    survivors = rows.join(broadcast_if_small(losers.where("one_kept")), "row_key", "left_semi")
     return untouched.unionByName(survivors.groupBy("row_key").agg(F.first("row").alias("row"))).select("row.*")
 
 

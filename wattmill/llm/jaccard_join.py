@@ -113,7 +113,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each of the `similarity_classes`, with all its columns."""
-    return keep_rows(docs, stage(similarity_classes(docs, similarity).select("row_key", "kept")))
+    return keep_rows(docs, similarity_classes(docs, similarity))
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
