@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("row", "row_key", "kept", "count", "ids", "spans", "range", "content", "host", "id", "_salt", "length")
+CLASHING_NAMES = (
+    "row", "row_key", "kept", "count", "ids", "spans", "range", "content", "host", "id", "_salt", "length"
+)
 
 
 @pytest.fixture(scope="session")

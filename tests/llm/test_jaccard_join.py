@@ -50,7 +50,9 @@ def test_classes_and_links_are_those_of_all_pairs_even_across_many_tiles(documen
     class_ids = [min((rows[n][0] for n in group if rows[n][0] is not None), default=None) for group in groups]
 
     classes = rows_of(similarity_classes(documents(rows), Similarity(tile_nodes=16)).drop("row_key"))
-    assert_same_rows([row[:4] for row in classes], [(row[0], class_ids[n], links[n], len(groups[n])) for n, row in enumerate(rows)])
+    assert_same_rows(
+        [row[:4] for row in classes], [(row[0], class_ids[n], links[n], len(groups[n])) for n, row in enumerate(rows)]
+    )
     leaders = [class_ids[n] for n, group in enumerate(groups) if n == min(group)]
     assert Counter(row[0] for row in classes if row[4]) == Counter(leaders)
 

@@ -26,12 +26,19 @@ NOTICES = {
 
 
 def test_the_report(spark, documents, typical, tmp_path):
-    rows = [*ODD_ROWS, *real_rows(typical), *enumerate(NOTICES, 10**6), (-10, f"{prose(50_000, 1)} MİT license, Mit_License")]
+    rows = [
+        *ODD_ROWS,
+        *real_rows(typical),
+        *enumerate(NOTICES, 10**6),
+        (-10, f"{prose(50_000, 1)} MİT license, Mit_License"),
+    ]
     expected = []
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
         phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-        hits = [(at, label) for at in range(len(words)) for parts, label in phrases if words[at : at + len(parts)] == parts]
+        hits = [
+            (at, label) for at in range(len(words)) for parts, label in phrases if words[at : at + len(parts)] == parts
+        ]
         starts, labels = [at for at, _ in hits], ",".join(sorted({label for _, label in hits}))
         expected.append((doc_id, len(words), len(hits), min(starts, default=None), max(starts, default=None), labels))
 
@@ -50,7 +57,9 @@ def test_containment_goes_before_priority_and_priority_before_order(documents):
     rules += [Rule("right", 60, "z", "y z"), Rule("first", 50, "p", "p q"), Rule("second", 50, "q", "q r")]
     found = scan_licenses(documents([(1, "A b c. x y z; p q r b")]), rules).select("detections", "score")
     ((detections, score),) = rows_of(found)
-    assert [tuple(hit.values())[:3] for hit in detections] == [("long", 0, 3), ("right", 4, 6), ("first", 6, 8), ("inner", 9, 10)]
+    assert [tuple(hit.values())[:3] for hit in detections] == [
+        ("long", 0, 3), ("right", 4, 6), ("first", 6, 8), ("inner", 9, 10)
+    ]
     assert score == pytest.approx(0.9)
 
 

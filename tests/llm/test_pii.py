@@ -51,7 +51,9 @@ def labellings(model, segments):
             for start, end, state, _ in chosen:
                 path, at = [*path, *[0] * (start > at), state], end
             moves = sum(model.transitions[move] for move in itertools.pairwise([*path, 0]))
-            yield moves + sum(part[3] for part in chosen), [(a, b, model.labels[state - 1]) for a, b, state, _ in chosen]
+            yield moves + sum(part[3] for part in chosen), [
+                (a, b, model.labels[state - 1]) for a, b, state, _ in chosen
+            ]
 
 
 def random_problem(seed):
@@ -89,7 +91,9 @@ def test_the_model_is_accurate_on_sentences_it_has_not_seen():
     truth, found = set(), set()
     for n, (sentence, spans) in enumerate(made_up_examples(600, seed=99)):
         truth |= {(n, *span) for span in spans}
-        found |= {(n, *span) for span in pii.spans_in_line(sentence, pii.default_model()) if span[0] not in pii.PATTERNS}
+        found |= {
+            (n, *span) for span in pii.spans_in_line(sentence, pii.default_model()) if span[0] not in pii.PATTERNS
+        }
     assert len(truth & found) / len(found) > 0.95
     assert len(truth & found) / len(truth) > 0.9
 
@@ -99,7 +103,10 @@ def test_the_model_is_accurate_on_sentences_it_has_not_seen():
     [
         ("Please ask Dr. Okafor or Maria Lopez about it.", [("person", "Okafor"), ("person", "Maria Lopez")]),
         ("Our flat is at 221 Baker Street, next to the park.", [("address", "221 Baker Street")]),
-        ("She was born on 3 March 1984; SSN 000-12-3456.", [("birth_date", "3 March 1984"), ("national_id", "000-12-3456")]),
+        (
+            "She was born on 3 March 1984; SSN 000-12-3456.",
+            [("birth_date", "3 March 1984"), ("national_id", "000-12-3456")],
+        ),
         ("You can ring (415) 555-0199 after five.", [("telephone", "(415) 555-0199")]),
         ("The United Nations met in New York on 12 March 2020 with 193 members.", []),
         ("Upgrade to version 2.4.1, see order 1234567812345678.", []),
@@ -129,8 +136,14 @@ def test_long_runs_take_linear_time():
 
 
 def test_a_model_fitted_on_labelled_rows_masks_its_own_kind(spark, documents):
-    lines = [(f"{cue} {n} waits", [("badge", 6, 9)] * (cue == "badge")) for n in range(100, 130) for cue in ("badge", "train")]
-    model = pii.fit_model(spark.createDataFrame(lines, "text string, spans array<struct<kind: string, start: int, end: int>>"))
+    lines = [
+        (f"{cue} {n} waits", [("badge", 6, 9)] * (cue == "badge"))
+        for n in range(100, 130)
+        for cue in ("badge", "train")
+    ]
+    model = pii.fit_model(
+        spark.createDataFrame(lines, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    )
     docs = documents([(1, "é badge 777 waits\ntrain 777 waits for a@b.co"), (2, None)])
     masked = pii.mask_personal_data(docs, "#", model)
     assert masked.dtypes == docs.dtypes

@@ -34,7 +34,10 @@ class Restaurant:
 
     def weights(self, dish):
         inherited = self.parent if isinstance(self.parent, float) else self.parent.probability(dish)
-        return [*(size - self.discount for size in self.tables[dish]), (self.strength + self.discount * self.n_tables) * inherited]
+        return [
+            *(size - self.discount for size in self.tables[dish]),
+            (self.strength + self.discount * self.n_tables) * inherited,
+        ]
 
     def probability(self, dish):
         return sum(self.weights(dish)) / (self.strength + self.n_customers)

@@ -36,11 +36,15 @@ def test_lines_that_recur_on_a_host_go_and_so_do_depleted_documents(documents):
     bodies = [one_line(80, n) for n in range(1, 8)]
     site = [(n, f"{menu}\n{body}\n\n  Page {n * 11} OF 99", "site") for n, body in enumerate(bodies)]
     depleted = (10, f"{menu.upper()}\n{one_line(20, 9)}", "site")
-    too_few_elsewhere = [(20 + n, f"{menu}\n{body}\n{one_line(200, 20 + n)}\n{menu}", None) for n, body in enumerate(bodies[:5])]
+    too_few_elsewhere = [
+        (20 + n, f"{menu}\n{body}\n{one_line(200, 20 + n)}\n{menu}", None) for n, body in enumerate(bodies[:5])
+    ]
     copies = [(30 + n // 2, one_line(60, 30), "site") for n in range(20)]
     docs = documents([*ODD_ROWS, *site, depleted, *too_few_elsewhere, *copies])
 
     cleaned = clean(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = [*((n, f"{body}\n") for n, body in enumerate(bodies)), *too_few_elsewhere, *copies]
-    assert_same_rows(cleaned.select("doc_id", "text", "n_chars", "kept"), [(*row[:2], len(row[1]), "extra") for row in expected])
+    assert_same_rows(
+        cleaned.select("doc_id", "text", "n_chars", "kept"), [(*row[:2], len(row[1]), "extra") for row in expected]
+    )

@@ -32,8 +32,13 @@ FAULTY = {
     12: ([asks(12, 0, call("x")), answers(12, 1, "x"), answers(12, 2, "x")], ["orphan_result"]),
     13: ([asks(13, 0, call("x"), call("x")), answers(13, 1, "x")], ["duplicate_id"]),
     14: ([asks(14, 0, call("x")), answers(14, 1, "x"), asks(14, 2, call("x"))], ["duplicate_id"]),
-    15: ([asks(15, 0, call("x", "y"), call("y", "x")), answers(15, 1, "x"), answers(15, 2, "y")], ["cyclic_dependency"]),
-    16: ([asks(16, 0, call("x", "y")), answers(16, 1, "x"), asks(16, 2, call("y")), answers(16, 3, "y")], ["unmet_dependency"]),
+    15: (
+        [asks(15, 0, call("x", "y"), call("y", "x")), answers(15, 1, "x"), answers(15, 2, "y")], ["cyclic_dependency"]
+    ),
+    16: (
+        [asks(16, 0, call("x", "y")), answers(16, 1, "x"), asks(16, 2, call("y")), answers(16, 3, "y")],
+        ["unmet_dependency"],
+    ),
     17: ([asks(17, 0, call(None, name=None))], ["missing_id", "unknown_tool"]),
     18: ([asks(18, 0, call("x", arguments="{broken")), answers(18, 1, "x")], ["malformed_arguments"]),
     19: ([asks(19, 0, call("x", arguments={"a": 10})), answers(19, 1, "x")], ["invalid_arguments $.a: maximum"]),
@@ -46,7 +51,13 @@ def formatted(spark):
     rows = [
         (1, 0, "user", 'Add "these"\nnumbers: ü', None, None),
         answers(1, 1, "first", "early"),
-        asks(1, 2, call("third", "second", "first"), call("second", "first"), call("first", arguments='{"z": [{"y":1, "x":2}], "a": 2}')),
+        asks(
+            1,
+            2,
+            call("third", "second", "first"),
+            call("second", "first"),
+            call("first", arguments='{"z": [{"y":1, "x":2}], "a": 2}'),
+        ),
         answers(1, 5, "second"),
         answers(1, 5, "second"),
         answers(1, 3, "third"),
@@ -113,14 +124,18 @@ def test_values_are_checked_against_a_schema(spark):
         "properties": {
             "unit": {"enum": ["kW", 1, None]},
             "name": {"type": ["string", "null"], "minLength": 2, "pattern": "^[a-z]+$"},
-            "points": {"type": "array", "maxItems": 2, "items": {"additionalProperties": {"type": "integer", "minimum": 0}}},
+            "points": {
+                "type": "array", "maxItems": 2, "items": {"additionalProperties": {"type": "integer", "minimum": 0}}
+            },
         },
     }
     cases = {
         '{"unit": null, "name": null, "points": [{"x": 2.0}, 7]}': [],
         '{"unit": "1", "name": "A"}': ["$.name: minLength", "$.name: pattern", "$.unit: enum"],
         '{"name": 5, "other": 1}': ["$.name: type", "$.unit: required", "$: additionalProperties"],
-        '{"unit": 1, "points": [{"x": -1}, {"y": 0.5}, {"y": "3"}]}': ["$.points: maxItems", "$.points[].*: minimum", "$.points[].*: type"],
+        '{"unit": 1, "points": [{"x": -1}, {"y": 0.5}, {"y": "3"}]}': [
+            "$.points: maxItems", "$.points[].*: minimum", "$.points[].*: type"
+        ],
         "[1]": ["$: type"],
     }
     values = constant_rows(spark, {"value": "string"}, [(value,) for value in cases])

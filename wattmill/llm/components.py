@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.skew import salted_join
 from wattmill.llm.staging import stage
 from wattmill.operators.frames import struct_of
+from wattmill.operators.skew import salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
     them by a fresh hash, so that even a chain shrinks by a constant factor each time.
     """
     ends = [struct_of(node=F.col(one), other=F.col(two)) for one, two in (("node", "other"), ("other", "node"))]
-    ranked = [struct_of(rank=F.xxhash64(end, F.lit(level)) if level else F.col(end), id=F.col(end)) for end in ("node", "other")]
+    ranks = {end: F.xxhash64(end, F.lit(level)) if level else F.col(end) for end in ("node", "other")}
+    ranked = [struct_of(rank=rank, id=F.col(end)) for end, rank in ranks.items()]
     neighbours = edges.select(F.inline(F.array(*ends))).groupBy("node")
     parents = stage(neighbours.agg(F.min(F.least(*ranked)).id.alias("component"), F.count("*").alias("count")))
 

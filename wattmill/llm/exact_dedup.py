@@ -61,7 +61,9 @@ def drop_exact_copies(docs: DataFrame, ignored: str = WHITE_SPACE) -> DataFrame:
 def _normalised(docs: DataFrame, ignored: str) -> DataFrame:
     texts = docs.select(doc_id(), row_key(), whole_text())
     content = reduce(lambda text, character: F.replace(text, F.lit(character)), ignored, F.col("text"))
-    contents = texts.select("doc_id", "row_key", F.length("text").alias("n_chars"), content.cast("binary").alias("content"))
+    contents = texts.select(
+        "doc_id", "row_key", F.length("text").alias("n_chars"), content.cast("binary").alias("content")
+    )
     return contents.withColumn("text_sha256", F.sha2("content", 256))
 
 

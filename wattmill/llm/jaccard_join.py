@@ -24,9 +24,9 @@ from wattmill.llm.batches import chunks, list_values, to_blobs, to_lists
 from wattmill.llm.components import connected_components
 from wattmill.llm.corpus import ROW_KEY_TYPE, keep_rows, row_key, whole_text
 from wattmill.llm.minhash import Banding, band_hashes, choose_banding, gram_sets, similarities
-from wattmill.llm.skew import salted_join
 from wattmill.llm.staging import stage
 from wattmill.operators.frames import broadcast_if_small, struct_of
+from wattmill.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     sketches, nodes = _sketch(docs, similarity)
     listed = partial(_list_pairs, threshold=similarity.threshold)
-    pairs = _meetings(docs, nodes, similarity).applyInArrow(lambda met: listed(met), "one bigint, two bigint, jaccard double")
+    pairs = _meetings(docs, nodes, similarity).applyInArrow(
+        lambda met: listed(met), "one bigint, two bigint, jaccard double"
+    )
     ends = F.array_sort(F.array("one", "two"))
     representatives = nodes.select("gram_set", F.col("first.row_key.doc_id").alias("representative_id"))
     members = salted_join(sketches, representatives, ["gram_set"], "row", sizes=nodes)
@@ -149,7 +151,8 @@ def _meetings(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Grou
     texts = docs.select(row_key(), whole_text()).join(wanted, "row_key", "left_semi")
     sets = texts.mapInArrow(partial(_list_grams, n=similarity.n), f"row_key {ROW_KEY_TYPE}, grams binary")
     visitors = tiled.drop("shared").join(visits, "node").join(sets.dropDuplicates(["row_key"]), "row_key")
-    return visitors.withColumns({"low": F.least("tile", "host"), "high": F.greatest("tile", "host")}).groupBy("low", "high")
+    tiles = {"low": F.least("tile", "host"), "high": F.greatest("tile", "host")}
+    return visitors.withColumns(tiles).groupBy(*tiles)
 
 
 def _with_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,7 +190,8 @@ def _verified(met: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray
     buckets = list_values(met["buckets"]).reshape(len(met), -1)
     at_home = met["low"][0] == met["high"][0]
     for row, jaccard in enumerate(similarities(grams, sizes)):
-        others = row + 1 + np.flatnonzero((jaccard[row + 1 :] >= threshold) & (at_home | (tiles[row + 1 :] != tiles[row])))
+        meets_here = at_home | (tiles[row + 1 :] != tiles[row])
+        others = row + 1 + np.flatnonzero(meets_here & (jaccard[row + 1 :] >= threshold))
         others = others[(buckets[others] == buckets[row]).any(axis=1)]
         if len(others):
             yield row, others, jaccard[others]

@@ -53,7 +53,9 @@ def _broken_rules(value: Column, schema: Mapping, path: str) -> Column:
         "maxItems": lambda bound: F.array_size(items) > bound,
     }
     own = [F.when(test(schema[keyword]), f"{path}: {keyword}") for keyword, test in breaks.items() if keyword in schema]
-    own += [F.when(~F.map_contains_key(fields, name), f"{path}.{name}: required") for name in schema.get("required", ())]
+    own += [
+        F.when(~F.map_contains_key(fields, name), f"{path}.{name}: required") for name in schema.get("required", ())
+    ]
 
     properties, additional = schema.get("properties", {}), schema.get("additionalProperties", True)
     nested = [violations(fields[name], inner, f"{path}.{name}") for name, inner in properties.items()]

@@ -29,7 +29,9 @@ SHORTHANDS = {
     "<license>": "licen[cs]e",
     "<v>": "(?:version |ver |v ?)?",
     "<later>": "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?",
-    "<under>": "(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?",
+    "<under>": (
+        "(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?"
+    ),
     "<fsf>": "(?:as published by the free software foundation )?(?:either )?",
     "<nc>": "non ?commercial",
     "<sa>": "share ?alike",
@@ -128,14 +130,21 @@ def _detect(spaced: Column, rules: Sequence[Rule]) -> Column:
     by_keyword = defaultdict(list)
     for rank, rule in enumerate(rules):
         pattern = f" (?:{rule.pattern})(?![^ ])"
-        by_keyword[rule.keyword].append({"rank": rank, "label": rule.label, "priority": rule.priority, "pattern": pattern})
+        by_keyword[rule.keyword].append(
+            {"rank": rank, "label": rule.label, "priority": rule.priority, "pattern": pattern}
+        )
     table = constant(by_keyword, _RULES_TYPE)
 
     def detections(rule: Column) -> Column:
         return F.transform(
             matches(spaced, rule.pattern, _count_spaces),
             lambda hit: struct_of(
-                start=hit.start, shortness=-hit.end, rank=rule.rank, end=hit.end, label=rule.label, priority=rule.priority
+                start=hit.start,
+                shortness=-hit.end,
+                rank=rule.rank,
+                end=hit.end,
+                label=rule.label,
+                priority=rule.priority,
             ),
         )
 
@@ -153,7 +162,9 @@ def _resolve(detections: Column) -> Column:
             # Starts and ends both rise strictly by now, so overlapping hits are fewer places away than this is long.
             width = hit.end - hit.start
             near = F.slice(hits, F.greatest(at + 1 - width, F.lit(1)), 2 * width + 1)
-            return ~F.exists(near, lambda rival: (rival.rank < hit.rank) & (rival.start < hit.end) & (hit.start < rival.end))
+            return ~F.exists(
+                near, lambda rival: (rival.rank < hit.rank) & (rival.start < hit.end) & (hit.start < rival.end)
+            )
 
         return F.filter(hits, stands)
 
@@ -161,4 +172,6 @@ def _resolve(detections: Column) -> Column:
 
 
 def _described(hits: Column) -> Column:
-    return F.transform(hits, lambda hit: struct_of(label=hit.label, start=hit.start, end=hit.end, priority=hit.priority))
+    return F.transform(
+        hits, lambda hit: struct_of(label=hit.label, start=hit.start, end=hit.end, priority=hit.priority)
+    )

@@ -137,7 +137,9 @@ def _plan_sweep(counts: list[Row], capacity: int, first_id: int) -> tuple[list[_
     n_new = _sequences_needed(pieces, gaps)
     longest_within = np.maximum.accumulate(np.where(pieces > 0, np.arange(capacity + 1), 0)).tolist()
 
-    in_order = sorted([*counts, (capacity, True, _NEW_SEQUENCES, first_id, n_new)], key=lambda run: (-run[0], -run[1], run[2]))
+    in_order = sorted(
+        [*counts, (capacity, True, _NEW_SEQUENCES, first_id, n_new)], key=lambda run: (-run[0], -run[1], run[2])
+    )
     runs, depths = [], [0]
     for step, (size, is_gap, part, first, n) in enumerate(in_order):
         # A gap offers as many slots as it could fill with the longest piece that fits, so no choice overfills it.
@@ -168,7 +170,8 @@ def _sweep(ordered: DataFrame, runs: list[_Run]) -> DataFrame:
     earlier = F.col("place") - F.col("first")
     highest = F.col("depth") + (earlier + 1) * F.col("slots")
     lowest = F.greatest(highest - F.col("slots"), "floor") + 1
-    levels = F.when(~F.col("is_gap"), F.array(F.col("depth") - earlier)).when(lowest <= highest, F.sequence(lowest, highest))
+    of_slots = F.when(lowest <= highest, F.sequence(lowest, highest))
+    levels = F.when(F.col("is_gap"), of_slots).otherwise(F.array(F.col("depth") - earlier))
     nested = ordered.join(plan, ["size", "is_gap", "part"]).withColumn("level", F.explode(levels))
     opener = F.lag(F.when(F.col("is_gap"), F.col("id"))).over(Window.partitionBy("level").orderBy("step"))
     return nested.withColumn("sequence_id", opener).where(~F.col("is_gap")).select("size", "rank", "id", "sequence_id")

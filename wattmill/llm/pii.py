@@ -6,7 +6,7 @@ dates, local phone numbers, account and identity numbers, IPv6 and spelled-out e
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 import numpy as np
@@ -50,7 +50,9 @@ def _is_phone(text: str) -> bool:
 # Each kind's pattern, and the check that a match must pass. The look-behinds change no match: they only keep the
 # search from starting again at every character of a long run, which would take quadratic time.
 PATTERNS = {
-    "email": (regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"), bool),
+    "email": (
+        regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"), bool
+    ),
     "ip": (re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
     "card": (re.compile(r"[0-9](?:[\x20-]?[0-9])+"), _is_card),
     "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
@@ -79,7 +81,9 @@ def mask_personal_data(docs: DataFrame, mask: str = "[PERSONAL]", model: SpanMod
 def fit_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanModel:
     """Fit a model on at most ``max_examples`` rows, each a line of ``text`` with its true ``spans``."""
     sample = labelled.select(whole_text(), "spans").orderBy(F.xxhash64("text")).limit(max_examples)
-    return train_on((text, [(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in sample.collect())
+    return train_on(
+        (text, [(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in sample.collect()
+    )
 
 
 @cache

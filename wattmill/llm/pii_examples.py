@@ -15,7 +15,10 @@ FORMS = {
         (("my name is", "Name:", "signed by", "ich heiße", "me llamo", "Dr."), ("{Name} {Name}", "{Given} {Name}")),
     ],
     "address": [
-        (("", "lives at", "address:", "ship to"), ("### {Name} {Street}", "## {Name} {Street}", "#### {Name} {Street}")),
+        (
+            ("", "lives at", "address:", "ship to"),
+            ("### {Name} {Street}", "## {Name} {Street}", "#### {Name} {Street}"),
+        ),
         (("", "wohnt in der", "adresse:"), ("{Strasse} ##", "{Strasse} #", "## rue {Name}", "Calle {Name} ##")),
     ],
     "telephone": [

@@ -12,7 +12,9 @@ MAX_LEAD, MAX_TAIL = 4, 3
 
 # What every entity holds: a digit, an at sign, two capitalised words, a name after a title, or a spelled-out domain.
 # The pattern is read both by `re` and by Arrow.
-TRIGGER = r"[0-9@]|[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ]|\b(?:Mrs?|Ms|Dr|Prof|Sra?)\. [A-ZÀ-Þ]|[ (\[]dot[)\]]? (?:com|org|net|edu)\b"
+TRIGGER = (
+    r"[0-9@]|[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ]|\b(?:Mrs?|Ms|Dr|Prof|Sra?)\. [A-ZÀ-Þ]|[ (\[]dot[)\]]? (?:com|org|net|edu)\b"
+)
 
 # Small word lists in English, German, French and Spanish.
 GIVEN_NAMES = (
@@ -93,4 +95,6 @@ def _shape(token: str) -> str:
         return _CLASSES.get(token.lower()) or ("Aa" if token.istitle() else "AA" if token.isupper() else "a")
     if len(token) == 1:
         return token
-    return "hex" if _HEX_GROUP.fullmatch(token) else f"{'AA' if token[:2].isupper() else 'a'}0x{min(len(token) // 8, 4)}"
+    if _HEX_GROUP.fullmatch(token):
+        return "hex"
+    return f"{'AA' if token[:2].isupper() else 'a'}0x{min(len(token) // 8, 4)}"

@@ -46,7 +46,9 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random
     return tables
 
 
-def _draw_for_crowds(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _draw_for_crowds(
+    customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """Tables beside the first form a Poisson process over sizes, tilted until it seats just these customers."""
     low, high = np.full(len(customers), -60.0), np.zeros(len(customers))
     for _ in range(50):

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.corpus import whole_text
 from wattmill.llm.json_schema import violations
-from wattmill.llm.skew import salted_join
 from wattmill.llm.spans import let
 from wattmill.llm.staging import stage
 from wattmill.operators.frames import struct_of, with_fields_once
+from wattmill.operators.skew import salted_join
 
 PART_TURNS = 1_024
 
@@ -47,7 +47,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     log = stage(_distinct_messages(messages))
     ids = F.concat(F.col("calls.id"), F.flatten(F.array_compact("calls.depends_on")), F.array("tool_call_id"))
     mentions = log.select("conversation", "place", F.explode(F.array_compact(F.array_distinct(ids))).alias("id"))
-    link = F.struct("called_at", "answered_at", F.when(F.col("called_at") == F.col("place"), F.col("result")).alias("result"))
+    link = F.struct(
+        "called_at", "answered_at", F.when(F.col("called_at") == F.col("place"), F.col("result")).alias("result")
+    )
     known = (
         salted_join(mentions, _links(log), _LINK, "place")
         .groupBy("conversation", "place")
@@ -65,7 +67,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         "place",
         F.size("checked").alias("n_calls"),
         F.size(answered).alias("n_results"),
-        F.array_distinct(F.concat(own_faults, F.flatten(F.transform("checked", lambda call: call.faults)))).alias("faults"),
+        F.array_distinct(
+            F.concat(own_faults, F.flatten(F.transform("checked", lambda call: call.faults)))
+        ).alias("faults"),
         F.concat(F.array(_message_json()), F.transform(answered, _result_json)).alias("entries"),
     )
 
@@ -132,7 +136,9 @@ def _links(log: DataFrame) -> DataFrame:
     calls = log.select("conversation", "place", F.explode("calls.id").alias("id"))
     results = log.select("conversation", "place", "text", F.col("tool_call_id").alias("id"))
     first_calls = calls.groupBy(*_LINK).agg(F.min("place").alias("called_at"))
-    first_results = results.groupBy(*_LINK).agg(F.min("place").alias("answered_at"), F.min_by("text", "place").alias("result"))
+    first_results = results.groupBy(*_LINK).agg(
+        F.min("place").alias("answered_at"), F.min_by("text", "place").alias("result")
+    )
     return first_calls.join(first_results.hint("shuffle_hash"), _LINK, "left")
 
 
@@ -172,7 +178,9 @@ def _checked_calls(calls: Column, tools: Mapping[str, Mapping]) -> Column:
             missing_result=is_first & links[call.id].result.isNull(),
             unknown_tool=~F.coalesce(call["name"].isin(*tools), F.lit(False)),
             malformed_arguments=arguments.isNull(),
-            unmet_dependency=F.exists(call.depends_on, lambda need: ~F.coalesce(links[need].called_at <= place, F.lit(False))),
+            unmet_dependency=F.exists(
+                call.depends_on, lambda need: ~F.coalesce(links[need].called_at <= place, F.lit(False))
+            ),
             cyclic_dependency=depth.isNull(),
         )
         rules = F.transform(broken.otherwise(F.array()), lambda rule: F.concat(F.lit("invalid_arguments "), rule))
