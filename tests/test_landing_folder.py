@@ -40,11 +40,15 @@ def test_a_landing_folder_is_read_like_the_table(spark, tmp_path):
     for relpath, (*_, body) in places.items():
         land(tmp_path, download(1, "trunk", body, raw_relpath=relpath))
     assert logged_downloads(spark, str(tmp_path)).dtypes == list(RAW_FILES.columns.items())
-    expected = [(path, source, day, path.split("/")[-1], len(body), NOON, 1) for path, (source, day, body) in places.items()]
+    expected = [
+        (path, source, day, path.split("/")[-1], len(body), NOON, 1) for path, (source, day, body) in places.items()
+    ]
     assert_same_rows(raw_manifest(spark, str(tmp_path)).drop("raw_sha256"), expected)
 
     def listed(first_date, last_date):
-        files = logged_downloads(spark, str(tmp_path), Selection(FEEDS, first_date, last_date)).dropna(subset="biz_date")
+        files = logged_downloads(
+            spark, str(tmp_path), Selection(FEEDS, first_date, last_date)
+        ).dropna(subset="biz_date")
         return sorted(rows_of(files.select("source_name", F.col("metadata")["fiscal_year"])))
 
     assert listed(DAY, DAY) == [("trunk", None)] * 3

@@ -88,7 +88,9 @@ def test_price_zones_read_the_prices_once_and_join_nothing(as_if_large, typical)
 
 
 def test_a_preview_reads_only_the_days_that_the_files_touch(as_if_large, typical):
-    scans = [line for line in executed_plan(lineage.merge_preview(as_if_large, typical)).splitlines() if "/fact_" in line]
+    scans = [
+        line for line in executed_plan(lineage.merge_preview(as_if_large, typical)).splitlines() if "/fact_" in line
+    ]
     assert len(scans) == 6
     assert all("GreaterThanOrEqual(market_ts_jst" in scan and "LessThan(market_ts_jst" in scan for scan in scans)
 

@@ -387,12 +387,15 @@ def test_a_registered_feed(trial, location):
     versions = {file.file_id: version_key(file) for file in plans if not file.verdict}
     planned = model.merged_facts({}, "intertie_plan", [file for file in plans if not file.verdict]).values()
     facts = {source: model.table(location, f"fact_{source}") for source in model.LAYOUTS}
-    ids = {key: key for key in versions.values()} | {k: row["snapshot_id"] for k, row in stored_snapshots(location).items()}
+    ids = {key: key for key in versions.values()} | {
+        k: row["snapshot_id"] for k, row in stored_snapshots(location).items()
+    }
     facts["intertie_plan"] = [row | {"snapshot_id": ids[versions[row["file_id"]]]} for row in planned]
-    kept = {source: [row["snapshot_id"] for row in rows if row["market_ts_jst"] >= cutoff] for source, rows in facts.items()}
+    kept = {
+        source: [row["snapshot_id"] for row in rows if row["market_ts_jst"] >= cutoff] for source, rows in facts.items()
+    }
     cited = {snapshot for snapshots in kept.values() for snapshot in snapshots}
-    ages = {row["snapshot_id"]: (key[0], key[1] < cutoff.date()) for key, row in stored_snapshots(location).items()}
-    ages |= {ids[key]: (key[0], key[1] < plan_cutoff) for key in versions.values()}
+    ages = {ids[key]: (key[0], key[1] < (plan_cutoff if key[0] == "intertie_plan" else cutoff.date())) for key in ids}
     left = {snapshot: age for snapshot, age in ages.items() if snapshot in cited or not age[1]}
     counts = Counter(left.values())
     expected = [

@@ -57,7 +57,9 @@ def test_a_merge_rewrites_only_its_own_days(bare):
 def test_a_merge_computes_its_rows_once(spark, bare):
     evaluations = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda number: evaluations.add(1) or number, "int")
-    days = spark.range(20).select(F.date_from_unix_date(F.col("id").cast("int")).cast("timestamp_ntz").alias("at"), "id")
+    days = spark.range(20).select(
+        F.date_from_unix_date(F.col("id").cast("int")).cast("timestamp_ntz").alias("at"), "id"
+    )
     bare.upsert(NOTES, days.select("at", counted("id").alias("rank")), range(20), order=["rank"])
     assert evaluations.value == 20
 

@@ -93,7 +93,9 @@ def last_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     latest = F.array_max("value_offsets")
     places = F.array_compact(F.transform("value_offsets", lambda offset, place: F.when(offset == latest, place)))
     records = record_rows(with_fields_once(files, struct_of(places=places)), [*keep, *VALUE_LAYOUT, "places"])
-    return _timed(records.withColumn("place", F.explode("places")).withColumn("main_value", F.get("values", "place")), keep)
+    return _timed(
+        records.withColumn("place", F.explode("places")).withColumn("main_value", F.get("values", "place")), keep
+    )
 
 
 def spread_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -135,7 +135,9 @@ def fact_rows(files: DataFrame, feed: Feed, areas: DataFrame, markets: DataFrame
 
     def with_ids(rows: DataFrame) -> DataFrame:
         if "area_id" in feed.table.columns:
-            rows = with_area_id(rows.withColumn("area_name", row_field(feed, "area_name")), areas, "area_name", "area_id")
+            rows = with_area_id(
+                rows.withColumn("area_name", row_field(feed, "area_name")), areas, "area_name", "area_id"
+            )
         if feed.asset:
             rows = rows.join(_assets_of(feed, assets).withColumnRenamed("asset_code", "series"), "series")
         return rows.withColumn("market_id", market_id(markets, feed.market.market_code)) if feed.market else rows
@@ -145,7 +147,9 @@ def fact_rows(files: DataFrame, feed: Feed, areas: DataFrame, markets: DataFrame
     if any(feed.field_names(Role.VALUE)):
         rows = with_ids(spread_values(records, lineage))
     else:
-        rows = spread_values(with_ids(records), ["fetched_at", *(name for name in feed.table.columns if name in REFERENCES)])
+        rows = spread_values(
+            with_ids(records), ["fetched_at", *(name for name in feed.table.columns if name in REFERENCES)]
+        )
     values = {name: row_field(feed, name) if name in feed.fields else F.col(name) for name in feed.table.stored_columns}
     return rows.select(*(stored_value(feed, name, value).alias(name) for name, value in values.items()))
 

@@ -174,7 +174,8 @@ def _with_strict_outcome(files: DataFrame) -> DataFrame:
     turn = F.struct(*FETCH_ORDER)
     failures = files.where(F.isnotnull("fault")).groupBy(*STRICT_RUN).agg(F.min(turn).alias("failure"))
     outcome = _unless_unplaced().when(turn == F.col("failure"), "failed").when(turn > F.col("failure"), "skipped")
-    return files.join(failures, list(STRICT_RUN), "left").withColumn("outcome", outcome.otherwise("loaded")).drop("failure")
+    marked = files.join(failures, list(STRICT_RUN), "left")
+    return marked.withColumn("outcome", outcome.otherwise("loaded")).drop("failure")
 
 
 def _unless_unplaced() -> Column:

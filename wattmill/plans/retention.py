@@ -39,7 +39,8 @@ def expire(warehouse: Warehouse, as_of: date, retention: Retention) -> None:
         warehouse.drop_before(fact, day_number(as_of) - longest)
 
     def expire_raw(table: Table) -> None:
-        (earliest, *later), is_old = cutoffs(lambda period: period.raw_days), is_older_than(lambda period: period.raw_days)
+        earliest, *later = cutoffs(lambda period: period.raw_days)
+        is_old = is_older_than(lambda period: period.raw_days)
         warehouse.drop_before(table, day_number(earliest))
         if later and (days := days_of(warehouse.tables().read(table, end=later[-1]).where(is_old), F.col("biz_date"))):
             warehouse.rewrite(table, lambda stored: stored.where(~is_old), days)

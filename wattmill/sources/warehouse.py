@@ -194,7 +194,9 @@ class Warehouse:
             rows = rows.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*levels, table.time_column)
         rows.write.partitionBy(*levels).parquet(self.storage.resolve(folder))
         # NumPy reads the dates after year 9999 too, on which the last half hour of the calendar ends.
-        days = {path: int(np.datetime64(path.rpartition("=")[2], "D").astype(int)) for path in self._day_folders(folder)}
+        days = {
+            path: int(np.datetime64(path.rpartition("=")[2], "D").astype(int)) for path in self._day_folders(folder)
+        }
         return [Chunk(path, day, day) for path, day in days.items()]
 
     def _last_per_key(self, table: Table, rows: DataFrame, days: Days, order: Sequence[str]) -> DataFrame:
@@ -206,7 +208,8 @@ class Warehouse:
         if not table.time_column:
             return last_per_key(rows, table.key, order)
         levels, series = _folder_levels(table), [name for name in table.key if name != table.time_column]
-        n_buckets = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / len(days or range(table.chunk_days)))
+        n_days = len(days) if days else table.chunk_days
+        n_buckets = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / n_days)
         bucketed = rows.withColumns(levels | {"bucket": F.pmod(F.xxhash64(*series or table.key), F.lit(n_buckets))})
         laid_out = bucketed.repartition(*levels, "bucket")
         return last_per_key(laid_out, [*levels, "bucket", *table.key], order).drop("bucket")

@@ -63,7 +63,9 @@ def register_feed(
 
     snapshots = tables.read(SOURCE_SNAPSHOT)
     cutoff = per_feed(tables.feeds, lambda known: as_of - timedelta((known.retention or standard).snapshots_days))
-    kept = _citations(tables).join(snapshots.select("snapshot_id", F.lit(True).alias("is_found")), "snapshot_id", "left")
+    kept = _citations(tables).join(
+        snapshots.select("snapshot_id", F.lit(True).alias("is_found")), "snapshot_id", "left"
+    )
     tallies = [
         constant_rows(spark, {"source_name": "string"}, [(known.name,) for known in tables.feeds]),
         _citations(loaded).select("source_name", F.col("count").alias("n_expired")),
@@ -82,5 +84,7 @@ def register_feed(
 
 
 def _citations(tables: Tables) -> DataFrame:
-    facts = [tables.read(feed.table).select(F.lit(feed.name).alias("source_name"), "snapshot_id") for feed in tables.feeds]
+    facts = [
+        tables.read(feed.table).select(F.lit(feed.name).alias("source_name"), "snapshot_id") for feed in tables.feeds
+    ]
     return union_all(facts).groupBy("source_name", "snapshot_id").count()
