@@ -14,6 +14,7 @@ from wattmill.llm.quality import clean
 from wattmill.llm.queries import packing_report
 from wattmill.llm.secret_scan import redact_secrets
 from wattmill.llm.staging import release_shuffles, stage
+from wattmill.sources.storage import scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    rows = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        rows = stage(apply(spark, rows, sf_dir))
-        release_shuffles(spark)
-    return rows
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again; the last stays."""
+    docs, (*filters, pack) = read_documents(spark, sf_dir), dict(STAGES).values()
+    with scratch_folder(spark, "pipeline") as folder:
+        for apply in filters:
+            docs = stage(apply(spark, docs, sf_dir), folder)
+            release_shuffles(spark)
+        return stage(pack(spark, docs, sf_dir))
