@@ -2,7 +2,9 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,10 +35,20 @@ def test_any_word_is_merged_as_the_library_does(ranks):
     check()
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text("  \n\u00a0as'1.é", max_size=12), min_size=1, max_size=4))
+def test_splitting_stretches_is_splitting_the_texts(texts):
+    stretches, counts = bpe._stretches(pa.array(texts))
+    pending = iter(stretches.to_pylist())
+    for text, count in zip(texts, counts, strict=True):
+        words = [word for _ in range(count) for word in regex.findall(bpe.SPLIT_PATTERN, next(pending))]
+        assert words == regex.findall(bpe.SPLIT_PATTERN, text)
+
+
 def test_many_small_blocks_give_the_librarys_ids(documents, ranks, library):
     rows = [*ODD_ROWS, *((n, prose(20 * n, n)) for n in range(30))]
     encoded = bpe.encode(documents(rows), ranks, block_bytes=2_000)
-    assert executed_plan(encoded).count("Exchange ") == 1
+    assert executed_plan(encoded).count("Exchange ") == 2
     assert_same_rows(encoded, [(doc_id, library.encode_ordinary(text or "")) for doc_id, text in rows])
 
 

@@ -2,19 +2,18 @@
 
 1. Texts are split into pre-tokens, here called words, in blocks of some megabytes. A block lists each of its words
    once, in a numbered slot, and records for every position which slot stands there.
-2. The slots of all blocks are exploded and shuffled by word. Each distinct word is encoded, and its ids are joined
-   back. Even the most frequent word has only one row per block, so this join has no hot key.
+2. The slots of all blocks are exploded, shuffled and sorted by word. Each distinct word is encoded, and its ids are
+   joined back to the slots beside it. Even the most frequent word has only one row per block, so no key is hot.
 3. The ids return to their block, which has not moved, and are laid out by position.
 
-Decoding joins the ids to the table of each token's bytes.
+Decoding joins the ids to the broadcast table of each token's bytes.
 """
 
 import base64
 import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain, count
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,24 +21,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.batches import chunks, list_lengths, segment_sums, to_lists
+from wattmill.llm.batches import chunks, list_lengths, list_values, offsets, runs, segment_sums, to_blobs, to_lists
 from wattmill.llm.corpus import doc_id, whole_text
-from wattmill.llm.staging import release_shuffles, shuffle_partitions, stage, stage_bucketed
+from wattmill.llm.parcels import SCHEMA, Kind
+from wattmill.llm.staging import shuffle_partitions, stage_bucketed
 from wattmill.llm.vocabularies import vocabulary_file
-from wattmill.operators.frames import constant_rows
 
 # The split pattern that goes with the public rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_TOKENS = 2**21
 BLOCK_BYTES = 32 * 2**20
-BLOCK_WORDS = 600_000
 
+_CHUNKS_PER_BLOCK = 16
+_TOKENS_PER_PROBE = 500_000
 _RARE = 255
+_SLOT_IDS = Kind("ids", slot="i4", id="i4")
 _BLOCKS = pa.schema(
     {
         "block": pa.int64(),
@@ -60,49 +61,41 @@ def read_ranks(path: str | Path = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Encode every text. The strings of special tokens are ordinary text.
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Encode every text, split by `SPLIT_PATTERN`. The strings of special tokens are ordinary text.
 
     Returns:
         One row per input row: ``doc_id`` and the array ``ids``, which is empty for a null or empty text.
     """
     _check(ranks)
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(dict(ranks))
-
-    @F.arrow_udf("array<int>")
-    def ids_of(words: pa.Array) -> pa.Array:
-        table = shared.value
-        return pa.array([encode_word(word, table) for word in words.to_pylist()], pa.list_(pa.int32()))
-
-    cut = partial(_cut_into_blocks, pattern=pattern, block_bytes=block_bytes)
-    texts = docs.select(doc_id(), whole_text())
-    blocks = stage_bucketed(texts.mapInArrow(cut, _BLOCKS_TYPE), "block", shuffle_partitions(spark))
+    spark, texts = docs.sparkSession, docs.select(doc_id(), whole_text())
+    cut = texts.mapInArrow(partial(_cut_into_blocks, block_bytes=block_bytes), _BLOCKS_TYPE)
+    blocks = stage_bucketed(cut, "block", shuffle_partitions(spark))
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    dictionary = slots.select("word").distinct().withColumn("ids", ids_of("word"))
-    encoded_slots = stage(slots.join(dictionary.hint("shuffle_hash"), "word").drop("word"))
-    release_shuffles(spark)
+    by_word = slots.repartition("word").sortWithinPartitions("word")
+    ids = by_word.mapInArrow(partial(_encode_slots, ranks=spark.sparkContext.broadcast(dict(ranks))), SCHEMA)
     layouts = blocks.drop("words").where(F.col("layout").isNotNull())
-    paired = layouts.groupBy("block").cogroup(encoded_slots.groupBy("block"))
+    paired = layouts.groupBy("block").cogroup(ids.groupBy("shard"))
     return paired.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
-    """Replace a column of token ids by the binary column ``decoded``, without a shuffle.
+    """Replace a column of token ids by the binary column ``decoded``.
 
+    This is a broadcast hash join that probes whole arrays, so tokens never become rows and nothing is shuffled.
     A null or empty array gives no bytes, and an unknown or null id gives U+FFFD. Other columns are kept.
     """
     _check(ranks)
-    table = constant_rows(encoded.sparkSession, {"bytes": "binary", "id": "int"}, list(ranks.items()))
-    others = encoded.drop(ids, "decoded").schema
-    row = F.struct(F.lit(0), *(encoded[f"`{name}`"] for name in others.names))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer(ids).alias("position", "id"))
-    # A broadcast join streams its rows, so a row's tokens reach the next step together and in order.
-    joined = tokens.join(F.broadcast(table), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.array("row")).alias("opens"),
-        F.when(F.isnull("position"), b"").otherwise(F.coalesce("bytes", F.lit("�".encode()))).alias("bytes"),
-    )
-    return joined.mapInArrow(_concatenate, others.add("decoded", "binary"))
+    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+
+    @F.arrow_udf("binary")
+    def joined_bytes(arrays: pa.Array) -> pa.Array:
+        starts, lengths = runs(offsets(list_lengths(arrays))[:-1] // _TOKENS_PER_PROBE)
+        parts = (arrays.slice(start, length) for start, length in zip(starts, lengths, strict=True))
+        return pa.concat_arrays([_join_bytes(part, shared.value) for part in parts])
+
+    return encoded.withColumn("decoded", joined_bytes(F.coalesce(F.col(ids).cast("array<int>"), F.array()))).drop(ids)
 
 
 def encode_word(word: bytes, ranks: Ranks) -> list[int]:
@@ -128,6 +121,12 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
+def _join_bytes(arrays: pa.Array, tokens: pa.Table) -> pa.Array:
+    matched = tokens["bytes"].take(pc.index_in(pc.list_flatten(arrays), tokens["id"]))
+    found = matched.fill_null("\N{REPLACEMENT CHARACTER}".encode()).combine_chunks()
+    return pc.binary_join(to_lists(found, list_lengths(arrays)), b"")
+
+
 def _check(ranks: Ranks) -> None:
     if len(ranks) > MAX_TOKENS:
         raise ValueError(f"a vocabulary is broadcast, and may have at most {MAX_TOKENS} tokens")
@@ -135,27 +134,63 @@ def _check(ranks: Ranks) -> None:
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
 
 
-def _cut_into_blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """For each block, one row with its words and then a row with the layout of each chunk of its texts."""
-    split, pending = regex.compile(pattern).findall, chunks(batches, max(block_bytes // 32, 1))
-    for block in count(TaskContext.get().partitionId() << 32):
-        numbers, parts, size = defaultdict(count().__next__), [], 0
-        for chunk in pending:
-            words = [split(text) for text in chunk["text"].to_pylist()]
-            layout = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int32)
-            parts.append((chunk["doc_id"].to_pylist(), list(map(len, words)), layout))
-            size += chunk.nbytes
-            if size >= block_bytes or len(numbers) >= BLOCK_WORDS:
-                break
-        if not parts:
-            return
-        frequent_first = np.argsort(-sum(np.bincount(layout, minlength=len(numbers)) for *_, layout in parts), stable=True)
-        slot_of = np.argsort(frequent_first)
-        distinct = pa.array(list(numbers), pa.binary()).take(frequent_first)
-        yield pa.RecordBatch.from_pylist([{"block": block, "words": distinct.to_numpy(zero_copy_only=False)}], _BLOCKS)
-        for doc_ids, n_words, layout in parts:
-            row = {"block": block, "doc_ids": doc_ids, "n_words": n_words, "layout": _pack(slot_of[layout])}
-            yield pa.RecordBatch.from_pylist([row], _BLOCKS)
+def _cut_into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    blocks = batched(chunks(batches, max(block_bytes // _CHUNKS_PER_BLOCK, 1)), _CHUNKS_PER_BLOCK)
+    for block, parts in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        yield from _block_rows(block, parts)
+        pa.default_memory_pool().release_unused()
+
+
+def _block_rows(block: int, parts: Sequence[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the block's words, the most frequent first, and then a row with the layout of each part."""
+    stretches, counts = zip(*(_stretches(part["text"]) for part in parts), strict=True)
+    starts, stretches = offsets(list(map(len, stretches)))[:-1], pa.concat_arrays(stretches).dictionary_encode()
+    split_up = _split(stretches.dictionary)
+    words, widths = split_up.flatten().dictionary_encode(), list_lengths(split_up)
+    frequency = np.bincount(words.indices, np.repeat(np.bincount(stretches.indices), widths))
+    frequent_first = np.argsort(-frequency, stable=True)
+    listed = to_lists(words.dictionary.take(frequent_first), [len(frequency)])
+    yield pa.record_batch([[block], listed, [None], [None], [None]], _BLOCKS)
+
+    slots = to_lists(np.argsort(frequent_first)[words.indices], widths)
+    for part, n_stretches, start in zip(parts, counts, starts, strict=True):
+        placed = slots.take(stretches.indices[start : start + n_stretches.sum()])
+        n_words, layout = segment_sums(list_lengths(placed), n_stretches), _pack(list_values(placed))
+        yield pa.record_batch([[block], [None], [part["doc_id"].to_pylist()], [n_words.tolist()], [layout]], _BLOCKS)
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    split, words_type = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
+    portions = (texts[at : at + 10_000].to_numpy(zero_copy_only=False) for at in range(0, len(texts) + 1, 10_000))
+    return pa.concat_arrays([pa.array(map(split, portion), words_type) for portion in portions])
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space that touches a visible ASCII character, and count the stretches of each.
+
+    The pattern always starts a new word there, so it has to be run on the distinct stretches only.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    bounds, is_visible = offsets(pc.binary_length(texts).to_numpy()), (data > 32) & (data < 127)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == 32) & (is_visible[:-2] | is_visible[2:])
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_blobs(data, np.diff(cuts)).view(pa.string()), np.diff(np.searchsorted(cuts, bounds))
+
+
+def _encode_slots(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Encode each run of equal words once, and send the ids to the block of every slot in the run."""
+    table, last_word, last_ids = ranks.value, None, None
+    for slots in map(pa.concat_batches, batched(batches, 16)):
+        words, encoded = slots["word"].dictionary_encode(), []
+        for word in words.dictionary.to_numpy(zero_copy_only=False):
+            last_word, last_ids = word, last_ids if word == last_word else encode_word(word, table)
+            encoded.append(last_ids)
+        ids = pa.array(encoded, pa.list_(pa.int32())).take(words.indices)
+        block, slot = (np.repeat(slots[name].to_numpy(), list_lengths(ids)) for name in ("block", "slot"))
+        yield from _SLOT_IDS.send(block, slot=slot, id=list_values(ids)).to_batches()
 
 
 def _pack(slots: np.ndarray) -> bytes:
@@ -171,8 +206,9 @@ def _unpack(layout: bytes, n_positions: int) -> np.ndarray:
     return slots
 
 
-def _reassemble(layouts: pa.Table, slots: pa.Table) -> pa.Table:
-    ids_by_slot = slots.sort_by("slot")["ids"].combine_chunks()
+def _reassemble(layouts: pa.Table, parcels: pa.Table) -> pa.Table:
+    tokens = _SLOT_IDS.read(parcels)
+    ids_by_slot = to_lists(tokens.id[np.argsort(tokens.slot, stable=True)], np.bincount(tokens.slot))
     parts = []
     for doc_ids, counts, layout in zip(layouts["doc_ids"], layouts["n_words"], layouts["layout"], strict=True):
         n_words = counts.values.to_numpy()
@@ -180,23 +216,3 @@ def _reassemble(layouts: pa.Table, slots: pa.Table) -> pa.Table:
         ids = to_lists(words.flatten(), segment_sums(list_lengths(words), n_words))
         parts.append(pa.record_batch({"doc_id": doc_ids.values, "ids": ids}))
     return pa.Table.from_batches(parts)
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each token that opens a row up to the next such token."""
-
-    def finished(tokens: list[pa.RecordBatch]) -> pa.RecordBatch:
-        batch = pa.concat_batches(tokens)
-        rows = pa.RecordBatch.from_struct_array(batch["opens"].flatten()).remove_column(0)
-        lengths = np.diff(np.flatnonzero(batch["opens"].is_valid()), append=len(batch))
-        return rows.append_column("decoded", pc.binary_join(to_lists(batch["bytes"], lengths), b""))
-
-    held = []
-    for batch in batches:
-        openings = np.flatnonzero(batch["opens"].is_valid())
-        if len(openings):
-            yield finished([*held, batch.slice(0, openings[-1])])
-            held, batch = [], batch.slice(openings[-1])
-        held.append(batch)
-    if held:
-        yield finished(held)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from wattmill.llm.batches import runs
 from wattmill.operators.frames import union_all
 
-SCHEMA = "shard int, kind string, parcel binary"
-_ARROW_SCHEMA = pa.schema({"shard": pa.int32(), "kind": pa.string(), "parcel": pa.binary()})
+SCHEMA = "shard bigint, kind string, parcel binary"
+_ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "kind": pa.string(), "parcel": pa.binary()})
 
 
 class Kind:
@@ -41,7 +41,7 @@ class Kind:
             compress(b"".join(array[start : start + length].tobytes() for array in arrays))
             for start, length in zip(starts, lengths, strict=True)
         ]
-        return pa.table([shards[starts].astype(np.int32), [self.name] * len(parcels), parcels], schema=_ARROW_SCHEMA)
+        return pa.table([shards[starts].astype(np.int64), [self.name] * len(parcels), parcels], schema=_ARROW_SCHEMA)
 
     def read(self, parcels: pa.Table) -> SimpleNamespace:
         """The records of this kind in some parcels, as an array for each field."""
