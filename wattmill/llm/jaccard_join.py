@@ -67,9 +67,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         class, that of the smallest id; and ``row_key``.
     """
     sketches, nodes = _sketch(docs, similarity)
-    tally = partial(_tally, threshold=similarity.threshold)
-    meetings = _meetings(docs, nodes, similarity)
-    tallies = stage(meetings.applyInArrow(lambda met: tally(met), "node bigint, other bigint, links bigint"))
+    meetings, schema = _meetings(docs, nodes, similarity), "node bigint, other bigint, links bigint"
+    tallies = stage(meetings.applyInArrow(lambda met: _tally(met, similarity.threshold), schema))
     components = connected_components(tallies.select("node", "other"))
     links = tallies.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     linked = stage(nodes.select("node", "gram_set", "first", "count").join(links, "node"))
@@ -100,9 +99,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         once and with the smaller id first, and the membership (``doc_id``, ``representative_id``) of every row.
     """
     sketches, nodes = _sketch(docs, similarity)
-    listed = partial(_list_pairs, threshold=similarity.threshold)
     pairs = _meetings(docs, nodes, similarity).applyInArrow(
-        lambda met: listed(met), "one bigint, two bigint, jaccard double"
+        lambda met: _list_pairs(met, similarity.threshold), "one bigint, two bigint, jaccard double"
     )
     ends = F.array_sort(F.array("one", "two"))
     representatives = nodes.select("gram_set", F.col("first.row_key.doc_id").alias("representative_id"))
