@@ -24,8 +24,8 @@ from wattmill.llm.batches import chunks, owners, runs
 from wattmill.llm.bigrams import CHUNK_BYTES, HEAD_WORDS, Layout, pair_hash
 from wattmill.llm.corpus import doc_id, whole_text
 from wattmill.llm.parcels import SCHEMA, Kind, per_shard
-from wattmill.llm.skew import salted_join
 from wattmill.llm.staging import stage
+from wattmill.operators.skew import salted_join
 
 CORE_WORDS = 1024
 SHARD_BYTES = 16 * 2**20
@@ -75,13 +75,11 @@ class LanguageModel:
 
         dispatch = partial(_dispatch, layout=self.layout, head=self._broadcast_head(), lanes=lanes)
         stored = self.weights.where(F.col("kind").isin(TERMS.name, LIFTS.name))
-        copies = F.sequence(F.col("shard") * lanes, F.col("shard") * lanes + (lanes - 1))
-        parts = per_shard(
-            partial(_score_tokens, unknown=self.unknown),
-            stored.withColumn("shard", F.explode(copies)),
-            texts.drop("doc_id").mapInArrow(dispatch, SCHEMA),
-            schema=_SUMS_TYPE,
-        )
+        if lanes > 1:
+            first_lane = F.col("shard") * lanes
+            stored = stored.withColumn("shard", F.explode(F.sequence(first_lane, first_lane + (lanes - 1))))
+        tokens = texts.drop("doc_id").mapInArrow(dispatch, SCHEMA)
+        parts = per_shard(partial(_score_tokens, unknown=self.unknown), tokens, resident=stored, schema=_SUMS_TYPE)
         sums = stage(parts.groupBy("id", "digest").agg(*(F.sum(name).alias(name) for name in parts.columns[2:])))
         # Repeated rows share a key, so their sums have come together ``count`` times over.
         each = sums.select(
@@ -112,7 +110,9 @@ class LanguageModel:
         return self.weights.sparkSession.sparkContext.broadcast((counts, terms, lifts))
 
 
-def _dispatch(batches: Iterator[pa.RecordBatch], layout: Layout, head: Broadcast, lanes: int) -> Iterator[pa.RecordBatch]:
+def _dispatch(
+    batches: Iterator[pa.RecordBatch], layout: Layout, head: Broadcast, lanes: int
+) -> Iterator[pa.RecordBatch]:
     """Add up what the broadcast knows of each text, and send the other tokens to their shards."""
     head_counts, head_terms, core_lifts = head.value
     for chunk in chunks(batches, CHUNK_BYTES):
@@ -145,7 +145,9 @@ def _score_tokens(_: int, parcels: pa.Table, unknown: float) -> Iterator[pa.Tabl
         starts = np.union1d(runs(tokens.id)[0], runs(tokens.digest)[0])
         sums = _sum_tokens(starts, counts[word], lifts[pair] + (tokens.word > HEAD_WORDS) * terms[word])
         none = np.zeros(len(starts), np.int64)
-        yield pa.table({"id": tokens.id[starts], "digest": tokens.digest[starts], "count": none, "n_tokens": none, **sums})
+        yield pa.table(
+            {"id": tokens.id[starts], "digest": tokens.digest[starts], "count": none, "n_tokens": none, **sums}
+        )
 
 
 def _sum_tokens(starts: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.llm.batches import runs
+from wattmill.llm.staging import shuffle_partitions, stage_bucketed
 from wattmill.operators.frames import union_all
 
 SCHEMA = "shard bigint, kind string, parcel binary"
 _ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "kind": pa.string(), "parcel": pa.binary()})
 
+Step = Callable[[int, pa.Table], Iterable[pa.Table]]
+
 
 class Kind:
     """A kind of record: its name, and the NumPy type of each field."""
@@ -30,7 +33,9 @@ class Kind:
 
     def send(self, shard: int | np.ndarray, **columns: np.ndarray | float) -> pa.Table:
         """Parcels that take each record to its shard, in their present order. A scalar stands for a whole column."""
-        values = (np.atleast_1d(columns[field]).astype(data_type, copy=False) for field, data_type in self._fields.items())
+        values = (
+            np.atleast_1d(columns[field]).astype(data_type, copy=False) for field, data_type in self._fields.items()
+        )
         shards, *arrays = np.broadcast_arrays(shard, *values)
         if np.ndim(shard):
             order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), stable=True)
@@ -64,11 +69,27 @@ class Kind:
         return parcels.where(F.col("kind") == self.name)
 
 
-def per_shard(step: Callable[[int, pa.Table], Iterable[pa.Table]], *frames: DataFrame, schema: str = SCHEMA) -> DataFrame:
-    """Deliver the parcels, and run ``step`` on each shard's number and parcels."""
+def per_shard(step: Step, *frames: DataFrame, resident: DataFrame | None = None, schema: str = SCHEMA) -> DataFrame:
+    """Deliver the parcels, and run ``step`` on each shard's number and parcels.
+
+    Args:
+        resident: Further parcels, out of a table from `stage_by_shard`. They stay put, and the others come to them.
+    """
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in step(key[0].as_py(), pa.Table.from_batches(batches)):
             yield from table.to_batches()
 
-    return union_all(frames).groupBy("shard").applyInArrow(run, schema)
+    def run_beside(key: tuple[pa.Scalar, ...], present: pa.Table, arrived: pa.Table) -> pa.Table:
+        parcels = pa.concat_tables([present.cast(_ARROW_SCHEMA), arrived.cast(_ARROW_SCHEMA)])
+        return pa.concat_tables(step(key[0].as_py(), parcels))
+
+    delivered = union_all(frames).groupBy("shard")
+    if resident is None:
+        return delivered.applyInArrow(run, schema)
+    return resident.groupBy("shard").cogroup(delivered).applyInArrow(run_beside, schema)
+
+
+def stage_by_shard(parcels: DataFrame, shards: int, within: str | None = None) -> DataFrame:
+    """Stage parcels that have reached their shards, so that later steps find them there."""
+    return stage_bucketed(parcels, "shard", max(shards, shuffle_partitions(parcels.sparkSession)), within)

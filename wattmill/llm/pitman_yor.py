@@ -12,6 +12,7 @@ No count is pruned, and only four totals per shard and sweep leave the executors
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from wattmill.llm.batches import chunks
 from wattmill.llm.bigrams import CHUNK_BYTES, HEAD_WORDS, Layout, look_up, pair_hash, plan_layout, sum_by
 from wattmill.llm.corpus import whole_text
 from wattmill.llm.language_model import CORE_LIFTS, CORE_WORDS, HEAD_TERMS, LIFTS, SHARD_BYTES, TERMS, LanguageModel
-from wattmill.llm.parcels import SCHEMA, Kind, per_shard
+from wattmill.llm.parcels import SCHEMA, Kind, per_shard, stage_by_shard
 from wattmill.llm.seating import draw_tables
 from wattmill.llm.staging import release_shuffles, stage
 from wattmill.sources.storage import scratch_folder
@@ -34,14 +35,21 @@ _SEATING = Kind("seating", context="u8", word="u8", count="i8", table_sum="i8")
 # A word's tokens and distinct neighbours; and, over the samples so far, the tables in its own restaurant and its
 # customers and tables in the parent.
 _WORDS = Kind(
-    "words", word="u8", count="i8", followers="i8", contexts="i8", table_sum="i8", parent_customers="i8", parent_tables="i8"
+    "words",
+    word="u8",
+    count="i8",
+    followers="i8",
+    contexts="i8",
+    table_sum="i8",
+    parent_customers="i8",
+    parent_tables="i8",
 )
 # The tables beyond one per pair that a shard has in a word's restaurant, and that serve the word elsewhere.
 _EXTRA_TABLES = Kind("extra", word="u8", sender="i4", as_context="i8", as_dish="i8")
 _OFFERS = Kind("offers", word="u8", appetite="f4", mass="f4")
 _TOTALS = Kind("totals", tokens="i8", words="i8", customers="i8", tables="i8")
 _QUESTIONS = Kind("questions", word="u8", sender="i4")
-_ANSWERS = Kind("answers", word="u8", escape="f8", probability="f8")
+_ANSWERS = Kind("answers", word="u8", escape="f4", probability="f4")
 
 
 @dataclass(frozen=True)
@@ -54,7 +62,9 @@ class Prior:
     parent_strength: float = 100.0
 
     def __post_init__(self) -> None:
-        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and min(self.strength, self.parent_strength) > 0):
+        if not (
+            0 < self.discount < 1 and 0 < self.parent_discount < 1 and min(self.strength, self.parent_strength) > 0
+        ):
             raise ValueError("discounts must lie between 0 and 1, and strengths must be positive")
 
 
@@ -111,9 +121,9 @@ def fit(
         raise ValueError("at least one sample is needed, after no or more sweeps of burn-in")
     spark, texts = docs.sparkSession, docs.select(whole_text())
     layout = plan_layout(texts, shard_bytes)
-    with scratch_folder(spark, "seatings") as scratch:
+    with scratch_folder(spark, "pairs") as scratch, ExitStack() as latest:
         counted = texts.mapInArrow(partial(_count_pairs, layout=layout), SCHEMA)
-        pairs = stage(per_shard(partial(_merge_pairs, layout=layout), counted), scratch)
+        pairs = stage_by_shard(per_shard(partial(_merge_pairs, layout=layout), counted), layout.shards, scratch)
         release_shuffles(spark)
         state, history = pairs, [_Totals()]
         for number in range(1 + burn_in + samples):
@@ -122,7 +132,10 @@ def fit(
                 reseated = per_shard(partial(_reseat_contexts, sweep=sweep), _SEATING.of(state), _OFFERS.of(state))
             else:
                 reseated = _SEATING.of(pairs).union(_EXTRA_TABLES.of(pairs))
-            state = stage(per_shard(partial(_reseat_parent, sweep=sweep), reseated, _WORDS.of(state)), scratch)
+            following = per_shard(partial(_reseat_parent, sweep=sweep), reseated, _WORDS.of(state))
+            # A sweep's state is removed as soon as the next one is written.
+            with latest.pop_all():
+                state = stage(following, latest.enter_context(scratch_folder(spark, "seating")))
             by_shard = vars(_TOTALS.read(_TOTALS.of(state).toArrow()))
             history.append(_Totals(**{name: int(values.sum()) for name, values in by_shard.items()}))
         release_shuffles(spark)
@@ -130,11 +143,16 @@ def fit(
         *_, customers, tables = np.mean(history[-samples:], axis=0)
         mean = history[-1]._replace(customers=customers, tables=tables)
         questions = _PAIRS.of(pairs).mapInArrow(partial(_ask_about_words, layout=layout), SCHEMA)
-        answers = per_shard(partial(_average_words, mean=mean, prior=prior, samples=samples), _WORDS.of(state), questions)
+        answers = per_shard(
+            partial(_average_words, mean=mean, prior=prior, samples=samples), _WORDS.of(state), questions
+        )
         average = partial(_average_pairs, prior=prior, samples=samples)
-        weights = stage(per_shard(average, _PAIRS.of(pairs), _SEATING.of(state), answers))
+        averaged = per_shard(average, _SEATING.of(state), answers, resident=_PAIRS.of(pairs))
+        weights = stage_by_shard(averaged, layout.shards)
     release_shuffles(spark)
-    return LanguageModel(weights, layout, mean.tokens, mean.words, np.log10(mean.base_mass(prior) / mean.total_mass(prior)))
+    return LanguageModel(
+        weights, layout, mean.tokens, mean.words, np.log10(mean.base_mass(prior) / mean.total_mass(prior))
+    )
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -170,7 +188,9 @@ def _merge_pairs(shard: int, parcels: pa.Table, layout: Layout) -> Iterator[pa.T
 def _report_tables(shard: int, context: np.ndarray, word: np.ndarray, tables: np.ndarray, layout: Layout) -> pa.Table:
     words, extra, none = np.concatenate([context, word]), tables - 1, np.zeros_like(tables)
     one, as_context, as_dish = sum_by(words, np.concatenate([extra, none]), np.concatenate([none, extra]))
-    return _EXTRA_TABLES.send(layout.home(words[one]), word=words[one], sender=shard, as_context=as_context, as_dish=as_dish)
+    return _EXTRA_TABLES.send(
+        layout.home(words[one]), word=words[one], sender=shard, as_context=as_context, as_dish=as_dish
+    )
 
 
 def _reseat_contexts(shard: int, parcels: pa.Table, sweep: _Sweep) -> Iterator[pa.Table]:
@@ -205,7 +225,9 @@ def _reseat_parent(shard: int, parcels: pa.Table, sweep: _Sweep) -> Iterator[pa.
     mass = random.gamma(customers - prior.parent_discount * tables + base_mass)
     yield _OFFERS.send(extra.sender, word=extra.word, appetite=appetite[asked], mass=mass[asked])
     yield _WORDS.send(shard, word=word, **words)
-    yield _TOTALS.send(shard, tokens=words["count"].sum(), words=len(word), customers=customers.sum(), tables=tables.sum())
+    yield _TOTALS.send(
+        shard, tokens=words["count"].sum(), words=len(word), customers=customers.sum(), tables=tables.sum()
+    )
     yield _SEATING.among(parcels)
 
 
@@ -234,7 +256,9 @@ def _average_pairs(shard: int, parcels: pa.Table, prior: Prior, samples: int) ->
     pairs, answers = _PAIRS.read(parcels), _ANSWERS.read(parcels)
     tables = np.ones(len(pairs.count))
     tables[pairs.count > 1] = _SEATING.read(parcels).table_sum / samples
-    deferred = answers.escape[look_up(pairs.context, answers.word)] * answers.probability[look_up(pairs.word, answers.word)]
+    deferred = answers.escape[look_up(pairs.context, answers.word)] * answers.probability[
+        look_up(pairs.word, answers.word)
+    ]
     lift = np.log10(1 + (pairs.count - prior.discount * tables) / deferred)
     in_core = np.maximum(pairs.context, pairs.word) < CORE_WORDS
     for kind, chosen in ((CORE_LIFTS, in_core), (LIFTS, ~in_core)):

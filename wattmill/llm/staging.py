@@ -36,6 +36,8 @@ def stage_bucketed(rows: DataFrame, key: str, buckets: int, within: str | None =
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark's cleaner drop the shuffle files of finished jobs now, not at its next periodic collection."""
+    # Spark's listeners hold on to the last query, and so to its shuffles, until there is another.
+    spark.range(0).collect()
     spark._jvm.System.gc()
 
 
