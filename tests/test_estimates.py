@@ -167,3 +167,8 @@ def test_a_unit_never_learns_its_own_label(spark, tmp_path):
     }
     result = source_type_classifier(spark, samples.write_tables(tmp_path, tables))
     assert_same_rows(result, [(0, "水力", 0, None, None), (1, None, 1, "水力", 1.0)])
+
+
+def test_clustering_says_when_it_is_cut_short(spark, typical, caplog):
+    profile_clusters.unit_profile_clusters(spark, typical, max_iterations=1)
+    assert "stopped after 1 iterations" in caplog.text

@@ -6,6 +6,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, executed_plan, rows_of
 from wattmill import queries
@@ -97,3 +98,10 @@ def test_no_rows_give_empty_output(plain, tmp_path, file_format):
 def test_an_export_never_overwrites(plain, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         exports.export(queries.spot(plain), str(tmp_path))
+
+
+def test_an_export_runs_its_query_once(spark, tmp_path):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: evaluations.add(1) or number % 3, "int")
+    exports.write_csv(spark.range(20).groupBy(counted("id").alias("remainder")).count(), str(tmp_path / "out"))
+    assert evaluations.value == 20

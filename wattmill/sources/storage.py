@@ -31,10 +31,6 @@ class Storage:
         """The names that a glob matches, relative to the folder."""
         return [entry.getPath().toString().removeprefix(f"{self.root}/") for entry in self._glob(pattern)]
 
-    def empty_files(self, pattern: str) -> list[str]:
-        """The full paths of the files of zero bytes that a glob matches."""
-        return [entry.getPath().toString() for entry in self._glob(pattern) if entry.getLen() == 0 and entry.isFile()]
-
     def modified_at(self, name: str) -> datetime:
         """When a file or folder was last changed."""
         millis = self._files.getFileStatus(self._path(self.resolve(name))).getModificationTime()
