@@ -79,8 +79,8 @@ class LanguageModel:
             first_lane = F.col("shard") * lanes
             stored = stored.withColumn("shard", F.explode(F.sequence(first_lane, first_lane + (lanes - 1))))
         tokens = texts.drop("doc_id").mapInArrow(dispatch, SCHEMA)
-        parts = per_shard(partial(_score_tokens, unknown=self.unknown), tokens, resident=stored, schema=_SUMS_TYPE)
-        sums = stage(parts.groupBy("id", "digest").agg(*(F.sum(name).alias(name) for name in parts.columns[2:])))
+        look_up = partial(_score_tokens, unknown=self.unknown, homes=self.layout.shards * lanes)
+        sums = stage(per_shard(_add_up, per_shard(look_up, tokens, resident=stored), schema=_SUMS_TYPE))
         # Repeated rows share a key, so their sums have come together ``count`` times over.
         each = sums.select(
             "id",
@@ -132,22 +132,27 @@ def _dispatch(
         yield from _TOKENS.send(shard, id=ids[text], digest=digests[text], context=context, word=word).to_batches()
 
 
-def _score_tokens(_: int, parcels: pa.Table, unknown: float) -> Iterator[pa.Table]:
-    yield pa.table(vars(_SUMS.read(parcels)))
+def _score_tokens(_: int, parcels: pa.Table, unknown: float, homes: int) -> Iterator[pa.Table]:
+    """Look up a shard's tokens, and send each text's partial sums to the text's home."""
     words, pairs = TERMS.read(parcels), LIFTS.read(parcels)
     word_index, pair_index = pd.Index(words.word), pd.Index(pair_hash(pairs.context, pairs.word))
     # What is not found has the index -1, and so gets the value appended here.
     counts, terms, lifts = np.append(words.count, 0), np.append(words.term, unknown), np.append(pairs.lift, 0)
-    waiting = _TOKENS.among(parcels)
+    waiting, parts = _TOKENS.among(parcels), [vars(_SUMS.read(parcels))]
     for row in range(len(waiting)):
         tokens = _TOKENS.read(waiting.slice(row, 1))
         word, pair = word_index.get_indexer(tokens.word), pair_index.get_indexer(pair_hash(tokens.context, tokens.word))
         starts = np.union1d(runs(tokens.id)[0], runs(tokens.digest)[0])
         sums = _sum_tokens(starts, counts[word], lifts[pair] + (tokens.word > HEAD_WORDS) * terms[word])
         none = np.zeros(len(starts), np.int64)
-        yield pa.table(
-            {"id": tokens.id[starts], "digest": tokens.digest[starts], "count": none, "n_tokens": none, **sums}
-        )
+        parts.append({"id": tokens.id[starts], "digest": tokens.digest[starts], "count": none, "n_tokens": none} | sums)
+    merged = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    yield _SUMS.send((merged["id"] ^ merged["digest"]) % homes, **merged)
+
+
+def _add_up(_: int, parcels: pa.Table) -> Iterator[pa.Table]:
+    parts = pd.DataFrame(vars(_SUMS.read(parcels)))
+    yield pa.Table.from_pandas(parts.groupby(["id", "digest"], as_index=False).sum(), preserve_index=False)
 
 
 def _sum_tokens(starts: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
