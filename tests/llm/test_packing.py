@@ -6,14 +6,17 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, as_folder, real_rows
 from wattmill.llm import queries
 from wattmill.llm.packing import assemble, best_fit
-from wattmill.llm.pieces import token_pieces
+from wattmill.llm.pieces import _WordCache, token_pieces
 from wattmill.llm.vocabularies import vocabulary_file
 from wattmill.operators.frames import constant_rows
 from wattmill.session import run_together
@@ -50,6 +53,19 @@ def test_the_report(spark, documents, typical, tmp_path):
     assert_well_packed(placed, 2_048)
 
 
+def test_any_word_gets_the_tokenizers_own_ids():
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json")))
+    cache = _WordCache(tokenizer)
+    latin = st.text(st.characters(min_codepoint=33, max_codepoint=0x17F, categories=["L"]), min_size=1)
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(st.text() | st.tuples(latin, st.sampled_from(["", ".", ",", "'s"])).map("".join), unique=True))
+    def check(words):
+        assert cache.ids_of(pa.array(words, pa.string())).to_pylist() == [tokenizer.encode(word).ids for word in words]
+
+    check()
+
+
 def test_many_tiny_and_equal_pieces_are_packed_alike_however_they_are_partitioned(spark):
     chance = random.Random(1)
     lengths = [*[1] * 5_000, *[500] * 300, *(chance.randint(1, 1_000) for _ in range(300))]

@@ -1,9 +1,11 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wattmill.llm.batches import chunks, list_lengths, owners, positions, segment_sums, split_words, to_blobs, to_lists
+from wattmill.llm.batches import chunks, list_lengths, owners, positions, segment_sums, split_words, to_blobs
 from wattmill.llm.corpus import doc_id, whole_text
 from wattmill.llm.vocabularies import vocabulary_file
 
@@ -20,14 +22,15 @@ SEQUENCE_LENGTH = 2048
 CACHED_WORDS = 1_000_000
 
 _CHUNK_BYTES = 4 * 2**20
-_WORDS_PER_CALL = 256
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 _SPACING_PROBE = " Two  words,\tit's 12\r\n\nlines. "
 
 
 def token_pieces(
     docs: DataFrame, tokenizer: str | Path = "word_bpe_49k.json", max_length: int = SEQUENCE_LENGTH, end_id: int = 0
 ) -> DataFrame:
-    """Tokenise every text, append ``end_id``, and cut only those that exceed ``max_length`` into full pieces and a rest.
+    """Tokenise every text, append ``end_id``, and cut those longer than ``max_length`` into full pieces and a rest.
 
     Args:
         tokenizer: A file of the ``tokenizers`` library. It must drop white space, since each distinct word is
@@ -51,27 +54,47 @@ def token_pieces(
 
 
 class _WordCache:
-    """The ids of the words that a task has met, up to about `CACHED_WORDS` of them."""
+    """The ids of the words that a task has met, up to about `CACHED_WORDS` of them.
+
+    Most of a tokenizer's time goes into tracking offsets while it normalises. A plain word of Latin letters is
+    therefore respelled from a table and handed to the model directly, provided that probes show no difference.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._endings = {ending: self._encode_in_full(ending) for ending in ("", ".", ",")}
+        self._tokenize = tokenizer.model.tokenize
+        probes = [f"{letters}{ending}" for letters in (_LETTERS, "The") for ending in self._endings]
+        if any(self._encode_plain(probe) != self._encode_in_full(probe) for probe in probes):
+            self._encode = self._encode_in_full
+        else:
+            self._encode = self._encode_plain
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown).cast(pa.string())
-        encoded = map(self._encode, batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *encoded])
+        encoded = batched(map(self._encode, new.to_numpy(zero_copy_only=False)), 500)
+        ids = pa.concat_arrays([self._ids, *(pa.array(some, self._ids.type) for some in encoded)])
         if len(self._words) < CACHED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
-    def _encode(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return to_lists(np.array(encoding.ids, np.uint32), lengths)
+    def _encode_plain(self, word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._tokenize(plain[1].translate(self._spelling))] + self._endings[plain[2]]
+        return self._encode_in_full(word)
+
+    def _encode_in_full(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(letter))
 
 
 def _load(definition: str) -> Tokenizer:
