@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 ANY_PROVIDER = "any"
+MARKS = "[0-9:=_+/-]"
 
 
 class Part(NamedTuple):
@@ -15,6 +16,7 @@ class Part(NamedTuple):
         weak: The pattern also matches harmless text, so a match needs a complementary part nearby.
         hint: Lower-case text that every match contains. Texts without it are not searched.
         check: A pattern that must be found in the match. A match that fails it is dropped, not tried again.
+        marked: Whether every passing match holds one of the `MARKS`, so that plain prose need not be searched.
     """
 
     kind: str
@@ -24,6 +26,7 @@ class Part(NamedTuple):
     hint: str
     pattern: str
     check: str = ""
+    marked: bool = True
 
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
@@ -44,8 +47,8 @@ BASE_PARTS = (
         rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}+",
         check=rf"^[A-Za-z_]+{_IS}{_VALUE}{{8}}",
     ),
-    Part("access", IDENTIFIER, "aws", False, "akia", r"AKIA[A-Z0-9]{12,}"),
-    Part("hex", SECRET, ANY_PROVIDER, False, "", r"[0-9a-f]{32,}"),
+    Part("access", IDENTIFIER, "aws", False, "akia", r"AKIA[A-Z0-9]{12,}", marked=False),
+    Part("hex", SECRET, ANY_PROVIDER, False, "", r"[0-9a-f]{32,}", marked=False),
 )
 
 # Token formats that their issuers publish, and which nothing else looks like.
@@ -54,8 +57,16 @@ _STRONG_PARTS = (
     Part("gitlab_token", SECRET, "gitlab", False, "glpat-", r"\bglpat-[\w-]{20,}"),
     Part("slack_token", SECRET, "slack", False, "xox", r"\bxox[abprs]-[A-Za-z0-9-]{20,}"),
     Part("stripe_key", SECRET, "stripe", False, "k_live_", r"\b[rs]k_live_[A-Za-z0-9]{20,}"),
-    Part("google_api_key", SECRET, "google", False, "aiza", r"\bAIza[\w-]{35}(?![\w-])"),
-    Part("web_token", SECRET, ANY_PROVIDER, False, ".eyj", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
+    Part("google_api_key", SECRET, "google", False, "aiza", r"\bAIza[\w-]{35}(?![\w-])", marked=False),
+    Part(
+        "web_token",
+        SECRET,
+        ANY_PROVIDER,
+        False,
+        ".eyj",
+        r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}",
+        marked=False,
+    ),
     Part("url_password", SECRET, ANY_PROVIDER, False, "://", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)"),
     Part(
         "private_key",
@@ -68,8 +79,8 @@ _STRONG_PARTS = (
 )
 
 _WEAK_PARTS = (
-    Part("aws_session_id", IDENTIFIER, "aws", True, "asia", r"\bASIA[A-Z0-9]{16}\b"),
-    Part("twilio_sid", IDENTIFIER, "twilio", True, "ac", r"AC(?<!\wAC)[0-9a-f]{32}\b"),
+    Part("aws_session_id", IDENTIFIER, "aws", True, "asia", r"\bASIA[A-Z0-9]{16}\b", marked=False),
+    Part("twilio_sid", IDENTIFIER, "twilio", True, "ac", r"AC(?<!\wAC)[0-9a-f]{32}\b", check="[0-9]"),
     Part("azure_account", IDENTIFIER, "azure", True, "accountname", r"(?i)\bAccountName=[a-z0-9]{3,24}"),
     Part("client_id", IDENTIFIER, ANY_PROVIDER, True, "id", rf"(?i)(?:client|app|tenant|key)[_-]?id{_IS}[\w.-]{{6,}}"),
     Part("user_name", IDENTIFIER, ANY_PROVIDER, True, "user", rf"(?i)user(?:[_ ]?(?:name|id))?{_IS}[\w.@-]{{2,}}"),
@@ -80,8 +91,12 @@ _WEAK_PARTS = (
     Part("bearer_token", SECRET, ANY_PROVIDER, True, "bearer ", r"(?i)\bbearer [\w+/~.=-]{16,}", check="[0-9]"),
     Part("loose_password", SECRET, ANY_PROVIDER, True, "pass", rf"""(?i)pass(?:word|wd|phrase)?{_IS}[^\s"';,]{{4,}}"""),
     Part("short_password", SECRET, ANY_PROVIDER, True, "pw", rf"""(?i)\bpwd?{_IS}[^\s"';,]{{4,}}"""),
-    Part("aws_endpoint", ENDPOINT, "aws", True, ".amazonaws.com", rf"{_HOST_START}{_HOST}\.amazonaws\.com"),
-    Part("azure_endpoint", ENDPOINT, "azure", True, ".windows.net", rf"{_HOST_START}{_HOST}\.windows\.net"),
+    Part(
+        "aws_endpoint", ENDPOINT, "aws", True, ".amazonaws.com", rf"{_HOST_START}{_HOST}\.amazonaws\.com", marked=False
+    ),
+    Part(
+        "azure_endpoint", ENDPOINT, "azure", True, ".windows.net", rf"{_HOST_START}{_HOST}\.windows\.net", marked=False
+    ),
     Part("service_url", ENDPOINT, ANY_PROVIDER, True, "://", rf"\b{_DATABASE}://{_HOST}(?::[0-9]{{1,5}})?"),
     Part("api_url", ENDPOINT, ANY_PROVIDER, True, "://", rf"\bhttps?://(?:api|auth|login|oauth2?|sso)[.-]{_HOST}"),
     Part("host", ENDPOINT, ANY_PROVIDER, True, "host", rf"(?i)host(?:name)?{_IS}{_HOST}(?::[0-9]{{1,5}})?"),

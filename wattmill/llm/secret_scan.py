@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.llm.corpus import row_key, whole_text, with_text
-from wattmill.llm.secret_rules import ANY_PROVIDER, PARTS, SECRET, Part
+from wattmill.llm.secret_rules import ANY_PROVIDER, MARKS, PARTS, SECRET, Part
 from wattmill.llm.spans import constant, let, masked, matches, running
 from wattmill.llm.staging import stage
 from wattmill.operators.frames import struct_of, with_fields_once
@@ -22,7 +22,7 @@ SCOPE_BOUNDARY = r"\n(?=[ \t\r]*+\n|\[[^\]\n]{1,200}\][ \t\r]*+\n|---[ \t\r]*+\n
 
 _PARTS_TYPE = (
     "array<struct<rank: int, kind: string, role: string, provider: string, weak: boolean,"
-    " hint: string, pattern: string, check: string>>"
+    " hint: string, pattern: string, check: string, marked: boolean>>"
 )
 
 
@@ -69,7 +69,8 @@ def _candidates(text: Column, table: Column) -> Column:
         passing = F.filter(matches(text, part.pattern), lambda found: F.regexp_like(found.match, part.check))
         return F.transform(passing, lambda found: struct_of(start=found.start, rank=part.rank, end=found.end))
 
-    hinted = let(F.lower(text), lambda lowered: F.filter(table, lambda part: F.contains(lowered, part.hint)))
+    possible = let(text.rlike(MARKS), lambda is_marked: F.filter(table, lambda part: is_marked | ~part.marked))
+    hinted = let(F.lower(text), lambda lowered: F.filter(possible, lambda part: F.contains(lowered, part.hint)))
     return F.flatten(F.transform(F.filter(hinted, lambda part: F.regexp_like(text, part.pattern)), places))
 
 
