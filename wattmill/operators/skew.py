@@ -10,9 +10,12 @@ MIN_ROWS_PER_SALT = 100
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[
-        str
-    ], spread: Column | str, how: str = "inner", sizes: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, dealing the rows of each hot key over as many salts as it needs.
 
