@@ -1,6 +1,7 @@
 """Linking, ordering, validating and serialising tool calls. All chat turns here are made up."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ FAULTY = {
     18: ([asks(18, 0, call("x", arguments="{broken")), answers(18, 1, "x")], ["malformed_arguments"]),
     19: ([asks(19, 0, call("x", arguments={"a": 10})), answers(19, 1, "x")], ["invalid_arguments $.a: maximum"]),
     20: ([(20, 0, "assistant", "", "not JSON", None)], ["unreadable_calls"]),
+    21: ([asks(21, 0, call("x", None)), answers(21, 1, "x")], ["unmet_dependency"]),
+    22: ([asks(22, 0, call("x", "y")), answers(22, 1, "y")], ["missing_result", "orphan_result", "unmet_dependency"]),
 }
 
 
@@ -63,6 +66,11 @@ def formatted(spark):
         answers(1, 3, "third"),
         (1, 4, "assistant", "Finished.", None, None),
         (None, None, None, None, None, None),
+        asks(4, 0, call("slow")),
+        asks(4, 30, call("next", "slow")),
+        answers(4, 31, "next", "soon"),
+        answers(4, 70, "slow", "late"),
+        *[(5, 0, "user", "again", None, None)] * 100,
         *(row for rows, _ in FAULTY.values() for row in rows),
         *((2, turn, "user", str(turn), None, None) for turn in range(50)),
         *((3, n % 2, "user", f"{n % 2} {n}", None, None) for n in range(300)),
@@ -109,6 +117,24 @@ def test_long_and_crowded_conversations_are_cut_in_order_and_lose_nothing(format
     assert max(part.n_messages for part in formatted[3]) <= 30
 
 
+def test_a_result_joins_the_part_of_its_call(formatted):
+    assert [(part.valid, contents([part])) for part in formatted[4]] == [(True, ["", "late"]), (True, ["", "soon"])]
+
+
+def test_repeated_rows_count_once(formatted):
+    assert contents(formatted[5]) == ["again"]
+
+
+def test_linking_shuffles_the_texts_once(spark, capsys):
+    linked = link_tool_calls(constant_rows(spark, COLUMNS, [asks(1, 0, call("x")), answers(1, 1, "x")]), TOOLS)
+    assert [(row.turn, row.is_result) for row in linked.orderBy("place").collect()] == [(0, False), (1, True)]
+    linked.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"ReadSchema: .*text:", plan)) == 1
+    # The one shuffle holds the texts inside the buffers that drop repeated rows.
+    assert not re.search(r"\) Exchange\n.*(text|contents)#", plan)
+
+
 def test_a_log_without_tool_columns_needs_no_python(spark):
     messages = constant_rows(spark, COLUMNS).drop("tool_calls", "tool_call_id")
     linked = link_tool_calls(messages, {})

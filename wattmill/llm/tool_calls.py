@@ -6,7 +6,8 @@ A log has a row per message: ``conv_id``, ``turn``, ``role``, ``text``, and opti
 the result of a call. Results are logged as they come in, so they can stand anywhere.
 
 Calls and results are hash-joined by conversation and id. Each result then follows the message that asked for it,
-and a message's calls are put in an order in which none comes before one that it depends on.
+and a message's calls are put in an order in which none comes before one that it depends on. The linking moves
+only ids and places. A text is shuffled once to meet what was found about it, and once more into its transcript.
 """
 
 from collections.abc import Mapping
@@ -18,13 +19,14 @@ from wattmill.llm.corpus import whole_text
 from wattmill.llm.json_schema import violations
 from wattmill.llm.spans import let
 from wattmill.llm.staging import stage
-from wattmill.operators.frames import struct_of, with_fields_once
+from wattmill.operators.frames import is_small, struct_of, with_fields_once
 from wattmill.operators.skew import salted_join
 
 PART_TURNS = 1_024
 
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 _LINK = ["conversation", "id"]
+_MESSAGE = ["conversation", "place"]
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -40,37 +42,30 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     ``cyclic_dependency``.
 
     Returns:
-        One row per message that is not a linked result: ``conv_id``, ``turn``, ``place`` (its sort key),
-        ``n_calls``, ``n_results``, ``faults``, and ``entries``, the JSON objects of the message and its results.
-        Their keys are sorted at every depth, they have no optional white space, and null fields are left out.
+        One row per message: ``conv_id``, ``turn``, ``place`` (its sort key, for a result behind its call),
+        ``n_calls``, ``is_result`` (whether it is linked to a call), ``faults`` and ``json``. The keys of the JSON
+        are sorted at every depth, it has no optional white space, and null fields are left out.
     """
-    log = stage(_distinct_messages(messages))
-    ids = F.concat(F.col("calls.id"), F.flatten(F.array_compact("calls.depends_on")), F.array("tool_call_id"))
-    mentions = log.select("conversation", "place", F.explode(F.array_compact(F.array_distinct(ids))).alias("id"))
-    link = F.struct(
-        "called_at", "answered_at", F.when(F.col("called_at") == F.col("place"), F.col("result")).alias("result")
-    )
-    known = (
-        salted_join(mentions, _links(log), _LINK, "place")
-        .groupBy("conversation", "place")
-        .agg(F.map_from_entries(F.collect_list(F.struct("id", link))).alias("links"))
-    )
-    is_result = F.col("links")[F.col("tool_call_id")].answered_at.eqNullSafe(F.col("place"))
-    steps = log.join(known, ["conversation", "place"], "left").where(~is_result)
-    checked = with_fields_once(steps, struct_of(checked=_checked_calls(F.col("calls"), tools)))
-
-    answered = F.filter("checked", lambda call: call.result.isNotNull())
-    own_faults = _marks(unreadable_calls=F.col("unreadable"), orphan_result=F.isnotnull("tool_call_id"))
-    return checked.select(
+    log = stage(_checked_messages(messages, tools))
+    mentions = log.select(*_MESSAGE, F.inline("mentions"))
+    links = stage(_links(mentions, log.where(F.isnotnull("tool_call_id"))))
+    content = F.struct("role", "text", "tool_call_id", "json", "n_calls", "faults")
+    distinct = log.groupBy(*_MESSAGE).agg(F.collect_set(content).alias("contents"))
+    linked = distinct.join(_findings(mentions, links), _MESSAGE, "left").select("*", F.inline("contents"))
+
+    call = F.col("call")
+    anchor = F.coalesce(call.place, "place")
+    orphan = _marks(orphan_result=F.isnotnull("tool_call_id") & call.isNull())
+    role = F.when(call.isNull(), F.col("role")).otherwise("tool")
+    result = _to_json(content=F.col("text"), name=call["name"], role=role, tool_call_id=F.col("tool_call_id"))
+    return linked.select(
         "conversation.conv_id",
         "place.turn",
-        "place",
-        F.size("checked").alias("n_calls"),
-        F.size(answered).alias("n_results"),
-        F.array_distinct(
-            F.concat(own_faults, F.flatten(F.transform("checked", lambda call: call.faults)))
-        ).alias("faults"),
-        F.concat(F.array(_message_json()), F.transform(answered, _result_json)).alias("entries"),
+        anchor.withField("depth", call.depth).withField("index", call.index).alias("place"),
+        "n_calls",
+        call.isNotNull().alias("is_result"),
+        F.sort_array(F.array_union("faults", F.coalesce("link_faults", orphan))).alias("faults"),
+        F.coalesce("json", result).alias("json"),
     )
 
 
@@ -84,64 +79,107 @@ def transcripts(messages: DataFrame, tools: Mapping[str, Mapping], part_turns: i
         ``conv_id``, ``part`` (null for the messages without a turn), ``slice``, ``n_messages``, ``n_calls``,
         ``n_results``, ``valid``, the sorted distinct ``faults``, and ``json``.
     """
-    steps = link_tool_calls(messages, tools)
-    steps = stage(steps.withColumn("span", F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))))
-    crowded = stage(steps.groupBy("span").count().where(F.col("count") > part_turns))
-    sized = salted_join(steps, crowded, ["span"], "place", "left", sizes=crowded)
+    linked = link_tool_calls(messages, tools).withColumn("turn", F.col("place.turn"))
+    span = F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("part")).alias("span")
+    sizes = _placed(messages).groupBy(span).agg(F.count_distinct("place").alias("count"))
+    crowded, spanned = stage(sizes.where(F.col("count") > part_turns)), linked.select("*", span)
+    if is_small(crowded):
+        sized = spanned.join(F.broadcast(crowded), "span", "left")
+    else:
+        sized = salted_join(spanned, crowded, ["span"], "place", "left", sizes=crowded)
     per_turn = F.ceil(F.col("count") / part_turns)
     within_turn = F.floor(F.shiftright(F.col("place.digest"), 32) / 2**32 * per_turn + per_turn / 2)
     cut = F.coalesce(F.pmod(F.coalesce("turn", F.lit(0)), part_turns) * per_turn + within_turn, F.lit(0))
     parts = sized.groupBy("span", cut.alias("slice")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "entries"))).alias("steps"),
+        F.sort_array(F.collect_list(F.struct("place", "json"))).alias("messages"),
         F.sum("n_calls").alias("n_calls"),
-        F.sum("n_results").alias("n_results"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("faults")))).alias("faults"),
+        F.count_if("is_result").alias("n_results"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults")))).alias("faults"),
     )
-    entries = F.flatten("steps.entries")
     return parts.select(
         "span.*",
         "slice",
-        F.size(entries).cast("bigint").alias("n_messages"),
+        F.size("messages").cast("bigint").alias("n_messages"),
         "n_calls",
         "n_results",
         (F.size("faults") == 0).alias("valid"),
         "faults",
-        F.concat(F.lit('{"messages":['), F.array_join(entries, ","), F.lit("]}")).alias("json"),
+        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("json"),
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """A message that makes calls is never taken for a result."""
+def _placed(messages: DataFrame) -> DataFrame:
+    """The columns of a log in fixed types, and each message's ``place`` in its conversation."""
     listed, answers = (
         (F.col(name) if name in messages.columns else F.lit(None)).cast("string").alias(name)
         for name in ("tool_calls", "tool_call_id")
     )
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
-    rows = messages.select("conv_id", F.col("turn").cast("bigint"), role, whole_text(), listed, answers).distinct()
+    rows = messages.select("conv_id", F.col("turn").cast("bigint"), role, whole_text(), listed, answers)
     digest = F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id")))
-    calls = F.from_json("tool_calls", _CALLS)
-    return rows.select(
+    return rows.withColumn("place", struct_of(unnumbered=F.isnull("turn"), turn=F.col("turn"), digest=digest))
+
+
+def _checked_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """All that a message tells by itself: its ``faults``, the ids that it ``mentions``, and its ``json``.
+
+    A result keeps its ``text`` instead, since its JSON names the tool. A message that makes calls is never taken
+    for a result.
+    """
+    parsed = with_fields_once(_placed(messages), struct_of(calls=F.from_json("tool_calls", _CALLS)))
+    calls = F.coalesce(F.array_compact("calls"), F.array())
+    checked = with_fields_once(parsed, struct_of(checked=let(calls, lambda own: _checked_calls(own, tools))))
+    answers = F.when(F.isnull("tool_calls") | (F.array_size("calls") == 0), F.col("tool_call_id"))
+    unreadable = _marks(unreadable_calls=F.isnotnull("tool_calls") & F.isnull("calls"))
+    return checked.select(
         F.struct("conv_id").alias("conversation"),
-        struct_of(unnumbered=F.isnull("turn"), turn=F.col("turn"), digest=digest).alias("place"),
+        "place",
         "role",
-        "text",
-        F.coalesce(F.array_compact(calls), F.array()).alias("calls"),
-        (F.isnotnull("tool_calls") & calls.isNull()).alias("unreadable"),
-        F.when(F.isnull("tool_calls") | (F.array_size(calls) == 0), F.col("tool_call_id")).alias("tool_call_id"),
+        F.when(answers.isNotNull(), F.col("text")).alias("text"),
+        answers.alias("tool_call_id"),
+        F.when(answers.isNull(), _message_json()).alias("json"),
+        F.size("checked").alias("n_calls"),
+        F.concat(unreadable, F.flatten(F.transform("checked", lambda call: call.faults))).alias("faults"),
+        _mentions(F.col("checked")).alias("mentions"),
     )
 
 
-def _links(log: DataFrame) -> DataFrame:
-    """For each id, its first call and first result. Both sides are aggregated first, so no id can be hot."""
-    calls = log.select("conversation", "place", F.explode("calls.id").alias("id"))
-    results = log.select("conversation", "place", "text", F.col("tool_call_id").alias("id"))
-    first_calls = calls.groupBy(*_LINK).agg(F.min("place").alias("called_at"))
-    first_results = results.groupBy(*_LINK).agg(
-        F.min("place").alias("answered_at"), F.min_by("text", "place").alias("result")
-    )
+def _mentions(checked: Column) -> Column:
+    """The ``id`` of each call that is ``made`` in a message, and of each call elsewhere that these depend on."""
+
+    def made(one: Column) -> Column:
+        return struct_of(id=one.call.id, made=struct_of(index=one.index, depth=one.depth, name=one.call["name"]))
+
+    needs = F.flatten(F.array_compact(F.transform(checked, lambda one: one.call.depends_on)))
+    elsewhere = F.array_except(needs, F.transform(checked, lambda one: one.call.id))
+    needed = F.transform(elsewhere, lambda need: struct_of(id=need, made=F.lit(None)))
+    return F.filter(F.concat(F.transform(checked, made), needed), lambda mention: mention.id.isNotNull())
+
+
+def _links(mentions: DataFrame, results: DataFrame) -> DataFrame:
+    """For each id, its first ``call`` and first result. Both sides are aggregated first, so no id can be hot."""
+    call = F.when(F.isnotnull("made"), F.struct("place", "made.index", "made.depth", "made.name"))
+    first_calls = mentions.groupBy(*_LINK).agg(F.min(call).alias("call"), F.count("*").alias("count"))
+    answers = results.withColumnRenamed("tool_call_id", "id")
+    first_results = answers.groupBy(*_LINK).agg(F.min("place").alias("answered_at"))
     return first_calls.join(first_results.hint("shuffle_hash"), _LINK, "left")
 
 
+def _findings(mentions: DataFrame, links: DataFrame) -> DataFrame:
+    """A row for each linked result, with its ``call``, and for each message that has ``link_faults``."""
+    call, made, place = F.col("call"), F.col("made"), F.col("place")
+    is_first = F.when(made.isNotNull(), (call.place == place) & (call.index == made.index))
+    faults = _marks(
+        duplicate_id=~is_first,
+        missing_result=is_first & F.isnull("answered_at"),
+        unmet_dependency=call.isNull() | (call.place > place),
+    )
+    marked = salted_join(mentions, links, _LINK, "place", sizes=links).withColumn("fault", F.explode(faults))
+    faulty = marked.groupBy(*_MESSAGE).agg(F.collect_set("fault").alias("link_faults"))
+    answered = links.select("conversation", F.col("answered_at").alias("place"), "call")
+    return answered.where(place.isNotNull() & call.isNotNull()).unionByName(faulty, allowMissingColumns=True)
+
+
 def _depths(calls: Column) -> Column:
     """For each call of a message, the longest chain of its dependencies there; null on or behind a cycle."""
 
@@ -164,23 +202,17 @@ def _depths(calls: Column) -> Column:
 
 
 def _checked_calls(calls: Column, tools: Mapping[str, Mapping]) -> Column:
-    """A message's calls in topological order, each with canonical ``arguments``, its ``result`` and its ``faults``."""
-    links, place = F.col("links"), F.col("place")
+    """A message's calls in topological order, each with canonical ``arguments`` and its own ``faults``."""
 
     def check(call: Column, index: Column, depth: Column, arguments: Column) -> Column:
         broken = F.when(F.lit(False), F.array().cast("array<string>"))
         for name, schema in tools.items():
             broken = broken.when(call["name"] == name, violations(arguments, schema))
-        is_first = (links[call.id].called_at == place) & (F.array_position(calls.id, call.id) == index + 1)
         faults = _marks(
             missing_id=call.id.isNull(),
-            duplicate_id=~is_first,
-            missing_result=is_first & links[call.id].result.isNull(),
             unknown_tool=~F.coalesce(call["name"].isin(*tools), F.lit(False)),
             malformed_arguments=arguments.isNull(),
-            unmet_dependency=F.exists(
-                call.depends_on, lambda need: ~F.coalesce(links[need].called_at <= place, F.lit(False))
-            ),
+            unmet_dependency=F.exists(call.depends_on, F.isnull),
             cyclic_dependency=depth.isNull(),
         )
         rules = F.transform(broken.otherwise(F.array()), lambda rule: F.concat(F.lit("invalid_arguments "), rule))
@@ -188,7 +220,6 @@ def _checked_calls(calls: Column, tools: Mapping[str, Mapping]) -> Column:
             depth=F.coalesce(depth, F.size(calls)),
             index=index,
             call=call.withField("arguments", F.to_json(F.coalesce(arguments, call.arguments.cast("variant")))),
-            result=F.when(is_first, links[call.id].result),
             faults=F.concat(faults, rules),
         )
 
@@ -215,11 +246,7 @@ def _message_json() -> Column:
         return struct_of(arguments=F.parse_json(call.arguments), depends_on=needs, id=call.id, name=call["name"])
 
     calls = F.when(F.size("checked") > 0, F.transform("checked", described))
-    return _to_json(content=F.col("text"), role=F.col("role"), tool_call_id=F.col("tool_call_id"), tool_calls=calls)
-
-
-def _result_json(checked: Column) -> Column:
-    return _to_json(content=checked.result, name=checked.call["name"], role=F.lit("tool"), tool_call_id=checked.call.id)
+    return _to_json(content=F.col("text"), role=F.col("role"), tool_calls=calls)
 
 
 def _to_json(**fields: Column) -> Column:
