@@ -256,9 +256,8 @@ def _average_pairs(shard: int, parcels: pa.Table, prior: Prior, samples: int) ->
     pairs, answers = _PAIRS.read(parcels), _ANSWERS.read(parcels)
     tables = np.ones(len(pairs.count))
     tables[pairs.count > 1] = _SEATING.read(parcels).table_sum / samples
-    deferred = answers.escape[look_up(pairs.context, answers.word)] * answers.probability[
-        look_up(pairs.word, answers.word)
-    ]
+    escape = answers.escape[look_up(pairs.context, answers.word)]
+    deferred = escape * answers.probability[look_up(pairs.word, answers.word)]
     lift = np.log10(1 + (pairs.count - prior.discount * tables) / deferred)
     in_core = np.maximum(pairs.context, pairs.word) < CORE_WORDS
     for kind, chosen in ((CORE_LIFTS, in_core), (LIFTS, ~in_core)):
