@@ -95,6 +95,12 @@ def test_a_preview_reads_only_the_days_that_the_files_touch(as_if_large, typical
     assert all("GreaterThanOrEqual(market_ts_jst" in scan and "LessThan(market_ts_jst" in scan for scan in scans)
 
 
+def test_a_refresh_reports_without_scanning_the_history(as_if_large, typical):
+    scans = [line for line in executed_plan(loads.ingest_now(as_if_large, typical)).splitlines() if "/fact_" in line]
+    assert scans
+    assert all("GreaterThanOrEqual(market_ts_jst" in scan and "LessThan(market_ts_jst" in scan for scan in scans)
+
+
 def test_ids_are_joined_before_slots_become_rows(as_if_large, typical):
     tables = Tables(as_if_large, typical)
     files = accepted_files(as_if_large, typical, (TRUNK,)).withColumn("snapshot_id", F.lit(1))
