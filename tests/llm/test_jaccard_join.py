@@ -8,8 +8,9 @@ import pytest
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, prose, words_of
+from wattmill.llm import jaccard_join
 from wattmill.llm.components import connected_components
-from wattmill.llm.jaccard_join import Similarity, similar_pairs, similarity_classes
+from wattmill.llm.jaccard_join import Similarity, drop_near_copies, similar_pairs, similarity_classes
 from wattmill.llm.minhash import choose_banding
 
 
@@ -38,8 +39,8 @@ def corpus():
     return [*ODD_ROWS, *enumerate(texts)]
 
 
-def test_classes_and_links_are_those_of_all_pairs_even_across_many_tiles(documents):
-    rows = corpus()
+def compare_all_pairs(rows):
+    """Each row's class id, number of links and class members."""
     sets, links, groups = [grams(text) for _, text in rows], Counter(), [{n} for n in range(len(rows))]
     for a, b in itertools.combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -48,7 +49,12 @@ def test_classes_and_links_are_those_of_all_pairs_even_across_many_tiles(documen
             for member in (joined := groups[a] | groups[b]):
                 groups[member] = joined
     class_ids = [min((rows[n][0] for n in group if rows[n][0] is not None), default=None) for group in groups]
+    return class_ids, links, groups
+
 
+def test_classes_and_links_are_those_of_all_pairs_even_across_many_tiles(documents):
+    rows = corpus()
+    class_ids, links, groups = compare_all_pairs(rows)
     classes = rows_of(similarity_classes(documents(rows), Similarity(tile_nodes=16)).drop("row_key"))
     assert_same_rows(
         [row[:4] for row in classes], [(row[0], class_ids[n], links[n], len(groups[n])) for n, row in enumerate(rows)]
@@ -57,6 +63,32 @@ def test_classes_and_links_are_those_of_all_pairs_even_across_many_tiles(documen
     assert Counter(row[0] for row in classes if row[4]) == Counter(leaders)
 
 
+def test_classes_are_the_same_when_links_are_not_counted(documents):
+    words = [f"u{n}" for n in range(260)]
+    left, bridge, right, apart = (" ".join(words[shift : shift + 200]) for shift in (0, 14, 28, 58))
+    crowded = [edited(base, 1, n) for base in (left, right, apart) for n in range(40)]
+    rows = [*corpus(), *enumerate([*crowded, bridge], 5_000)]
+    class_ids, _, groups = compare_all_pairs(rows)
+    assert (len(groups[-1]), len(groups[-2])) == (81, 40)
+
+    classes = similarity_classes(documents(rows), Similarity(tile_nodes=16), count_links=False)
+    expected = [(row[0], class_ids[n], len(groups[n])) for n, row in enumerate(rows)]
+    assert_same_rows(classes.drop("kept", "row_key"), expected)
+
+
+def test_dropping_a_large_group_moves_each_set_a_few_times_only(documents, monkeypatch):
+    with_sets, n_moved = jaccard_join._with_sets, []
+
+    def counted(visitors, *others):
+        n_moved.append(visitors.count())
+        return with_sets(visitors, *others)
+
+    monkeypatch.setattr(jaccard_join, "_with_sets", counted)
+    rows = [(n, edited(prose(200, 1), 1, n)) for n in range(600)]
+    assert rows_of(drop_near_copies(documents(rows), Similarity(tile_nodes=16)).select("doc_id")) == [(0,)]
+    assert sum(n_moved) <= 3 * len(rows)
+
+
 def test_pairs_between_representatives_and_membership(documents):
     rows = corpus()[len(ODD_ROWS) :: 2]
     first = {grams(text): doc_id for doc_id, text in reversed(rows)}

@@ -7,6 +7,8 @@
 4. Tasks return counts and spanning trees, not pairs, and the trees are merged into classes.
 
 No bucket is capped, and no join ever lists the pairs of a bucket. A huge group of near copies becomes many tiles.
+Counting its links needs every two of them to meet. Where only the classes are wanted, a linear pass first proves
+such a group connected, and the members of this *crowd* are then compared with outsiders alone.
 """
 
 from collections.abc import Iterator
@@ -25,9 +27,11 @@ from wattmill.llm.components import connected_components
 from wattmill.llm.corpus import ROW_KEY_TYPE, keep_rows, row_key, whole_text
 from wattmill.llm.minhash import Banding, band_hashes, choose_banding, gram_sets, similarities
 from wattmill.llm.staging import stage
-from wattmill.operators.frames import broadcast_if_small, struct_of
+from wattmill.operators.frames import broadcast_if_small, constant_rows, struct_of
 from wattmill.operators.skew import salted_join
 
+_NO_CROWD = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,20 +59,26 @@ class Similarity:
         return choose_banding(self.threshold, self.recall, self.max_hashes)
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """Group the documents that are connected by links.
 
     A text of fewer than ``n`` words is linked only to texts of the same words. Null, empty and blank texts are all
     linked to each other, and so are repeated rows.
 
+    Args:
+        count_links: If false, ``n_links`` is left out. The classes are the same, and cost far less where a group
+            of near copies is large.
+
     Returns:
         One row per input row: ``doc_id``; ``class_id``, the smallest id in its class; ``n_links``, the number of
         other rows that are similar enough, copies included; ``class_size``; ``kept``, true for one row of each
         class, that of the smallest id; and ``row_key``.
     """
     sketches, nodes = _sketch(docs, similarity)
-    meetings, schema = _meetings(docs, nodes, similarity), "node bigint, other bigint, links bigint"
-    tallies = stage(meetings.applyInArrow(lambda met: _tally(met, similarity.threshold), schema))
+    buckets = _shared_buckets(nodes)
+    crowds = _no_crowds(nodes) if count_links else _crowds(docs, nodes, buckets, similarity)
+    tallies = _tallies(_meetings(docs, *_seating(nodes, buckets, crowds, similarity), similarity), similarity)
+    tallies = tallies.union(crowds.select("node", "crowd", F.lit(0)))
     components = connected_components(tallies.select("node", "other"))
     links = tallies.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     linked = stage(nodes.select("node", "gram_set", "first", "count").join(links, "node"))
@@ -81,7 +91,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         (F.coalesce("links", F.lit(0)) + F.col("count") - 1).alias("n_links"),
         F.coalesce("class_size", "count").alias("class_size"),
     )
-    return salted_join(sketches, verdicts, ["gram_set"], "row", sizes=nodes).select(
+    rows = salted_join(sketches, verdicts, ["gram_set"], "row", sizes=nodes).select(
         "row_key.doc_id",
         F.col("leader.row_key.doc_id").alias("class_id"),
         "n_links",
@@ -89,6 +99,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         (F.col("leader.row") == F.col("row")).alias("kept"),
         "row_key",
     )
+    return rows if count_links else rows.drop("n_links")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +110,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         once and with the smaller id first, and the membership (``doc_id``, ``representative_id``) of every row.
     """
     sketches, nodes = _sketch(docs, similarity)
-    pairs = _meetings(docs, nodes, similarity).applyInArrow(
+    tiled, visits = _seating(nodes, _shared_buckets(nodes), _no_crowds(nodes), similarity)
+    pairs = _meetings(docs, tiled, visits, similarity).applyInArrow(
         lambda met: _list_pairs(met, similarity.threshold), "one bigint, two bigint, jaccard double"
     )
     ends = F.array_sort(F.array("one", "two"))
@@ -113,7 +125,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each of the `similarity_classes`, with all its columns."""
-    return keep_rows(docs, similarity_classes(docs, similarity))
+    return keep_rows(docs, similarity_classes(docs, similarity, count_links=False))
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -132,37 +144,94 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     return sketches.select("row", "row_key", "gram_set"), stage(nodes.withColumn("node", F.col("first.row")))
 
 
-def _meetings(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
-    """The candidates with their full sets, grouped by the pair of tiles in which they meet their bucket mates."""
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-    counted = banded.groupBy("bucket").agg(F.count("*").alias("count"), F.min("node").alias("anchor"))
-    buckets = stage(counted.where(F.col("count") > 1))
-    members = salted_join(banded, buckets.drop("count"), ["bucket"], "node", sizes=buckets)
+def _banded(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.explode("buckets").alias("bucket"))
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The buckets of two nodes or more, with their ``count`` and their smallest node as ``anchor``."""
+    counted = _banded(nodes).groupBy("bucket").agg(F.count("*").alias("count"), F.min("node").alias("anchor"))
+    return stage(counted.where(F.col("count") > 1))
+
+
+def _no_crowds(nodes: DataFrame) -> DataFrame:
+    return constant_rows(nodes.sparkSession, {"node": "bigint", "crowd": "bigint"})
+
+
+def _crowds(docs: DataFrame, nodes: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` of a group that is larger than a tile and connected by verified links, with its ``crowd``.
+
+    A node draws two of its oversized buckets and is compared within one tile of each. The tiles overlap at random,
+    which connects a dense group at two visits per node. Whatever this misses is left to the full search.
+    """
+    oversized = buckets.where(F.col("count") > similarity.tile_nodes)
+    if oversized.isEmpty():
+        return _no_crowds(nodes)
+    members = salted_join(_banded(nodes), oversized.select("bucket"), ["bucket"], "node", sizes=oversized)
+    lots = F.sort_array(F.collect_list(struct_of(lot=F.xxhash64("node", "bucket"), bucket=F.col("bucket"))))
+    drawn = members.groupBy("node").agg(F.slice(lots.bucket, 1, 2).alias("shared"))
+    seats = nodes.join(drawn, "node").select("*", F.explode("shared").alias("anchor"), F.lit(_NO_CROWD).alias("crowd"))
+    seated = stage(_with_tiles(stage(seats), similarity))
+    at_home = _with_sets(seated, docs, seated, similarity).withColumns({"low": F.col("tile"), "high": F.col("tile")})
+    components = connected_components(_tallies(at_home.groupBy("low", "high"), similarity).select("node", "other"))
+    large = stage(components.groupBy("component").count().where(F.col("count") > similarity.tile_nodes))
+    crowded = salted_join(components, large.select("component"), ["component"], "node", sizes=large)
+    return stage(crowded.select("node", F.col("component").alias("crowd")))
+
+
+def _seating(
+    nodes: DataFrame, buckets: DataFrame, crowds: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Each candidate with its ``tile``, and its visits: every ``host`` tile that holds one of its bucket mates.
+
+    A crowd has tiles of its own, which its members do not visit.
+    """
+    members = salted_join(_banded(nodes), buckets.drop("count"), ["bucket"], "node", sizes=buckets)
     homes = members.groupBy("node").agg(F.min("anchor").alias("anchor"), F.collect_list("bucket").alias("shared"))
+    homes = homes.join(crowds, "node", "left").withColumns(
+        {"anchor": F.coalesce("crowd", "anchor"), "crowd": F.coalesce("crowd", F.lit(_NO_CROWD))}
+    )
     tiled = stage(_with_tiles(stage(nodes.join(homes, "node")), similarity))
 
-    seats = tiled.select("node", "tile", F.explode("shared").alias("bucket"))
-    hosts = seats.select("bucket", F.col("tile").alias("host")).distinct()
-    visits = salted_join(seats.drop("tile"), hosts, ["bucket"], "node", sizes=buckets).select("node", "host").distinct()
+    seats = tiled.select("node", "crowd", "tile", F.explode("shared").alias("bucket"))
+    hosts = stage(seats.select("bucket", F.col("crowd").alias("host_crowd"), F.col("tile").alias("host")).distinct())
+    guests = hosts.select("bucket", F.col("host_crowd").alias("crowd")).distinct()
+    unproven = (F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("host_crowd"))
+    routes = hosts.join(guests, "bucket").where(unproven).drop("host_crowd")
+    visits = salted_join(seats.drop("tile"), routes, ["bucket", "crowd"], "node")
+    return tiled, visits.select("node", "host").distinct()
+
+
+def _meetings(docs: DataFrame, tiled: DataFrame, visits: DataFrame, similarity: Similarity) -> GroupedData:
+    """The candidates with their full sets, grouped by the pair of tiles in which they meet their bucket mates."""
+    tiles = {"low": F.least("tile", "host"), "high": F.greatest("tile", "host")}
+    return _with_sets(tiled.join(visits, "node"), docs, tiled, similarity).withColumns(tiles).groupBy(*tiles)
+
 
-    wanted = broadcast_if_small(tiled.select("row_key"))
+def _with_sets(visitors: DataFrame, docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give the visitors their full ``grams``, which are computed for the candidates' texts only."""
+    wanted = broadcast_if_small(candidates.select("row_key"))
     texts = docs.select(row_key(), whole_text()).join(wanted, "row_key", "left_semi")
     sets = texts.mapInArrow(partial(_list_grams, n=similarity.n), f"row_key {ROW_KEY_TYPE}, grams binary")
-    visitors = tiled.drop("shared").join(visits, "node").join(sets.dropDuplicates(["row_key"]), "row_key")
-    tiles = {"low": F.least("tile", "host"), "high": F.greatest("tile", "host")}
-    return visitors.withColumns(tiles).groupBy(*tiles)
+    return visitors.drop("shared", "crowd").join(sets.dropDuplicates(["row_key"]), "row_key")
 
 
 def _with_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut the nodes of each anchor, the smallest of their bucket mates, into tiles. Any cut gives the same links."""
+    """Cut the nodes of each anchor and crowd into tiles. Any cut gives the same links."""
+    home = ["anchor", "crowd"]
     load = F.greatest(F.col("n_grams") / similarity.tile_grams, F.lit(1 / similarity.tile_nodes))
-    widths = candidates.groupBy("anchor").agg(F.ceil(F.sum(load.cast("decimal(24,9)"))).cast("bigint").alias("n_tiles"))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("gram_set"), "n_tiles"))
-    return salted_join(candidates, widths, ["anchor"], "node").select(
-        "node", "first.row_key", "count", "buckets", "shared", tile.alias("tile")
+    widths = candidates.groupBy(*home).agg(F.ceil(F.sum(load.cast("decimal(24,9)"))).cast("bigint").alias("n_tiles"))
+    tile = F.xxhash64(*home, F.pmod(F.xxhash64("gram_set", "anchor"), "n_tiles"))
+    return salted_join(candidates, widths, home, "node").select(
+        "node", "first.row_key", "count", "buckets", "shared", "crowd", tile.alias("tile")
     )
 
 
+def _tallies(meetings: GroupedData, similarity: Similarity) -> DataFrame:
+    schema = "node bigint, other bigint, links bigint"
+    return stage(meetings.applyInArrow(lambda met: _tally(met, similarity.threshold), schema))
+
+
 def _sketch_texts(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 2**20):
         grams, sizes = gram_sets(chunk["text"], n)
