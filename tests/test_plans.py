@@ -101,6 +101,20 @@ def test_a_refresh_reports_without_scanning_the_history(as_if_large, typical):
     assert all("GreaterThanOrEqual(market_ts_jst" in scan and "LessThan(market_ts_jst" in scan for scan in scans)
 
 
+def test_a_nightly_load_reports_from_the_folders_of_its_own_days(as_if_large, typical):
+    files = [path for path in loads.ingest_daily(as_if_large, typical).inputFiles() if "/fact_" in path]
+    days = {path.partition("/stored_day=")[2].partition("/")[0] for path in files}
+    # Feeds that label a slot by its end put a day's last reading at the next midnight.
+    assert days == {"2024-03-31", "2024-04-01"}
+
+
+def test_facts_are_salted_on_the_way_to_their_snapshots(as_if_large, awkward):
+    lines = executed_plan(loads.ingest_generation_unit(as_if_large, awkward)).splitlines()
+    joins = [line for line in lines if "SortMergeJoin [snapshot_id" in line]
+    assert joins
+    assert all("_salt" in join for join in joins)
+
+
 def test_ids_are_joined_before_slots_become_rows(as_if_large, typical):
     tables = Tables(as_if_large, typical)
     files = accepted_files(as_if_large, typical, (TRUNK,)).withColumn("snapshot_id", F.lit(1))
