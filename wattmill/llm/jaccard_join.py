@@ -194,12 +194,19 @@ def _seating(
     tiled = stage(_with_tiles(stage(nodes.join(homes, "node")), similarity))
 
     seats = tiled.select("node", "crowd", "tile", F.explode("shared").alias("bucket"))
-    hosts = stage(seats.select("bucket", F.col("crowd").alias("host_crowd"), F.col("tile").alias("host")).distinct())
+    hosts = seats.select("bucket", F.col("crowd").alias("host_crowd"), F.col("tile").alias("host")).distinct()
+    if crowds.isEmpty():
+        visits = salted_join(seats.drop("tile"), hosts, ["bucket"], "node", sizes=buckets)
+    else:
+        visits = salted_join(seats.drop("tile"), _routes(stage(hosts)), ["bucket", "crowd"], "node")
+    return tiled, visits.select("node", "host").distinct()
+
+
+def _routes(hosts: DataFrame) -> DataFrame:
+    """For each ``crowd`` in a ``bucket``, the bucket's ``host`` tiles outside it; all of them for nodes of no crowd."""
     guests = hosts.select("bucket", F.col("host_crowd").alias("crowd")).distinct()
     unproven = (F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("host_crowd"))
-    routes = hosts.join(guests, "bucket").where(unproven).drop("host_crowd")
-    visits = salted_join(seats.drop("tile"), routes, ["bucket", "crowd"], "node")
-    return tiled, visits.select("node", "host").distinct()
+    return hosts.join(guests, "bucket").where(unproven).drop("host_crowd")
 
 
 def _meetings(docs: DataFrame, tiled: DataFrame, visits: DataFrame, similarity: Similarity) -> GroupedData:
