@@ -5,7 +5,7 @@ from collections import Counter
 from tests.helpers import assert_same_rows
 from tests.llm.texts import ODD_ROWS, as_folder, prose, real_rows, words_of
 from wattmill.llm import queries
-from wattmill.llm.quality import clean
+from wattmill.llm.quality import assess, clean
 
 
 def measures(text):
@@ -48,3 +48,17 @@ def test_lines_that_recur_on_a_host_go_and_so_do_depleted_documents(documents):
     assert_same_rows(
         cleaned.select("doc_id", "text", "n_chars", "kept"), [(*row[:2], len(row[1]), "extra") for row in expected]
     )
+
+
+def test_a_large_host_loses_lines_that_many_documents_hold_however_small_their_share(documents):
+    passage, footer, quote = one_line(70, 0), one_line(8, 1), one_line(8, 2)
+    bodies = [one_line(60, 10 + n) for n in range(301)]
+    shared = [passage] * 200 + [footer] * 51 + [quote] * 50
+    pages = [(n, f"{body}\n{shared[n]}", "large") for n, body in enumerate(bodies)]
+    hollow = (500, f"{passage}\nlittle else", "large")
+    stubs = [(n, one_line(8, n), "large") for n in range(1_000, 13_000)]
+    docs = documents([*pages, hollow, *stubs])
+
+    assert [row.doc_id for row in assess(docs).where("depleted").collect()] == [500]
+    expected = [*enumerate(bodies[:251]), *(page[:2] for page in pages[251:])]
+    assert_same_rows(clean(docs).select("doc_id", "text"), expected)

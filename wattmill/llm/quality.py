@@ -49,6 +49,7 @@ class Limits:
         max_repeat_percent: A text fails if more of its words lie in three-word windows that it repeats.
         max_line_docs: A line is boilerplate on a host if more documents than this hold it there,
         max_line_share: and if they are also more than this share of the host's documents.
+        line_docs_ceiling: A line in more of a host's documents than this is boilerplate whatever their share.
         min_words_left: A document that loses lines is depleted if fewer words are left,
         min_share_left: or less than this share of its words.
     """
@@ -59,6 +60,7 @@ class Limits:
     max_line_share: float = 0.02
     min_words_left: int = 25
     min_share_left: float = 0.4
+    line_docs_ceiling: int = 50
 
 
 def assess(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -122,8 +124,10 @@ def _documents_per_line(lines: DataFrame) -> DataFrame:
 
 def _above_limits(counts: DataFrame, profiles: DataFrame, limits: Limits) -> DataFrame:
     hosts = profiles.groupBy("host").agg(F.count_distinct("content").alias("host_docs"))
-    frequent = salted_join(counts.where(F.col("n_docs") > limits.max_line_docs), hosts, ["host"], "line")
-    return frequent.where(F.col("n_docs") > limits.max_line_share * F.col("host_docs")).select("host", "line")
+    n_docs, ceiling = F.col("n_docs"), limits.line_docs_ceiling
+    frequent = salted_join(counts.where(n_docs > min(limits.max_line_docs, ceiling)), hosts, ["host"], "line")
+    above_share = n_docs > limits.max_line_share * F.col("host_docs")
+    return frequent.where(above_share | (n_docs > ceiling)).select("host", "line")
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
