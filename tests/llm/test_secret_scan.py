@@ -16,7 +16,11 @@ KEY_ID, KEY = "AKIA" + "EXAMPLE0" * 2, "Made/Up+0" * 4 + "Key1"
 LINKED = {
     f"{KEY_ID} {KEY}": ["access", "aws_secret"],
     f"{KEY}{' ' * 300}{KEY_ID}": ["aws_secret", "access"],
-    f"{KEY}{' ' * 301}{KEY_ID}": ["access"],
+    f"{KEY}{' ' * 301}{KEY_ID}": ["aws_secret", "access"],
+    f"user=alice{' ' * 300}pwd=hunter2": ["user_name", "short_password"],
+    f"user=alice{' ' * 301}pwd=hunter2": [],
+    f"user=alice{' ' * 300}{KEY}": ["user_name", "aws_secret"],
+    f"user=alice{' ' * 301}{KEY}": [],
     f"{KEY_ID}\n \n{KEY}": ["access"],
     f"[one]\n{KEY_ID}\n[two]\n{KEY}": ["access"],
     f"checksum {KEY}": [],
@@ -65,3 +69,13 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_every_row(documents):
     expected = [*ODD_ROWS, *[(7, "# é #, and the rest")] * 2]
     sized = [(doc_id, text, None if text is None else len(text), "extra") for doc_id, text in expected]
     assert_same_rows(redacted.select("doc_id", "text", "n_chars", "spans"), sized)
+
+
+def test_parts_of_one_provider_are_linked_across_their_whole_scope(documents):
+    token, gap, azure_key = "MadeUp" * 100, " and so on " * 1_000, f"{'MadeUp0' * 12}00=="
+    profile = f"[default]\naws_access_key_id = {KEY_ID}\naws_session_token = {token}\naws_secret_access_key = {KEY}"
+    linked = [profile, f"{azure_key}{gap}AccountName=storage"]
+    apart = [f"{azure_key}{gap}\n\nAccountName=storage", f"{KEY}{gap}AccountName=storage", f"{KEY}{gap}{KEY}"]
+    texts = dict(redact_secrets(documents(enumerate([*linked, *apart])), "#").select("doc_id", "text").collect())
+    assert texts[0].endswith("\naws_session_#\naws_secret_access_key = #") and KEY_ID not in texts[0]
+    assert [texts[n] for n in range(1, 5)] == [f"#{gap}#", *apart]

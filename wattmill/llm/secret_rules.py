@@ -13,7 +13,7 @@ class Part(NamedTuple):
     Attributes:
         role: Whether it says who signs in, proves it, or says where.
         provider: Only parts of one provider are linked, or parts of `ANY_PROVIDER`.
-        weak: The pattern also matches harmless text, so a match needs a complementary part nearby.
+        weak: The pattern also matches harmless text, so a match needs a complementary part in its scope.
         hint: Lower-case text that every match contains. Texts without it are not searched.
         check: A pattern that must be found in the match. A match that fails it is dropped, not tried again.
         marked: Whether every passing match holds one of the `MARKS`, so that plain prose need not be searched.

@@ -2,8 +2,9 @@
 
 Forty letters and digits, or ``user=alice``, mean nothing alone; side by side they are a credential. Every text is
 searched for identifiers, secrets and endpoints. Unmistakable ones are always reported. A weak candidate is reported
-only if an interval join finds a complementary part close by in the same scope, that is, in the same paragraph,
-INI section or YAML document. Only the candidates' places are shuffled, never the texts or the secrets.
+only if a complementary part stands in the same scope, that is, in the same paragraph, INI section or YAML document.
+Parts of one provider are linked across the whole scope. Generic parts say less, so an interval join links them only
+to what is close by. Only the candidates' places are shuffled, never the texts or the secrets.
 """
 
 from collections.abc import Sequence
@@ -29,8 +30,9 @@ _PARTS_TYPE = (
 def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = REACH) -> DataFrame:
     """List the credentials' parts in every text.
 
-    A secret complements an identifier or an endpoint, and the other way round. The two must not overlap, must be
-    of one provider, and may be at most ``reach`` code points apart. Two weak parts can vouch for each other.
+    A secret complements an identifier or an endpoint, and the other way round. The two must share a scope and must
+    not overlap. If they are of one named provider, they may be any distance apart; if either is of `ANY_PROVIDER`,
+    at most ``reach`` code points. Two weak parts can vouch for each other.
 
     Returns:
         One row per input row: ``doc_id``, ``row_key`` and ``spans``, an array of ``kind``, ``start`` and ``end``
@@ -46,7 +48,8 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
     scanned = stage(found.select("row_key", F.monotonically_increasing_id().alias("row"), scoped.alias("found")))
 
     candidates = scanned.select("row", F.inline("found")).withColumn("part", table[F.col("rank")])
-    vouched = _complemented(candidates.select("*", "part.role", "part.provider", "part.weak").drop("part"), reach)
+    candidates = candidates.select("*", "part.role", "part.provider", "part.weak").drop("part")
+    vouched = _complemented_in_scope(candidates).unionByName(_complemented_nearby(candidates, reach))
     linked = vouched.groupBy("row").agg(F.collect_set(F.struct("start", "rank", "end", "scope")).alias("linked"))
     strong = F.filter("found", lambda part: ~table[part.rank].weak)
     reported = F.sort_array(F.concat(strong, F.coalesce("linked", F.array())))
@@ -88,7 +91,22 @@ def _with_scopes(text: Column, found: Column) -> Column:
     return F.when(F.size(found) > 0, let(F.sort_array(F.concat(found, boundaries)), number)).otherwise(F.array())
 
 
-def _complemented(candidates: DataFrame, reach: int) -> DataFrame:
+def _complemented_in_scope(candidates: DataFrame) -> DataFrame:
+    """The weak candidates that have a complementary part of their own provider anywhere in their scope.
+
+    Some part lies clear of a candidate exactly if the first to end or the last to start does, so each candidate
+    meets a single row however many parts its scope holds.
+    """
+    named, is_secret = candidates.where(F.col("provider") != ANY_PROVIDER), F.col("role") == SECRET
+    keys = ["row", "scope", "provider", "wants_secret"]
+    offered = named.withColumn("wants_secret", is_secret).groupBy(*keys)
+    extents = offered.agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+    met = named.where("weak").withColumn("wants_secret", ~is_secret).join(extents, keys)
+    is_clear = (F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end"))
+    return met.where(is_clear).select(candidates.columns)
+
+
+def _complemented_nearby(candidates: DataFrame, reach: int) -> DataFrame:
     """The weak candidates that have a complementary part within reach, perhaps several times each.
 
     Intervals meet in bins of ``reach`` code points. A bin holds a bounded number of parts, so the join stays
@@ -105,4 +123,5 @@ def _complemented(candidates: DataFrame, reach: int) -> DataFrame:
     one_is_secret = (F.col("weak.role") == SECRET) != (F.col("other.role") == SECRET)
     providers = F.col("weak.provider"), F.col("other.provider")
     compatible = (providers[0] == providers[1]) | F.lit(ANY_PROVIDER).isin(*providers)
-    return weak.join(other, [*same_bin, distance.between(0, reach), one_is_secret, compatible], "left_semi")
+    linked = weak.join(other, [*same_bin, distance.between(0, reach), one_is_secret, compatible], "left_semi")
+    return linked.drop("bin")
