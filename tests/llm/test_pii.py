@@ -149,3 +149,27 @@ def test_a_model_fitted_on_labelled_rows_masks_its_own_kind(spark, documents):
     assert masked.dtypes == docs.dtypes
     expected = "é badge # waits\ntrain 777 waits for #"
     assert_same_rows(masked.select("text", "n_chars"), [(expected, len(expected)), (None, None)])
+
+
+def test_names_in_capitals_and_in_other_alphabets_are_masked(documents):
+    named = [
+        ("Name: ", "JOHN SMITH"),
+        ("my name is ", "Łukasz Nowak"),
+        ("меня зовут ", "Иван Петров"),
+        ("Όνομα: ", "Νίκος Παπαδόπουλος"),
+        ("ask Dr. ", "Żak"),
+        ("my name is ", "E\u0301mile Dvor\u030ca\u0301k"),
+    ]
+    harmless = ["THE SOFTWARE IS PROVIDED AS IS", "the name of the game", "Ж" * 300_000]
+    docs = documents(enumerate([*map("".join, named), *harmless]))
+    expected = [*(f"{cue}#" for cue, _ in named), *harmless]
+    assert_same_rows(pii.mask_personal_data(docs, "#").select("doc_id", "text"), list(enumerate(expected)))
+
+
+@pytest.mark.parametrize(
+    ("before", "name"),
+    [("ask ", "JOHN SMITH"), ("это ", "Иван Петров"), ("name is ", "john smith"), ("氏名：", "山田 太郎")],
+)
+def test_a_model_learns_names_of_any_case_and_script(before, name):
+    line, spans = before + name, [("person", len(before), len(before + name))]
+    assert pii.spans_in_line(line, pii.train_on([(line, spans)] * 10)) == spans

@@ -13,6 +13,7 @@ FORMS = {
         (("", "", "by", "with", "von", "avec", "con"), ("{Given} {Name}",)),
         (("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Herr", "Frau", "Madame", "Sr.", "Sra."), ("{Name}", "{Given} {Name}")),
         (("my name is", "Name:", "signed by", "ich heiße", "me llamo", "Dr."), ("{Name} {Name}", "{Given} {Name}")),
+        (("my name is", "Name:", "NAME:", "nom:", "signed by"), ("{NAME} {NAME}", "{GIVEN} {NAME}", "{Name} {NAME}")),
     ],
     "address": [
         (
@@ -54,6 +55,8 @@ FORMS = {
         (("", "", "the", "under the", "in"), ("{Name} {Name}", "{Name} {Name} {Name}", "{Name} {Name}, {Name} #.#")),
         (("", ".", ","), ("{Name} {Name}", "{Name} {Name}.", "@{word}", "{Name} ##")),
         (("", "the"), ("{Name} {Street}", "{Street} {Street} {Street} {Street}", "{Name} " * 8 + "{Street}")),
+        (("", "", "the", "THE", "is"), ("{NAME} {NAME}", "{NAME} {NAME} {NAME} {NAME}", "{Name} {NAME}")),
+        (("the name", "the name of", "its name is", "name:", "named"), ("{word}", "{word} {word}")),
     ],
 }
 
@@ -79,7 +82,9 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[tupl
         "%": lambda: chance.choice("0123456789abcdef"),
         "{word}": word,
         "{Name}": lambda: word().title(),
+        "{NAME}": lambda: word().upper(),
         "{Given}": lambda: chance.choice(GIVEN_NAMES),
+        "{GIVEN}": lambda: chance.choice(GIVEN_NAMES).upper(),
         "{Month}": lambda: chance.choice(MONTHS),
         "{Street}": lambda: chance.choice(STREET_TYPES),
         "{Strasse}": lambda: word().title() + chance.choice(STREET_ENDINGS),

@@ -4,18 +4,14 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
+import regex
+
 from wattmill.llm.span_crf import Segment
 
 MAX_TOKENS = 15
 # An entity begins at most this many tokens before a trigger, and ends at most this many after one.
 MAX_LEAD, MAX_TAIL = 4, 3
 
-# What every entity holds: a digit, an at sign, two capitalised words, a name after a title, or a spelled-out domain.
-# The pattern is read both by `re` and by Arrow.
-TRIGGER = (
-    r"[0-9@]|[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ]|\b(?:Mrs?|Ms|Dr|Prof|Sra?)\. [A-ZÀ-Þ]|[ (\[]dot[)\]]? (?:com|org|net|edu)\b"
-)
-
 # Small word lists in English, German, French and Spanish.
 GIVEN_NAMES = (
     "Ahmed Alice Anna Antoine Camille Carlos Carmen Daniel David Elena Elizabeth Emily Emma Fatima Hans Isabel James"
@@ -27,12 +23,38 @@ STREET_TYPES = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court rue
 STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "gasse", "allee")
 MONTHS = "January February March April May June July August September October November December".split()
 
+# Words that announce a name, which may then be in any case, or in a script without capitals.
+NAME_CUES = (
+    "name named surname vorname nachname heiße nom prénom appelle nombre apellido llamo"
+    " имя фамилия зовут όνομα λένε ονομάζομαι 氏名 名前 姓名"
+).split()
+
+# What every entity holds: a digit, an at sign, two words that are capitalised or in capitals, a name after a title or
+# a cue, or a spelled-out domain. The pattern is read both by `regex` and by Arrow, whose \b knows only ASCII.
+TRIGGER = "|".join(
+    (
+        r"[0-9@]",
+        r"[\p{Lu}\p{Lt}](?:[\p{Ll}\p{M}]+|\p{M}*\p{Lu}) [\p{Lu}\p{Lt}]",
+        rf"\b(?:{'|'.join(TITLES)})\.? [\p{{Lu}}\p{{Lt}}\p{{Lo}}]",
+        rf"(?:^|\P{{L}})(?i:{'|'.join(NAME_CUES)})(?i: (?:is|ist|est|es|είναι))?[ \t:：=\x22']+\p{{L}}",
+        r"[ (\[]dot[)\]]? (?:com|org|net|edu)\b",
+    )
+)
+
 _CLASSES = {
     word.lower(): word_class
-    for word_class, words in (("Given", GIVEN_NAMES), ("Title", TITLES), ("Street", STREET_TYPES), ("Month", MONTHS))
+    for word_class, words in (
+        ("Given", GIVEN_NAMES),
+        ("Title", TITLES),
+        ("Street", STREET_TYPES),
+        ("Month", MONTHS),
+        ("Cue", NAME_CUES),
+    )
     for word in words
 } | {"at": "at", "dot": "dot"}
-_TOKEN = re.compile(r"\w+|\S")
+_TRIGGER = regex.compile(TRIGGER)
+_TOKEN = regex.compile(r"[\p{L}\p{N}_][\p{L}\p{N}\p{M}_]*|\S")
+_COMBINING_MARK = regex.compile(r"\p{M}")
 _HEX_GROUP = re.compile(r"[0-9a-f]{1,4}")
 _EDGE = "|"
 
@@ -47,7 +69,7 @@ def candidate_segments(line: str, taken: Sequence[tuple[int, int]] = ()) -> Iter
     """Every run of at most `MAX_TOKENS` tokens around a trigger that stays clear of the ``taken`` spans."""
     tokens = list(_TOKEN.finditer(line))
     starts, ends = [token.start() for token in tokens], [token.end() for token in tokens]
-    triggers = {bisect_right(starts, match.end() - 1) - 1 for match in re.finditer(TRIGGER, line)}
+    triggers = {bisect_right(starts, match.end() - 1) - 1 for match in _TRIGGER.finditer(line, overlapped=True)}
     blocked = {at for start, end in taken for at in range(bisect_right(ends, start), bisect_right(starts, end - 1))}
     triggers -= blocked
     if not triggers:
@@ -87,6 +109,8 @@ def candidate_segments(line: str, taken: Sequence[tuple[int, int]] = ()) -> Iter
 
 
 def _shape(token: str) -> str:
+    if not token.isascii():
+        token = _COMBINING_MARK.sub("", token) or token
     if token.isdecimal():
         return f"d{min(len(token), 20)}"
     if token.isalpha():
