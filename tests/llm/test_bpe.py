@@ -52,6 +52,12 @@ def test_many_small_blocks_give_the_librarys_ids(documents, ranks, library):
     assert_same_rows(encoded, [(doc_id, library.encode_ordinary(text or "")) for doc_id, text in rows])
 
 
+def test_ids_return_to_their_blocks_as_typed_columns(documents, ranks):
+    plan = executed_plan(bpe.encode(documents([(1, "a few words")]), ranks))
+    assert regex.search(r"MapInArrow .*slots#\d+, ids#\d+\]", plan)
+    assert "parcel#" not in plan
+
+
 def test_the_round_trip_report(spark, documents, library, typical, tmp_path):
     rows = [*ODD_ROWS, *real_rows(typical)[:200], (-10, prose(60_000, 1)), (-11, "ab" * 10_000)]
 

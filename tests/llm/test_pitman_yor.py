@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.texts import ODD_ROWS, as_folder, ascii_lower, real_rows, words_of
-from wattmill.llm import queries
+from wattmill.llm import language_model, queries
 from wattmill.llm.pitman_yor import Prior, fit
 from wattmill.llm.seating import draw_tables, log_stirling
+from wattmill.llm.staging import stage
 
 END = " "
 
@@ -120,6 +121,14 @@ def test_the_report_counts_exactly_and_beats_the_yardstick_on_held_out_texts(spa
     assert np.mean([row.score > row.base_score for row in results if row.held_out]) > 0.9
 
 
+def test_spark_adds_up_the_partial_sums(documents, monkeypatch):
+    staged, docs = [], documents((n, chained_text(n)) for n in range(5))
+    monkeypatch.setattr(language_model, "stage", lambda rows: staged.append(rows) or stage(rows))
+    scores = fit(docs, burn_in=0, samples=1).score(docs)
+    assert "sum(score" in executed_plan(staged[-1])
+    assert_same_rows(scores.select("doc_id", "n_tokens", "n_known"), [(n, 62, 62) for n in range(5)])
+
+
 def test_an_improper_prior_is_refused():
     with pytest.raises(ValueError, match="discounts"):
         Prior(discount=1.0)

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.batches import chunks, list_lengths, list_values, offsets, runs, segment_sums, to_blobs, to_lists
 from wattmill.llm.corpus import doc_id, whole_text
-from wattmill.llm.parcels import SCHEMA, Kind
 from wattmill.llm.staging import shuffle_partitions, stage_bucketed
 from wattmill.llm.vocabularies import vocabulary_file
 
@@ -40,7 +39,7 @@ BLOCK_BYTES = 32 * 2**20
 _CHUNKS_PER_BLOCK = 16
 _TOKENS_PER_PROBE = 500_000
 _RARE = 255
-_SLOT_IDS = Kind("ids", slot="i4", id="i4")
+_SLOT_IDS_TYPE = "owner bigint, slots array<int>, ids array<int>"
 _BLOCKS = pa.schema(
     {
         "block": pa.int64(),
@@ -73,9 +72,9 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
     blocks = stage_bucketed(cut, "block", shuffle_partitions(spark))
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     by_word = slots.repartition("word").sortWithinPartitions("word")
-    ids = by_word.mapInArrow(partial(_encode_slots, ranks=spark.sparkContext.broadcast(dict(ranks))), SCHEMA)
+    ids = by_word.mapInArrow(partial(_encode_slots, ranks=spark.sparkContext.broadcast(dict(ranks))), _SLOT_IDS_TYPE)
     layouts = blocks.drop("words").where(F.col("layout").isNotNull())
-    paired = layouts.groupBy("block").cogroup(ids.groupBy("shard"))
+    paired = layouts.groupBy("block").cogroup(ids.groupBy("owner"))
     return paired.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
 
 
@@ -188,9 +187,13 @@ def _encode_slots(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterat
         for word in words.dictionary.to_numpy(zero_copy_only=False):
             last_word, last_ids = word, last_ids if word == last_word else encode_word(word, table)
             encoded.append(last_ids)
-        ids = pa.array(encoded, pa.list_(pa.int32())).take(words.indices)
-        block, slot = (np.repeat(slots[name].to_numpy(), list_lengths(ids)) for name in ("block", "slot"))
-        yield from _SLOT_IDS.send(block, slot=slot, id=list_values(ids)).to_batches()
+        order = np.lexsort((slots["slot"].to_numpy(), slots["block"].to_numpy()))
+        ids = pa.array(encoded, pa.list_(pa.int32())).take(words.indices.take(order))
+        block, slot = (np.repeat(slots[name].to_numpy()[order], list_lengths(ids)) for name in ("block", "slot"))
+        starts, lengths = runs(block)
+        yield pa.record_batch(
+            {"owner": block[starts], "slots": to_lists(slot, lengths), "ids": to_lists(ids.flatten(), lengths)}
+        )
 
 
 def _pack(slots: np.ndarray) -> bytes:
@@ -206,9 +209,9 @@ def _unpack(layout: bytes, n_positions: int) -> np.ndarray:
     return slots
 
 
-def _reassemble(layouts: pa.Table, parcels: pa.Table) -> pa.Table:
-    tokens = _SLOT_IDS.read(parcels)
-    ids_by_slot = to_lists(tokens.id[np.argsort(tokens.slot, stable=True)], np.bincount(tokens.slot))
+def _reassemble(layouts: pa.Table, encoded: pa.Table) -> pa.Table:
+    slots = list_values(encoded["slots"])
+    ids_by_slot = to_lists(list_values(encoded["ids"])[np.argsort(slots, stable=True)], np.bincount(slots))
     parts = []
     for doc_ids, counts, layout in zip(layouts["doc_ids"], layouts["n_words"], layouts["layout"], strict=True):
         n_words = counts.values.to_numpy()

@@ -5,7 +5,8 @@ defers to the parent, and a *lift* if the pair was seen. Every word is the conte
 two are stored together as the word's *term*.
 
 The terms of the head words and the lifts among the `CORE_WORDS` most frequent ones are of a fixed size and are
-broadcast, which settles the hot pairs where they stand. All other tokens travel to their shard.
+broadcast, which settles the hot pairs where they stand. All other tokens travel to their shard. Each shard gives
+a row of partial sums per text, and Spark adds them up.
 """
 
 import math
@@ -16,14 +17,15 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.batches import chunks, owners, runs
+from wattmill.llm.batches import chunks, owners, runs, to_lists
 from wattmill.llm.bigrams import CHUNK_BYTES, HEAD_WORDS, Layout, pair_hash
 from wattmill.llm.corpus import doc_id, whole_text
-from wattmill.llm.parcels import SCHEMA, Kind, per_shard
+from wattmill.llm.parcels import SCHEMA, Kind
 from wattmill.llm.staging import stage
 from wattmill.operators.skew import salted_join
 
@@ -36,7 +38,10 @@ LIFTS = Kind("lifts", context="u8", word="u8", lift="f4")
 CORE_LIFTS = Kind("core lifts", context="u8", word="u8", lift="f4")
 
 _TOKENS = Kind("tokens", id="i8", digest="i8", context="u8", word="u8")
-_SUMS = Kind("sums", id="i8", digest="i8", count="i8", n_tokens="i8", n_known="i8", log_counts="f8", score="f8")
+_SUMS = pa.schema(
+    dict.fromkeys(("id", "digest", "count", "n_tokens", "n_known"), pa.int64())
+    | dict.fromkeys(("log_counts", "score"), pa.float64())
+)
 _SUMS_TYPE = "id bigint, digest bigint, count bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
 
 
@@ -78,9 +83,10 @@ class LanguageModel:
         if lanes > 1:
             first_lane = F.col("shard") * lanes
             stored = stored.withColumn("shard", F.explode(F.sequence(first_lane, first_lane + (lanes - 1))))
-        tokens = texts.drop("doc_id").mapInArrow(dispatch, SCHEMA)
-        look_up = partial(_score_tokens, unknown=self.unknown, homes=self.layout.shards * lanes)
-        sums = stage(per_shard(_add_up, per_shard(look_up, tokens, resident=stored), schema=_SUMS_TYPE))
+        sent = texts.drop("doc_id").mapInArrow(dispatch, f"{SCHEMA}, sums array<struct<{_SUMS_TYPE}>>")
+        paired = stored.groupBy("shard").cogroup(sent.groupBy("shard"))
+        parts = paired.applyInArrow(partial(_score_tokens, unknown=self.unknown), _SUMS_TYPE)
+        sums = stage(parts.groupBy("id", "digest").agg(*(F.sum(name).alias(name) for name in _SUMS.names[2:])))
         # Repeated rows share a key, so their sums have come together ``count`` times over.
         each = sums.select(
             "id",
@@ -123,36 +129,36 @@ def _dispatch(
         scores = in_head * head_terms[rank]
         scores[in_core] += core_lifts[context[in_core], word[in_core]]
         sums = _sum_tokens(np.cumsum(n_tokens) - n_tokens, in_head * head_counts[rank], scores)
-        yield from _SUMS.send(
-            (ids ^ digests) % (layout.shards * lanes), id=ids, digest=digests, count=1, n_tokens=n_tokens, **sums
-        ).to_batches()
+        sums |= {"id": ids, "digest": digests, "count": np.ones_like(ids), "n_tokens": n_tokens}
+        settled = to_lists(pa.record_batch(sums, _SUMS).to_struct_array(), [len(ids)])
+        # These sums need no look-up, so any shard can pass them on.
+        carrier = (ids ^ digests).sum() % (layout.shards * lanes)
+        no_parcel = {"kind": pa.nulls(1, pa.string()), "parcel": pa.nulls(1, pa.binary())}
+        yield pa.record_batch({"shard": [carrier], **no_parcel, "sums": settled})
 
         context, word, text = context[~in_core], word[~in_core], text[~in_core]
         shard = layout.pair_home(context, word).astype(np.int64) * lanes + ((ids ^ digests) % lanes)[text]
-        yield from _TOKENS.send(shard, id=ids[text], digest=digests[text], context=context, word=word).to_batches()
+        tokens = _TOKENS.send(shard, id=ids[text], digest=digests[text], context=context, word=word)
+        yield from tokens.append_column("sums", pa.nulls(len(tokens), settled.type)).to_batches()
 
 
-def _score_tokens(_: int, parcels: pa.Table, unknown: float, homes: int) -> Iterator[pa.Table]:
-    """Look up a shard's tokens, and send each text's partial sums to the text's home."""
-    words, pairs = TERMS.read(parcels), LIFTS.read(parcels)
+def _score_tokens(weights: pa.Table, arrived: pa.Table, unknown: float) -> pa.Table:
+    """Look up a shard's tokens, and give each text's partial sums as rows."""
+    words, pairs = TERMS.read(weights), LIFTS.read(weights)
     word_index, pair_index = pd.Index(words.word), pd.Index(pair_hash(pairs.context, pairs.word))
     # What is not found has the index -1, and so gets the value appended here.
     counts, terms, lifts = np.append(words.count, 0), np.append(words.term, unknown), np.append(pairs.lift, 0)
-    waiting, parts = _TOKENS.among(parcels), [vars(_SUMS.read(parcels))]
+    waiting = _TOKENS.among(arrived.drop_columns("sums"))
+    parts = [pa.RecordBatch.from_struct_array(sums) for sums in pc.list_flatten(arrived["sums"]).chunks]
     for row in range(len(waiting)):
         tokens = _TOKENS.read(waiting.slice(row, 1))
         word, pair = word_index.get_indexer(tokens.word), pair_index.get_indexer(pair_hash(tokens.context, tokens.word))
         starts = np.union1d(runs(tokens.id)[0], runs(tokens.digest)[0])
         sums = _sum_tokens(starts, counts[word], lifts[pair] + (tokens.word > HEAD_WORDS) * terms[word])
         none = np.zeros(len(starts), np.int64)
-        parts.append({"id": tokens.id[starts], "digest": tokens.digest[starts], "count": none, "n_tokens": none} | sums)
-    merged = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    yield _SUMS.send((merged["id"] ^ merged["digest"]) % homes, **merged)
-
-
-def _add_up(_: int, parcels: pa.Table) -> Iterator[pa.Table]:
-    parts = pd.DataFrame(vars(_SUMS.read(parcels)))
-    yield pa.Table.from_pandas(parts.groupby(["id", "digest"], as_index=False).sum(), preserve_index=False)
+        sums |= {"id": tokens.id[starts], "digest": tokens.digest[starts], "count": none, "n_tokens": none}
+        parts.append(pa.record_batch(sums, _SUMS))
+    return pa.Table.from_batches(parts, _SUMS)
 
 
 def _sum_tokens(starts: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
