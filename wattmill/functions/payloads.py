@@ -13,7 +13,7 @@ import sys
 import unicodedata
 import zipfile
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -28,6 +28,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The encodings tried on a payload without a byte order mark, in order.
 CANDIDATE_ENCODINGS = ("utf-8", "cp932", "shift_jis", "euc_jp")
 
+# Results go back to Spark as soon as they reach either size. A file's buffers take room however little is in them.
+RESULT_BYTES = 2 * 2**20
+RESULT_FILES = 128
+
 _BOM = "\N{BYTE ORDER MARK}"
 _LONE_CARRIAGE_RETURN = re.compile(r"\r(?!\n)")
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -66,17 +70,34 @@ def payload_cells(
 
 
 def _per_file(read: Callable[..., dict], result_type: pa.StructType) -> Callable[..., Column]:
-    def read_payloads(*columns: pa.Array) -> pa.Array:
-        files, results = ([value.as_py() for value in file] for file in zip(*columns, strict=True)), []
+    def read_each(columns: tuple[pa.Array, ...]) -> Iterator[pa.Array]:
+        files = ([value.as_py() for value in file] for file in zip(*columns, strict=True))
         # Neighbours with equal bytes are read once. Each goes into Arrow at once, so few cells are Python objects.
         for arguments, alike in groupby(files, lambda file: file[:4]):
             payload = read(*arguments)
-            results += [pa.array([_narrowed(payload, *file[4:])], result_type) for file in alike]
-        return pa.concat_arrays(results)
+            for file in alike:
+                yield pa.array([_narrowed(payload, *file[4:])], result_type)
+
+    def read_payloads(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield from _in_portions(read_each(columns))
 
     return F.arrow_udf(read_payloads, from_arrow_type(result_type))
 
 
+def _in_portions(results: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Join single files' results into small arrays. Unzipped and split, a batch of bodies is many times its size."""
+    portion, size = [], 0
+    for result in results:
+        portion.append(result)
+        size += result.get_total_buffer_size()
+        if size >= RESULT_BYTES or len(portion) == RESULT_FILES:
+            yield pa.concat_arrays(portion)
+            portion, size = [], 0
+    if portion:
+        yield pa.concat_arrays(portion)
+
+
 def _narrowed(payload: dict, header: str | None = None, wanted: str | None = None) -> dict:
     if "cells" not in payload or header not in payload["headers"]:
         return payload

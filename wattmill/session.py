@@ -34,6 +34,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def recommend(spark: SparkSession, setting: str) -> None:
+    """Give a session one of the `RECOMMENDED_SETTINGS` from now on, unless it has a value of its own."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"
