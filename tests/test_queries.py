@@ -105,3 +105,12 @@ def test_an_export_runs_its_query_once(spark, tmp_path):
     counted = F.udf(lambda number: evaluations.add(1) or number % 3, "int")
     exports.write_csv(spark.range(20).groupBy(counted("id").alias("remainder")).count(), str(tmp_path / "out"))
     assert evaluations.value == 20
+
+
+def test_one_large_partition_is_exported_as_several_csv_files(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).withColumn("name", F.lit("two\nlines"))
+    exports.write_csv(rows, str(tmp_path / "out"))
+    read = exports.read_csv(spark, str(tmp_path / "out"), rows.schema)
+    files = read.withColumn("file", F.input_file_name()).groupBy("file").count()
+    assert_same_rows(files.select("count"), [(250_000,), (250_000,), (100_000,)])
+    assert rows.exceptAll(read).isEmpty()

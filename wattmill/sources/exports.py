@@ -1,6 +1,6 @@
 """Writing query results as CSV or JSON files that other tools read back unchanged.
 
-An export goes to a folder that does not exist yet, with one file per task, so it may be of any size.
+An export goes to a folder that does not exist yet, with at least one file per task, so it may be of any size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,9 @@ from wattmill.operators.frames import cached
 
 FORMATS = ("json", "csv")
 
+# A cell may hold line breaks, so a CSV file cannot be split: one task reads all of it. This many rows are some 25 MB.
+CSV_FILE_ROWS = 250_000
+
 # Standard CSV: quotes are doubled rather than escaped, spaces are data, and null is an empty cell.
 _CSV_DIALECT = {
     "header": True,
@@ -32,12 +35,13 @@ def export(rows: DataFrame, folder: str, file_format: str = "json") -> None:
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 CSV with a header in each file, and times as ``YYYY-MM-DD HH:MM:SS``.
 
-    A result without rows gives empty output, without a header. The rows are kept while that is found out, so
-    their query runs once.
+    No file has more than `CSV_FILE_ROWS`. A result without rows gives empty output, without a header. The rows are
+    kept while that is found out, so their query runs once.
     """
-    texts = rows.withColumns({name: F.col(name).cast("string") for name in _wall_clock_columns(rows.schema)})
-    with cached(texts):
-        texts.write.options(**_CSV_DIALECT | {"header": not texts.isEmpty()}).csv(folder)
+    with cached(rows):
+        texts = rows.withColumns({name: F.col(name).cast("string") for name in _wall_clock_columns(rows.schema)})
+        layout = {"header": not rows.isEmpty(), "maxRecordsPerFile": CSV_FILE_ROWS}
+        texts.write.options(**_CSV_DIALECT | layout).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
