@@ -46,6 +46,24 @@ def files_read(result: DataFrame) -> int:
     return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
 
 
+def rows_made(result: DataFrame, operator: str, metric: str = "numOutputRows") -> list[int]:
+    """Run a result, and tell how many rows each operator of that name in its plan gave."""
+    result.collect()
+    counts, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        if name == operator:
+            counts.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += map(children.apply, range(children.size()))
+    return counts
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 

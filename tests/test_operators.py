@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_made, rows_of
 from wattmill.operators import series
 from wattmill.operators.frames import broadcast_if_small, constant_rows
 from wattmill.operators.quantiles import exact_percentiles
@@ -106,3 +106,14 @@ def test_only_a_side_that_is_shown_to_be_small_is_broadcast(spark):
     sliver = large.where("id < 10")
     assert broadcast_if_small(large, max_rows=1_000) is large
     assert broadcast_if_small(sliver, max_rows=1_000) is not sliver
+
+
+def test_runs_that_are_too_short_are_never_grouped(spark):
+    start, n_days = datetime(2024, 3, 1), 20
+    values = [float(slot) for slot in range(48 * n_days)]
+    values[10:16], values[20:25], values[45:51] = [-1.0] * 6, [-2.0] * 5, [-3.0] * 6
+    points = [(1, start + slot * STEP, value) for slot, value in enumerate(values)]
+    rows = constant_rows(spark, {"id": "int", TS: "timestamp_ntz", "value": "double"}, points)
+    found = series.find_runs(rows, ["id"], F.col("value"), 30, min_rows=6).select("state", "first_time", "n_rows")
+    assert max(rows_made(found, "HashAggregate")) == 2 * n_days + 1
+    assert_same_rows(found, [(-1.0, start + 10 * STEP, 6), (-3.0, start + 45 * STEP, 6)])

@@ -187,9 +187,12 @@ def find_runs(
         "opens": F.lag(time).over(local).isNull(),
         "closes": F.lead(time).over(local).isNull(),
     }
-    members = _bucketed(rows, time).withColumn("state", state).withColumns(marks).where(F.isnotnull("state"))
+    marked = _bucketed(rows, time).withColumn("state", state).withColumns(marks)
+    if min_rows > 1:
+        marked = _without_short_pieces(marked, local, min_rows)
     pieces = (
-        members.withColumn("piece", count_breaks(local))
+        marked.where(F.isnotnull("state"))
+        .withColumn("piece", count_breaks(local))
         .groupBy(*key, BUCKET, "piece", "state")
         .agg(
             *named({name: total.combine(total.value) for name, total in figures.items()}),
@@ -199,10 +202,9 @@ def find_runs(
 
     # Only pieces that touch an end of their bucket meet in the key's seam group; the rest stay spread out.
     at_seam = F.col("opens") | F.col("closes")
-    candidates = pieces.where(at_seam | (F.col("n_rows") >= min_rows))
     seams = Window.partitionBy(*key, "home").orderBy(BUCKET, "piece")
     runs = (
-        candidates.withColumn("home", F.when(~at_seam, F.col(BUCKET)))
+        pieces.withColumn("home", F.when(~at_seam, F.col(BUCKET)))
         .withColumn("breaks", breaks(seams, "last_time", "first_time", F.col("opens") & F.lag("closes").over(seams)))
         .withColumn("run", count_breaks(seams))
         .groupBy(*key, "home", "run", "state")
@@ -214,6 +216,21 @@ def find_runs(
     return runs.where(F.col("n_rows") >= min_rows).drop("home", "run")
 
 
+def _without_short_pieces(marked: DataFrame, local: WindowSpec, min_rows: int) -> DataFrame:
+    """Drop the runs that end within their bucket on both sides and are too short, while the rows stream by in order.
+
+    In a series that keeps changing nearly every row is a run, and grouping them would hold them all in memory.
+    """
+    starts = marked.withColumn("piece_start", F.when(F.col("breaks") == 1, F.row_number().over(local)))
+    bounds = {
+        "own_start": F.max("piece_start").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "next_start": F.expr("lead(piece_start) IGNORE NULLS").over(local),
+    }
+    own, following = map(F.col, bounds)
+    may_count = (own == 1) | following.isNull() | (following - own >= min_rows)
+    return starts.withColumns(bounds).where(may_count).drop("piece_start", *bounds)
+
+
 def _bucketed(rows: DataFrame, time: str) -> DataFrame:
     if BUCKET in rows.columns:
         return rows
