@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, executed_plan
+from tests.helpers import assert_same_rows, executed_plan, rows_made
 from tests.llm.texts import ODD_ROWS, as_folder, ascii_lower, real_rows, words_of
 from wattmill.llm import language_model, queries
 from wattmill.llm.pitman_yor import Prior, fit
@@ -129,6 +129,18 @@ def test_spark_adds_up_the_partial_sums(documents, monkeypatch):
     assert_same_rows(scores.select("doc_id", "n_tokens", "n_known"), [(n, 62, 62) for n in range(5)])
 
 
+@pytest.mark.parametrize("shard_bytes", [2**20, 1_000])
+def test_a_text_has_two_partial_sums_however_many_shards_hold_its_words(documents, monkeypatch, shard_bytes):
+    staged, docs = [], documents((n, " ".join(f"w{n}x{place}" for place in range(n % 60))) for n in range(240))
+    model = fit(docs, burn_in=0, samples=1, shard_bytes=2_000)
+    monkeypatch.setattr(language_model, "stage", lambda rows: staged.append(rows) or stage(rows))
+    scores = model.score(docs, shard_bytes).select("doc_id", "n_tokens", "n_known")
+    [n_answers] = rows_made(staged[-1], "FlatMapCoGroupsInArrow", "pythonNumRowsReceived")
+    assert 20 < model.layout.shards < n_answers < 240
+    assert rows_made(staged[-1], "FlatMapGroupsInArrow", "pythonNumRowsReceived") == [2 * 240]
+    assert_same_rows(scores, [(n, n % 60 + 1, n % 60 + 1) for n in range(240)])
+
+
 def test_an_improper_prior_is_refused():
     with pytest.raises(ValueError, match="discounts"):
         Prior(discount=1.0)

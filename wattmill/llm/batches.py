@@ -33,6 +33,12 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
             yield batch.slice(first, length)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A reused worker would otherwise keep the peaks of both allocators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space: the space and U+0009 to U+000D."""
     parts = pc.ascii_split_whitespace(texts)

@@ -5,8 +5,9 @@ defers to the parent, and a *lift* if the pair was seen. Every word is the conte
 two are stored together as the word's *term*.
 
 The terms of the head words and the lifts among the `CORE_WORDS` most frequent ones are of a fixed size and are
-broadcast, which settles the hot pairs where they stand. All other tokens travel to their shard. Each shard gives
-a row of partial sums per text, and Spark adds them up.
+broadcast, which settles the hot pairs where they stand. All other tokens travel to their shard, and each one's
+weights travel back to the block of texts it came from. Both ways cost the same per token however many shards there
+are. A text thus gets two partial sums, the broadcast's and the shards', and Spark adds them up.
 """
 
 import math
@@ -18,11 +19,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattmill.llm.batches import chunks, owners, runs, to_lists
+from wattmill.llm.batches import chunks, list_values, owners, release_memory, to_lists
 from wattmill.llm.bigrams import CHUNK_BYTES, HEAD_WORDS, Layout, pair_hash
 from wattmill.llm.corpus import doc_id, whole_text
 from wattmill.llm.parcels import SCHEMA, Kind
@@ -37,12 +39,25 @@ HEAD_TERMS = Kind("head terms", word="u8", count="i8", term="f8")
 LIFTS = Kind("lifts", context="u8", word="u8", lift="f4")
 CORE_LIFTS = Kind("core lifts", context="u8", word="u8", lift="f4")
 
-_TOKENS = Kind("tokens", id="i8", digest="i8", context="u8", word="u8")
+_TOKENS = Kind("tokens", text="i4", context="u8", word="u8")
 _SUMS = pa.schema(
     dict.fromkeys(("id", "digest", "count", "n_tokens", "n_known"), pa.int64())
     | dict.fromkeys(("log_counts", "score"), pa.float64())
 )
 _SUMS_TYPE = "id bigint, digest bigint, count bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
+# A shard's answers to a block: the lifts of seen pairs, and the counts and terms of words outside the head. Beside
+# each stands the place of its text in the block.
+_WEIGHTS = {
+    "pair_texts": pa.int32(),
+    "lifts": pa.float32(),
+    "word_texts": pa.int32(),
+    "counts": pa.int64(),
+    "terms": pa.float64(),
+}
+_ANSWERS = pa.schema(
+    {"block": pa.int64(), "sums": pa.list_(pa.struct(_SUMS))}
+    | {name: pa.list_(data_type) for name, data_type in _WEIGHTS.items()}
+)
 
 
 @dataclass(frozen=True)
@@ -83,9 +98,12 @@ class LanguageModel:
         if lanes > 1:
             first_lane = F.col("shard") * lanes
             stored = stored.withColumn("shard", F.explode(F.sequence(first_lane, first_lane + (lanes - 1))))
-        sent = texts.drop("doc_id").mapInArrow(dispatch, f"{SCHEMA}, sums array<struct<{_SUMS_TYPE}>>")
+        # Sorted, so that a task that runs again cuts the same blocks and gives each text the same place.
+        in_order = texts.drop("doc_id").sortWithinPartitions("id", "digest")
+        sent = in_order.mapInArrow(dispatch, f"{SCHEMA}, block bigint, sums array<struct<{_SUMS_TYPE}>>")
         paired = stored.groupBy("shard").cogroup(sent.groupBy("shard"))
-        parts = paired.applyInArrow(partial(_score_tokens, unknown=self.unknown), _SUMS_TYPE)
+        answers = paired.applyInArrow(partial(_look_up_tokens, unknown=self.unknown), from_arrow_schema(_ANSWERS))
+        parts = answers.groupBy("block").applyInArrow(_sum_block, _SUMS_TYPE)
         sums = stage(parts.groupBy("id", "digest").agg(*(F.sum(name).alias(name) for name in _SUMS.names[2:])))
         # Repeated rows share a key, so their sums have come together ``count`` times over.
         each = sums.select(
@@ -121,46 +139,64 @@ def _dispatch(
 ) -> Iterator[pa.RecordBatch]:
     """Add up what the broadcast knows of each text, and send the other tokens to their shards."""
     head_counts, head_terms, core_lifts = head.value
-    for chunk in chunks(batches, CHUNK_BYTES):
+    for block, chunk in enumerate(chunks(batches, CHUNK_BYTES), TaskContext.get().partitionId() << 32):
+        release_memory()
         context, word, n_tokens = layout.tokens(chunk["text"])
         ids, digests, text = chunk["id"].to_numpy(), chunk["digest"].to_numpy(), owners(n_tokens)
         in_head, in_core = word <= HEAD_WORDS, np.maximum(context, word) < CORE_WORDS
         rank = np.where(in_head, word, 0).astype(np.int32)
         scores = in_head * head_terms[rank]
         scores[in_core] += core_lifts[context[in_core], word[in_core]]
-        sums = _sum_tokens(np.cumsum(n_tokens) - n_tokens, in_head * head_counts[rank], scores)
+        sums = _sum_tokens(text, len(ids), in_head * head_counts[rank], scores)
         sums |= {"id": ids, "digest": digests, "count": np.ones_like(ids), "n_tokens": n_tokens}
         settled = to_lists(pa.record_batch(sums, _SUMS).to_struct_array(), [len(ids)])
         # These sums need no look-up, so any shard can pass them on.
         carrier = (ids ^ digests).sum() % (layout.shards * lanes)
         no_parcel = {"kind": pa.nulls(1, pa.string()), "parcel": pa.nulls(1, pa.binary())}
-        yield pa.record_batch({"shard": [carrier], **no_parcel, "sums": settled})
+        yield pa.record_batch({"shard": [carrier], **no_parcel, "block": [block], "sums": settled})
 
         context, word, text = context[~in_core], word[~in_core], text[~in_core]
-        shard = layout.pair_home(context, word).astype(np.int64) * lanes + ((ids ^ digests) % lanes)[text]
-        tokens = _TOKENS.send(shard, id=ids[text], digest=digests[text], context=context, word=word)
+        shard = layout.pair_home(context, word).astype(np.int64) * lanes + carrier % lanes
+        tokens = _TOKENS.send(shard, text=text, context=context, word=word)
+        tokens = tokens.append_column("block", pa.repeat(block, len(tokens)))
         yield from tokens.append_column("sums", pa.nulls(len(tokens), settled.type)).to_batches()
 
 
-def _score_tokens(weights: pa.Table, arrived: pa.Table, unknown: float) -> pa.Table:
-    """Look up a shard's tokens, and give each text's partial sums as rows."""
+def _look_up_tokens(weights: pa.Table, arrived: pa.Table, unknown: float) -> pa.Table:
+    """Answer each row that came to a shard with the weights of its tokens."""
+    release_memory()
     words, pairs = TERMS.read(weights), LIFTS.read(weights)
     word_index, pair_index = pd.Index(words.word), pd.Index(pair_hash(pairs.context, pairs.word))
     # What is not found has the index -1, and so gets the value appended here.
-    counts, terms, lifts = np.append(words.count, 0), np.append(words.term, unknown), np.append(pairs.lift, 0)
-    waiting = _TOKENS.among(arrived.drop_columns("sums"))
-    parts = [pa.RecordBatch.from_struct_array(sums) for sums in pc.list_flatten(arrived["sums"]).chunks]
-    for row in range(len(waiting)):
-        tokens = _TOKENS.read(waiting.slice(row, 1))
-        word, pair = word_index.get_indexer(tokens.word), pair_index.get_indexer(pair_hash(tokens.context, tokens.word))
-        starts = np.union1d(runs(tokens.id)[0], runs(tokens.digest)[0])
-        sums = _sum_tokens(starts, counts[word], lifts[pair] + (tokens.word > HEAD_WORDS) * terms[word])
-        none = np.zeros(len(starts), np.int64)
-        sums |= {"id": tokens.id[starts], "digest": tokens.digest[starts], "count": none, "n_tokens": none}
-        parts.append(pa.record_batch(sums, _SUMS))
-    return pa.Table.from_batches(parts, _SUMS)
-
-
-def _sum_tokens(starts: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
-    columns = {"n_known": (counts > 0).astype(np.int64), "log_counts": np.log10(counts + 1), "score": scores}
-    return {name: np.add.reduceat(column, starts) for name, column in columns.items()}
+    counts, terms = np.append(words.count, 0), np.append(words.term, unknown)
+    answers = []
+    for place in range(len(arrived)):
+        row = arrived.slice(place, 1)
+        tokens = _TOKENS.read(row.drop_columns(["block", "sums"]))
+        pair = pair_index.get_indexer(pair_hash(tokens.context, tokens.word))
+        seen, in_tail = pair >= 0, tokens.word > HEAD_WORDS
+        word = word_index.get_indexer(tokens.word[in_tail])
+        found = (tokens.text[seen], pairs.lift[pair[seen]], tokens.text[in_tail], counts[word], terms[word])
+        columns = [row["block"], row["sums"], *(to_lists(values, [len(values)]) for values in found)]
+        answers += pa.table(columns, schema=_ANSWERS).to_batches()
+    return pa.Table.from_batches(answers, _ANSWERS)
+
+
+def _sum_block(answers: pa.Table) -> pa.Table:
+    """Two rows of partial sums for each text of a block: what the broadcast settled, and what the shards answered."""
+    release_memory()
+    settled = pa.Table.from_struct_array(pc.list_flatten(answers["sums"]))
+    pair_texts, lifts, word_texts, counts, terms = (list_values(answers[name]) for name in _WEIGHTS)
+    sums = _sum_tokens(word_texts, len(settled), counts, terms)
+    sums["score"] = sums["score"] + np.bincount(pair_texts, lifts, len(settled))
+    none = np.zeros(len(settled), np.int64)
+    sums |= {"id": settled["id"], "digest": settled["digest"], "count": none, "n_tokens": none}
+    return pa.concat_tables([settled, pa.table(sums, schema=_SUMS)])
+
+
+def _sum_tokens(text: np.ndarray, n_texts: int, counts: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
+    return {
+        "n_known": np.bincount(text[counts > 0], minlength=n_texts),
+        "log_counts": np.bincount(text, np.log10(counts + 1), n_texts),
+        "score": np.bincount(text, scores, n_texts),
+    }

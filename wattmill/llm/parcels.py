@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.batches import runs
+from wattmill.llm.batches import release_memory, runs
 from wattmill.llm.staging import shuffle_partitions, stage_bucketed
 from wattmill.operators.frames import union_all
 
@@ -77,10 +77,12 @@ def per_shard(step: Step, *frames: DataFrame, resident: DataFrame | None = None,
     """
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for table in step(key[0].as_py(), pa.Table.from_batches(batches)):
             yield from table.to_batches()
 
     def run_beside(key: tuple[pa.Scalar, ...], present: pa.Table, arrived: pa.Table) -> pa.Table:
+        release_memory()
         parcels = pa.concat_tables([present.cast(_ARROW_SCHEMA), arrived.cast(_ARROW_SCHEMA)])
         return pa.concat_tables(step(key[0].as_py(), parcels))
 
