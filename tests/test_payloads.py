@@ -15,13 +15,14 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 @pytest.mark.parametrize(("n_files", "n_records"), [(200, 2_000), (10_000, 1)])
 def test_a_worker_holds_few_results_at_a_time(spark, n_files, n_records):
-    def read(body):
-        return payloads._open_and_split(body, None, "name", False) | {"held": pa.total_allocated_bytes()}
+    def read(body, hint):
+        return payloads._open_and_split(body, None, hint, False) | {"held": pa.total_allocated_bytes()}
 
     # The archive is made up for the test: a kilobyte at most, however many records it unzips to.
     body = samples.zipped({"lines.csv": b"name,flow\n" + (b"x" * 100 + b",1\n") * n_records})
     result_type = pa.struct([*payloads._CELLS_TYPE, ("held", pa.int64())])
-    files = spark.range(n_files, numPartitions=1).select(payloads._per_file(read, result_type)(F.lit(body)).alias("it"))
+    split = payloads._per_file(read, result_type)(F.lit(body), F.lit("name"))
+    files = spark.range(n_files, numPartitions=1).select(split.alias("it"))
     [(n_read, held)] = rows_of(files.select(F.sum(F.size("it.cells")), F.max("it.held") - F.min("it.held")))
     assert n_read == n_files * n_records
     assert held < 8 * 2**20
