@@ -8,6 +8,7 @@ from tests import samples
 from tests.helpers import rows_of
 from wattmill.functions import payloads
 from wattmill.operators.scan import decode_files, scan_files
+from wattmill.sources import files as folders
 from wattmill.sources.landing import landed_files
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -44,3 +45,24 @@ def test_bodies_reach_python_in_small_batches_unless_the_session_says_otherwise(
     session.conf.set(BATCH_BYTES, "100m")
     read(landed_files(session, awkward))
     assert session.conf.get(BATCH_BYTES) == "100m"
+
+
+def test_bodies_to_be_written_reach_python_in_small_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(BATCH_BYTES)
+    files = session.sql("SELECT 'lines.csv' AS raw_relpath, CAST('name,flow' AS binary) AS body")
+    folders.write_files(files, f"file:{tmp_path}")
+    assert (tmp_path / "lines.csv").read_bytes() == b"name,flow"
+    assert session.conf.get(BATCH_BYTES) == "16m"
+
+
+def test_a_busy_folder_is_listed_and_read_whole_in_small_portions(tmp_path):
+    bodies = {f"{number}.csv": b"%04d" % number * 1_000 for number in range(2_500)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    entry = {"raw_relpath": [""], "is_folder": [True], "modified_at": pa.nulls(1, pa.timestamp("us")), "length": [0]}
+    listed = list(folders._list([pa.record_batch(entry)], f"file:{tmp_path}", recursive=True))
+    read = list(folders._read(listed, f"file:{tmp_path}"))
+    assert {file["raw_relpath"]: file["body"] for batch in read for file in batch.to_pylist()} == bodies
+    assert max(map(len, listed)) <= 1_000
+    assert max(batch["body"].nbytes for batch in read) < 3 * 2**20

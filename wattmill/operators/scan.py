@@ -18,10 +18,7 @@ from wattmill.feeds import FEEDS, Feed, Feeds, Role
 from wattmill.functions.cells import text
 from wattmill.functions.payloads import payload_cells, payload_text
 from wattmill.operators.frames import named, per_feed, struct_of, with_fields_once
-from wattmill.session import recommend
-
-# A Python worker holds two batches of bodies at a time, and Spark takes their size from the session alone.
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from wattmill.session import ARROW_BATCH_BYTES, recommend
 
 
 def of_feeds(files: DataFrame, feeds: Feeds) -> DataFrame:
@@ -31,7 +28,7 @@ def of_feeds(files: DataFrame, feeds: Feeds) -> DataFrame:
 
 def decode_files(files: DataFrame, feeds: Feeds = FEEDS) -> DataFrame:
     """Add each file's decoded ``text``, its ``text_encoding`` and, for a ZIP, the member it came from."""
-    recommend(files.sparkSession, _BATCH_BYTES)
+    recommend(files.sparkSession, ARROW_BATCH_BYTES)
     return with_fields_once(files, payload_text(F.col("body"), *_payload_settings(feeds)))
 
 
@@ -40,7 +37,7 @@ def scan_files(files: DataFrame, feeds: Feeds = FEEDS, all_days: bool = True) ->
 
     Without ``all_days``, an annual file's records of other days than its business date are checked but left null.
     """
-    recommend(files.sparkSession, _BATCH_BYTES)
+    recommend(files.sparkSession, ARROW_BATCH_BYTES)
     wanted = F.lit(None).cast("string") if all_days else _annual_date_header(feeds)
     split = with_fields_once(files, payload_cells(F.col("body"), *_payload_settings(feeds), wanted, biz_date_text()))
     return with_fields_once(split, struct_of(fault=_scan_fault(feeds)))

@@ -9,11 +9,14 @@ from functools import cache
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A Python worker holds two batches of bodies at a time, and Spark takes their size from the session alone.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Tuning only: every job gives the same result in a session that has none of these settings.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # A row sent to Python is a whole file that grows when unzipped, so batches are kept small.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    ARROW_BATCH_BYTES: "16m",
     # Split a hot join key even where the aggregation that follows then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of files is seconds of parsing, and of facts it is many day folders, so even that is worth sharing.

@@ -9,6 +9,7 @@ import posixpath
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,12 +17,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.session import ARROW_BATCH_BYTES, recommend
+
 # This module travels with the tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY_COLUMNS = {"raw_relpath": "string", "is_folder": "boolean", "modified_at": "timestamp", "length": "bigint"}
 
-_BATCH_BYTES = 16 * 2**20
+# Bodies and the entries of a folder go back to Spark in portions, as each is held twice on its way into Arrow.
+_PORTION_BYTES = 2 * 2**20
+_PORTION_ENTRIES = 1_000
 
 
 def open_folders(entries: DataFrame, root: str, recursive: bool = False) -> DataFrame:
@@ -37,6 +42,7 @@ def with_bodies(files: DataFrame, root: str) -> DataFrame:
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``body`` at its ``raw_relpath``, in place of what is there. Paths must stay below the root."""
+    recommend(files.sparkSession, ARROW_BATCH_BYTES)
     written = files.select("raw_relpath", "body").mapInArrow(partial(_write, root=root), "raw_relpath string")
     written.write.format("noop").mode("append").save()
 
@@ -54,12 +60,13 @@ def _list(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iter
         yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
         for folder in batch.filter(batch["is_folder"])["raw_relpath"].to_pylist():
             found = files.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
-            rows = [
+            rows = (
                 (entry.path.removeprefix(f"{base}/"), not entry.is_file, (entry.mtime_ns or 0) // 1_000, entry.size)
                 for entry in found
                 if entry.is_file or (entry.type == fs.FileType.Directory and not recursive)
-            ]
-            yield pa.RecordBatch.from_pylist([dict(zip(ENTRY_COLUMNS, row, strict=True)) for row in rows], batch.schema)
+            )
+            for portion in batched((dict(zip(ENTRY_COLUMNS, row, strict=True)) for row in rows), _PORTION_ENTRIES):
+                yield pa.RecordBatch.from_pylist(list(portion), batch.schema)
 
 
 def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
@@ -70,7 +77,7 @@ def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBat
             with files.open_input_file(f"{base}/{relpath}") as file:
                 bodies.append(file.read())
             size += len(bodies[-1])
-            if size >= _BATCH_BYTES or end == len(batch):
+            if size >= _PORTION_BYTES or end == len(batch):
                 yield batch[end - len(bodies) : end].append_column("body", pa.array(bodies, pa.binary()))
                 bodies, size = [], 0
 
