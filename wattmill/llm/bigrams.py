@@ -8,8 +8,9 @@ neither a frequent word nor a frequent context overloads one.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.batches import GOLDEN_RATIO, chunks, hash_strings, mix, runs, split_words
+from wattmill.llm.batches import GOLDEN_RATIO, chunks, hash_strings, mix, split_words
 
 BOUNDARY = 0
 HEAD_WORDS = 2**16 - 1
 CHUNK_BYTES = 8 * 2**20
 
 _MIN_CHUNK_COUNT = 4
+_SLICE_LENGTH = 2**14
+
+
+class Tokens(NamedTuple):
+    """The tokens of several texts: their words in ascending order, each token's index there, and a count per text."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def context_codes(self) -> np.ndarray:
+        """The index of each token's context. The boundary that ends the last text stands before the first."""
+        return np.roll(self.codes, 1)
 
 
 @dataclass(frozen=True)
@@ -33,22 +48,27 @@ class Layout:
     head: np.ndarray
     shards: int
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context and the word of every token of some texts, and the number of tokens in each text."""
+    def tokens(self, texts: pa.Array) -> Tokens:
+        """The words of some texts by their numbers, with a boundary after each text."""
         words = split_words(pc.ascii_lower(texts))
         hashes = hash_strings(words.distinct)
         rank = look_up(hashes, self.head)
         numbers = np.where(rank >= 0, (rank + 1).astype(np.uint64), np.maximum(hashes, HEAD_WORDS + 1))
-        word = np.insert(numbers[words.codes], np.cumsum(words.counts), BOUNDARY)
-        return np.roll(word, 1), word, words.counts + 1
+        vocabulary, places = np.unique(np.append(numbers, np.uint64(BOUNDARY)), return_inverse=True)
+        codes = np.insert(places.astype(np.int32)[words.codes], np.cumsum(words.counts), places[-1])
+        return Tokens(vocabulary, codes, words.counts + 1)
 
     def home(self, word: np.ndarray) -> np.ndarray:
         """The shard of each word."""
-        return word % np.uint64(self.shards)
+        return (word % np.uint64(self.shards)).astype(np.int32)
 
     def pair_home(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The shard of each pair."""
-        return self.home(np.where(word <= HEAD_WORDS, pair_hash(context, word), word))
+
+        def home_of(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+            return self.home(np.where(word <= HEAD_WORDS, pair_hash(context, word), word))
+
+        return in_slices(home_of, context, word)
 
 
 def plan_layout(texts: DataFrame, shard_bytes: int) -> Layout:
@@ -60,9 +80,22 @@ def plan_layout(texts: DataFrame, shard_bytes: int) -> Layout:
     return Layout(top["word"].drop_null().to_numpy().view(np.uint64), shards)
 
 
+def in_slices(formula: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """Apply an element-wise formula a slice at a time, so that its intermediate arrays stay in the CPU's cache."""
+    first = formula(*(column[:_SLICE_LENGTH] for column in columns))
+    if len(first) == len(columns[0]):
+        return first
+    result = np.empty(len(columns[0]), first.dtype)
+    result[:_SLICE_LENGTH] = first
+    for start in range(_SLICE_LENGTH, len(result), _SLICE_LENGTH):
+        part = slice(start, start + _SLICE_LENGTH)
+        result[part] = formula(*(column[part] for column in columns))
+    return result
+
+
 def pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The 64-bit hash by which a pair is known within its shard."""
-    return mix(mix(context) + word * GOLDEN_RATIO)
+    return in_slices(lambda first, second: mix(mix(first) + second * GOLDEN_RATIO), context, word)
 
 
 def look_up(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -70,11 +103,45 @@ def look_up(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy()
 
 
+def run_ends(values: np.ndarray) -> np.ndarray:
+    """The index of the last value in each run of equal neighbours."""
+    is_end = np.ones(len(values), bool)
+    np.not_equal(values[:-1], values[1:], out=is_end[:-1])
+    return np.flatnonzero(is_end)
+
+
+def steps(running: np.ndarray, start: int = 0) -> np.ndarray:
+    """By how much a running total has grown at each place."""
+    grown = np.empty_like(running)
+    grown[:1] = running[:1] - start
+    np.subtract(running[1:], running[:-1], out=grown[1:])
+    return grown
+
+
+def stable_order(words: np.ndarray) -> np.ndarray:
+    """The indexes that sort words and leave equal ones in their order.
+
+    A word's rank and its index fit one integer, and those sort several times faster than a stable sort of hashes.
+    """
+    encoded = pc.dictionary_encode(words)
+    _, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    keys = (ranks << 32)[encoded.indices.to_numpy()]
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    keys &= 2**32 - 1
+    return keys
+
+
 def sum_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """In the order of the distinct keys: the index of a record with that key, and then the sum of each column."""
+    """In the order of the distinct keys: the index of a record with that key, and then each integer column's sum."""
     order = np.argsort(keys)
-    starts, _ = runs(keys[order])
-    return order[starts], *(np.add.reduceat(column[order], starts) for column in columns)
+    ends = run_ends(keys[order])
+
+    def sums(column: np.ndarray) -> np.ndarray:
+        ordered = column[order].astype(np.int64, copy=False)
+        return steps(np.cumsum(ordered, out=ordered)[ends])
+
+    return order[ends], *map(sums, columns)
 
 
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattmill.llm.batches import chunks, list_values, owners, release_memory, to_lists
-from wattmill.llm.bigrams import CHUNK_BYTES, HEAD_WORDS, Layout, pair_hash
+from wattmill.llm.batches import chunks, list_values, offsets, release_memory, to_lists
+from wattmill.llm.bigrams import CHUNK_BYTES, HEAD_WORDS, Layout, Tokens, in_slices, pair_hash
 from wattmill.llm.corpus import doc_id, whole_text
 from wattmill.llm.parcels import SCHEMA, Kind
 from wattmill.llm.staging import stage
@@ -138,28 +138,48 @@ def _dispatch(
     batches: Iterator[pa.RecordBatch], layout: Layout, head: Broadcast, lanes: int
 ) -> Iterator[pa.RecordBatch]:
     """Add up what the broadcast knows of each text, and send the other tokens to their shards."""
-    head_counts, head_terms, core_lifts = head.value
     for block, chunk in enumerate(chunks(batches, CHUNK_BYTES), TaskContext.get().partitionId() << 32):
         release_memory()
-        context, word, n_tokens = layout.tokens(chunk["text"])
-        ids, digests, text = chunk["id"].to_numpy(), chunk["digest"].to_numpy(), owners(n_tokens)
-        in_head, in_core = word <= HEAD_WORDS, np.maximum(context, word) < CORE_WORDS
-        rank = np.where(in_head, word, 0).astype(np.int32)
-        scores = in_head * head_terms[rank]
-        scores[in_core] += core_lifts[context[in_core], word[in_core]]
-        sums = _sum_tokens(text, len(ids), in_head * head_counts[rank], scores)
-        sums |= {"id": ids, "digest": digests, "count": np.ones_like(ids), "n_tokens": n_tokens}
+        tokens, ids, digests = layout.tokens(chunk["text"]), chunk["id"].to_numpy(), chunk["digest"].to_numpy()
+        sums = _sum_head(tokens, *head.value)
+        sums |= {"id": ids, "digest": digests, "count": np.ones_like(ids), "n_tokens": tokens.counts}
         settled = to_lists(pa.record_batch(sums, _SUMS).to_struct_array(), [len(ids)])
         # These sums need no look-up, so any shard can pass them on.
         carrier = (ids ^ digests).sum() % (layout.shards * lanes)
         no_parcel = {"kind": pa.nulls(1, pa.string()), "parcel": pa.nulls(1, pa.binary())}
         yield pa.record_batch({"shard": [carrier], **no_parcel, "block": [block], "sums": settled})
 
-        context, word, text = context[~in_core], word[~in_core], text[~in_core]
-        shard = layout.pair_home(context, word).astype(np.int64) * lanes + carrier % lanes
-        tokens = _TOKENS.send(shard, text=text, context=context, word=word)
-        tokens = tokens.append_column("block", pa.repeat(block, len(tokens)))
-        yield from tokens.append_column("sums", pa.nulls(len(tokens), settled.type)).to_batches()
+        text, context, word = _beyond_core(tokens)
+        shard = layout.pair_home(context, word) * lanes + int(carrier % lanes)
+        sent = _TOKENS.send(shard, text=text, context=context, word=word)
+        sent = sent.append_column("block", pa.repeat(block, len(sent)))
+        yield from sent.append_column("sums", pa.nulls(len(sent), settled.type)).to_batches()
+
+
+def _sum_head(tokens: Tokens, counts: np.ndarray, terms: np.ndarray, lifts: np.ndarray) -> dict[str, np.ndarray]:
+    """Each text's sums over its head words and core pairs. A word is weighed once, however often it occurs."""
+    in_head, in_core = tokens.vocabulary <= HEAD_WORDS, tokens.vocabulary < CORE_WORDS
+    rank = np.where(in_head, tokens.vocabulary, 0).astype(np.int32)
+    counts, terms, core_rank = in_head * counts[rank], in_head * terms[rank], in_core * rank
+
+    def score_of(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        lift = lifts.take(core_rank.take(context) * CORE_WORDS + core_rank.take(word))
+        return terms.take(word) + lift * (in_core.take(context) & in_core.take(word))
+
+    starts = offsets(tokens.counts)[:-1]
+    return {
+        "n_known": np.add.reduceat((counts > 0)[tokens.codes], starts, dtype=np.int64),
+        "log_counts": np.add.reduceat(np.log10(counts + 1)[tokens.codes], starts),
+        "score": np.add.reduceat(in_slices(score_of, tokens.context_codes, tokens.codes), starts),
+    }
+
+
+def _beyond_core(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's place, the context and the word of each token whose lift is not broadcast."""
+    contexts, n_core = tokens.context_codes, np.count_nonzero(tokens.vocabulary < CORE_WORDS)
+    beyond = np.flatnonzero((contexts >= n_core) | (tokens.codes >= n_core))
+    text = np.repeat(np.arange(len(tokens.counts), dtype=np.int32), tokens.counts)
+    return text[beyond], tokens.vocabulary[contexts[beyond]], tokens.vocabulary[tokens.codes[beyond]]
 
 
 def _look_up_tokens(weights: pa.Table, arrived: pa.Table, unknown: float) -> pa.Table:
@@ -174,7 +194,7 @@ def _look_up_tokens(weights: pa.Table, arrived: pa.Table, unknown: float) -> pa.
         row = arrived.slice(place, 1)
         tokens = _TOKENS.read(row.drop_columns(["block", "sums"]))
         pair = pair_index.get_indexer(pair_hash(tokens.context, tokens.word))
-        seen, in_tail = pair >= 0, tokens.word > HEAD_WORDS
+        seen, in_tail = np.flatnonzero(pair >= 0), np.flatnonzero(tokens.word > HEAD_WORDS)
         word = word_index.get_indexer(tokens.word[in_tail])
         found = (tokens.text[seen], pairs.lift[pair[seen]], tokens.text[in_tail], counts[word], terms[word])
         columns = [row["block"], row["sums"], *(to_lists(values, [len(values)]) for values in found)]

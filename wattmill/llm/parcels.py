@@ -5,6 +5,7 @@ the columns of `SCHEMA`. Spark groups them by shard, and a task sees all records
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.batches import release_memory, runs
+from wattmill.llm.batches import offsets, release_memory, runs
 from wattmill.llm.staging import shuffle_partitions, stage_bucketed
 from wattmill.operators.frames import union_all
 
@@ -38,27 +39,31 @@ class Kind:
         )
         shards, *arrays = np.broadcast_arrays(shard, *values)
         if np.ndim(shard):
-            order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), stable=True)
-            shards, arrays = shards[order], [array[order] for array in arrays]
-        starts, lengths = runs(shards)
-        compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [
-            compress(b"".join(array[start : start + length].tobytes() for array in arrays))
-            for start, length in zip(starts, lengths, strict=True)
-        ]
-        return pa.table([shards[starts].astype(np.int64), [self.name] * len(parcels), parcels], schema=_ARROW_SCHEMA)
+            shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+            order = np.argsort(shards, stable=True)
+            starts, _ = runs(shards[order])
+            destinations, members = shards[order[starts]], np.split(order, starts)[1:]
+        else:
+            destinations = shards[:1]
+            members = [slice(None)] * len(destinations)
+        compressor = zstandard.ZstdCompressor(level=1)
+        parcels = [_compressed(compressor, [array[chosen] for array in arrays]) for chosen in members]
+        return pa.table([destinations.astype(np.int64), [self.name] * len(parcels), parcels], schema=_ARROW_SCHEMA)
 
     def read(self, parcels: pa.Table) -> SimpleNamespace:
         """The records of this kind in some parcels, as an array for each field."""
         width = sum(data_type.itemsize for data_type in self._fields.values())
-        parts = {field: [np.empty(0, data_type)] for field, data_type in self._fields.items()}
-        decompress = zstandard.ZstdDecompressor().decompress
-        for parcel in self.among(parcels)["parcel"]:
-            raw, offset = decompress(parcel.as_buffer()), 0
-            for field, data_type in self._fields.items():
-                parts[field].append(np.frombuffer(raw, data_type, len(raw) // width, offset))
-                offset += parts[field][-1].nbytes
-        return SimpleNamespace(**{field: np.concatenate(arrays) for field, arrays in parts.items()})
+        labelled = zip(parcels["kind"].to_pylist(), parcels["parcel"], strict=True)
+        own = [parcel.as_buffer() for kind, parcel in labelled if kind == self.name]
+        bounds = offsets([zstandard.frame_content_size(parcel) // width for parcel in own])
+        records = {field: np.empty(bounds[-1], data_type) for field, data_type in self._fields.items()}
+        decompressor = zstandard.ZstdDecompressor()
+        for parcel, (start, end) in zip(own, pairwise(bounds), strict=True):
+            with decompressor.stream_reader(parcel) as unpacked:
+                for array in records.values():
+                    if unpacked.readinto(array[start:end]) < array[start:end].nbytes:
+                        raise ValueError(f"a parcel of {self.name} is cut short")
+        return SimpleNamespace(**records)
 
     def among(self, parcels: pa.Table) -> pa.Table:
         """The parcels of this kind in a task, unopened."""
@@ -95,3 +100,8 @@ def per_shard(step: Step, *frames: DataFrame, resident: DataFrame | None = None,
 def stage_by_shard(parcels: DataFrame, shards: int, within: str | None = None) -> DataFrame:
     """Stage parcels that have reached their shards, so that later steps find them there."""
     return stage_bucketed(parcels, "shard", max(shards, shuffle_partitions(parcels.sparkSession)), within)
+
+
+def _compressed(compressor: zstandard.ZstdCompressor, arrays: list[np.ndarray]) -> bytes:
+    packer = compressor.compressobj(size=sum(array.nbytes for array in arrays))
+    return b"".join([*(packer.compress(np.ascontiguousarray(array)) for array in arrays), packer.flush()])

@@ -21,8 +21,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattmill.llm.batches import chunks
-from wattmill.llm.bigrams import CHUNK_BYTES, HEAD_WORDS, Layout, look_up, pair_hash, plan_layout, sum_by
+from wattmill.llm.batches import chunks, runs
+from wattmill.llm.bigrams import (
+    CHUNK_BYTES,
+    HEAD_WORDS,
+    Layout,
+    Tokens,
+    in_slices,
+    look_up,
+    pair_hash,
+    plan_layout,
+    run_ends,
+    stable_order,
+    steps,
+    sum_by,
+)
 from wattmill.llm.corpus import whole_text
 from wattmill.llm.language_model import CORE_LIFTS, CORE_WORDS, HEAD_TERMS, LIFTS, SHARD_BYTES, TERMS, LanguageModel
 from wattmill.llm.parcels import SCHEMA, Kind, per_shard, stage_by_shard
@@ -30,6 +43,7 @@ from wattmill.llm.seating import draw_tables
 from wattmill.llm.staging import release_shuffles, stage
 from wattmill.sources.storage import scratch_folder
 
+_CHUNK_PAIRS = Kind("chunk pairs", context="u8", word="u8", count="u4")
 _PAIRS = Kind("pairs", context="u8", word="u8", count="i8")
 _SEATING = Kind("seating", context="u8", word="u8", count="i8", table_sum="i8")
 # A word's tokens and distinct neighbours; and, over the samples so far, the tables in its own restaurant and its
@@ -157,58 +171,76 @@ def fit(
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        context, word, _ = layout.tokens(chunk["text"])
-        one, count = sum_by(pair_hash(context, word), np.ones(len(word), np.int64))
-        by_word = np.argsort(word[one])
-        context, word = context[one[by_word]], word[one[by_word]]
+        context, word, count = _distinct_pairs(layout.tokens(chunk["text"]))
         shard = layout.pair_home(context, word)
-        yield from _PAIRS.send(shard, context=context, word=word, count=count[by_word]).to_batches()
+        yield from _CHUNK_PAIRS.send(shard, context=context, word=word, count=count).to_batches()
+
+
+def _distinct_pairs(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair's context, word and count. Both codes fit one integer, so one sort counts pairs and orders them."""
+    pairs = np.left_shift(tokens.codes, 32, dtype=np.int64)
+    pairs |= tokens.context_codes
+    pairs.sort()
+    ends = run_ends(pairs)
+    context = in_slices(lambda at: tokens.vocabulary[pairs[at] & (2**32 - 1)], ends)
+    word = in_slices(lambda at: tokens.vocabulary[pairs[at] >> 32], ends)
+    return context, word, steps(ends, start=-1)
 
 
 def _merge_pairs(shard: int, parcels: pa.Table, layout: Layout) -> Iterator[pa.Table]:
     """Add up a shard's pairs, seat each at one table, and tell the words' shards what that amounts to."""
-    parts = _PAIRS.read(parcels)
+    parts = _CHUNK_PAIRS.read(parcels)
     one, count = sum_by(pair_hash(parts.context, parts.word), parts.count)
-    by_word = np.argsort(parts.word[one], stable=True)
-    context, word, count = parts.context[one[by_word]], parts.word[one[by_word]], count[by_word]
+    by_word = stable_order(parts.word[one])
+    one, count = one[by_word], count[by_word]
+    context, word = parts.context[one], parts.word[one]
     del parts, one, by_word
     yield _PAIRS.send(shard, context=context, word=word, count=count)
 
     unsampled = {"table_sum": 0, "parent_customers": 0, "parent_tables": 0}
-    one, tokens, contexts = sum_by(word, count, np.ones_like(count))
+    one, contexts = runs(word)
+    tokens = np.add.reduceat(count, one)
     yield _WORDS.send(layout.home(word[one]), word=word[one], count=tokens, followers=0, contexts=contexts, **unsampled)
     hosts, followers = np.unique(context, return_counts=True)
     yield _WORDS.send(layout.home(hosts), word=hosts, count=0, followers=followers, contexts=0, **unsampled)
 
-    context, word, count = (column[count > 1] for column in (context, word, count))
+    repeated = np.flatnonzero(count > 1)
+    context, word, count = context[repeated], word[repeated], count[repeated]
     yield _SEATING.send(shard, context=context, word=word, count=count, table_sum=0)
-    yield _report_tables(shard, context, word, np.ones_like(count), layout)
+    seated = _words_in(context, word)
+    yield _EXTRA_TABLES.send(layout.home(seated), word=seated, sender=shard, as_context=0, as_dish=0)
 
 
-def _report_tables(shard: int, context: np.ndarray, word: np.ndarray, tables: np.ndarray, layout: Layout) -> pa.Table:
-    words, extra, none = np.concatenate([context, word]), tables - 1, np.zeros_like(tables)
-    one, as_context, as_dish = sum_by(words, np.concatenate([extra, none]), np.concatenate([none, extra]))
-    return _EXTRA_TABLES.send(
-        layout.home(words[one]), word=words[one], sender=shard, as_context=as_context, as_dish=as_dish
-    )
+def _words_in(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The distinct words on either side of some pairs."""
+    words = np.concatenate([context, word[run_ends(word)]])
+    words.sort()
+    return words[run_ends(words)]
 
 
 def _reseat_contexts(shard: int, parcels: pa.Table, sweep: _Sweep) -> Iterator[pa.Table]:
     seating, offers = _SEATING.read(parcels), _OFFERS.read(parcels)
-    in_parent = offers.mass[look_up(seating.word, offers.word)].astype(float) / sweep.before.total_mass(sweep.prior)
-    pull = sweep.prior.discount * offers.appetite[look_up(seating.context, offers.word)] * in_parent
+    host, dish = np.split(look_up(np.concatenate([seating.context, seating.word]), offers.word), 2)
+    in_parent = offers.mass[dish].astype(float) / sweep.before.total_mass(sweep.prior)
+    pull = sweep.prior.discount * offers.appetite[host] * in_parent
     tables = draw_tables(seating.count, pull, sweep.prior.discount, sweep.random(1, shard))
     seating.table_sum += sweep.is_sample * tables
     yield _SEATING.send(shard, **vars(seating))
-    yield _report_tables(shard, seating.context, seating.word, tables, sweep.layout)
+    # There is one offer for each word of the seating, so the offers' places serve to add up the tables.
+    as_context, as_dish = (np.bincount(side, tables - 1, len(offers.word)) for side in (host, dish))
+    yield _EXTRA_TABLES.send(
+        sweep.layout.home(offers.word), word=offers.word, sender=shard, as_context=as_context, as_dish=as_dish
+    )
 
 
 def _reseat_parent(shard: int, parcels: pa.Table, sweep: _Sweep) -> Iterator[pa.Table]:
     prior, before, random = sweep.prior, sweep.before, sweep.random(2, shard)
-    parts = vars(_WORDS.read(parcels))
-    word = parts.pop("word")
-    one, *sums = sum_by(word, *parts.values())
-    word, words = word[one], dict(zip(parts, sums, strict=True))
+    words = vars(_WORDS.read(parcels))
+    word = words.pop("word")
+    # Words arrive in parts from the pairs' shards at first. Later sweeps get them back whole.
+    if not sweep.number:
+        one, *sums = sum_by(word, *words.values())
+        word, words = word[one], dict(zip(words, sums, strict=True))
 
     extra = _EXTRA_TABLES.read(parcels)
     asked = look_up(extra.word, word)
@@ -235,7 +267,7 @@ def _ask_about_words(batches: Iterator[pa.RecordBatch], layout: Layout) -> Itera
     for batch in batches:
         for row, shard in enumerate(batch["shard"].to_pylist()):
             pairs = _PAIRS.read(pa.table(batch.slice(row, 1)))
-            words, _ = np.unique(np.concatenate([pairs.context, pairs.word]), return_counts=True)
+            words = _words_in(pairs.context, pairs.word)
             yield from _QUESTIONS.send(layout.home(words), word=words, sender=shard).to_batches()
 
 
@@ -253,13 +285,17 @@ def _average_words(shard: int, parcels: pa.Table, mean: _Totals, prior: Prior, s
 
 
 def _average_pairs(shard: int, parcels: pa.Table, prior: Prior, samples: int) -> Iterator[pa.Table]:
+    def lift_of(count: np.ndarray, tables: np.ndarray, deferred: np.ndarray) -> np.ndarray:
+        return np.log10(1 + (count - prior.discount * tables) / deferred).astype(np.float32)
+
     pairs, answers = _PAIRS.read(parcels), _ANSWERS.read(parcels)
     tables = np.ones(len(pairs.count))
     tables[pairs.count > 1] = _SEATING.read(parcels).table_sum / samples
     escape = answers.escape[look_up(pairs.context, answers.word)]
-    deferred = escape * answers.probability[look_up(pairs.word, answers.word)]
-    lift = np.log10(1 + (pairs.count - prior.discount * tables) / deferred)
-    in_core = np.maximum(pairs.context, pairs.word) < CORE_WORDS
+    firsts, n_contexts = runs(pairs.word)
+    deferred = escape * np.repeat(answers.probability[look_up(pairs.word[firsts], answers.word)], n_contexts)
+    lift = in_slices(lift_of, pairs.count, tables, deferred)
+    in_core = (pairs.context < CORE_WORDS) & (pairs.word < CORE_WORDS)
     for kind, chosen in ((CORE_LIFTS, in_core), (LIFTS, ~in_core)):
         yield kind.send(shard, context=pairs.context[chosen], word=pairs.word[chosen], lift=lift[chosen])
     yield TERMS.among(parcels)
