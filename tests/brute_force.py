@@ -398,6 +398,8 @@ def slot_headers(file: File, layout: Layout) -> list[str]:
 
 def _type(file: File, feed: str) -> str | None:
     layout, rows = LAYOUTS[feed], []
+    # A copy that is judged again must not add to the list of its cached original.
+    file.lost = []
 
     def read(cell: str | None, reader=number):
         if cell is not None and reader(cell) is None:
